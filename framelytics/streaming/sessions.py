@@ -1,0 +1,89 @@
+"""Visits: unbroken periods in which a camera sees a class.
+
+A late fact may extend or merge any earlier visit, which rules out watermarked session windows. The
+visits are kept in a table instead, cut at midnight so that a batch touches only its own dates, and
+``presence_sessions`` joins them up again when they are read.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from framelytics.functions.times import DAY, micros, micros_between, micros_into, time_slot, utc_date
+from framelytics.schemas import TableSpec
+from framelytics.sources.tables import Batch, Table
+from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
+
+MAX_PAUSE = timedelta(seconds=30)
+
+DAILY_VISITS = TableSpec(
+    "daily_visits",
+    {
+        "source_id": "bigint",
+        "class_id": "bigint",
+        "first_seen": "timestamp",
+        "last_seen": "timestamp",
+        "n_detections": "bigint",
+        "max_confidence": "double",
+    },
+    divided_by="first_seen",
+)
+
+_SUBJECT = ("source_id", "class_id")
+
+
+def _one_span_each(groups: GroupedData) -> DataFrame:
+    return groups.agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_detections").alias("n_detections"),
+        F.max("max_confidence").alias("max_confidence"),
+    ).select(*DAILY_VISITS.columns)
+
+
+def _merge_spans(spans: DataFrame, max_pause: timedelta, within: Column) -> DataFrame:
+    """Merge the spans of one camera, class and value of ``within`` that no long pause separates."""
+    in_order = Window.partitionBy(*_SUBJECT, "within").orderBy("first_seen")
+    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_visit = F.coalesce(micros_between(reached, "first_seen") > micros(max_pause), F.lit(True))
+    return _one_span_each(
+        spans.withColumn("within", within)
+        .withColumn("opened_at", F.when(opens_visit, F.col("first_seen")))
+        .withColumn("visit", F.max("opened_at").over(in_order))
+        .groupBy(*_SUBJECT, "within", "visit")
+    )
+
+
+def start_presence_sessions(
+    facts: DataFrame, visits: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER, max_pause: timedelta = MAX_PAUSE
+) -> StreamingQuery:
+    """Keep a ``DAILY_VISITS`` table from a stream of facts.
+
+    All facts in one slot of ``max_pause`` belong to one visit and are summed first. That bounds a
+    day's group by the number of its slots, however busy the camera is.
+    """
+    date = utc_date("first_seen")
+    instants = facts.dropna(subset=_SUBJECT).select(
+        *_SUBJECT,
+        F.col("detected_at").alias("first_seen"),
+        F.col("detected_at").alias("last_seen"),
+        F.lit(1).alias("n_detections"),
+        F.col("confidence").alias("max_confidence"),
+    )
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        slots = _one_span_each(rows.groupBy(*_SUBJECT, date, time_slot("first_seen", max_pause)))
+        visits.merge(slots, lambda stored, new: _merge_spans(stored.unionByName(new), max_pause, date), batch=batch)
+
+    return start_batches(instants, store, checkpoint, trigger)
+
+
+def presence_sessions(daily_visits: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """Whole visits, open ones included. Only those close to a midnight need to be merged."""
+    visits, pause = daily_visits.select(*DAILY_VISITS.columns), micros(max_pause)
+    near_midnight = (micros_into("first_seen", DAY) <= pause) | (micros_into("last_seen", DAY) >= micros(DAY) - pause)
+    return visits.where(~near_midnight).unionByName(_merge_spans(visits.where(near_midnight), max_pause, F.lit(0)))
