@@ -9,7 +9,7 @@ MAX_NAME_LENGTH = 100
 FRAME_SIZE = 640
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table's columns, layout and rules. Parquet enforces no rule; ``operators.quality`` does."""
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from framelytics.sources.warehouse import Warehouse
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,17 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return awkward.write_snapshot(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
+def snapshot(request):
+    """Each of the sample tables and the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
