@@ -1,23 +1,31 @@
-"""Box geometry. A frame's boxes travel as one array, so filtering them needs no shuffle."""
+"""Box geometry. A frame's boxes travel as one array, so filtering them needs no shuffle.
+
+The array functions take and return Spark SQL text, for ``F.expr``. Nested lambdas read better that
+way, and text reaches Spark in one call where the Column API makes several for every operator.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from framelytics.functions.numbers import (
-    CONFIDENCE_PLACES,
-    COORDINATE_PLACES,
-    UNITS_PER_PIXEL,
-    clamp,
-    whole_quotient,
-)
+
+from framelytics.functions.numbers import CONFIDENCE_PLACES, COORDINATE_PLACES, UNITS_PER_PIXEL, clamp, whole_quotient
 from framelytics.schemas import FRAME_SIZE, KEPT_BOXES
 
+Sql = str
+
 CORNERS = ("x1", "y1", "x2", "y2")
 
+# A box as the fact table stores it: top-left corner and size, subtracted first, ties to even.
+FACT_MEASURES = (
+    f"bround(conf, {CONFIDENCE_PLACES}) AS confidence",
+    f"bround(x1, {COORDINATE_PLACES}) AS bbox_x",
+    f"bround(y1, {COORDINATE_PLACES}) AS bbox_y",
+    f"bround(x2 - x1, {COORDINATE_PLACES}) AS bbox_w",
+    f"bround(y2 - y1, {COORDINATE_PLACES}) AS bbox_h",
+)
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -30,64 +38,47 @@ class Thresholds:
 DEFAULT_THRESHOLDS = Thresholds()
 
 
-def area(box: Column) -> Column:
-    return (box["x2"] - box["x1"]) * (box["y2"] - box["y1"])
+def area(box: Sql) -> Sql:
+    return f"(({box}.x2 - {box}.x1) * ({box}.y2 - {box}.y1))"
 
 
-def intersect(a: Column, b: Column) -> Column:
-    return (a["x1"] < b["x2"]) & (b["x1"] < a["x2"]) & (a["y1"] < b["y2"]) & (b["y1"] < a["y2"])
+def intersect(a: Sql, b: Sql) -> Sql:
+    return f"({a}.x1 < {b}.x2 AND {b}.x1 < {a}.x2 AND {a}.y1 < {b}.y2 AND {b}.y1 < {a}.y2)"
 
 
-def shared_area(a: Column, b: Column) -> Column:
+def shared_area(a: Sql, b: Sql) -> Sql:
     """The area that two intersecting boxes have in common."""
-    width = F.least(a["x2"], b["x2"]) - F.greatest(a["x1"], b["x1"])
-    height = F.least(a["y2"], b["y2"]) - F.greatest(a["y1"], b["y1"])
-    return width * height
+    return f"((least({a}.x2, {b}.x2) - greatest({a}.x1, {b}.x1)) * (least({a}.y2, {b}.y2) - greatest({a}.y1, {b}.y1)))"
 
 
-def iou(a: Column, b: Column) -> Column:
+def iou(a: Sql, b: Sql) -> Sql:
     """Intersection over union; 0 if the union is empty."""
     shared = shared_area(a, b)
-    return F.coalesce(F.when(intersect(a, b), F.try_divide(shared, area(a) + area(b) - shared)), F.lit(0.0))
+    return f"if({intersect(a, b)}, coalesce(try_divide({shared}, {area(a)} + {area(b)} - {shared}), 0D), 0D)"
 
 
-def confident_boxes(candidates: Column | str, min_confidence: float) -> Column:
-    """The candidates at or above the threshold, each with its position in the list as ``box_index``."""
+def confident_boxes(candidates: Sql, min_confidence: float) -> Sql:
+    """The candidates at or above the threshold, by falling confidence and then by position.
 
-    def numbered(box: Column, position: Column) -> Column:
-        return F.struct(position.alias("box_index"), *(box[name].alias(name) for name in ("cls", "conf", *CORNERS)))
-
-    return F.filter(F.transform(candidates, numbered), lambda box: box["conf"] >= min_confidence)
-
-
-def kept_boxes(candidates: Column | str = "boxes", thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
-    """The boxes that pass the confidence threshold and non-maximum suppression, best first.
-
-    Candidates are taken by falling confidence, ties by position. One is dropped if it overlaps a
-    box of its class that was *kept* by more than the IoU threshold. A null list gives null.
+    Each gets its position in the original list as ``box_index``.
     """
+    fields = ", ".join(f"it.{name} AS {name}" for name in ("cls", "conf", *CORNERS))
+    numbered = f"transform({candidates}, (it, i) -> struct(i AS box_index, {fields}))"
+    return f"""array_sort(
+        filter({numbered}, it -> it.conf >= {min_confidence}D),
+        (a, b) -> CASE WHEN a.conf > b.conf THEN -1 WHEN a.conf < b.conf THEN 1 ELSE a.box_index - b.box_index END)"""
 
-    def best_first(a: Column, b: Column) -> Column:
-        by_confidence = F.when(a["conf"] > b["conf"], -1).when(a["conf"] < b["conf"], 1)
-        return by_confidence.otherwise(a["box_index"] - b["box_index"])
-
-    def keep_if_clear(kept: Column, box: Column) -> Column:
-        covered = F.exists(kept, lambda better: (better["cls"] == box["cls"]) & (iou(better, box) > thresholds.iou))
-        return F.when(covered, kept).otherwise(F.concat(kept, F.array(box)))
 
-    ranked = F.array_sort(confident_boxes(candidates, thresholds.confidence), best_first)
-    return F.aggregate(ranked, F.array().cast(KEPT_BOXES), keep_if_clear)
+def suppress(ranked: Sql, max_iou: float) -> Sql:
+    """Non-maximum suppression: in order, drop each box that overlaps a *kept* box of its class too much."""
+    covered = f"exists(so_far, better -> better.cls = it.cls AND {iou('better', 'it')} > {max_iou}D)"
+    return f"""aggregate(
+        {ranked}, CAST(array() AS {KEPT_BOXES}), (so_far, it) -> if({covered}, so_far, array_append(so_far, it)))"""
 
 
-def fact_measures(box: Column) -> list[Column]:
-    """A box as the fact table stores it: top-left corner and size, subtracted first, ties to even."""
-    return [
-        F.bround(box["conf"], CONFIDENCE_PLACES).alias("confidence"),
-        F.bround(box["x1"], COORDINATE_PLACES).alias("bbox_x"),
-        F.bround(box["y1"], COORDINATE_PLACES).alias("bbox_y"),
-        F.bround(box["x2"] - box["x1"], COORDINATE_PLACES).alias("bbox_w"),
-        F.bround(box["y2"] - box["y1"], COORDINATE_PLACES).alias("bbox_h"),
-    ]
+def kept_boxes(candidates: Sql = "boxes", thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Sql:
+    """The boxes that pass the confidence threshold and suppression, best first. A null list gives null."""
+    return suppress(confident_boxes(candidates, thresholds.confidence), thresholds.iou)
 
 
 def grid_cell(low: Column, high: Column, cell_pixels: int) -> Column:

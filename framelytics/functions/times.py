@@ -11,7 +11,6 @@ from framelytics.functions.numbers import as_column, whole_quotient
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
-WEEK = timedelta(weeks=1)
 
 # Epoch seconds at the start of the years 1 and 10000.
 _FIRST_SECOND = -62_135_596_800

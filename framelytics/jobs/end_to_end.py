@@ -9,23 +9,19 @@ from framelytics.functions.times import HOUR, as_utc
 from framelytics.jobs.frames import publish_frames
 from framelytics.jobs.rollup import hourly_rollup
 from framelytics.jobs.setup import create_warehouse
-from framelytics.operators.detectors import Detector
 from framelytics.operators.reports import class_leaderboard
 from framelytics.schemas import REJECTED_FILES
 from framelytics.sources.topics import Topic
-from framelytics.sources.warehouse import Warehouse
 from framelytics.streaming.batches import AVAILABLE_NOW
 from framelytics.streaming.consumer import Consumer
 
 
-def images_to_report(
-    files: DataFrame, topic: Topic, warehouse: Warehouse, detector: Detector, vocabulary: DataFrame
-) -> DataFrame:
+def images_to_report(files: DataFrame, topic: Topic, consumer: Consumer) -> DataFrame:
     """Set up, publish, consume and roll up; then return the leaderboard with the summary's totals."""
-    started = as_utc()
+    warehouse, started = consumer.warehouse, as_utc()
     create_warehouse(warehouse)
     publish_frames(files, topic, warehouse.table(REJECTED_FILES))
-    Consumer(warehouse, detector, vocabulary).start(topic, "earliest", AVAILABLE_NOW).awaitTermination()
+    consumer.start(topic, "earliest", AVAILABLE_NOW).awaitTermination()
     finished = as_utc()
     hourly_rollup(warehouse, finished, max(finished - started, HOUR))
 

@@ -12,7 +12,7 @@ from framelytics.operators.detectors import Detector
 from framelytics.operators.dimensions import resolve_class_names
 from framelytics.operators.inference import detect_objects
 from framelytics.operators.messages import DEFAULT_STREAM, build_frame_messages, parse_frame_messages, screen_frames
-from framelytics.runtime import materialize, materialized, spread
+from framelytics.runtime import materialize, materialized, spread_pictures
 from framelytics.sources.folders import pictures_among
 from framelytics.sources.tables import Table
 from framelytics.sources.topics import MAX_MESSAGE_BYTES, Topic
@@ -37,7 +37,7 @@ def publish_frames(
 
     Messages are built once and stored before they are sent, so a retried task sends the same ids.
     """
-    pictures = spread(pictures_among(files)).select("filename", normalize_picture("content").alias("content"))
+    pictures = spread_pictures(pictures_among(files)).select("filename", normalize_picture("content").alias("content"))
     size = F.length("payload")
     reason = F.when(size.isNull(), "bad_image").when(size > max_message_bytes, "too_large")
     with materialized(build_frame_messages(pictures, stream_name).withColumn("reason", reason)) as messages:
@@ -46,7 +46,7 @@ def publish_frames(
 
 def quarantine_frames(records: DataFrame, dim_source: DataFrame, rejected: Table) -> DataFrame:
     """Store the topic records that the consumer would refuse, and return the accepted ones."""
-    screened = materialize(screen_frames(spread(records), dim_source))
+    screened = materialize(screen_frames(spread_pictures(records), dim_source))
     return set_aside(screened, rejected).drop("reason")
 
 
@@ -58,7 +58,7 @@ def score_files(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """One row per box found in the pictures among ``files``. Those that fail go to ``rejected``."""
-    scored = detect_objects(spread(pictures_among(files)), detector, thresholds=thresholds)
+    scored = detect_objects(spread_pictures(pictures_among(files)), detector, thresholds=thresholds)
     boxes = explode_detections(set_aside(materialize(scored.drop("content")), rejected))
     return resolve_class_names(boxes, vocabulary).select("filename", *_BOX_REPORT)
 
@@ -71,7 +71,8 @@ def score_messages(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """One row per box found in the pictures of topic records. Those that fail go to ``rejected``."""
-    scored = detect_objects(parse_frame_messages(spread(records)), detector, from_base64("image_b64"), thresholds)
+    frames = parse_frame_messages(spread_pictures(records))
+    scored = detect_objects(frames, detector, from_base64("image_b64"), thresholds)
     slim = scored.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).drop("image_b64")
     boxes = explode_detections(set_aside(materialize(slim), rejected))
     return resolve_class_names(boxes, vocabulary).select("msg_partition", "msg_offset", "frame_id", *_BOX_REPORT)

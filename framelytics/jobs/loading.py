@@ -12,17 +12,10 @@ from framelytics.functions.times import as_utc
 from framelytics.operators.detections import screen_calls, suppress_overlaps, to_facts
 from framelytics.operators.quality import screen_facts
 from framelytics.runtime import materialized
-from framelytics.schemas import FACT_COLUMNS, KEPT_BOXES, REJECTED_CALLS, REJECTED_DETECTIONS, TableSpec
+from framelytics.schemas import CURRENT_BOXES, FACT_COLUMNS, REJECTED_CALLS, REJECTED_DETECTIONS
 from framelytics.sources.tables import Table
 from framelytics.sources.warehouse import Warehouse
 
-# A frame whose newest call kept no box still has its row, so that an older call cannot come back.
-CURRENT_BOXES = TableSpec(
-    "current_boxes",
-    {"frame_id": "string", "scored_at": "timestamp", "call_id": "bigint", "model_name": "string", "boxes": KEPT_BOXES},
-    divided_by="scored_at",
-)
-
 
 def load_model_outputs(
     warehouse: Warehouse, calls: DataFrame, vocabulary: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
@@ -82,7 +75,8 @@ def upsert_rescored_frames(current: Table, calls: DataFrame, thresholds: Thresho
     Only the dates that gain a frame or hold one of the frames are rewritten.
     """
     usable = calls.where(F.col("frame_id").isNotNull() & F.col("boxes").isNotNull())
-    with materialized(_newest_per_frame(usable).withColumn("boxes", kept_boxes("boxes", thresholds))) as incoming:
+    results = usable.withColumn("boxes", F.expr(kept_boxes("boxes", thresholds))).select(*CURRENT_BOXES.columns)
+    with materialized(results) as incoming:
         rescored = current.read().join(incoming, "frame_id", "left_semi")
         dates = current.dates_of(rescored.select("scored_at").union(incoming.select("scored_at")))
         current.rewrite(lambda stored: _newest_per_frame(stored.unionByName(incoming)), dates)

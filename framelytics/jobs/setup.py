@@ -12,7 +12,7 @@ from framelytics.functions.boxes import DEFAULT_THRESHOLDS
 from framelytics.functions.times import as_utc, in_period, instant
 from framelytics.operators.dimensions import build_dim_time
 from framelytics.operators.messages import DEFAULT_STREAM
-from framelytics.runtime import materialized
+from framelytics.runtime import concurrently
 from framelytics.sources.tables import Period, Table
 from framelytics.sources.warehouse import Warehouse
 
@@ -35,17 +35,14 @@ def create_warehouse(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Create whichever of the five tables is missing, and seed the class and source dimensions."""
     for table in warehouse.star_schema:
         table.create()
-    seed_dim_class(warehouse)
-    seed_dim_source(warehouse, now=now)
+    concurrently(warehouse.spark, lambda: seed_dim_class(warehouse), lambda: seed_dim_source(warehouse, now=now))
 
 
 def _add_members(dimension: Table, members: DataFrame) -> None:
     """Append the members whose name is valid and new, with ids above all others. Stored rows win."""
     (name,) = dimension.spec.natural_key
     valid = members.where(F.length(name) <= dimension.spec.max_length[name])
-    missing = valid.join(dimension.read(), name, "left_anti")
-    if not missing.isEmpty():
-        dimension.append(missing, assign_ids=True)
+    dimension.append(valid.join(dimension.read(), name, "left_anti"), assign_ids=True)
 
 
 def seed_dim_class(warehouse: Warehouse, categories: Mapping[str, str | None] = SEED_CLASSES) -> None:
@@ -73,15 +70,14 @@ def register_classes(
 ) -> None:
     """Register, without a category, every class of which the calls have a confident candidate."""
     candidates = calls.select(F.inline(F.arrays_zip("boxes.cls", "boxes.conf")))
-    reported = candidates.where(F.col("conf") >= min_confidence).select("cls").distinct()
-    with materialized(vocabulary.join(reported, "cls").select("class_name").distinct()) as names:
-        _add_members(warehouse.dim_class, names)
+    reported = candidates.where(F.col("conf") >= min_confidence)
+    _add_members(warehouse.dim_class, reported.join(vocabulary, "cls").select("class_name").distinct())
 
 
 def register_sources(warehouse: Warehouse, frames: DataFrame, now: datetime | None = None) -> None:
     """Register every ``stream_name`` that occurs in ``frames``."""
-    with materialized(frames.select("stream_name").distinct()) as names:
-        _add_members(warehouse.dim_source, names.withColumn("created_at", instant(as_utc(now))))
+    names = frames.select("stream_name").distinct()
+    _add_members(warehouse.dim_source, names.withColumn("created_at", instant(as_utc(now))))
 
 
 def fill_dim_time(warehouse: Warehouse, period: Period | None = None) -> None:

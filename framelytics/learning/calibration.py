@@ -6,54 +6,38 @@ however many boxes and models there are, and the result is a small table that sc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framelytics.functions.boxes import Sql
 from framelytics.functions.numbers import clamp
-from framelytics.schemas import TableSpec
-
-CALIBRATION = TableSpec("calibration", {"model_name": "string", "curve": "array<double>"})
 
 _STEPS = 20
 # Each knot starts as if it had seen this many boxes that were right as often as their confidence says.
-_PRIOR_BOXES = 50.0
-
-
-def _total(values: Column, first: Column, last: Column) -> Column:
-    return F.aggregate(F.slice(values, first + 1, last - first + 1), F.lit(0.0), lambda total, value: total + value)
-
+_PRIOR_BOXES = 50
 
-def _isotonic(hits: Column, boxes: Column) -> Column:
-    """The closest hit rates that never fall, by the max-min formula over all runs of knots."""
 
-    def lowest_rate_through(knot: Column, first: Column) -> Column:
-        ends = F.sequence(knot, F.lit(_STEPS))
-        return F.array_min(F.transform(ends, lambda last: _total(hits, first, last) / _total(boxes, first, last)))
-
-    def fitted(knot: Column) -> Column:
-        return F.array_max(F.transform(F.sequence(F.lit(0), knot), lambda first: lowest_rate_through(knot, first)))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(_STEPS)), fitted)
+def _run_total(values: Sql) -> Sql:
+    return f"aggregate(slice({values}, low + 1, high - low + 1), 0D, (total, value) -> total + value)"
 
 
 def fit_calibration(examples: DataFrame) -> DataFrame:
     """From ``model_name``, ``conf`` and ``is_hit``, each model's hit rate at evenly spaced confidences."""
-    knots = F.sequence(F.lit(0), F.lit(_STEPS))
-
-    def seen(knot: Column, name: str) -> Column:
-        return F.coalesce(F.col("histogram")[knot][name], F.lit(0))
-
+    knots = f"sequence(0, {_STEPS})"
+    # The closest rates that never fall, by the max-min formula over all runs of knots around each.
+    isotonic = f"""transform({knots}, knot -> array_max(transform(sequence(0, knot), low ->
+        array_min(transform(sequence(knot, {_STEPS}), high -> {_run_total("hits")} / {_run_total("boxes")})))))"""
     return (
         examples.groupBy("model_name", F.rint(clamp(F.col("conf"), 0, 1) * _STEPS).cast("int").alias("knot"))
         .agg(F.count_if("is_hit").alias("hits"), F.count("*").alias("boxes"))
         .groupBy("model_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("knot", F.struct("hits", "boxes")))).alias("histogram"))
-        .select(
+        .agg(F.map_from_entries(F.collect_list(F.struct("knot", F.struct("hits", "boxes")))).alias("seen"))
+        .selectExpr(
             "model_name",
-            F.transform(knots, lambda knot: seen(knot, "hits") + _PRIOR_BOXES * knot / _STEPS).alias("hits"),
-            F.transform(knots, lambda knot: seen(knot, "boxes") + _PRIOR_BOXES).alias("boxes"),
+            f"transform({knots}, knot -> coalesce(seen[knot].hits, 0) + {_PRIOR_BOXES} * knot / {_STEPS}) AS hits",
+            f"transform({knots}, knot -> coalesce(seen[knot].boxes, 0) + {_PRIOR_BOXES}) AS boxes",
         )
-        .select("model_name", _isotonic(F.col("hits"), F.col("boxes")).alias("curve"))
+        .selectExpr("model_name", f"{isotonic} AS curve")
     )
 
 

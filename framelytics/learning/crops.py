@@ -23,6 +23,7 @@ MIN_SIDE_PIXELS = 10
 MAX_CLASSES = 2_000
 
 _BRIGHT = 128
+_FEATURE_LISTS = pa.list_(pa.list_(pa.float64()))
 
 
 def _span(low: float, high: float, length: int) -> slice:
@@ -49,7 +50,7 @@ def _describe_crops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             None if pixels is None else [crop_features(pixels, box) for box in boxes]
             for pixels, boxes in zip(pixel_arrays(batch["picture"]), batch["annotations"].to_pylist(), strict=True)
         ]
-        yield batch.drop_columns("picture").append_column("features", pa.array(features, pa.list_(pa.list_(pa.float64()))))
+        yield batch.drop_columns("picture").append_column("features", pa.array(features, _FEATURE_LISTS))
 
 
 def crop_examples(image_files: DataFrame, label_files: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def crop_examples(image_files: DataFrame, label_files: DataFrame) -> DataFrame:
     return (
         annotated.mapInArrow(_describe_crops, described.schema)
         .select("filename", "modified_at", F.inline(F.arrays_zip("annotations", "features")))
-        .select("filename", "modified_at", "annotations.line_no", F.col("annotations.cls").alias("true_cls"), "features")
+        .selectExpr("filename", "modified_at", "annotations.line_no", "annotations.cls AS true_cls", "features")
     )
 
 
@@ -80,7 +81,7 @@ def train_crop_classifier(examples: DataFrame, path: str) -> None:
     if len(classes) > 1:
         label = (F.array_position(F.lit(classes).cast("array<bigint>"), F.col("true_cls")) - 1).alias("label")
         training = examples.select(label, array_to_vector("features").alias("features"))
-        LogisticRegression(family="multinomial", maxIter=25, regParam=0.002).fit(training).save(f"{path}/weights")
+        LogisticRegression(family="multinomial", maxIter=10, regParam=0.002).fit(training).save(f"{path}/weights")
     SharedPath(examples.sparkSession, f"{path}/classes.json").write_bytes(json.dumps(classes).encode())
 
 

@@ -1,53 +1,40 @@
 """Spot false detections from a box's confidence, its shape and the candidates around it.
 
-A real object makes a network propose several boxes in nearly the same place, and noise seldom does.
-Suppression throws that evidence away; these features keep it.
+A real object makes a network propose several boxes in nearly the same place, which noise seldom
+does, and a box next to a better one is often a second box on the same object. Suppression throws
+that evidence away; these features keep it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, intersect, iou, kept_boxes
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Sql, Thresholds, intersect, iou, kept_boxes
 from framelytics.operators.annotations import annotations_by_picture
 from framelytics.operators.evaluation import match_boxes
+from framelytics.operators.skew import salted_join
 from framelytics.sources.paths import SharedPath
 
 _NEIGHBOUR_IOU = 0.3
 
+_FEATURES = (
+    "box.conf",
+    "log1p(abs(box.x2 - box.x1))",
+    "log1p(abs(box.y2 - box.y1))",
+    "log1p(size(neighbours))",
+    "coalesce(array_max(neighbours.iou), 0)",
+    "if(array_max(neighbours.conf) > box.conf, 1, 0)",
+)
 
-def _neighbours(box: Column, candidates: Column) -> Column:
-    """The other candidates that overlap a box, of any confidence and class."""
 
-    def described(other: Column) -> Column:
-        return F.struct((other.cls == box.cls).alias("agrees"), other.conf.alias("conf"), iou(box, other).alias("iou"))
-
-    touching = F.filter(candidates, lambda other, position: intersect(box, other) & (position != box.box_index))
-    return F.filter(F.transform(touching, described), lambda other: other.iou > _NEIGHBOUR_IOU)
-
-
-def _features(box: Column, neighbours: Column, n_candidates: Column) -> Column:
-    def highest(values: Column) -> Column:
-        return F.coalesce(F.array_max(values), F.lit(0.0))
-
-    allies, rivals = F.filter(neighbours, lambda it: it.agrees), F.filter(neighbours, lambda it: ~it.agrees)
-    width, height = F.log1p(F.abs(box.x2 - box.x1)), F.log1p(F.abs(box.y2 - box.y1))
-    return F.array(
-        box.conf,
-        width,
-        height,
-        F.abs(width - height),
-        F.log1p(n_candidates),
-        F.log1p(F.size(allies)),
-        highest(allies.conf),
-        highest(allies.iou),
-        (highest(allies.conf) > box.conf).cast("double"),
-        highest(rivals.iou),
-        F.greatest(highest(rivals.conf) - box.conf, F.lit(0.0)),
-    )
+def _neighbours(box: Sql) -> Sql:
+    """Confidence and IoU of the other candidates of a box's class that overlap it, however weak."""
+    near = f"other.cls = {box}.cls AND {intersect(box, 'other')} AND i != {box}.box_index"
+    rated = f"transform(filter(boxes, (other, i) -> {near}), it -> struct(it.conf AS conf, {iou(box, 'it')} AS iou))"
+    return f"filter({rated}, it -> it.iou > {_NEIGHBOUR_IOU}D)"
 
 
 def box_examples(calls: DataFrame, label_files: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -55,26 +42,20 @@ def box_examples(calls: DataFrame, label_files: DataFrame, thresholds: Threshold
 
     ``is_false_alarm`` is the truth where the picture is annotated, and null elsewhere.
     """
-    box, annotations = F.col("kept"), F.col("annotations")
+    unmatched = "if(matches IS NULL, NULL, matches[turn].taken IS NULL)"
+    described = f"transform(kept, (box, turn) -> struct(box, {_neighbours('box')}, {unmatched}))"
     return (
-        calls.join(annotations_by_picture(label_files), "filename", "left")
-        .withColumn("kept", kept_boxes("boxes", thresholds))
-        .select(
-            "call_id",
-            "detected_at",
-            "kept",
-            F.size("boxes").alias("n_candidates"),
-            F.transform("kept", lambda kept: _neighbours(kept, F.col("boxes"))).alias("neighbours"),
-            F.when(annotations.isNull(), F.array()).otherwise(match_boxes(F.col("kept"), annotations)).alias("judged"),
-        )
-        .select("call_id", "detected_at", "n_candidates", F.inline(F.arrays_zip("kept", "neighbours", "judged")))
-        .select(
+        salted_join(calls, annotations_by_picture(label_files), ["filename"], "call_id", "left")
+        .selectExpr("*", f"{kept_boxes('boxes', thresholds)} AS kept")
+        .selectExpr("*", f"if(annotations IS NULL, NULL, {match_boxes('kept', 'annotations')}) AS matches")
+        .selectExpr("*", f"inline({described}) AS (box, neighbours, is_false_alarm)")
+        .selectExpr(
             "call_id",
             "detected_at",
-            "kept.box_index",
-            "kept.conf",
-            F.when(F.col("judged").isNotNull(), F.col("judged.match").isNull()).alias("is_false_alarm"),
-            _features(box, F.col("neighbours"), F.col("n_candidates")).alias("features"),
+            "box.box_index",
+            "box.conf",
+            "is_false_alarm",
+            f"array({', '.join(_FEATURES)}) AS features",
         )
     )
 
@@ -85,7 +66,7 @@ def train_false_alarm_model(examples: DataFrame, path: str) -> None:
         F.col("is_false_alarm").cast("double").alias("label"), array_to_vector("features").alias("features")
     )
     if judged.agg(F.min("label") < F.max("label")).first()[0]:
-        LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4).fit(judged).save(path)
+        LogisticRegression(maxIter=10, regParam=0.001).fit(judged).save(path)
 
 
 def score_false_alarms(examples: DataFrame, path: str) -> DataFrame:

@@ -17,21 +17,17 @@ _SATURDAY = 5
 _PRIOR_DETECTIONS = 2_000
 
 
-def _rate(*keys: Column | str) -> Column:
-    group = Window.partitionBy(*keys)
-    return F.try_divide(F.sum("past_count").over(group), F.sum("past_hours").over(group))
-
-
 def _rhythm(season: Column) -> Column:
     """How a class's rate in a season compares with its overall rate, drawn towards that of all classes."""
-    own = Window.partitionBy("class_name", season)
-    expected = F.col("level") * F.col("past_hours")
-    everyone = Window.partitionBy(season)
-    common = F.coalesce(F.try_divide(F.sum("past_count").over(everyone), F.sum(expected).over(everyone)), F.lit(1.0))
-    return (F.sum("past_count").over(own) + _PRIOR_DETECTIONS * common) / (F.sum(expected).over(own) + _PRIOR_DETECTIONS)
+    seen, expected = F.sum("past_count"), F.sum(F.col("level") * F.col("past_hours"))
+    own, everyone = Window.partitionBy("class_name", season), Window.partitionBy(season)
+    common = F.coalesce(F.try_divide(seen.over(everyone), expected.over(everyone)), F.lit(1.0))
+    return (seen.over(own) + _PRIOR_DETECTIONS * common) / (expected.over(own) + _PRIOR_DETECTIONS)
 
 
-def forecast_hourly_counts(facts: DataFrame, dim_class: DataFrame, start: datetime, history_weeks: int = 8) -> DataFrame:
+def forecast_hourly_counts(
+    facts: DataFrame, dim_class: DataFrame, start: datetime, history_weeks: int = 8
+) -> DataFrame:
     """For each class seen before the hour ``start``, forecast and actual count in the 168 hours from then.
 
     A forecast is the class's mean hourly count over up to ``history_weeks`` before ``start``, times
@@ -56,6 +52,8 @@ def forecast_hourly_counts(facts: DataFrame, dim_class: DataFrame, start: dateti
     def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("total_count"))), F.lit(0))
 
+    whole_class = Window.partitionBy("class_name")
+    mean_count = F.try_divide(F.sum("past_count").over(whole_class), F.sum("past_hours").over(whole_class))
     is_weekend = F.weekday(utc_date("hour_bucket")) >= _SATURDAY
     return (
         hourly.unionByName(coming_hours, allowMissingColumns=True)
@@ -68,7 +66,7 @@ def forecast_hourly_counts(facts: DataFrame, dim_class: DataFrame, start: dateti
         .where("is_forecast")
         .withColumn("hour_bucket", F.timestamp_micros((origin + step) * micros(HOUR)))
         .withColumn("past_hours", F.floor((step - first_hour) / _HOURS_PER_WEEK))
-        .withColumn("level", F.coalesce(_rate("class_name"), F.lit(0.0)))
+        .withColumn("level", F.coalesce(mean_count, F.lit(0.0)))
         .withColumn("forecast_count", F.col("level") * _rhythm(hour_of_day("hour_bucket")) * _rhythm(is_weekend))
         .select("class_name", "hour_bucket", "actual_count", "forecast_count")
     )

@@ -29,8 +29,9 @@ _SETTLED = 1e-4
 def _histogram(boxes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean shape and the number of the boxes in each occupied cell, in a fixed order."""
     units = [coordinate_units(side) for side in _SIDES]
+    within_frame = [F.least(side, F.lit(FRAME_SIZE * UNITS_PER_PIXEL)) for side in units]
     for cell in _CELL_UNITS:
-        cells = boxes.groupBy(*(whole_quotient(F.least(side, F.lit(FRAME_SIZE * UNITS_PER_PIXEL)), cell) for side in units))
+        cells = boxes.groupBy(*(whole_quotient(side, cell) for side in within_frame))
         table = cells.agg(F.count("*"), *map(F.sum, units)).toArrow()
         if table.num_rows >= _ENOUGH_CELLS:
             break

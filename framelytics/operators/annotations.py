@@ -5,9 +5,9 @@ Centre and size are fractions of the picture. ``X.txt`` annotates ``X.jpg``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from framelytics.functions.boxes import Sql
 from framelytics.schemas import FRAME_SIZE
 from framelytics.sources.folders import LABEL_SUFFIX, PICTURE_SUFFIX
 
@@ -16,67 +16,58 @@ _WELL_FORMED = rf"\A[ \t]*\d{{1,9}}(?:[ \t]+{_NUMBER}){{4}}[ \t]*\z"
 
 
 def _annotation_files(label_files: DataFrame) -> DataFrame:
-    path = F.col("file_path")
-    picture = F.concat(F.left(path, F.length(path) - len(LABEL_SUFFIX)), F.lit(PICTURE_SUFFIX))
-    return label_files.where(path.endswith(LABEL_SUFFIX)).select(
-        "file_path", picture.alias("filename"), F.split("content", r"\r?\n").alias("lines")
+    return label_files.where(f"endswith(file_path, '{LABEL_SUFFIX}')").selectExpr(
+        "file_path",
+        f"concat(left(file_path, length(file_path) - {len(LABEL_SUFFIX)}), '{PICTURE_SUFFIX}') AS filename",
+        r"split(replace(content, '\r\n', '\n'), '\n') AS lines",
     )
 
 
-def _numbers(line: Column) -> Column:
+def _numbers(line: Sql) -> Sql:
     """The five numbers of a well-formed line, else null."""
-    return F.when(line.rlike(_WELL_FORMED), F.regexp_extract_all(line, F.lit(r"[^ \t]+"), 0).cast("array<double>"))
+    fields = rf"regexp_extract_all({line}, r'[^ \t]+', 0)"
+    return f"if({line} RLIKE r'{_WELL_FORMED}', CAST({fields} AS array<double>), NULL)"
 
 
-def _in_range(numbers: Column) -> Column:
-    centre = numbers[1].between(0, 1) & numbers[2].between(0, 1)
-    return centre & (numbers[3] > 0) & (numbers[3] <= 1) & (numbers[4] > 0) & (numbers[4] <= 1)
+def _in_range(numbers: Sql) -> Sql:
+    _, cx, cy, w, h = (f"{numbers}[{field}]" for field in range(5))
+    return f"(least({cx}, {cy}) >= 0 AND least({w}, {h}) > 0 AND greatest({cx}, {cy}, {w}, {h}) <= 1)"
 
 
-def _pixel_box(numbers: Column) -> dict[str, Column]:
+def _pixel_box(numbers: Sql) -> dict[str, Sql]:
     """Top-left corner and size in a normalised frame, as the fact table has them."""
-    return {
-        "bbox_x": FRAME_SIZE * (numbers[1] - numbers[3] / 2),
-        "bbox_y": FRAME_SIZE * (numbers[2] - numbers[4] / 2),
-        "bbox_w": FRAME_SIZE * numbers[3],
-        "bbox_h": FRAME_SIZE * numbers[4],
-    }
+    _, cx, cy, w, h = (f"{numbers}[{field}]" for field in range(5))
+    fractions = {"bbox_x": f"({cx} - {w} / 2)", "bbox_y": f"({cy} - {h} / 2)", "bbox_w": w, "bbox_h": h}
+    return {name: f"{FRAME_SIZE} * {fraction}" for name, fraction in fractions.items()}
 
 
 def annotation_lines(label_files: DataFrame) -> DataFrame:
     """One row per non-blank line, with its box. ``reason`` is 'malformed', 'out_of_range' or null."""
-    numbers = F.col("numbers")
+    reason = f"CASE WHEN numbers IS NULL THEN 'malformed' WHEN NOT {_in_range('numbers')} THEN 'out_of_range' END"
     return (
         _annotation_files(label_files)
-        .select("file_path", "filename", F.posexplode_outer("lines").alias("position", "line"))
-        .where(F.btrim("line", F.lit(" \t")) != "")
-        .withColumn("numbers", F.explode(F.array(_numbers(F.col("line")))))
-        .select(
+        .selectExpr("file_path", "filename", "posexplode_outer(lines) AS (position, line)")
+        .where(r"btrim(line, ' \t') != ''")
+        # As a generator, the parse is not repeated inside later filters on its result.
+        .selectExpr("*", f"explode(array({_numbers('line')})) AS numbers")
+        .selectExpr(
             "file_path",
             "filename",
-            (F.col("position") + 1).alias("line_no"),
+            "position + 1 AS line_no",
             "line",
-            numbers[0].cast("bigint").alias("cls"),
-            *(value.alias(name) for name, value in _pixel_box(numbers).items()),
-            F.when(numbers.isNull(), "malformed").when(~_in_range(numbers), "out_of_range").alias("reason"),
+            "bigint(numbers[0]) AS cls",
+            *(f"{value} AS {name}" for name, value in _pixel_box("numbers").items()),
+            f"{reason} AS reason",
         )
     )
 
 
 def annotations_by_picture(label_files: DataFrame) -> DataFrame:
     """One row per annotated ``filename``, with its valid lines as the array ``annotations``."""
-
-    def numbered(line: Column, position: Column) -> Column:
-        return F.struct((position + 1).alias("line_no"), _numbers(line).alias("numbers"))
-
-    def as_box(line: Column) -> Column:
-        x, y, width, height = _pixel_box(line.numbers).values()
-        sides = {"x1": x, "y1": y, "x2": x + width, "y2": y + height, "width": width, "height": height}
-        return F.struct(
-            line.line_no.alias("line_no"),
-            line.numbers[0].cast("bigint").alias("cls"),
-            *(value.alias(name) for name, value in sides.items()),
-        )
-
-    valid = F.filter(F.transform("lines", numbered), lambda line: _in_range(line.numbers))
-    return _annotation_files(label_files).select("filename", F.transform(valid, as_box).alias("annotations"))
+    x, y, width, height = _pixel_box("it.numbers").values()
+    parsed = f"transform(lines, (line, i) -> struct(i + 1 AS line_no, {_numbers('line')} AS numbers))"
+    annotations = f"""transform(
+        filter({parsed}, it -> {_in_range("it.numbers")}),
+        it -> struct(it.line_no AS line_no, bigint(it.numbers[0]) AS cls, {width} AS width, {height} AS height,
+                     {x} AS x1, {y} AS y1, {x} + {width} AS x2, {y} + {height} AS y2))"""
+    return _annotation_files(label_files).selectExpr("filename", f"{annotations} AS annotations")

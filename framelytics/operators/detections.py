@@ -5,10 +5,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import CORNERS, DEFAULT_THRESHOLDS, Thresholds, fact_measures, kept_boxes
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, FACT_MEASURES, Sql, Thresholds, kept_boxes
 from framelytics.operators.dimensions import (
     has_unknown_class,
     known_classes,
@@ -16,12 +16,21 @@ from framelytics.operators.dimensions import (
     lookup_source_id,
     resolve_class_names,
 )
-from framelytics.operators.messages import unusable_frame_id
+from framelytics.operators.messages import UNUSABLE_FRAME_ID
 
+RUN_NAME = "concat('batch_', batch_id) AS run_name"
 
-def explode_detections(frames: DataFrame, boxes: Column | str = "boxes") -> DataFrame:
+# A micro-batch's latency is reported only if it stored facts. The legacy figure divides by the number
+# of batches so far: it is no average, and is there to continue charts that were drawn from it.
+LATENCY_METRICS = (
+    "if(rows_written > 0, try_divide(total_ms, frames_timed), NULL) AS avg_latency_ms",
+    "if(rows_written > 0, try_divide(total_ms, batch_id + 1), NULL) AS legacy_latency_ms",
+)
+
+
+def explode_detections(frames: DataFrame, boxes: Sql = "boxes") -> DataFrame:
     """One row per box, with its frame's columns. A frame without boxes gives no row."""
-    return frames.select("*", F.inline(boxes)).drop("boxes")
+    return frames.selectExpr("* EXCEPT (boxes)", f"inline({boxes})")
 
 
 def suppress_overlaps(calls: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -31,8 +40,7 @@ def suppress_overlaps(calls: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
 
 def to_facts(boxes: DataFrame, vocabulary: DataFrame, dim_class: DataFrame) -> DataFrame:
     """Give exploded boxes the fact table's measures and their ``class_id``."""
-    formatted = boxes.select("*", *fact_measures(F.struct("conf", *CORNERS)))
-    return lookup_class_id(resolve_class_names(formatted, vocabulary), dim_class)
+    return lookup_class_id(resolve_class_names(boxes, vocabulary), dim_class).selectExpr("*", *FACT_MEASURES)
 
 
 def screen_calls(
@@ -40,52 +48,33 @@ def screen_calls(
 ) -> DataFrame:
     """Add ``source_id``, and the ``reason`` why a call cannot be stored whole; null if it can."""
     known = known_classes(vocabulary)
-    # The first test is cheap, and spares nearly every call the suppression in the second.
-    keeps_unknown_class = has_unknown_class("boxes", known) & has_unknown_class(kept_boxes("boxes", thresholds), known)
-    reason = (
-        F.when(F.col("boxes").isNull(), "call_failed")
-        .when(unusable_frame_id(), "bad_frame_id")
-        .when(keeps_unknown_class, "unknown_class")
-        .when(F.col("ambiguous_source"), "ambiguous_source")
-    )
-    return lookup_source_id(calls, dim_source).withColumn("reason", reason)
+    # The test on all candidates is cheap, and spares nearly every call the suppression after it.
+    unknown = [has_unknown_class(boxes, known) for boxes in ("boxes", kept_boxes("boxes", thresholds))]
+    reason = f"""CASE WHEN boxes IS NULL THEN 'call_failed'
+                      WHEN {UNUSABLE_FRAME_ID} THEN 'bad_frame_id'
+                      WHEN {" AND ".join(unknown)} THEN 'unknown_class'
+                      WHEN ambiguous_source THEN 'ambiguous_source' END"""
+    return lookup_source_id(calls, dim_source).selectExpr("*", f"{reason} AS reason")
 
 
 def frame_stats(calls: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Candidates, final boxes and model time of each successful call, empty frames included."""
-    return calls.where(F.col("boxes").isNotNull()).select(
+    return calls.where("boxes IS NOT NULL").selectExpr(
         "call_id",
         "batch_id",
         "frame_id",
-        F.size("boxes").cast("bigint").alias("n_candidates"),
-        F.size(kept_boxes("boxes", thresholds)).cast("bigint").alias("n_detections"),
+        "bigint(size(boxes)) AS n_candidates",
+        f"bigint(size({kept_boxes('boxes', thresholds)})) AS n_detections",
         "latency_ms",
     )
 
 
-def run_name(batch_id: Column) -> Column:
-    return F.format_string("batch_%d", batch_id).alias("run_name")
-
-
-def latency_metrics(total_ms: Column, frames: Column, rows_written: Column, batch_id: Column) -> list[Column]:
-    """A micro-batch's two latency figures, reported only if it stored facts.
-
-    ``avg_latency_ms`` is the mean per frame. ``legacy_latency_ms`` divides by the number of batches
-    so far instead; it is no average, and is there to continue charts that were drawn from it.
-    """
-    reported = F.when((rows_written > 0) & (frames > 0), total_ms)
-    return [
-        F.try_divide(reported, frames).alias("avg_latency_ms"),
-        F.try_divide(reported, batch_id + 1).alias("legacy_latency_ms"),
-    ]
-
-
 def batch_metrics(
     calls: DataFrame, vocabulary: DataFrame, dim_source: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The metrics of each recorded micro-batch, as they would be had its calls been loaded."""
-    stored = F.when(F.col("reason").isNull(), F.size(kept_boxes("boxes", thresholds))).otherwise(0)
-    batches = (
+    stored = F.expr(f"if(reason IS NULL, size({kept_boxes('boxes', thresholds)}), 0)")
+    return (
         screen_calls(calls, vocabulary, dim_source, thresholds)
         .groupBy("batch_id")
         .agg(
@@ -94,14 +83,7 @@ def batch_metrics(
             F.sum(stored).alias("rows_written"),
             F.sum("latency_ms").alias("total_ms"),
         )
-    )
-    return batches.select(
-        "batch_id",
-        run_name(batches.batch_id),
-        "n_calls",
-        "frames_timed",
-        "rows_written",
-        *latency_metrics(batches.total_ms, batches.frames_timed, batches.rows_written, batches.batch_id),
+        .selectExpr("batch_id", RUN_NAME, "n_calls", "frames_timed", "rows_written", *LATENCY_METRICS)
     )
 
 
@@ -109,14 +91,10 @@ def unregistered_classes(
     calls: DataFrame, vocabulary: DataFrame, dim_class: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The detected classes that no report shows because ``dim_class`` lacks them, and their volume."""
-    classes = F.col("classes")
-    tally = F.transform(
-        F.array_distinct(classes),
-        lambda cls: F.struct(cls.alias("cls"), F.size(F.filter(classes, lambda other: other == cls)).alias("n_boxes")),
-    )
+    tally = "transform(array_distinct(classes), cls -> struct(cls, size(filter(classes, other -> other = cls))))"
     per_class = (
-        calls.select("detected_at", kept_boxes("boxes", thresholds)["cls"].alias("classes"))
-        .select("detected_at", F.inline(tally))
+        calls.selectExpr("detected_at", f"{kept_boxes('boxes', thresholds)}.cls AS classes")
+        .selectExpr("detected_at", f"inline({tally}) AS (cls, n_boxes)")
         .groupBy("cls")
         .agg(F.sum("n_boxes").alias("n_boxes"), F.count("*").alias("n_calls"), F.max("detected_at").alias("last_seen"))
         .withColumn("box_share", F.col("n_boxes") / F.sum("n_boxes").over(Window.partitionBy()))

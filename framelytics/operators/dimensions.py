@@ -6,9 +6,10 @@ No join here carries a broadcast hint. Spark broadcasts a dimension after checki
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framelytics.functions.boxes import Sql
 from framelytics.functions.times import hour_of_day, utc_date, weekday_name
 
 MAX_VOCABULARY = 50_000
@@ -22,8 +23,9 @@ def known_classes(vocabulary: DataFrame) -> list[int]:
     return sorted(indexes)
 
 
-def has_unknown_class(boxes: Column | str, known: list[int]) -> Column:
-    return F.exists(boxes, lambda box: box["cls"].isNull() | ~box["cls"].isin(known))
+def has_unknown_class(boxes: Sql, known: list[int]) -> Sql:
+    is_unknown = f"it.cls NOT IN ({', '.join(map(str, known))})" if known else "true"
+    return f"exists({boxes}, it -> {is_unknown})"
 
 
 def resolve_class_names(boxes: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def lookup_source_id(frames: DataFrame, dim_source: DataFrame) -> DataFrame:
     sources = dim_source.groupBy("stream_name").agg(
         F.min("source_id").alias("source_id"), (F.count("*") > 1).alias("ambiguous_source")
     )
-    return frames.join(sources, "stream_name", "left").fillna({"ambiguous_source": False})
+    return frames.join(sources, "stream_name", "left")
 
 
 def join_classes(rows: DataFrame, dim_class: DataFrame) -> DataFrame:

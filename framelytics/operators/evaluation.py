@@ -7,97 +7,84 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, intersect, iou, kept_boxes
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Sql, Thresholds, intersect, iou, kept_boxes
 from framelytics.operators.annotations import annotations_by_picture
+from framelytics.operators.skew import salted_join
 from framelytics.runtime import materialize
 
 MATCH_IOU = 0.5
 
 _CONFIDENCE_BANDS = 1024
-_MATCHES = "array<struct<box_index:int,cls:bigint,conf:double,match:struct<distance:double,line_no:int,cls:bigint>>>"
+_MATCHES = "array<struct<box_index:int,cls:bigint,conf:double,taken:struct<minus_iou:double,line_no:int,cls:bigint>>>"
 
 
-def match_boxes(boxes: Column, annotations: Column, same_class: bool = True) -> Column:
-    """Let each box in turn take the free annotation that it overlaps most, if by ``MATCH_IOU`` or more.
-
-    Gives one element per box, in the boxes' order, whose ``match`` is null if it took none.
-    """
-
-    def take_best(done: Column, box: Column) -> Column:
-        def available(note: Column) -> Column:
-            near = (note.cls == box.cls) & intersect(note, box) if same_class else intersect(note, box)
-            return near & ~F.exists(done, lambda earlier: earlier.match.line_no.eqNullSafe(note.line_no))
+def _is_free(note: Sql, matches: Sql) -> Sql:
+    return f"NOT exists({matches}, earlier -> earlier.taken.line_no <=> {note}.line_no)"
 
-        def rated(note: Column) -> Column:
-            return F.struct((-iou(box, note)).alias("distance"), note.line_no.alias("line_no"), note.cls.alias("cls"))
 
-        options = F.filter(F.transform(F.filter(annotations, available), rated), lambda it: -it.distance >= MATCH_IOU)
-        own = (box[name].alias(name) for name in ("box_index", "cls", "conf"))
-        return F.concat(done, F.array(F.struct(*own, F.array_min(options).alias("match"))))
+def match_boxes(boxes: Sql, annotations: Sql, same_class: bool = True) -> Sql:
+    """Let each box in turn take the free annotation that it overlaps most, if by ``MATCH_IOU`` or more.
 
-    return F.aggregate(boxes, F.array().cast(_MATCHES), take_best)
+    Ties go to the lowest line. Gives one element per box, in order, whose ``taken`` may be null.
+    """
+    eligible = "note.cls = box.cls" if same_class else "true"
+    options = f"""transform(
+        filter({annotations}, note -> {eligible} AND {intersect("note", "box")} AND {_is_free("note", "done")}),
+        note -> struct(-{iou("box", "note")} AS minus_iou, note.line_no AS line_no, note.cls AS cls))"""
+    best = f"array_min(filter({options}, it -> -it.minus_iou >= {MATCH_IOU}D))"
+    judged = f"struct(box.box_index AS box_index, box.cls AS cls, box.conf AS conf, {best} AS taken)"
+    return f"aggregate({boxes}, CAST(array() AS {_MATCHES}), (done, box) -> array_append(done, {judged}))"
 
 
 def match_annotations(
     calls: DataFrame, label_files: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, same_class: bool = True
 ) -> DataFrame:
-    """Judge each successful call on an annotated picture: one row per box and per annotation left over.
+    """Assess each successful call on an annotated picture: one row per box and per annotation left over.
 
     ``outcome`` is 'hit', 'false_alarm' or 'miss'. ``predicted_cls`` is the box's class, ``true_cls``
     the annotation's, and ``cls`` the first of the two that exists. Boxes and annotations meet as
     two arrays in one row per call, so the join is the only shuffle.
     """
-    matches, annotations = F.col("matches"), F.col("annotations")
-
-    def untaken(note: Column) -> Column:
-        return ~F.exists(matches, lambda box: box.match.line_no.eqNullSafe(note.line_no))
-
-    def as_miss(note: Column) -> Column:
-        return F.struct(F.lit(None), F.lit(None), F.lit(None), F.struct(F.lit(None), note.line_no, note.cls))
-
-    misses = F.transform(F.filter(annotations, untaken), as_miss).cast(_MATCHES)
-    outcome = F.when(F.col("box_index").isNull(), "miss").when(F.col("match").isNull(), "false_alarm").otherwise("hit")
+    misses = f"""transform(filter(annotations, note -> {_is_free("note", "matches")}),
+                           note -> struct(NULL, NULL, NULL, struct(NULL, note.line_no, note.cls)))"""
     call = ("call_id", "model_name", "detected_at")
     return (
-        calls.where(F.col("boxes").isNotNull())
-        .join(annotations_by_picture(label_files), "filename")
-        .withColumn("matches", match_boxes(kept_boxes("boxes", thresholds), annotations, same_class))
-        .select(*call, F.inline(F.concat(matches, misses)))
-        .select(
+        salted_join(calls, annotations_by_picture(label_files), ["filename"], "call_id")
+        .where("boxes IS NOT NULL")
+        .selectExpr("*", f"{match_boxes(kept_boxes('boxes', thresholds), 'annotations', same_class)} AS matches")
+        .selectExpr(*call, f"inline(concat(matches, CAST({misses} AS {_MATCHES})))")
+        .selectExpr(
             *call,
             "box_index",
-            "match.line_no",
-            F.coalesce("cls", "match.cls").alias("cls"),
+            "taken.line_no",
+            "coalesce(cls, taken.cls) AS cls",
             "conf",
-            outcome.alias("outcome"),
-            (-F.col("match.distance")).alias("iou"),
-            F.col("match.cls").alias("true_cls"),
-            F.col("cls").alias("predicted_cls"),
+            "CASE WHEN box_index IS NULL THEN 'miss' WHEN taken IS NULL THEN 'false_alarm' ELSE 'hit' END AS outcome",
+            "-taken.minus_iou AS iou",
+            "taken.cls AS true_cls",
+            "cls AS predicted_cls",
         )
     )
 
 
-def _outcome_is(name: str) -> Column:
-    return F.col("outcome") == name
-
-
 def precision_recall(outcomes: DataFrame, threshold_pcts: Sequence[int] = (40, 50, 60, 70, 80, 90)) -> DataFrame:
     """Precision and recall per model and class, were the confidence threshold each of the given ones."""
-    annotations = F.count("line_no")
-
-    def at_threshold(pct: int) -> Column:
-        hits, alarms = (F.count_if(_outcome_is(name) & (F.col("conf") >= pct / 100)) for name in ("hit", "false_alarm"))
-        return F.struct(
-            F.lit(pct).alias("threshold_pct"),
-            hits.alias("hits"),
-            alarms.alias("false_alarms"),
-            (annotations - hits).alias("misses"),
-            F.try_divide(hits, hits + alarms).alias("box_precision"),
-            F.try_divide(hits, annotations).alias("box_recall"),
+    points = (
+        f"""struct({pct} AS threshold_pct, count_if(outcome = 'hit' AND conf >= {pct / 100}D) AS hits,
+                   count_if(outcome = 'false_alarm' AND conf >= {pct / 100}D) AS false_alarms)"""
+        for pct in threshold_pcts
+    )
+    return (
+        outcomes.groupBy("model_name", "cls")
+        .agg(F.count("line_no").alias("annotations"), F.array(*map(F.expr, points)).alias("curve"))
+        .selectExpr("model_name", "cls", "annotations", "inline(curve)")
+        .selectExpr(
+            "* EXCEPT (annotations)",
+            "annotations - hits AS misses",
+            "try_divide(hits, hits + false_alarms) AS box_precision",
+            "try_divide(hits, annotations) AS box_recall",
         )
-
-    curves = outcomes.groupBy("model_name", "cls").agg(F.array(*map(at_threshold, threshold_pcts)).alias("curve"))
-    return curves.select("model_name", "cls", F.inline("curve"))
+    )
 
 
 def average_precision(outcomes: DataFrame) -> DataFrame:
@@ -110,7 +97,7 @@ def average_precision(outcomes: DataFrame) -> DataFrame:
     steps = materialize(
         outcomes.groupBy(*curve, "conf").agg(
             F.count("box_index").alias("boxes"),
-            F.count_if(_outcome_is("hit")).alias("hits"),
+            F.count_if(F.col("outcome") == "hit").alias("hits"),
             F.count("line_no").alias("annotations"),
         )
     ).withColumn("band", F.coalesce(F.floor(F.col("conf") * _CONFIDENCE_BANDS), F.lit(-1)))

@@ -103,14 +103,13 @@ def detect_objects(
             yield _score_batch(_loaded(detector), pictures, thresholds.confidence)
 
     score = F.arrow_udf(score_pictures, _SCORED).asNondeterministic()
-    scored = F.col("scored")
-    reason = F.when(scored["width"].isNull(), "bad_image").when(scored["error"].isNotNull(), "detector_failed")
-    return rows.withColumn("scored", score(decode_picture(content))).select(
+    reason = "CASE WHEN scored.width IS NULL THEN 'bad_image' WHEN scored.error IS NOT NULL THEN 'detector_failed' END"
+    return rows.withColumn("scored", score(decode_picture(content))).selectExpr(
         *rows.columns,
         "scored.width",
         "scored.height",
-        kept_boxes(scored["candidates"], thresholds).alias("boxes"),
+        f"{kept_boxes('scored.candidates', thresholds)} AS boxes",
         "scored.latency_ms",
-        reason.alias("reason"),
-        scored["error"].alias("detail"),
+        f"{reason} AS reason",
+        "scored.error AS detail",
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framelytics.functions.boxes import Sql
 from framelytics.functions.pictures import from_base64, measure_picture, to_base64
-from framelytics.functions.times import from_epoch_seconds, instant
+from framelytics.functions.times import as_utc, from_epoch_seconds
 from framelytics.operators.dimensions import lookup_source_id
 from framelytics.schemas import MAX_NAME_LENGTH
 
@@ -17,6 +18,8 @@ MESSAGE_KEYS = ("frame_id", "filename", "timestamp", "stream", "image_b64")
 DEFAULT_STREAM = "coco128-stream"
 UNKNOWN_STREAM = "unknown"
 
+UNUSABLE_FRAME_ID = f"(frame_id IS NULL OR length(frame_id) > {MAX_NAME_LENGTH})"
+
 # Values are read as variants, which tell an absent key from a JSON null and a number from quoted
 # digits. The payload is parsed inside an envelope because the parser ignores whatever follows the
 # outermost value, and would otherwise accept an object with junk after it.
@@ -28,6 +31,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# A UUID made from the message's place in the topic, so that a replay gives the same one.
+_DERIVED_FRAME_ID = """regexp_replace(md5(concat_ws('/', topic, msg_partition, msg_offset)),
+                                      '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '$1-$2-3$3-a$4-$5')"""
+
 
 def build_frame_messages(pictures: DataFrame, stream_name: str = DEFAULT_STREAM) -> DataFrame:
     """Replace ``content`` by ``payload``: a message with a new id, or null where the content is null."""
@@ -42,12 +49,6 @@ def build_frame_messages(pictures: DataFrame, stream_name: str = DEFAULT_STREAM)
     return pictures.withColumn("payload", payload).drop("content")
 
 
-def _derived_frame_id() -> Column:
-    """A UUID made from the message's place in the topic, so that a replay gives the same one."""
-    digest = F.md5(F.concat_ws("/", "topic", "msg_partition", "msg_offset"))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-a$4-$5")
-
-
 def parse_frame_messages(records: DataFrame, now: datetime | None = None) -> DataFrame:
     """Add the typed fields of each topic record's ``payload``. No payload can fail the job.
 
@@ -59,30 +60,26 @@ def parse_frame_messages(records: DataFrame, now: datetime | None = None) -> Dat
     - ``detected_at``: ``now``, or the current time. ``sent_at`` is the value without that default.
       Both are null for a timestamp that is not a number of epoch seconds in the years 1 to 9999.
     """
-    wrapped = F.concat(F.lit('{"messages":['), F.try_validate_utf8(F.col("payload").cast("string")), F.lit("]}"))
-    # A generator keeps later filters from being pushed below the parse, which would repeat it.
-    parsed = records.select("*", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
-    message = F.when(F.col("malformed").isNull() & (F.size("messages") == 1), F.get("messages", 0))
-
-    def text(key: str) -> Column:
-        return message[key].cast("string")
-
-    def unless_absent(key: str, value: Column, default: Column | str) -> Column:
-        return F.when(message[key].isNull(), default).otherwise(value)
-
-    is_number = F.schema_of_variant(message["timestamp"]).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    sent_at = F.when(is_number, from_epoch_seconds(message["timestamp"].try_cast("double")))
-    default_time = instant(now) if now else F.current_timestamp()
-    return parsed.select(
-        *records.columns,
-        message.isNotNull().alias("is_object"),
-        text("frame_id").alias("sent_frame_id"),
-        unless_absent("frame_id", text("frame_id"), _derived_frame_id()).alias("frame_id"),
-        text("filename").alias("filename"),
-        unless_absent("stream", text("stream"), UNKNOWN_STREAM).alias("stream_name"),
-        sent_at.alias("sent_at"),
-        unless_absent("timestamp", sent_at, default_time).alias("detected_at"),
-        unless_absent("image_b64", text("image_b64"), "").alias("image_b64"),
+    wrapped = F.expr("""concat('{"messages":[', try_validate_utf8(string(payload)), ']}')""")
+    is_number = "schema_of_variant(message.timestamp) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    default_time = f"TIMESTAMP_LTZ '{as_utc(now).isoformat()}'" if now else "current_timestamp()"
+    return (
+        # As a generator, the parse is not repeated inside later filters on its result.
+        records.select("*", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
+        .selectExpr("*", "if(malformed IS NULL AND size(messages) = 1, messages[0], NULL) AS message")
+        .selectExpr("*", f"if({is_number}, double(message.timestamp), NULL) AS seconds")
+        .withColumn("sent_at", from_epoch_seconds(F.col("seconds")))
+        .selectExpr(
+            *records.columns,
+            "message IS NOT NULL AS is_object",
+            "string(message.frame_id) AS sent_frame_id",
+            f"if(message.frame_id IS NULL, {_DERIVED_FRAME_ID}, string(message.frame_id)) AS frame_id",
+            "string(message.filename) AS filename",
+            f"if(message.stream IS NULL, '{UNKNOWN_STREAM}', string(message.stream)) AS stream_name",
+            "sent_at",
+            f"if(message.timestamp IS NULL, {default_time}, sent_at) AS detected_at",
+            "if(message.image_b64 IS NULL, '', string(message.image_b64)) AS image_b64",
+        )
     )
 
 
@@ -92,24 +89,17 @@ def measure_frames(frames: DataFrame) -> DataFrame:
     return measured.where(F.col("picture").isNotNull()).select(*frames.columns, "picture.*")
 
 
-def unusable_frame_id() -> Column:
-    """Whether ``frame_id`` breaks the fact table's rules."""
-    return F.col("frame_id").isNull() | (F.length("frame_id") > MAX_NAME_LENGTH)
-
-
-def rejection_reason(bad_image: Column) -> Column:
+def rejection_reason(bad_image: Sql) -> Sql:
     """The first reason why a parsed message with its source looked up cannot be stored, or null."""
-    return (
-        F.when(~F.col("is_object"), "bad_json")
-        .when(F.col("detected_at").isNull(), "bad_timestamp")
-        .when(bad_image, "bad_image")
-        .when(unusable_frame_id(), "bad_frame_id")
-        .when(F.col("ambiguous_source"), "ambiguous_source")
-    )
+    return f"""CASE WHEN NOT is_object THEN 'bad_json'
+                    WHEN detected_at IS NULL THEN 'bad_timestamp'
+                    WHEN {bad_image} THEN 'bad_image'
+                    WHEN {UNUSABLE_FRAME_ID} THEN 'bad_frame_id'
+                    WHEN ambiguous_source THEN 'ambiguous_source' END"""
 
 
 def screen_frames(records: DataFrame, dim_source: DataFrame) -> DataFrame:
     """Add ``reason`` to topic records without running a detector. It is null for an accepted one."""
-    frames = parse_frame_messages(records).withColumn("bad_image", measure_picture(from_base64("image_b64")).isNull())
-    reason = rejection_reason(F.col("bad_image"))
-    return lookup_source_id(frames, dim_source).select(*records.columns, reason.alias("reason"))
+    frames = parse_frame_messages(records).withColumn("picture", measure_picture(from_base64("image_b64")))
+    reason = rejection_reason(bad_image="picture IS NULL")
+    return lookup_source_id(frames, dim_source).selectExpr(*records.columns, f"{reason} AS reason")

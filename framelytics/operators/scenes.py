@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framelytics.functions.times import hour_start
+from framelytics.functions.times import HOUR, hour_start, micros, micros_into
 from framelytics.operators.dimensions import join_classes
 from framelytics.runtime import materialize
 from framelytics.schemas import FACT_COLUMNS
@@ -20,18 +20,21 @@ def peak_occupancy(facts: DataFrame) -> DataFrame:
 
     A fact that was stored twice counts once.
     """
-    peak = F.max(F.struct("objects", (-F.unix_micros("detected_at")).alias("earliness")))
+    # One number orders frames by most objects and then earliest time; a struct would force a sort.
+    hour = micros(HOUR)
+    peak = F.max(F.col("objects") * hour - micros_into("detected_at", HOUR))
     return (
         facts.where(F.col("source_id").isNotNull() & F.col("class_id").isNotNull())
         .select(*(name for name in FACT_COLUMNS if name != "detection_id"))
         .distinct()
         .groupBy("source_id", "class_id", "frame_id", "detected_at")
         .agg(F.count("*").alias("objects"))
-        .groupBy("source_id", "class_id", hour_start("detected_at").alias("hour_bucket"))
+        .withColumn("hour_bucket", hour_start("detected_at"))
+        .groupBy("source_id", "class_id", "hour_bucket")
         .agg(
             F.count("*").alias("n_frames"),
-            peak["objects"].alias("peak_count"),
-            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
+            F.max("objects").alias("peak_count"),
+            F.timestamp_micros(F.unix_micros("hour_bucket") + F.max("objects") * hour - peak).alias("peak_at"),
             F.avg("objects").alias("avg_count"),
         )
     )

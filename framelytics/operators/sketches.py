@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from framelytics.functions.times import seconds_between, utc_date
 from framelytics.operators.dimensions import join_classes
-from framelytics.schemas import TableSpec
-
-FRAME_SKETCHES = TableSpec("frame_sketches", {"class_name": "string", "sketch_date": "date", "frames": "binary"})
 
 # 2^14 registers take 16 KiB at most, and give a standard error below 1%.
 _SKETCH_BITS = 14

@@ -110,10 +110,9 @@ def person_vehicle_overlaps(facts: DataFrame, dim_class: DataFrame) -> DataFrame
         F.col("class_name").alias("vehicle_class"),
         F.struct(*CORNERS).alias("vehicle"),
     )
-    person, vehicle = F.col("person"), F.col("vehicle")
-    overlap = F.try_divide(shared_area(person, vehicle), area(person))
+    overlap = f"try_divide({shared_area('person', 'vehicle')}, {area('person')})"
     return (
         people.join(vehicles, [*frame, "cell_x", "cell_y"])
-        .where(intersect(person, vehicle) & (overlap >= 0.5))
-        .select("person_id", "vehicle_id", *frame, "source_id", "vehicle_class", overlap.alias("overlap"))
+        .where(f"{intersect('person', 'vehicle')} AND {overlap} >= 0.5D")
+        .selectExpr("person_id", "vehicle_id", *frame, "source_id", "vehicle_class", f"{overlap} AS overlap")
     )

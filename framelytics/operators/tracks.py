@@ -120,7 +120,7 @@ def _distinct_boxes(facts: DataFrame) -> DataFrame:
 
 
 def _tracked_boxes(facts: DataFrame, rule: LinkRule) -> DataFrame:
-    """The rows of ``_distinct_boxes`` with their ``track_id``."""
+    """The rows of ``_distinct_boxes`` with ``track_id``. Only one that stands for several keeps its ``corners``."""
     ship_library(facts.sparkSession)
     on_seam = micros_into("detected_at", rule.slice_length) < micros(rule.max_gap)
     sliced = (
@@ -132,13 +132,15 @@ def _tracked_boxes(facts: DataFrame, rule: LinkRule) -> DataFrame:
         .repartition(*_SLICE)
         .sortWithinPartitions(*_SLICE, "detected_at")
     )
-    pieces = materialize(sliced.mapInArrow(partial(_label_pieces, rule), sliced.schema))
+    labelled = sliced.mapInArrow(partial(_label_pieces, rule), sliced.schema)
+    corners = F.when(F.col("weight") > 1, F.struct(*CORNERS))
+    pieces = materialize(labelled.withColumn("corners", corners).drop("slice", *CORNERS))
     seams = pieces.where(F.col("on_seam") & (F.col("piece") != F.col("detection_id")))
     joined = connected_components(seams.select("piece", "detection_id").toDF("a", "b"))
     return (
         pieces.where(~F.col("is_echo"))
         .join(joined.withColumnRenamed("node", "piece"), "piece", "left")
-        .select(*_BOX, "detection_id", "copies", "weight", F.coalesce("component", "piece").alias("track_id"))
+        .withColumn("track_id", F.coalesce("component", "piece"))
     )
 
 
@@ -146,7 +148,7 @@ def object_tracks(facts: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataF
     """For each fact with a camera, a class and a box, ``track_id``: the lowest id in its track."""
     tracked = _tracked_boxes(facts, rule)
     shared_track = F.nullif("track_id", "detection_id").alias("shared_track")
-    many_copies = materialize(tracked.where(F.col("weight") > 1).select(*_BOX, shared_track))
+    many_copies = materialize(tracked.where(F.col("weight") > 1).select("*", "corners.*").select(*_BOX, shared_track))
     copies = with_exact_corners(facts, "source_id", "class_id").join(many_copies, list(_BOX))
     return (
         tracked.where(F.col("copies") <= 2)

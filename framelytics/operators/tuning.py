@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, iou, kept_boxes
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Sql, Thresholds, confident_boxes, iou, kept_boxes, suppress
 from framelytics.operators.evaluation import MATCH_IOU
 
 
@@ -19,52 +19,29 @@ def threshold_sweep(
     A box is only ever suppressed by a better one. So suppression runs once per IoU threshold, at
     the lowest confidence, and each higher confidence merely cuts that result short.
     """
-    suppressed = [
-        F.struct(
-            F.lit(pct).alias("iou_pct"),
-            kept_boxes("boxes", Thresholds(min(conf_pcts) / 100, pct / 100))["conf"].alias("confidences"),
-        )
-        for pct in iou_pcts
-    ]
-    passing = F.filter("confidences", lambda conf: conf >= F.col("conf_pct") / 100)
-    conf_sum = F.aggregate("passing", F.lit(0.0), lambda total, conf: total + conf)
-    return (
-        calls.where(F.col("boxes").isNotNull())
-        .select("model_name", F.inline(F.array(*suppressed)))
-        .withColumn("conf_pct", F.explode(F.lit(list(conf_pcts))))
-        .withColumn("passing", passing)
-        .groupBy("model_name", "conf_pct", "iou_pct")
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if(F.size("passing") > 0).alias("calls_with_boxes"),
-            F.sum(F.size("passing")).alias("n_boxes"),
-            F.try_divide(F.sum(conf_sum), F.sum(F.size("passing"))).alias("avg_conf"),
-        )
-    )
-
 
-def _agreement_by_class(a: Column, b: Column) -> Column:
-    """For each class in two arrays of boxes, how many each has, and how many of them the other confirms."""
+    def volume(pct: int) -> Sql:
+        passes = f"conf >= {pct / 100}D"
+        return f"""struct({pct} AS conf_pct, iou_pct, count_if(coalesce(rank, 0) = 0) AS n_calls,
+                          count_if(rank = 0 AND {passes}) AS calls_with_boxes, count_if({passes}) AS n_boxes,
+                          avg(if({passes}, conf, NULL)) AS avg_conf)"""
 
-    def count(boxes: Column, cls: Column) -> Column:
-        return F.size(F.filter(boxes, lambda box: box.cls == cls))
+    outcomes = ", ".join(f"{pct}, {suppress('ranked', pct / 100)}.conf" for pct in iou_pcts)
+    return (
+        calls.where("boxes IS NOT NULL")
+        .selectExpr("model_name", f"{confident_boxes('boxes', min(conf_pcts) / 100)} AS ranked")
+        .selectExpr("model_name", f"stack({len(iou_pcts)}, {outcomes}) AS (iou_pct, confidences)")
+        .selectExpr("model_name", "iou_pct", "posexplode_outer(confidences) AS (rank, conf)")
+        .groupBy("model_name", "iou_pct")
+        .agg(F.array(*(F.expr(volume(pct)) for pct in conf_pcts)).alias("volumes"))
+        .selectExpr("model_name", "inline(volumes)")
+    )
 
-    def confirmed(boxes: Column, others: Column, cls: Column) -> Column:
-        def has_partner(box: Column) -> Column:
-            return (box.cls == cls) & F.exists(others, lambda it: (it.cls == cls) & (iou(box, it) >= MATCH_IOU))
 
-        return F.size(F.filter(boxes, has_partner))
-
-    return F.transform(
-        F.array_union(a.cls, b.cls),
-        lambda cls: F.struct(
-            cls.alias("cls"),
-            count(a, cls).alias("boxes_a"),
-            count(b, cls).alias("boxes_b"),
-            confirmed(a, b, cls).alias("agreed_a"),
-            confirmed(b, a, cls).alias("agreed_b"),
-        ),
-    )
+def _confirmed(boxes: Sql, others: Sql, cls: Sql) -> Sql:
+    """How many ``boxes`` of a class overlap one of that class among ``others``."""
+    has_partner = f"exists({others}, other -> other.cls = {cls} AND {iou('own', 'other')} >= {MATCH_IOU}D)"
+    return f"size(filter({boxes}, own -> own.cls = {cls} AND {has_partner}))"
 
 
 def compare_models(calls: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -72,23 +49,24 @@ def compare_models(calls: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 
     Only a model's first call on a frame counts, so a frame's group holds one result per model.
     """
-    results = F.col("results")
-    suppressed = F.transform(results, lambda it: it.withField("boxes", kept_boxes(it.boxes, thresholds)))
+    suppressed = f"struct(result.model_name AS model_name, {kept_boxes('result.boxes', thresholds)} AS boxes)"
+    agreement = f"""transform(array_union(a.boxes.cls, b.boxes.cls), found -> struct(
+        found AS cls,
+        size(filter(a.boxes, it -> it.cls = found)) AS boxes_a,
+        size(filter(b.boxes, it -> it.cls = found)) AS boxes_b,
+        {_confirmed("a.boxes", "b.boxes", "found")} AS agreed_a,
+        {_confirmed("b.boxes", "a.boxes", "found")} AS agreed_b))"""
     return (
-        calls.where(F.col("frame_id").isNotNull() & F.col("boxes").isNotNull())
+        calls.where("frame_id IS NOT NULL AND boxes IS NOT NULL")
         .groupBy("frame_id", "model_name")
         .agg(F.min_by("boxes", F.struct("scored_at", "call_id")).alias("boxes"))
         .groupBy("frame_id")
         .agg(F.sort_array(F.collect_list(F.struct("model_name", "boxes"))).alias("results"))
-        .where(F.size(results) > 1)
-        .select(suppressed.alias("results"))
-        .select(results, F.posexplode_outer(results).alias("position", "a"))
-        .select("a", F.explode(F.slice(results, F.col("position") + 2, F.size(results))).alias("b"))
-        .select(
-            F.col("a.model_name").alias("model_a"),
-            F.col("b.model_name").alias("model_b"),
-            F.inline(_agreement_by_class(F.col("a.boxes"), F.col("b.boxes"))),
-        )
+        .where("size(results) > 1")
+        .selectExpr(f"transform(results, result -> {suppressed}) AS results")
+        .selectExpr("results", "posexplode_outer(results) AS (position, a)")
+        .selectExpr("a", "explode(slice(results, position + 2, size(results))) AS b")
+        .selectExpr("a.model_name AS model_a", "b.model_name AS model_b", f"inline({agreement})")
         .groupBy("model_a", "model_b", "cls")
         .agg(
             F.count("*").alias("n_frames"),

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from framelytics.jobs import end_to_end, frames
 from framelytics.operators import messages, monitoring
 from framelytics.operators.detectors import BrightChannelDetector, Detector, OnnxDetector
-from framelytics.plans.snapshot import AS_OF, read_table, read_tables, scratch_table, scratch_warehouse
-from framelytics.runtime import scratch_folder, spread
+from framelytics.plans.snapshot import AS_OF, read_table, read_tables, scratch_table, scratch_topic, scratch_warehouse
+from framelytics.runtime import spread_pictures
 from framelytics.schemas import DIM_SOURCE, IMAGE_FILES, MODEL_CLASSES, RAW_FRAMES, REJECTED_FILES, REJECTED_FRAMES
 from framelytics.sources.folders import pictures_among
-from framelytics.sources.topics import FolderTopic
+from framelytics.streaming.consumer import Consumer
 
 STAND_IN_DETECTOR = BrightChannelDetector()
 
@@ -31,7 +31,7 @@ def scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pictures to a new topic, and describe each message as it is read back."""
-    topic = FolderTopic(spark, scratch_folder(spark, "topics"))
+    topic = scratch_topic(spark)
     frames.publish_frames(read_table(spark, data_dir, IMAGE_FILES), topic, scratch_table(spark, REJECTED_FILES))
     sent = messages.measure_frames(messages.parse_frame_messages(topic.messages.read()))
     return sent.select("filename", "frame_id", "stream_name", "sent_at", *_PICTURE)
@@ -60,7 +60,7 @@ def quarantine_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean colour of each message's picture, which reveal dark or blocked cameras."""
-    parsed = messages.parse_frame_messages(spread(read_table(spark, data_dir, RAW_FRAMES)))
+    parsed = messages.parse_frame_messages(spread_pictures(read_table(spark, data_dir, RAW_FRAMES)))
     return messages.measure_frames(parsed).select(*_MESSAGE, *_PICTURE)
 
 
@@ -85,5 +85,5 @@ def detect_with_model_file(spark: SparkSession, data_dir: str, model_path: str)
 def images_to_report(spark: SparkSession, data_dir: str, detector: Detector = STAND_IN_DETECTOR) -> DataFrame:
     """Take the picture files through a new topic and warehouse to the class leaderboard."""
     files, vocabulary = read_tables(spark, data_dir, IMAGE_FILES, MODEL_CLASSES)
-    topic = FolderTopic(spark, scratch_folder(spark, "topics"))
-    return end_to_end.images_to_report(files, topic, scratch_warehouse(spark, data_dir), detector, vocabulary)
+    consumer = Consumer(scratch_warehouse(spark, data_dir), detector, vocabulary)
+    return end_to_end.images_to_report(files, scratch_topic(spark), consumer)

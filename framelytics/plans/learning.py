@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelytics.learning import calibration, crops, false_alarms, forecast, shapes
-from framelytics.plans.models import judge_calls, read_calls
+from framelytics.plans.models import annotated_outcomes, read_calls
 from framelytics.plans.snapshot import LAST_WEEK, before_and_after, read_table, read_tables, scratch_table
-from framelytics.runtime import materialize, scratch_folder, spread
-from framelytics.schemas import DETECTION_EVENTS, DIM_CLASS, IMAGE_FILES, LABEL_FILES
+from framelytics.runtime import materialize, scratch_folder, spread_pictures
+from framelytics.schemas import CALIBRATION, DETECTION_EVENTS, DIM_CLASS, IMAGE_FILES, LABEL_FILES
 
 
 def box_shape_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -26,12 +26,12 @@ def forecast_hourly_counts(spark: SparkSession, data_dir: str, start: datetime =
 
 def calibrate_confidence(spark: SparkSession, data_dir: str, train_until: datetime = LAST_WEEK) -> DataFrame:
     """The probability that each recent annotated box is right, beside whether it is."""
-    boxes = judge_calls(spark, data_dir).where(F.col("outcome") != "miss")
+    boxes = annotated_outcomes(spark, data_dir).where(F.col("outcome") != "miss")
     examples = boxes.select(
         "call_id", "box_index", "model_name", "conf", (F.col("outcome") == "hit").alias("is_hit"), "detected_at"
     )
     training, recent = before_and_after(materialize(examples), "detected_at", train_until)
-    saved = scratch_table(spark, calibration.CALIBRATION)
+    saved = scratch_table(spark, CALIBRATION)
     saved.append(calibration.fit_calibration(training))
     return calibration.apply_calibration(recent.drop("detected_at"), saved.read())
 
@@ -48,7 +48,7 @@ def false_alarm_classifier(spark: SparkSession, data_dir: str, train_until: date
 def crop_classifier(spark: SparkSession, data_dir: str, train_until: datetime = LAST_WEEK) -> DataFrame:
     """The class that the pixels suggest for each annotation of the recent pictures, beside its own."""
     files, label_files = read_tables(spark, data_dir, IMAGE_FILES, LABEL_FILES)
-    examples = crops.crop_examples(spread(files), label_files)
+    examples = crops.crop_examples(spread_pictures(files), label_files)
     training, recent = before_and_after(materialize(examples), "modified_at", train_until)
     model_path = str(scratch_folder(spark, "crop-classifier"))
     crops.train_crop_classifier(training, model_path)

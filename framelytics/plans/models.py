@@ -27,7 +27,7 @@ def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, MODEL_OUTPUTS))
 
 
-def judge_calls(
+def annotated_outcomes(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, same_class: bool = True
 ) -> DataFrame:
     label_files = read_table(spark, data_dir, LABEL_FILES)
@@ -86,19 +86,20 @@ def scan_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits, false alarms and misses of every call on an annotated picture."""
-    return judge_calls(spark, data_dir).select("call_id", "box_index", "line_no", "cls", "conf", "outcome", "iou")
+    outcomes = annotated_outcomes(spark, data_dir)
+    return outcomes.select("call_id", "box_index", "line_no", "cls", "conf", "outcome", "iou")
 
 
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall per model and class at several confidence thresholds."""
-    return evaluation.precision_recall(judge_calls(spark, data_dir))
+    return evaluation.precision_recall(annotated_outcomes(spark, data_dir))
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average precision per model and class at IoU 0.5, over candidates of any confidence."""
-    return evaluation.average_precision(judge_calls(spark, data_dir, Thresholds(confidence=0.0)))
+    return evaluation.average_precision(annotated_outcomes(spark, data_dir, Thresholds(confidence=0.0)))
 
 
 def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classes each model mistakes for which, invents or overlooks."""
-    return evaluation.class_confusion(judge_calls(spark, data_dir, same_class=False))
+    return evaluation.class_confusion(annotated_outcomes(spark, data_dir, same_class=False))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelytics.functions.times import DAY, in_period, utc_date
+from framelytics.functions.times import DAY, time_slot, utc_date
 from framelytics.plans.frames import STAND_IN_DETECTOR
 from framelytics.plans.snapshot import (
     AS_OF,
@@ -19,63 +19,71 @@ from framelytics.plans.snapshot import (
     read_table,
     scratch_checkpoint,
     scratch_table,
+    scratch_topic,
     scratch_warehouse,
 )
-from framelytics.runtime import scratch_folder
+from framelytics.runtime import concurrently
 from framelytics.schemas import (
+    CAMERA_STATUS,
+    DAILY_VISITS,
     DETECTION_EVENTS,
     DIM_CLASS,
     DIM_SOURCE,
     FACT_COLUMNS,
     IMAGE_FILES,
+    LIVE_SUMMARY,
     MODEL_CLASSES,
     MODEL_OUTPUTS,
     RAW_FRAMES,
-    RUN_METRICS,
-    TableSpec,
+    SCORED_FRAMES,
+    SCORED_PICTURES,
+    SLIDING_COUNTS,
+    UNIDENTIFIED_FRAMES,
+    UNIQUE_FRAMES,
+    UNSCORED_FRAMES,
 )
-from framelytics.sources.topics import FolderTopic
 from framelytics.streaming import aggregates, pictures, sessions, unique, unscored
 from framelytics.streaming.batches import AVAILABLE_NOW
 from framelytics.streaming.consumer import Consumer, consumed_offsets
-from framelytics.streaming.replay import NO_DELAY, replay, split_in_order
+from framelytics.streaming.replay import NO_DELAY, Recording, replay
 
 MICRO_BATCHES = 3
 
-_ARRIVAL_ORDER = {"detection_events": "detection_id", "raw_frames": "appended_at", "model_outputs": "scored_at"}
-
 
 class PlannedStop(Exception):
     """Ends a consumer in the middle of a micro-batch, to rehearse its recovery."""
 
 
-def _arrivals(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[DataFrame]:
-    """All rows of a table, as consecutive parts in the order in which they arrived."""
-    return split_in_order(read_table(spark, data_dir, spec), _ARRIVAL_ORDER[spec.name], MICRO_BATCHES)
+def _recorded_messages(spark: SparkSession, data_dir: str) -> Recording:
+    return Recording.in_order(read_table(spark, data_dir, RAW_FRAMES), "appended_at", MICRO_BATCHES)
+
+
+def _recorded_facts(spark: SparkSession, data_dir: str, *keys: str) -> Recording:
+    """The time, confidence and ``keys`` of all facts, in the order in which they were stored."""
+    facts = read_table(spark, data_dir, DETECTION_EVENTS)
+    return Recording.in_order(facts, "detection_id", MICRO_BATCHES, "detected_at", "confidence", *keys)
 
 
-def _new_consumer(spark: SparkSession, data_dir: str) -> tuple[Consumer, FolderTopic]:
-    """A consumer with the snapshot's dimensions and no facts, and an empty topic for it."""
+def _new_consumer(spark: SparkSession, data_dir: str) -> Consumer:
+    """A consumer whose warehouse has the snapshot's dimensions and no facts."""
     warehouse = scratch_warehouse(spark, data_dir, DIM_CLASS, DIM_SOURCE)
-    consumer = Consumer(warehouse, STAND_IN_DETECTOR, read_table(spark, data_dir, MODEL_CLASSES), now=AS_OF)
-    return consumer, FolderTopic(spark, scratch_folder(spark, "topics"))
+    return Consumer(warehouse, STAND_IN_DETECTOR, read_table(spark, data_dir, MODEL_CLASSES), now=AS_OF)
 
 
 def stream_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the consumer stores for the recorded messages."""
-    consumer, topic = _new_consumer(spark, data_dir)
-    arrivals = _arrivals(spark, data_dir, RAW_FRAMES)
-    replay(consumer.start(topic, "earliest", NO_DELAY), (topic.messages, arrivals))
+    consumer, messages = _new_consumer(spark, data_dir), _recorded_messages(spark, data_dir)
+    replay(consumer.start(messages, "earliest", NO_DELAY), messages)
     return consumer.warehouse.facts.read().select("msg_partition", "msg_offset", "cls", *FACT_COLUMNS)
 
 
 def stream_detections_restart(spark: SparkSession, data_dir: str, stop_at: datetime = LAST_DAY) -> DataFrame:
     """A recovery drill: the facts per message after the consumer failed in mid-batch and was restarted.
 
-    It fails once the facts of the messages before ``stop_at`` are stored, before their rejects,
-    their metrics and its progress are. The other messages arrive while it is down.
+    It fails once it has stored the messages before ``stop_at``, but not yet its progress. The other
+    messages arrive while it is down. A last start finds nothing left to do.
     """
-    consumer, topic = _new_consumer(spark, data_dir)
+    consumer, topic = _new_consumer(spark, data_dir), scratch_topic(spark)
     earlier, later = before_and_after(read_table(spark, data_dir, RAW_FRAMES), "appended_at", stop_at)
 
     def stop(batch_number: int) -> None:
@@ -83,7 +91,7 @@ def stream_detections_restart(spark: SparkSession, data_dir: str, stop_at: datet
 
     topic.messages.append(earlier)
     try:
-        replace(consumer, on_facts_stored=stop).start(topic, "earliest", AVAILABLE_NOW).awaitTermination()
+        replace(consumer, on_stored=stop).start(topic, "earliest", AVAILABLE_NOW).awaitTermination()
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):
             raise
@@ -96,23 +104,25 @@ def stream_detections_restart(spark: SparkSession, data_dir: str, stop_at: datet
 
 def stream_detections_from_latest(spark: SparkSession, data_dir: str, start_at: datetime = LAST_DAY) -> DataFrame:
     """What a consumer handles, per partition, if it first starts at ``start_at`` and skips the backlog."""
-    consumer, topic = _new_consumer(spark, data_dir)
+    consumer, topic = _new_consumer(spark, data_dir), scratch_topic(spark)
     backlog, later = before_and_after(read_table(spark, data_dir, RAW_FRAMES), "appended_at", start_at)
     topic.messages.append(backlog)
-    replay(consumer.start(topic, trigger=NO_DELAY), (topic.messages, [later]))
-    return consumed_offsets(consumer.warehouse.table(RUN_METRICS).read())
+    query = consumer.start(topic, "latest", NO_DELAY)
+    try:
+        topic.messages.append(later)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return consumed_offsets(consumer.warehouse.run_metrics.read())
 
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's metrics when each day's messages form one micro-batch and an idle one follows."""
-    consumer, topic = _new_consumer(spark, data_dir)
-    records = read_table(spark, data_dir, RAW_FRAMES)
-    dates = records.select(utc_date("appended_at")).distinct().collect()
-    midnights = sorted(datetime.combine(date, time()) for (date,) in dates)
-    days = [records.where(in_period("appended_at", midnight, midnight + DAY)) for midnight in midnights]
-    replay(consumer.start(topic, "earliest", NO_DELAY), (topic.messages, [*days, records.limit(0)]))
-    metrics = consumer.warehouse.table(RUN_METRICS).read()
-    return metrics.select(
+    consumer = _new_consumer(spark, data_dir)
+    days = Recording(read_table(spark, data_dir, RAW_FRAMES), time_slot("appended_at", DAY))
+    days.add_idle_part()
+    replay(consumer.start(days, "earliest", NO_DELAY), days)
+    return consumer.warehouse.run_metrics.read().select(
         utc_date("newest_message_at").alias("batch_date"),
         "batch_id",
         "run_name",
@@ -127,68 +137,63 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_image_folder(spark: SparkSession, data_dir: str, restart_at: datetime = LAST_WEEK) -> DataFrame:
     """The result for each picture file, from a watcher that is restarted at ``restart_at``."""
-    inbox, results = scratch_table(spark, IMAGE_FILES), scratch_table(spark, pictures.SCORED_PICTURES)
+    inbox, results = scratch_table(spark, IMAGE_FILES), scratch_table(spark, SCORED_PICTURES)
     checkpoint = scratch_checkpoint(spark)
     for files in before_and_after(read_table(spark, data_dir, IMAGE_FILES), "modified_at", restart_at):
-        watcher = pictures.start_picture_scoring(inbox.stream(), STAND_IN_DETECTOR, results, checkpoint, NO_DELAY)
-        replay(watcher, (inbox, [files]))
+        inbox.append(files)
+        watcher = pictures.start_picture_scoring(inbox.stream(), STAND_IN_DETECTOR, results, checkpoint, AVAILABLE_NOW)
+        watcher.awaitTermination()
     return results.read().select("filename", "status", "width", "height", "n_detections", "max_conf")
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly per-class summary, kept current from the stream of facts."""
-    facts = scratch_table(spark, DETECTION_EVENTS, "detected_at", "class_id", "confidence")
-    summary, dim_class = scratch_table(spark, aggregates.LIVE_SUMMARY), scratch_warehouse(spark, data_dir, DIM_CLASS).dim_class
-    arrivals = _arrivals(spark, data_dir, DETECTION_EVENTS)
-    query = aggregates.start_hourly_summary(facts.stream(), dim_class, summary, scratch_checkpoint(spark), NO_DELAY)
-    replay(query, (facts, arrivals))
+    facts, summary = _recorded_facts(spark, data_dir, "class_id"), scratch_table(spark, LIVE_SUMMARY)
+    dim_class, checkpoint = scratch_warehouse(spark, data_dir, DIM_CLASS).dim_class, scratch_checkpoint(spark)
+    replay(aggregates.start_hourly_summary(facts.stream(), dim_class, summary, checkpoint, NO_DELAY), facts)
     return summary.read().select(*summary.spec.columns)
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per camera over 15 minutes, moving every 5 minutes."""
-    facts = scratch_table(spark, DETECTION_EVENTS, "detected_at", "source_id", "confidence")
-    counts = scratch_table(spark, aggregates.SLIDING_COUNTS)
-    arrivals = _arrivals(spark, data_dir, DETECTION_EVENTS)
-    query = aggregates.start_sliding_counts(facts.stream(), counts, scratch_checkpoint(spark), NO_DELAY)
-    replay(query, (facts, arrivals))
+    facts, counts = _recorded_facts(spark, data_dir, "source_id"), scratch_table(spark, SLIDING_COUNTS)
+    replay(aggregates.start_sliding_counts(facts.stream(), counts, scratch_checkpoint(spark), NO_DELAY), facts)
     return counts.read().select("window_start", "source_id", "window_end", "total", "avg_confidence")
 
 
 def stream_presence_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods during which a camera sees a class."""
-    facts = scratch_table(spark, DETECTION_EVENTS, "detected_at", "source_id", "class_id", "confidence")
-    visits = scratch_table(spark, sessions.DAILY_VISITS)
-    arrivals = _arrivals(spark, data_dir, DETECTION_EVENTS)
-    query = sessions.start_presence_sessions(facts.stream(), visits, scratch_checkpoint(spark), NO_DELAY)
-    replay(query, (facts, arrivals))
+    facts = _recorded_facts(spark, data_dir, "source_id", "class_id")
+    visits = scratch_table(spark, DAILY_VISITS)
+    replay(sessions.start_presence_sessions(facts.stream(), visits, scratch_checkpoint(spark), NO_DELAY), facts)
     return sessions.presence_sessions(visits.read())
 
 
 def stream_camera_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's newest frame and its running counts of calls and failures."""
-    calls, status = scratch_table(spark, MODEL_OUTPUTS), scratch_table(spark, aggregates.CAMERA_STATUS)
-    arrivals = _arrivals(spark, data_dir, MODEL_OUTPUTS)
-    query = aggregates.start_camera_status(calls.stream(), status, scratch_checkpoint(spark), NO_DELAY)
-    replay(query, (calls, arrivals))
+    calls = Recording.in_order(read_table(spark, data_dir, MODEL_OUTPUTS), "scored_at", MICRO_BATCHES)
+    status = scratch_table(spark, CAMERA_STATUS)
+    replay(aggregates.start_camera_status(calls.stream(), status, scratch_checkpoint(spark), NO_DELAY), calls)
     return status.read()
 
 
 def stream_unique_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each frame id."""
-    records, firsts = scratch_table(spark, RAW_FRAMES), scratch_table(spark, unique.UNIQUE_FRAMES)
-    unidentified = scratch_table(spark, unique.UNIDENTIFIED_FRAMES)
-    arrivals = _arrivals(spark, data_dir, RAW_FRAMES)
-    query = unique.start_unique_frames(records.stream(), firsts, unidentified, scratch_checkpoint(spark), NO_DELAY)
-    replay(query, (records, arrivals))
+    messages, checkpoint = _recorded_messages(spark, data_dir), scratch_checkpoint(spark)
+    firsts, unidentified = scratch_table(spark, UNIQUE_FRAMES), scratch_table(spark, UNIDENTIFIED_FRAMES)
+    replay(unique.start_unique_frames(messages.stream(), firsts, unidentified, checkpoint, NO_DELAY), messages)
     return firsts.read().select("frame_id", "msg_partition", "msg_offset", "appended_at", "stream_name")
 
 
 def stream_unscored_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published frames that no model scored within ten minutes."""
-    records, calls = scratch_table(spark, RAW_FRAMES), scratch_table(spark, MODEL_OUTPUTS, "frame_id", "scored_at", "boxes")
-    waiting, scored = scratch_table(spark, unscored.UNSCORED_FRAMES), scratch_table(spark, unscored.SCORED_FRAMES)
-    feeds = (records, _arrivals(spark, data_dir, RAW_FRAMES)), (calls, _arrivals(spark, data_dir, MODEL_OUTPUTS))
-    streams = records.stream(), calls.stream()
-    replay(unscored.start_unscored_frames(*streams, waiting, scored, scratch_checkpoint(spark), NO_DELAY), *feeds)
+    successes = unscored.successful_calls(read_table(spark, data_dir, MODEL_OUTPUTS))
+    recordings = concurrently(
+        spark,
+        lambda: _recorded_messages(spark, data_dir),
+        lambda: Recording.in_order(successes, "scored_at", MICRO_BATCHES),
+    )
+    streams = [recording.stream() for recording in recordings]
+    waiting, scored = scratch_table(spark, UNSCORED_FRAMES), scratch_table(spark, SCORED_FRAMES)
+    replay(unscored.start_unscored_frames(*streams, waiting, scored, scratch_checkpoint(spark), NO_DELAY), *recordings)
     return waiting.read().select(*waiting.spec.columns)

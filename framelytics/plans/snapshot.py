@@ -10,6 +10,7 @@ from framelytics.functions.times import instant
 from framelytics.runtime import scratch_folder
 from framelytics.schemas import TableSpec
 from framelytics.sources.tables import Table
+from framelytics.sources.topics import FolderTopic
 from framelytics.sources.warehouse import Warehouse
 
 # When the snapshot was taken, when its last day began, and when its last week began.
@@ -44,12 +45,15 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *specs: TableSpec) ->
     return warehouse
 
 
-def scratch_table(spark: SparkSession, spec: TableSpec, *columns: str) -> Table:
-    """A new table without rows. Given ``columns``, it has only those and is not divided."""
-    if columns:
-        spec = TableSpec(spec.name, {name: spec.columns[name] for name in columns})
+def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:
+    """A new table without rows."""
     return Table(spark, scratch_folder(spark, spec.name), spec)
 
 
+def scratch_topic(spark: SparkSession) -> FolderTopic:
+    """A new topic without messages."""
+    return FolderTopic(spark, scratch_folder(spark, "topics"))
+
+
 def scratch_checkpoint(spark: SparkSession) -> str:
     return str(scratch_folder(spark, "checkpoint"))

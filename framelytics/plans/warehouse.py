@@ -19,6 +19,7 @@ from framelytics.operators.detections import explode_detections
 from framelytics.plans.snapshot import AS_OF, read_table, read_tables, scratch_table, scratch_warehouse
 from framelytics.runtime import materialize, spread
 from framelytics.schemas import (
+    CURRENT_BOXES,
     DETECTION_EVENTS,
     DETECTION_SUMMARY,
     DIM_CLASS,
@@ -162,7 +163,7 @@ def load_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_rescored_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's current boxes, after merging the recorded calls in one load per model."""
-    calls, current = read_table(spark, data_dir, MODEL_OUTPUTS), scratch_table(spark, loading.CURRENT_BOXES)
+    calls, current = read_table(spark, data_dir, MODEL_OUTPUTS), scratch_table(spark, CURRENT_BOXES)
     for (model_name,) in sorted(calls.select("model_name").distinct().collect()):
         loading.upsert_rescored_frames(current, calls.where(F.col("model_name") == model_name))
     boxes = explode_detections(current.read())

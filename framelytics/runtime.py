@@ -7,17 +7,22 @@ import tempfile
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import wraps
 from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from framelytics.sources.paths import OwnFolder, SharedPath
 
 T = TypeVar("T")
 
+PICTURE_TASKS_PER_CORE = 2
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Rows that hold pictures are large, and the default batch of 4,096 of them can fill the heap.
@@ -77,24 +82,36 @@ def write_parquet(rows: DataFrame, folder: SharedPath, *partition_by: str) -> No
     rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
 
 
-def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives the loss of any executor."""
-    spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "rows")
+def _write_and_read(rows: DataFrame, folder: SharedPath, spark: SparkSession) -> DataFrame:
     write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, in a way that survives the loss of any executor."""
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
+
+
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but frees the space at the end of the block."""
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but frees the space at the end of the block.
+
+    A micro-batch belongs to its stream's private session; ``spark`` names another to continue in.
+    """
     folder = scratch_folder(rows.sparkSession, "rows")
     try:
-        yield materialize(rows, folder)
+        yield _write_and_read(rows, folder, spark or rows.sparkSession)
     finally:
         folder.remove()
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side. All have ended when this returns or raises."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the block. A stream started inside it keeps them."""
@@ -111,10 +128,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, min_tasks_per_core: float = 0.75) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly per-row work. A large scan is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < min_tasks_per_core * cores else rows
+
+
+def spread_pictures(rows: DataFrame) -> DataFrame:
+    """Pictures cost so much more to decode than to move that even one uneven wave of tasks is worth levelling."""
+    return spread(rows, PICTURE_TASKS_PER_CORE)
 
 
 def share_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]) -> str:
@@ -128,7 +150,7 @@ def share_archive(spark: SparkSession, name: str, members: Mapping[str, bytes])
     return path.uri()
 
 
-def _modules(folder: resources.abc.Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
             yield from _modules(entry, f"{prefix}/{entry.name}")

@@ -188,3 +188,105 @@ RUN_METRICS = TableSpec(
 )
 
 LOGS = (REJECTED_FILES, REJECTED_LINES, REJECTED_FRAMES, REJECTED_CALLS, REJECTED_DETECTIONS, RUN_METRICS)
+
+# Tables that a single job derives and keeps current.
+
+# A frame whose newest call kept no box still has its row, so that an older call cannot come back.
+CURRENT_BOXES = TableSpec(
+    "current_boxes",
+    {"frame_id": "string", "scored_at": "timestamp", "call_id": "bigint", "model_name": "string", "boxes": KEPT_BOXES},
+    divided_by="scored_at",
+)
+
+FRAME_SKETCHES = TableSpec("frame_sketches", {"class_name": "string", "sketch_date": "date", "frames": "binary"})
+
+CALIBRATION = TableSpec("calibration", {"model_name": "string", "curve": "array<double>"})
+
+LIVE_SUMMARY = TableSpec(
+    "live_summary",
+    {"hour_bucket": "timestamp", "class_name": "string", "total_count": "bigint", "avg_confidence": "double"},
+    divided_by="hour_bucket",
+    natural_key=DETECTION_SUMMARY.natural_key,
+)
+
+CAMERA_STATUS = TableSpec(
+    "camera_status",
+    {
+        "stream_name": "string",
+        "n_calls": "bigint",
+        "n_failed": "bigint",
+        "last_seen": "timestamp",
+        "last_frame_id": "string",
+        "last_latency_ms": "double",
+        "last_detections": "bigint",
+    },
+    natural_key=("stream_name",),
+)
+
+SLIDING_COUNTS = TableSpec(
+    "sliding_counts",
+    {
+        "window_start": "timestamp",
+        "source_id": "bigint",
+        "window_end": "timestamp",
+        "total": "bigint",
+        "avg_confidence": "double",
+        "confidence_sum": "double",
+    },
+    divided_by="window_start",
+)
+
+DAILY_VISITS = TableSpec(
+    "daily_visits",
+    {
+        "source_id": "bigint",
+        "class_id": "bigint",
+        "first_seen": "timestamp",
+        "last_seen": "timestamp",
+        "n_detections": "bigint",
+        "max_confidence": "double",
+    },
+    divided_by="first_seen",
+)
+
+UNIQUE_FRAMES = TableSpec("unique_frames", {**RAW_FRAMES.columns, "frame_id": "string", "stream_name": "string"})
+
+UNIDENTIFIED_FRAMES = TableSpec("unidentified_frames", RAW_FRAMES.columns)
+
+UNSCORED_FRAMES = TableSpec(
+    "unscored_frames",
+    {"msg_partition": "int", "msg_offset": "bigint", "frame_id": "string", "appended_at": "timestamp"},
+    divided_by="appended_at",
+)
+
+SCORED_FRAMES = TableSpec("scored_frames", {"frame_id": "string", "scored_at": "timestamp"}, divided_by="scored_at")
+
+SCORED_PICTURES = TableSpec(
+    "scored_pictures",
+    {
+        "filename": "string",
+        "status": "string",
+        "detail": "string",
+        "width": "int",
+        "height": "int",
+        "n_detections": "bigint",
+        "max_conf": "double",
+        "boxes": KEPT_BOXES,
+        "latency_ms": "double",
+    },
+)
+
+DERIVED = (
+    CURRENT_BOXES,
+    FRAME_SKETCHES,
+    CALIBRATION,
+    LIVE_SUMMARY,
+    CAMERA_STATUS,
+    SLIDING_COUNTS,
+    DAILY_VISITS,
+    UNIQUE_FRAMES,
+    UNIDENTIFIED_FRAMES,
+    UNSCORED_FRAMES,
+    SCORED_FRAMES,
+    SCORED_PICTURES,
+)

@@ -41,6 +41,13 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder, f"*{LABEL_SUFFIX}").select("file_path", F.col("content").cast("string"))
 
 
+def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    """A model's ``cls`` and ``class_name``, from a text file with one name per line in index order."""
+    lines = F.split(F.btrim("value", F.lit("\r\n")), r"\r?\n")
+    names = spark.read.text(str(path), wholetext=True).select(F.posexplode(lines).alias("cls", "class_name"))
+    return names.withColumn("cls", F.col("cls").cast("bigint"))
+
+
 def pictures_among(files: DataFrame, suffix: str = PICTURE_SUFFIX) -> DataFrame:
     """The files directly in the folder whose name ends in ``suffix``, which is then ``filename``."""
     path = F.col("file_path")

@@ -73,7 +73,9 @@ class _Manifest:
         return batch is not None and self.batches.get(batch.stream_id, -1) >= batch.number
 
     def folders_of(self, dates: Container[date] | None) -> list[str]:
-        return [name for name in self.folders if dates is None or date.fromisoformat(name.split("=")[-1]) in dates]
+        """The folders that can hold rows of ``dates``."""
+        days = {name: name.partition(f"{DATE_COLUMN}=")[2] for name in self.folders}
+        return [name for name, day in days.items() if dates is None or not day or date.fromisoformat(day) in dates]
 
 
 class Table:
@@ -139,9 +141,9 @@ class Table:
         """Make existing Parquet files part of the table without copying them."""
         current = self._manifest()
         if path not in current.attached:
-            attached = [*current.attached, path]
+            changed = replace(current, version=current.version + 1, attached=[*current.attached, path], highest_id=None)
             with self._pending() as pending:
-                self._publish(pending, replace(current, version=current.version + 1, attached=attached, highest_id=None))
+                self._publish(pending, changed)
         return self
 
     def append(self, rows: DataFrame, *, assign_ids: bool = False, batch: Batch | None = None) -> None:
@@ -177,7 +179,7 @@ class Table:
         touched = Observation()
         if self.spec.divided_by:
             rows = rows.observe(touched, F.collect_set(utc_date(self.spec.divided_by)).alias("dates"))
-        with materialized(rows) as new:
+        with materialized(rows, self.spark) as new:
             dates = set(touched.get["dates"]) if self.spec.divided_by else None
             self.rewrite(lambda stored: combine(stored, new), dates, batch=batch)
 
@@ -260,13 +262,13 @@ class Table:
             fresh_id = F.monotonically_increasing_id() + (id_floor + 1)
             rows = rows.withColumn(spec.id_column, F.coalesce(spec.id_column, fresh_id))
         written = Observation()
-        rows = rows.observe(written, F.max(spec.id_column or F.lit(0)).alias("highest_id"))
+        rows = rows.observe(written, F.expr("count(*) AS rows"), F.expr(f"max({spec.id_column or 0}) AS highest_id"))
         if spec.divided_by:
             write_parquet(rows, folder, DATE_COLUMN)
             subfolders = [f"/{name}" for name in folder.child_names() if name.startswith(DATE_COLUMN)]
         else:
             write_parquet(rows, folder)
-            subfolders = [""]
+            subfolders = [""] if written.get["rows"] else []
         if any(name.endswith("__HIVE_DEFAULT_PARTITION__") for name in subfolders):
             raise ValueError(f"{spec.name}.{spec.divided_by} must not be null")
         return subfolders, written.get["highest_id"] or 0

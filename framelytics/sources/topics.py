@@ -9,6 +9,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelytics.runtime import PICTURE_TASKS_PER_CORE
 from framelytics.schemas import RAW_FRAMES
 from framelytics.sources.paths import SharedPath
 from framelytics.sources.tables import Table
@@ -19,14 +20,16 @@ MAX_MESSAGE_BYTES = 10 * 1024 * 1024
 Position = Literal["earliest", "latest"]
 
 
-class Topic(Protocol):
-    def publish(self, messages: DataFrame) -> None:
-        """Send the ``payload`` of each row as a message without a key."""
-
+class MessageSource(Protocol):
     def subscribe(self, start: Position, checkpoint: str) -> DataFrame:
         """Stream the messages. ``start`` counts only until ``checkpoint`` holds a position."""
 
 
+class Topic(MessageSource, Protocol):
+    def publish(self, messages: DataFrame) -> None:
+        """Send the ``payload`` of each row as a message without a key."""
+
+
 class FolderTopic:
     """A topic kept as a table on shared storage, for sites without a broker and for replays."""
 
@@ -89,7 +92,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             # Lets every core fetch its own share of a partition, so pictures need no shuffle.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(PICTURE_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

@@ -8,6 +8,8 @@ from framelytics import schemas
 from framelytics.schemas import TableSpec
 from framelytics.sources.tables import Table
 
+STORED_TABLES = {spec.name: spec for spec in (*schemas.STAR_SCHEMA, *schemas.LOGS, *schemas.DERIVED)}
+
 
 class Warehouse:
     """Opening a warehouse reads and writes nothing; ``jobs.setup.create_warehouse`` prepares it."""
@@ -20,6 +22,8 @@ class Warehouse:
         self.dim_class = self.table(schemas.DIM_CLASS)
         self.dim_source = self.table(schemas.DIM_SOURCE)
         self.dim_time = self.table(schemas.DIM_TIME)
+        self.rejected_frames = self.table(schemas.REJECTED_FRAMES)
+        self.run_metrics = self.table(schemas.RUN_METRICS)
 
     @property
     def star_schema(self) -> tuple[Table, ...]:
@@ -33,8 +37,8 @@ class Warehouse:
         return f"{self.location}/checkpoints/{job}"
 
     def register_views(self, *specs: TableSpec) -> None:
-        """Name tables, as they are now, for ``spark.sql``. By default, the star schema and the logs."""
-        for spec in specs or (*schemas.STAR_SCHEMA, *schemas.LOGS):
+        """Name tables, as they are now, for ``spark.sql``. By default, all that exist."""
+        for spec in specs or [spec for spec in STORED_TABLES.values() if self.table(spec).exists()]:
             self.table(spec).read().createOrReplaceTempView(spec.name)
 
     def sql(self, query: str) -> DataFrame:

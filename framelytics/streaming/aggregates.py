@@ -11,45 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, kept_boxes
 from framelytics.functions.times import micros
 from framelytics.operators.dimensions import join_classes
-from framelytics.operators.summary import SUMMARY_KEY, hourly_totals
-from framelytics.schemas import TableSpec
+from framelytics.operators.summary import hourly_totals
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
-LIVE_SUMMARY = TableSpec(
-    "live_summary",
-    {"hour_bucket": "timestamp", "class_name": "string", "total_count": "bigint", "avg_confidence": "double"},
-    divided_by="hour_bucket",
-    natural_key=SUMMARY_KEY,
-)
-
-CAMERA_STATUS = TableSpec(
-    "camera_status",
-    {
-        "stream_name": "string",
-        "n_calls": "bigint",
-        "n_failed": "bigint",
-        "last_seen": "timestamp",
-        "last_frame_id": "string",
-        "last_latency_ms": "double",
-        "last_detections": "bigint",
-    },
-    natural_key=("stream_name",),
-)
-
-SLIDING_COUNTS = TableSpec(
-    "sliding_counts",
-    {
-        "window_start": "timestamp",
-        "source_id": "bigint",
-        "window_end": "timestamp",
-        "total": "bigint",
-        "avg_confidence": "double",
-        "confidence_sum": "double",
-    },
-    divided_by="window_start",
-)
-
 
 def start_hourly_summary(
     facts: DataFrame, dim_class: Table, summary: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER
@@ -85,7 +50,7 @@ def start_camera_status(
             F.col("call.detected_at").alias("last_seen"),
             F.col("call.frame_id").alias("last_frame_id"),
             F.col("call.latency_ms").alias("last_latency_ms"),
-            F.array_size(kept_boxes("call.boxes", thresholds)).alias("last_detections"),
+            F.array_size(F.expr(kept_boxes("call.boxes", thresholds))).alias("last_detections"),
         )
     )
 

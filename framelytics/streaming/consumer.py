@@ -7,24 +7,31 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
 from framelytics.functions.pictures import from_base64
-from framelytics.operators.detections import explode_detections, latency_metrics, run_name, to_facts
+from framelytics.operators.detections import LATENCY_METRICS, RUN_NAME, explode_detections, to_facts
 from framelytics.operators.detectors import Detector
 from framelytics.operators.dimensions import has_unknown_class, known_classes, lookup_source_id
 from framelytics.operators.inference import detect_objects, prepare_executors
 from framelytics.operators.messages import parse_frame_messages, rejection_reason
-from framelytics.runtime import materialized, spread
-from framelytics.schemas import REJECTED_FRAMES, RUN_METRICS
+from framelytics.runtime import concurrently, materialized, spread_pictures
 from framelytics.sources.tables import Batch
-from framelytics.sources.topics import Position, Topic
+from framelytics.sources.topics import MessageSource, Position
 from framelytics.sources.warehouse import Warehouse
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
+_PARTITION_PROGRESS = {
+    "first_offset": "min(msg_offset)",
+    "last_offset": "max(msg_offset)",
+    "n_messages": "count(*)",
+    "n_rejected": "count(reason)",
+    "rows_written": "sum(if(reason IS NULL, size(boxes), 0))",
+}
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -35,7 +42,8 @@ class Consumer:
     newly registered class or camera counts at once.
 
     ``now`` is the time given to messages without one; by default, the time at which they are read.
-    ``on_facts_stored`` is called with each batch's number as soon as its facts can be queried.
+    ``on_stored`` is called with each batch's number once its rows can be queried, and before the
+    batch is recorded as done.
     """
 
     warehouse: Warehouse
@@ -44,9 +52,11 @@ class Consumer:
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     now: datetime | None = None
     name: str = "consumer"
-    on_facts_stored: Callable[[int], None] | None = None
+    on_stored: Callable[[int], None] | None = None
 
-    def start(self, topic: Topic, position: Position = "latest", trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    def start(
+        self, topic: MessageSource, position: Position = "latest", trigger: str = DEFAULT_TRIGGER
+    ) -> StreamingQuery:
         """Start at ``position``, or where the consumer of this ``name`` left off."""
         prepare_executors(self.warehouse.spark)
         checkpoint = self.warehouse.checkpoint(self.name)
@@ -58,68 +68,62 @@ class Consumer:
         The scored frames are written down first. So the model runs once, and facts, rejects and
         metrics agree with each other even if an executor is lost between their writes.
         """
-        warehouse, counts = self.warehouse, Observation()
-        scored = self.score(records).observe(counts, F.count("*").alias("all"), F.count("reason").alias("rejected"))
-        with materialized(scored) as frames:
-            if not counts.get["all"]:
-                return
-            accepted = F.col("reason").isNull()
-            facts = to_facts(explode_detections(frames.where(accepted)), self.vocabulary, warehouse.dim_class.read())
-            warehouse.facts.append(facts, assign_ids=True, batch=batch)
-            if self.on_facts_stored:
-                self.on_facts_stored(batch.number)
-            if counts.get["rejected"]:
-                warehouse.table(REJECTED_FRAMES).append(frames.where(~accepted), batch=batch)
-            warehouse.table(RUN_METRICS).append(self._metrics(frames, batch), batch=batch)
+        facts, rejects, metrics = self.warehouse.facts, self.warehouse.rejected_frames, self.warehouse.run_metrics
+        if all(table.holds(batch) for table in (facts, rejects, metrics)) or records.isEmpty():
+            return
+        with materialized(self.score(records), self.warehouse.spark) as frames:
+            concurrently(
+                frames.sparkSession,
+                lambda: facts.append(self._facts(frames), assign_ids=True, batch=batch),
+                lambda: rejects.append(frames.where("reason IS NOT NULL").hint("rebalance"), batch=batch),
+                lambda: metrics.append(self._metrics(frames, batch), batch=batch),
+            )
+        if self.on_stored:
+            self.on_stored(batch.number)
 
     def score(self, records: DataFrame) -> DataFrame:
         """One row per message, with its final boxes or the ``reason`` for refusing it and its payload."""
-        frames = parse_frame_messages(spread(records), self.now)
+        frames = parse_frame_messages(spread_pictures(records), self.now)
         scored = detect_objects(frames, self.detector, from_base64("image_b64"), self.thresholds).drop("image_b64")
-        reason = F.coalesce(
-            rejection_reason(bad_image=F.col("reason") == "bad_image"),
-            "reason",
-            F.when(has_unknown_class("boxes", self._known_classes), "unknown_class"),
-        )
+        message_fault = rejection_reason(bad_image="reason = 'bad_image'")
+        model_fault = f"if({has_unknown_class('boxes', self._known_classes)}, 'unknown_class', reason)"
         return (
             lookup_source_id(scored, self.warehouse.dim_source.read())
-            .withColumn("reason", reason)
-            .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+            .withColumn("reason", F.expr(f"coalesce({message_fault}, {model_fault})"))
+            .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         )
 
     @cached_property
     def _known_classes(self) -> list[int]:
         return known_classes(self.vocabulary)
 
+    def _facts(self, frames: DataFrame) -> DataFrame:
+        boxes = explode_detections(frames.where("reason IS NULL"))
+        return to_facts(boxes, self.vocabulary, self.warehouse.dim_class.read())
+
     def _metrics(self, frames: DataFrame, batch: Batch) -> DataFrame:
-        accepted, batch_id = F.col("reason").isNull(), F.lit(batch.number)
-        progress = {
-            "first_offset": F.min("msg_offset"),
-            "last_offset": F.max("msg_offset"),
-            "n_messages": F.count("*"),
-            "n_rejected": F.count("reason"),
-            "rows_written": F.sum(F.when(accepted, F.size("boxes")).otherwise(0)),
-        }
         per_partition = frames.groupBy("msg_partition").agg(
-            *(figure.alias(name) for name, figure in progress.items()),
-            F.sum(F.when(accepted, F.col("latency_ms"))).alias("total_ms"),
-            F.max("appended_at").alias("newest_message_at"),
+            *(F.expr(f"{figure} AS {name}") for name, figure in _PARTITION_PROGRESS.items()),
+            F.expr("sum(if(reason IS NULL, latency_ms, NULL)) AS total_ms"),
+            F.expr("max(appended_at) AS newest_message_at"),
         )
-        frames_scored, rows_written = F.sum("n_messages") - F.sum("n_rejected"), F.sum("rows_written")
-        return per_partition.agg(
-            F.lit(batch.stream_id).alias("consumer_id"),
-            batch_id.alias("batch_id"),
-            run_name(batch_id),
-            F.max("newest_message_at").alias("newest_message_at"),
-            F.sum("n_messages").alias("n_messages"),
-            frames_scored.alias("frames_scored"),
-            rows_written.alias("rows_written"),
-            *latency_metrics(F.sum("total_ms"), frames_scored, rows_written, batch_id),
-            F.lit(self.detector.name).alias("model_name"),
-            F.lit(self.thresholds.confidence).alias("confidence_threshold"),
-            F.lit(self.thresholds.iou).alias("iou_threshold"),
-            F.sort_array(F.collect_list(F.struct("msg_partition", *progress))).alias("partitions"),
+        totals = per_partition.selectExpr(
+            "max(newest_message_at) AS newest_message_at",
+            "sum(n_messages) AS n_messages",
+            "sum(n_messages - n_rejected) AS frames_timed",
+            "sum(rows_written) AS rows_written",
+            "sum(total_ms) AS total_ms",
+            f"sort_array(collect_list(struct(msg_partition, {', '.join(_PARTITION_PROGRESS)}))) AS partitions",
         )
+        run = {
+            "consumer_id": batch.stream_id,
+            "batch_id": batch.number,
+            "model_name": self.detector.name,
+            "confidence_threshold": self.thresholds.confidence,
+            "iou_threshold": self.thresholds.iou,
+        }
+        described = totals.withColumns({name: F.lit(value) for name, value in run.items()})
+        return described.selectExpr("*", "frames_timed AS frames_scored", RUN_NAME, *LATENCY_METRICS)
 
 
 def consumed_offsets(run_metrics: DataFrame) -> DataFrame:

@@ -9,27 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
 from framelytics.operators.detectors import Detector
 from framelytics.operators.inference import detect_objects, prepare_executors
-from framelytics.runtime import spread
-from framelytics.schemas import KEPT_BOXES, TableSpec
+from framelytics.runtime import spread_pictures
 from framelytics.sources.folders import pictures_among
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
-SCORED_PICTURES = TableSpec(
-    "scored_pictures",
-    {
-        "filename": "string",
-        "status": "string",
-        "detail": "string",
-        "width": "int",
-        "height": "int",
-        "n_detections": "bigint",
-        "max_conf": "double",
-        "boxes": KEPT_BOXES,
-        "latency_ms": "double",
-    },
-)
-
 
 def start_picture_scoring(
     files: DataFrame,
@@ -47,7 +31,7 @@ def start_picture_scoring(
     prepare_executors(files.sparkSession)
 
     def store(pictures: DataFrame, batch: Batch) -> None:
-        scored = detect_objects(spread(pictures), detector, thresholds=thresholds).withColumns(
+        scored = detect_objects(spread_pictures(pictures), detector, thresholds=thresholds).withColumns(
             {
                 "status": F.coalesce("reason", F.lit("ok")),
                 "n_detections": F.when(F.col("reason").isNull(), F.size("boxes")),

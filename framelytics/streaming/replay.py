@@ -2,46 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import pairwise, zip_longest
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampType
 
-from framelytics.sources.tables import Table
+from framelytics.runtime import scratch_folder, write_parquet
+from framelytics.sources.topics import Position
 
 NO_DELAY = "0 seconds"
 
 
-def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Cut ``rows`` into consecutive ranges of a whole-number or time column that is never null.
+class Recording:
+    """All rows of a DataFrame, cut into parts that enter a stream one at a time.
 
-    Each part is a plain range filter, which Parquet can skip by.
+    ``part`` is a whole number that is never null; parts are played in its order.
     """
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    position = F.unix_micros(column) if is_time else F.col(column)
-    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    if lowest is None:
-        return [rows]
-    edges = [F.lit(lowest + (highest + 1 - lowest) * part // parts) for part in range(parts)]
-    starts = [F.col(column) >= (F.timestamp_micros(edge) if is_time else edge) for edge in edges]
-    return [rows.where(start & ~following) for start, following in pairwise([*starts, F.lit(False)])]
 
+    def __init__(self, rows: DataFrame, part: Column, *columns: str):
+        self._no_rows = rows.select(*(columns or rows.columns)).limit(0)
+        folder = scratch_folder(rows.sparkSession, "recording")
+        self._waiting, self._played = folder / "waiting", folder / "played"
+        write_parquet(rows.select(*self._no_rows.columns, part.alias("part")), self._waiting, "part")
+        self._played.make_folder()
+        names = [name for name in self._waiting.child_names() if name.startswith("part=")]
+        self._parts = sorted(names, key=lambda name: int(name.removeprefix("part=")))
 
-def replay(query: StreamingQuery, *feeds: tuple[Table, Iterable[DataFrame]]) -> None:
-    """Feed a running query, then stop it.
+    @classmethod
+    def in_order(cls, rows: DataFrame, order: str, parts: int, *columns: str) -> Recording:
+        """Cut the range of a number or time column into ``parts`` of equal width."""
+        position = F.col(order).cast("double")
+        lowest, highest = rows.agg(F.min(position), F.max(position)).first()
+        if lowest == highest:
+            return cls(rows, F.lit(0), *columns)
+        return cls(rows, F.least(F.floor((position - lowest) * parts / (highest - lowest)), F.lit(parts - 1)), *columns)
 
-    Each feed is a table that the query streams, and the parts to append to it. One part of each
-    feed is appended at a time, and the query catches up before the next.
-    """
-    tables = [table for table, _ in feeds]
+    def add_idle_part(self) -> None:
+        """End with a part that has no rows."""
+        write_parquet(self._no_rows, self._waiting / "idle")
+        self._parts.append("idle")
+
+    def stream(self) -> DataFrame:
+        reader = self._no_rows.sparkSession.readStream.schema(self._no_rows.schema)
+        return reader.parquet(str(self._played), recursiveFileLookup=True)
+
+    def subscribe(self, start: Position, checkpoint: str) -> DataFrame:
+        """Lets recorded messages stand for a topic. Nothing is played yet, so both positions are the same."""
+        return self.stream()
+
+    def play_next(self) -> bool:
+        """Let the next part into the stream, all at once. False if none is left."""
+        if not self._parts:
+            return False
+        name = self._parts.pop(0)
+        if not (self._waiting / name).rename_to(self._played / name):
+            raise OSError(f"could not move {name} into {self._played}")
+        return True
+
+
+def replay(query: StreamingQuery, *recordings: Recording) -> None:
+    """Play the recordings to the end, letting ``query`` catch up after each part of each; then stop it."""
     try:
-        for parts in zip_longest(*(parts for _, parts in feeds)):
-            for table, part in zip(tables, parts, strict=True):
-                if part is not None:
-                    table.append(part)
+        while any([recording.play_next() for recording in recordings]):
             query.processAllAvailable()
     finally:
         query.stop()

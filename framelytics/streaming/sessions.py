@@ -14,25 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.functions.times import DAY, micros, micros_between, micros_into, time_slot, utc_date
-from framelytics.schemas import TableSpec
+from framelytics.schemas import DAILY_VISITS
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
 MAX_PAUSE = timedelta(seconds=30)
 
-DAILY_VISITS = TableSpec(
-    "daily_visits",
-    {
-        "source_id": "bigint",
-        "class_id": "bigint",
-        "first_seen": "timestamp",
-        "last_seen": "timestamp",
-        "n_detections": "bigint",
-        "max_confidence": "double",
-    },
-    divided_by="first_seen",
-)
-
 _SUBJECT = ("source_id", "class_id")
 
 

@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.operators.messages import parse_frame_messages
-from framelytics.runtime import materialized, session_settings
-from framelytics.schemas import RAW_FRAMES, TableSpec
+from framelytics.runtime import concurrently, materialized, session_settings
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
-UNIQUE_FRAMES = TableSpec("unique_frames", {**RAW_FRAMES.columns, "frame_id": "string", "stream_name": "string"})
-UNIDENTIFIED_FRAMES = TableSpec("unidentified_frames", RAW_FRAMES.columns)
-
 # Every id is remembered for good, so the state must be able to outgrow the executors' memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,11 +43,13 @@ def start_unique_frames(
     )
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with materialized(rows) as both:
-            arrived = both.where(F.col("first").isNull())
-            firsts = both.where(F.col("first").isNotNull()).select("first.*")
-            unique.append(arrived.join(firsts, position, "left_semi"), batch=batch)
-            unidentified.append(arrived.where(F.col("frame_id").isNull()), batch=batch)
+        with materialized(rows, unique.spark) as both:
+            arrived, firsts = both.where("first IS NULL"), both.where("first IS NOT NULL").select("first.*")
+            concurrently(
+                unique.spark,
+                lambda: unique.append(arrived.join(firsts, position, "left_semi"), batch=batch),
+                lambda: unidentified.append(arrived.where("frame_id IS NULL"), batch=batch),
+            )
 
     with session_settings(records.sparkSession, _STATE_ON_DISK):
         combined = messages.unionByName(first_positions, allowMissingColumns=True)

@@ -10,19 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.functions.times import DAY, micros, time_slot
 from framelytics.operators.messages import parse_frame_messages
-from framelytics.runtime import materialized
-from framelytics.schemas import TableSpec
+from framelytics.runtime import concurrently, materialized
+from framelytics.schemas import SCORED_FRAMES, UNSCORED_FRAMES
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
 DEADLINE = timedelta(minutes=10)
 
-UNSCORED_FRAMES = TableSpec(
-    "unscored_frames",
-    {"msg_partition": "int", "msg_offset": "bigint", "frame_id": "string", "appended_at": "timestamp"},
-    divided_by="appended_at",
-)
-SCORED_FRAMES = TableSpec("scored_frames", {"frame_id": "string", "scored_at": "timestamp"}, divided_by="scored_at")
+
+def successful_calls(calls: DataFrame) -> DataFrame:
+    """The frame and time of each call that gave a result."""
+    return calls.where("boxes IS NOT NULL").select(*SCORED_FRAMES.columns)
 
 
 def unserved(messages: DataFrame, calls: DataFrame, deadline: timedelta = DEADLINE) -> DataFrame:
@@ -42,17 +40,16 @@ def unserved(messages: DataFrame, calls: DataFrame, deadline: timedelta = DEADLI
     )
     arrival = F.unix_micros("appended_at")
     served = (F.col("last_in_slot") >= arrival) | (F.col("first_in_next") <= arrival + micros(deadline))
-    return (
-        messages.withColumn("slot", time_slot("appended_at", deadline))
-        .join(nearest, ["frame_id", "slot"], "left")
-        .where(~served.eqNullSafe(True))
-        .select(*messages.columns)
-    )
+    slotted = messages.withColumn("slot", time_slot("appended_at", deadline))
+    # A struct key gives the calls a shuffle of their own, without which Spark cannot split a hot frame id.
+    key = F.struct("frame_id", "slot").alias("key")
+    joined = slotted.select("*", key).join(nearest.select(key, "last_in_slot", "first_in_next"), "key", "left")
+    return joined.where(~served.eqNullSafe(True)).select(*messages.columns)
 
 
 def start_unscored_frames(
     records: DataFrame,
-    calls: DataFrame,
+    successes: DataFrame,
     unscored: Table,
     scored: Table,
     checkpoint: str,
@@ -61,24 +58,31 @@ def start_unscored_frames(
 ) -> StreamingQuery:
     """Keep in ``unscored`` every message that no call has served so far, those still waiting included.
 
-    ``scored`` remembers the calls. Both tables are divided by date and a batch reads only the dates
-    within a deadline of its rows, so either stream may lag behind the other by any amount.
+    ``successes`` is a stream of ``successful_calls``, which ``scored`` remembers. Both tables are
+    divided by date and a batch reads only the dates within a deadline of its rows, so either stream
+    may lag behind the other by any amount.
     """
     if deadline > DAY:
         raise ValueError("the deadline can be one day at most")
     frames = parse_frame_messages(records).withColumn("frame_id", F.col("sent_frame_id"))
-    succeeded = calls.where(F.col("boxes").isNotNull()).select(*SCORED_FRAMES.columns)
-    events = frames.select(*UNSCORED_FRAMES.columns).unionByName(succeeded, allowMissingColumns=True)
+    events = frames.select(*UNSCORED_FRAMES.columns).unionByName(successes, allowMissingColumns=True)
     time = F.unix_micros(F.coalesce("appended_at", "scored_at"))
     reach = F.array(*(F.timestamp_micros(time + step * micros(deadline)) for step in (-1, 0, 1)))
 
     def store(micro_batch: DataFrame, batch: Batch) -> None:
-        with materialized(micro_batch) as rows:
+        with materialized(micro_batch, unscored.spark) as rows:
             dates = scored.dates_of(rows.select(F.explode(reach).alias("scored_at")))
-            scored.append(rows.where(F.col("scored_at").isNotNull()), batch=batch)
-            arrived = rows.where(F.col("scored_at").isNull()).drop("scored_at")
-            unscored.rewrite(
-                lambda waiting: unserved(waiting.unionByName(arrived), scored.read(dates), deadline), dates, batch=batch
+            arrived = rows.where("scored_at IS NULL").select(*UNSCORED_FRAMES.columns)
+            new_calls = rows.where("scored_at IS NOT NULL").select(*SCORED_FRAMES.columns)
+            calls = new_calls.union(scored.read(dates).select(*SCORED_FRAMES.columns))
+
+            def settle(waiting: DataFrame) -> DataFrame:
+                return unserved(waiting.union(arrived), calls, deadline)
+
+            concurrently(
+                unscored.spark,
+                lambda: scored.append(new_calls, batch=batch),
+                lambda: unscored.rewrite(settle, dates, batch=batch),
             )
 
     return start_batches(events.where(F.col("frame_id").isNotNull()), store, checkpoint, trigger)
