@@ -68,7 +68,8 @@ def _calls(pick):
 
 def _label_files(pick):
     def line():
-        numbers = [pick("0012"), pick(["0.125", "1.875e-1", ".25"]), pick(["0.125", "0.375"]), ".25", pick([".25", "1"])]
+        centre = pick(["0.125", "1.875e-1", ".25"]), pick(["0.125", "0.375"])
+        numbers = [pick("0012"), *centre, ".25", pick([".25", "1"])]
         return pick(["", " "]) + pick([" ", " \t "]).join(numbers) + pick(["", " ", "\r"])
 
     for name in NAMES[1:-1]:

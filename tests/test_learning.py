@@ -119,7 +119,8 @@ def test_shape_clusters_tell_close_shapes_apart_however_the_rows_are_split(spark
     sides = [(10.0, 20.0), (10.0, 20.0), (10.01, 20.0), (0.0, 5.0), (None, 5.0)]
     facts = building.facts(spark, [fact(n, box=(0.0, 0.0, *side)) for n, side in enumerate(sides)])
     expected = [(1, 10.0, 20.0, 2, 0.0), (2, 10.01, 20.0, 1, 0.0)]
-    assert tuples(shapes.box_shape_clusters(facts)) == tuples(shapes.box_shape_clusters(facts.repartition(3))) == expected
+    assert tuples(shapes.box_shape_clusters(facts)) == expected
+    assert tuples(shapes.box_shape_clusters(facts.repartition(3))) == expected
     assert tuples(shapes.box_shape_clusters(facts.limit(0))) == []
 
 
@@ -134,9 +135,8 @@ def test_forecast_beats_last_week_and_the_mean(spark, large_dir):
     past = [LAST_WEEK - timedelta(hours=n) for n in range(1, 505)]
     means = {name: np.mean([counts.get((name, hour), 0) for hour in past]) for name in classes}
     last_week = [counts.get((name, hour - timedelta(weeks=1)), 0) for name, hour in keys]
-    ours, *rivals = (
-        ((rows.actual_count - guess) ** 2).mean() for guess in (rows.forecast_count, last_week, rows.class_name.map(means))
-    )
+    guesses = (rows.forecast_count, last_week, rows.class_name.map(means))
+    ours, *rivals = (((rows.actual_count - guess) ** 2).mean() for guess in guesses)
     assert ours < min(rivals)
 
 
