@@ -106,6 +106,13 @@ def _compact(warehouse: Warehouse, args: Arguments) -> None:
     maintenance.compact(warehouse.table(STORED_TABLES[args.table]), args.since and Period(args.since))
 
 
+def _unused(warehouse: Warehouse, args: Arguments) -> None:
+    """List the folders of replaced data, which can be deleted."""
+    for spec in STORED_TABLES.values():
+        for folder in warehouse.table(spec).unused_folders(args.keep_versions):
+            print(folder)
+
+
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
     """Query the warehouse's tables by name."""
     warehouse.sql(args.query).show(args.rows, truncate=False)
@@ -162,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact)
     compact.add_argument("--table", choices=STORED_TABLES, default=schemas.DETECTION_EVENTS.name)
     compact.add_argument("--since", type=time, help="leave earlier dates alone")
+    command("unused", _unused).add_argument("--keep-versions", type=int, default=100)
     sql = command("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--rows", type=int, default=100)

@@ -18,6 +18,11 @@ from framelytics.operators.detectors import Detector, Model
 from framelytics.runtime import ship_library
 from framelytics.schemas import CANDIDATES
 
+# Pixels always fill a batch, and each task holds it several times over outside the heap. At the
+# default of 64 MiB, eight tasks exhaust a small executor's direct memory.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = "4m"
+
 _NO_BOXES = np.empty((0, 6))
 _SCORED = f"width int, height int, candidates {CANDIDATES}, latency_ms double, error string"
 
@@ -29,9 +34,11 @@ class _Score(NamedTuple):
 
 
 def prepare_executors(spark: SparkSession) -> None:
-    """Send out the codec and the library. A stream must do so before it starts."""
+    """Get a session ready to pass pixels to Python. A stream must do so before it starts."""
     install_codec(spark)
     ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
 def pixel_arrays(pictures: pa.StructArray) -> Iterator[np.ndarray | None]:

@@ -1,7 +1,7 @@
-"""A join that splits hot keys itself.
+"""Finding and splitting hot keys.
 
-Adaptive execution splits a skewed join only once a partition holds hundreds of megabytes, and not
-at all next to an aggregation on the same key. That is too late where each joined row is costly.
+Adaptive execution splits a skewed join only once a partition holds hundreds of megabytes. That is
+too late where each row is costly, and it does nothing for other kinds of shuffle.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from framelytics.functions.boxes import Sql
+
 _HOTTEST_KEYS = 200
 _MIN_SHARE_ROWS = 500
 _SHARES_PER_TASK = 8
 
 
-def _hot_keys(rows: DataFrame, fingerprint: str) -> dict[int, int]:
-    """Into how many shares each hot key should be cut, from one pass with a frequent-items sketch."""
-    total, hottest = rows.selectExpr("count(*)", f"approx_top_k({fingerprint}, {_HOTTEST_KEYS})").first()
+def hot_keys(rows: DataFrame, key: Sql) -> dict[int | str, int]:
+    """Into how many shares each hot value of ``key`` should be cut, from one pass with a frequent-items sketch."""
+    total, hottest = rows.selectExpr("count(*)", f"approx_top_k({key}, {_HOTTEST_KEYS})").first()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(total / (tasks * _SHARES_PER_TASK), _MIN_SHARE_ROWS)
-    return {key: math.ceil(count / share) for key, count in hottest if count > share}
+    return {value: math.ceil(count / share) for value, count in hottest if count > share}
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, key: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
@@ -30,7 +32,7 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: Sequence[str], row_id
     The rows of a hot key are dealt out by ``row_id``, and its partners are copied to each share.
     """
     fingerprint = f"xxhash64({', '.join(key)})"
-    hot = _hot_keys(rows, fingerprint)
+    hot = hot_keys(rows, fingerprint)
     if not hot:
         return rows.join(partners, list(key), how)
     shares = f"coalesce(map({', '.join(f'{value}L, {count}' for value, count in hot.items())})[{fingerprint}], 1)"

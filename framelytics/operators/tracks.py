@@ -4,7 +4,8 @@ Two facts are linked if they share camera and class, follow each other within a
 overlap enough. A track is a connected component of these links, and can last for days. So that no
 camera or track has to fit into one task, the work has three steps:
 
-1. Identical boxes are merged, and the rest are shuffled into short time slices that overlap.
+1. Identical boxes are merged, and the rest are shuffled into short time slices that overlap. A
+   slice that is crowded all the same is cut into shares.
 2. Each task sweeps its slices in time order, a batch at a time, and labels the pieces of tracks.
 3. Boxes that were seen twice, at the edge of a slice or batch, join the pieces into tracks.
 """
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from framelytics.functions.boxes import CORNERS
 from framelytics.functions.times import hour_start, micros, micros_into, seconds_between, time_slot
 from framelytics.operators.components import connected_components, merge_labels
+from framelytics.operators.skew import hot_keys
 from framelytics.operators.spatial import with_exact_corners
 from framelytics.runtime import materialize, ship_library
 
 _BOX = ("source_id", "class_id", "detected_at", *CORNERS)
-_SLICE = ("slice", "source_id", "class_id")
+_SLICE = ("slice", "source_id", "class_id", "share")
+_PAIRS_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,18 @@ def _sweep_clock(boxes: pa.RecordBatch, max_gap: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(steps)])
 
 
+def _pairs_in_reach(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each position with those from its ``first`` until its ``end``, a bounded number of pairs at a time."""
+    a = np.flatnonzero(first < end)
+    first = first[a]
+    while a.size:
+        counts = np.minimum(end[a] - first, max(_PAIRS_PER_STEP // a.size, 1))
+        starts = np.cumsum(counts) - counts
+        yield np.repeat(a, counts), np.repeat(first - starts, counts) + np.arange(counts.sum())
+        unfinished = first + counts < end[a]
+        a, first = a[unfinished], (first + counts)[unfinished]
+
+
 def _link(clock: np.ndarray, corners: list[np.ndarray], rule: LinkRule) -> np.ndarray:
     """For each box, the position of the first box that a chain of links connects it with."""
     x1, y1, x2, y2 = corners
@@ -62,10 +77,7 @@ def _link(clock: np.ndarray, corners: list[np.ndarray], rule: LinkRule) -> np.nd
     threshold = Fraction(str(rule.min_iou))
     labels = np.arange(clock.size)
     end = np.searchsorted(clock, clock + micros(rule.max_gap), "right")
-    a, b = np.arange(clock.size), np.searchsorted(clock, clock, "right")
-    # Each step compares every box with the next of the later boxes within its reach.
-    while (in_reach := b < end[a]).any():
-        a, b = a[in_reach], b[in_reach]
+    for a, b in _pairs_in_reach(np.searchsorted(clock, clock, "right"), end):
         open_pair = (labels[a] != labels[b]) & (x1[a] < x2[b]) & (x1[b] < x2[a])
         i, j = a[open_pair], b[open_pair]
         width = np.minimum(x2[i], x2[j]) - np.maximum(x1[i], x1[j])
@@ -73,33 +85,38 @@ def _link(clock: np.ndarray, corners: list[np.ndarray], rule: LinkRule) -> np.nd
         shared = np.maximum(width, 0) * np.maximum(height, 0)
         linked = (shared > 0) & (shared * threshold.denominator > (area[i] + area[j] - shared) * threshold.numerator)
         labels = merge_labels(labels, i[linked], j[linked])
-        b = b + 1
     return labels
 
 
-def _label_pieces(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set ``piece`` to the lowest id linked with each box within its batch.
+def _with_columns(boxes: pa.RecordBatch, **values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([values.get(name, boxes[name]) for name in boxes.schema.names], boxes.schema)
 
-    The boxes at the end of a batch are carried into the next as echoes, so memory is bounded by one
-    batch and the boxes of one camera and class within one gap.
-    """
+
+def _label_batch(boxes: pa.RecordBatch, rule: LinkRule) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The boxes with ``piece`` set to the lowest id linked with each, and echoes of the last ones."""
     max_gap = micros(rule.max_gap)
-    carried = []
+    clock = _sweep_clock(boxes, max_gap)
+    labels = _link(clock, [boxes[name].to_numpy() for name in CORNERS], rule)
+    ids = boxes["detection_id"].to_numpy()
+    lowest_id = ids.copy()
+    np.minimum.at(lowest_id, labels, ids)
+    at_end = clock >= clock[-1] - max_gap
+    labelled = _with_columns(boxes, piece=lowest_id[labels], on_seam=np.asarray(boxes["on_seam"]) | at_end)
+    return labelled, _with_columns(labelled, is_echo=at_end).filter(at_end)
 
-    def with_columns(boxes: pa.RecordBatch, **values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([values.get(name, boxes[name]) for name in boxes.schema.names], boxes.schema)
 
+def _label_pieces(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label sorted boxes a batch at a time, carrying the boxes of the last gap into the next batch."""
+    waiting, carried = [], 0
     for batch in batches:
-        boxes = pa.concat_batches([*carried, batch])
-        clock = _sweep_clock(boxes, max_gap)
-        labels = _link(clock, [boxes[name].to_numpy() for name in CORNERS], rule)
-        ids = boxes["detection_id"].to_numpy()
-        lowest_id = ids.copy()
-        np.minimum.at(lowest_id, labels, ids)
-        at_end = clock >= clock[-1] - max_gap
-        labelled = with_columns(boxes, piece=lowest_id[labels], on_seam=np.asarray(boxes["on_seam"]) | at_end)
-        yield labelled
-        carried = [with_columns(labelled, is_echo=at_end).filter(at_end)]
+        waiting.append(batch)
+        # Waiting for as many new boxes as carried ones keeps the repeated work linear.
+        if sum(map(len, waiting)) >= 2 * carried:
+            labelled, echoes = _label_batch(pa.concat_batches(waiting), rule)
+            waiting, carried = [echoes], len(echoes)
+            yield labelled
+    if len(waiting) > 1:
+        yield _label_batch(pa.concat_batches(waiting), rule)[0]
 
 
 def _distinct_boxes(facts: DataFrame) -> DataFrame:
@@ -119,15 +136,53 @@ def _distinct_boxes(facts: DataFrame) -> DataFrame:
     )
 
 
+def _into_slices(boxes: DataFrame, rule: LinkRule) -> DataFrame:
+    """Add ``slice``. A box within one gap of its slice's start is ``on_seam``, and echoed in the slice before."""
+    on_seam = micros_into("detected_at", rule.slice_length) < micros(rule.max_gap)
+    return (
+        boxes.select("*", on_seam.alias("on_seam"), F.explode(F.lit([False, True])).alias("is_echo"))
+        .where("on_seam OR NOT is_echo")
+        .withColumn("slice", time_slot("detected_at", rule.slice_length) - F.col("is_echo").cast("int"))
+    )
+
+
+def _into_shares(sliced: DataFrame, facts: DataFrame, rule: LinkRule) -> DataFrame:
+    """Add ``share``, which splits the slice of a camera whose clock is stuck.
+
+    Boxes of one instant are never linked with each other, so those of a crowded instant can be dealt
+    out. The slice's other boxes are echoed in every share.
+    """
+    located = facts.where("source_id IS NOT NULL AND class_id IS NOT NULL")
+    hot = hot_keys(located, "concat_ws(' ', source_id, class_id, unix_micros(detected_at))")
+    if not hot:
+        return sliced.withColumn("share", F.lit(0))
+    instants = facts.sparkSession.createDataFrame(
+        [(*map(int, key.split()), shares) for key, shares in hot.items()],
+        "source_id bigint, class_id bigint, micros bigint, shares int",
+    ).withColumn("detected_at", F.timestamp_micros("micros"))
+    crowded = (
+        _into_slices(instants, rule)
+        .groupBy("slice", "source_id", "class_id")
+        .agg(F.max(F.struct("shares", "detected_at")).alias("crowd"))
+    )
+    shares = """CASE WHEN crowd IS NULL THEN array(0) WHEN is_bystander THEN sequence(0, crowd.shares - 1)
+                     ELSE array(pmod(hash(detection_id), crowd.shares)) END"""
+    return (
+        # The sketch names a fixed number of keys at most, which bounds the broadcast.
+        sliced.join(F.broadcast(crowded), ["slice", "source_id", "class_id"], "left")
+        .selectExpr("*", "coalesce(detected_at != crowd.detected_at, false) AS is_bystander")
+        .selectExpr("*", f"explode({shares}) AS share")
+        .withColumn("on_seam", F.expr("on_seam OR is_bystander"))
+        .withColumn("is_echo", F.expr("is_echo OR (is_bystander AND share > 0)"))
+        .drop("crowd", "is_bystander")
+    )
+
+
 def _tracked_boxes(facts: DataFrame, rule: LinkRule) -> DataFrame:
     """The rows of ``_distinct_boxes`` with ``track_id``. Only one that stands for several keeps its ``corners``."""
     ship_library(facts.sparkSession)
-    on_seam = micros_into("detected_at", rule.slice_length) < micros(rule.max_gap)
     sliced = (
-        _distinct_boxes(facts)
-        .select("*", on_seam.alias("on_seam"), F.explode(F.lit([False, True])).alias("is_echo"))
-        .where(F.col("on_seam") | ~F.col("is_echo"))
-        .withColumn("slice", time_slot("detected_at", rule.slice_length) - F.col("is_echo").cast("int"))
+        _into_shares(_into_slices(_distinct_boxes(facts), rule), facts, rule)
         .withColumn("piece", F.col("detection_id"))
         .repartition(*_SLICE)
         .sortWithinPartitions(*_SLICE, "detected_at")

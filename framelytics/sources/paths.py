@@ -34,6 +34,12 @@ class SharedPath:
     def child_names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths below this folder that match ``pattern``."""
+        depth = pattern.count("/") + 1
+        matches = self._fs.globStatus((self / pattern)._path)
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -44,17 +50,22 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create the file. It is an error if it exists."""
-        stream = self._fs.create(self._path, False)
+    def write_bytes(self, content: bytes, overwrite: bool = False) -> None:
+        stream = self._fs.create(self._path, overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
 
     def rename_to(self, target: SharedPath) -> bool:
-        """Move to ``target`` unless something is there already."""
-        return not target.exists() and self._fs.rename(self._path, target._path)
+        """Move this folder to ``target``. False, and nothing has moved, if something is there already."""
+        if target.exists():
+            return False
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+        # If the target appeared at the last moment, Hadoop has moved this folder into it.
+        inside = target / self._path.getName()
+        return not (inside.exists() and inside.rename_to(self))
 
 
 class OwnFolder(SharedPath):

@@ -7,7 +7,8 @@ So each write goes to a hidden folder and is published by one rename to the next
     detection_events/version=7/change=append/event_date=2025-03-17/part-*.parquet
 
 The newest manifest lists the folders that make up the table. Published files are never changed or
-removed, so a reader is not disturbed by a writer. The storage must rename folders atomically.
+removed, so a reader is not disturbed by a writer; ``unused_folders`` names those that can go. The
+storage must rename folders atomically.
 """
 
 from __future__ import annotations
@@ -130,24 +131,33 @@ class Table:
         appended = (F.col("version") > since) & (F.col("change") == "append")
         return reader.parquet(str(self.location)).where(appended).select(*self.spec.columns)
 
+    def unused_folders(self, keep_versions: int = 100) -> list[str]:
+        """The data folders that none of the newest ``keep_versions`` needs, for a retention job to delete."""
+        oldest_kept = self._manifest_of(max(self.version() - max(keep_versions, 1) + 1, 0))
+        pattern = "version=*/change=*" + (f"/{DATE_COLUMN}=*" if self.spec.divided_by else "")
+        replaced = set(self.location.glob(pattern)) - set(oldest_kept.folders)
+        older = (name for name in replaced if int(name.split("/")[0].removeprefix("version=")) < oldest_kept.version)
+        return sorted(f"{self.location}/{name}" for name in older)
+
     def create(self) -> Table:
         """Create the table without rows, unless it exists."""
         if not self.exists():
             with self._pending() as pending:
-                self._publish(pending, _Manifest(version=1))
+                self._publish(pending, lambda current, _: current)
         return self
 
     def attach(self, path: str) -> Table:
         """Make existing Parquet files part of the table without copying them."""
-        current = self._manifest()
-        if path not in current.attached:
-            changed = replace(current, version=current.version + 1, attached=[*current.attached, path], highest_id=None)
+        if path not in self._manifest().attached:
             with self._pending() as pending:
-                self._publish(pending, changed)
+                self._publish(pending, lambda now, _: replace(now, attached=[*now.attached, path], highest_id=None))
         return self
 
     def append(self, rows: DataFrame, *, assign_ids: bool = False, batch: Batch | None = None) -> None:
-        """Add ``rows``. With ``assign_ids``, each row without an id gets one above all earlier ids."""
+        """Add ``rows``. With ``assign_ids``, each row without an id gets one above all earlier ids.
+
+        Of two jobs that assign ids at the same time, the slower fails with ``ConcurrentWriteError``.
+        """
         base = self._manifest()
         if not base.holds(batch):
             self._write("append", rows, base, _Manifest(), assign_ids, batch)
@@ -230,26 +240,22 @@ class Table:
             if check:
                 check(self.spark.read.schema(self.spec.ddl).parquet(str(files)))
 
-            current = self._manifest()
             gone = {*replaced.folders, *replaced.attached}
-            if (
-                current.holds(batch)
-                or not gone <= {*current.folders, *current.attached}
-                or (assign_ids and current.highest_id != base.highest_id)
-            ):
-                raise ConcurrentWriteError(f"{self.location} changed while it was being written")
-
-            version = current.version + 1
-            highest = id_floor if assign_ids else current.highest_id
-            manifest = _Manifest(
-                version,
-                [name for name in current.folders if name not in gone]
-                + [f"version={version}/change={kind}{subfolder}" for subfolder in subfolders],
-                [path for path in current.attached if path not in gone],
-                current.batches | dict([batch] if batch else []),
-                None if highest is None else max(highest, highest_written),
-            )
-            self._publish(pending, manifest)
+
+            def updated(current: _Manifest, version_folder: str) -> _Manifest:
+                ids_moved = assign_ids and current.highest_id != base.highest_id
+                if ids_moved or current.holds(batch) or not gone <= {*current.folders, *current.attached}:
+                    raise ConcurrentWriteError(f"{self.location} changed while it was being written")
+                added = [f"{version_folder}/change={kind}{subfolder}" for subfolder in subfolders]
+                highest = id_floor if assign_ids else current.highest_id
+                return _Manifest(
+                    folders=[name for name in current.folders if name not in gone] + added,
+                    attached=[path for path in current.attached if path not in gone],
+                    batches=current.batches | dict([batch] if batch else []),
+                    highest_id=None if highest is None else max(highest, highest_written),
+                )
+
+            self._publish(pending, updated)
 
     def _write_files(self, rows: DataFrame, folder: SharedPath, id_floor: int | None) -> tuple[list[str], int]:
         """Write ``rows``, and return the subfolders that hold them and their highest id."""
@@ -287,14 +293,17 @@ class Table:
         finally:
             folder.remove()
 
-    def _publish(self, pending: OwnFolder, manifest: _Manifest) -> None:
-        content = json.dumps({"written_in": str(pending), "schema": self.spec.ddl, "table": asdict(manifest)}).encode()
-        (pending / _MANIFEST).write_bytes(content)
-        target = self.location / f"version={manifest.version}"
-        # Renaming onto a folder that has just appeared moves into it, so confirm whose version it is.
-        if not pending.rename_to(target) or (target / _MANIFEST).read_bytes() != content:
-            raise ConcurrentWriteError(f"another job published {target} first")
-        self._newest_seen = manifest
+    def _publish(self, pending: OwnFolder, update: Callable[[_Manifest, str], _Manifest]) -> None:
+        """Make ``pending`` the next version, starting again from the newest if another job takes that first."""
+        while True:
+            current = self._manifest()
+            name = f"version={current.version + 1}"
+            manifest = replace(update(current, name), version=current.version + 1)
+            content = json.dumps({"schema": self.spec.ddl, "table": asdict(manifest)})
+            (pending / _MANIFEST).write_bytes(content.encode(), overwrite=True)
+            if pending.rename_to(self.location / name):
+                self._newest_seen = manifest
+                return
 
     def _manifest_of(self, version: int) -> _Manifest:
         if version == 0:

@@ -15,6 +15,9 @@ from framelytics.operators.summary import hourly_totals
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
+# These streams shuffle and keep one row per group, not per event, and every partition costs files in each batch.
+_STATE_PARTITIONS = 4
+
 
 def start_hourly_summary(
     facts: DataFrame, dim_class: Table, summary: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER
@@ -24,7 +27,7 @@ def start_hourly_summary(
     def store(changed: DataFrame, batch: Batch) -> None:
         summary.upsert(join_classes(changed, dim_class.read()), batch=batch)
 
-    return start_batches(hourly_totals(facts), store, checkpoint, trigger, "update")
+    return start_batches(hourly_totals(facts), store, checkpoint, trigger, _STATE_PARTITIONS)
 
 
 def start_camera_status(
@@ -57,7 +60,7 @@ def start_camera_status(
     def store(changed: DataFrame, batch: Batch) -> None:
         status.upsert(changed, batch=batch)
 
-    return start_batches(cameras, store, checkpoint, trigger, "update")
+    return start_batches(cameras, store, checkpoint, trigger, _STATE_PARTITIONS)
 
 
 def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:

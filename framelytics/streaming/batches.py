@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from framelytics.runtime import session_settings
 from framelytics.sources.tables import Batch
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -18,17 +19,23 @@ def start_batches(
     handle: Callable[[DataFrame, Batch], None],
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch. ``trigger`` is an interval, or ``AVAILABLE_NOW`` to drain and stop.
 
     After a failure Spark repeats the last batch, so ``handle`` must pass its ``Batch`` to each write.
     The batch carries the id saved in the checkpoint, which keeps different streams' numbers apart.
+
+    A stream that aggregates names its ``state_partitions``, which its first start fixes for good.
+    Its batches are the groups that changed.
     """
 
     def identify(rows: DataFrame, number: int) -> None:
         handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**timing).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(identify).start()
+    writer = stream.writeStream.foreachBatch(identify).trigger(**timing).option("checkpointLocation", checkpoint)
+    if state_partitions is None:
+        return writer.start()
+    with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return writer.outputMode("update").start()

@@ -54,9 +54,7 @@ class Recording:
         if not self._parts:
             return False
         name = self._parts.pop(0)
-        if not (self._waiting / name).rename_to(self._played / name):
-            raise OSError(f"could not move {name} into {self._played}")
-        return True
+        return (self._waiting / name).rename_to(self._played / name)
 
 
 def replay(query: StreamingQuery, *recordings: Recording) -> None:

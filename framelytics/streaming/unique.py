@@ -21,14 +21,20 @@ _STATE_ON_DISK = {
 
 
 def start_unique_frames(
-    records: DataFrame, unique: Table, unidentified: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    records: DataFrame,
+    unique: Table,
+    unidentified: Table,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pass the first message of each frame id to ``unique``, and those without an id to ``unidentified``.
 
     ``dropDuplicates`` would pick any copy within a batch, and shuffle every copy's picture to the
     task of its id. Here only positions are aggregated: the state holds each id's first position,
     and a message passes if it stands there. An earlier batch wins over an earlier arrival time, so
-    an id passes once even if partitions are read out of order.
+    an id passes once even if partitions are read out of order. By default the state has one
+    partition per core.
     """
     position = ["appended_at", "msg_partition", "msg_offset"]
     messages = parse_frame_messages(records).select(
@@ -51,6 +57,7 @@ def start_unique_frames(
                 lambda: unidentified.append(arrived.where("frame_id IS NULL"), batch=batch),
             )
 
+    combined = messages.unionByName(first_positions, allowMissingColumns=True)
+    partitions = state_partitions or records.sparkSession.sparkContext.defaultParallelism
     with session_settings(records.sparkSession, _STATE_ON_DISK):
-        combined = messages.unionByName(first_positions, allowMissingColumns=True)
-        return start_batches(combined, store, checkpoint, trigger, "update")
+        return start_batches(combined, store, checkpoint, trigger, partitions)

@@ -32,6 +32,7 @@ def test_from_pictures_to_a_report_step_by_step(run, warehouse):
     run("consume --topic-folder {}/topics --classes {}/classes.txt --start earliest --trigger available-now")
     run("compact")
     run("compact --table run_metrics --since 2025-01-01")
+    assert "/detection_events/version=2/change=append/" in run("unused --keep-versions 1")
     assert "detection_summary has 1 rows" in run("rollup")
     assert "|person    |2          |" in run("sql", "SELECT class_name, total_count FROM detection_summary")
     assert tuples(warehouse.facts.read(), "class_id", "source_id") == [(None, 2), (1, 2), (1, 2)]

@@ -35,7 +35,7 @@ def add(table, *rows):
 
 
 def test_a_late_fact_updates_its_own_hour(spark, warehouse, restart):
-    summary = warehouse.table(aggregates.LIVE_SUMMARY)
+    summary = warehouse.table(schemas.LIVE_SUMMARY)
     warehouse.dim_class.append(dim_class(spark))
     for rows in ([fact(1, at("09:00", 1)), fact(2, at("10:00"))], [fact(3, at("09:59:59", 1), confidence=0.5001)]):
         restart(aggregates.start_hourly_summary, add(warehouse.facts, *rows), warehouse.dim_class, summary)
@@ -46,7 +46,7 @@ def test_a_late_fact_updates_its_own_hour(spark, warehouse, restart):
 
 
 def test_sliding_windows_add_up_across_batches_and_midnight(warehouse, restart):
-    counts = warehouse.table(aggregates.SLIDING_COUNTS)
+    counts = warehouse.table(schemas.SLIDING_COUNTS)
     for row in (fact(1, at("00:00"), source_id=None), fact(2, at("23:59:59", 16), source_id=None, confidence=1.0)):
         restart(aggregates.start_sliding_counts, add(warehouse.facts, row), counts)
     assert tuples(counts.read(), "window_start", "total", "avg_confidence") == [
@@ -58,7 +58,7 @@ def test_sliding_windows_add_up_across_batches_and_midnight(warehouse, restart):
 
 
 def test_a_late_fact_merges_two_visits_across_midnight(warehouse, restart):
-    visits = warehouse.table(sessions.DAILY_VISITS)
+    visits = warehouse.table(schemas.DAILY_VISITS)
     apart = [fact(1, at("23:59:20", 16)), fact(2, at("00:00:20")), fact(3, at("00:00:50.000001"))]
     for rows in (apart, [fact(4, at("23:59:50", 16), confidence=0.9)]):
         restart(sessions.start_presence_sessions, add(warehouse.facts, *rows), visits)
@@ -69,15 +69,15 @@ def test_a_late_fact_merges_two_visits_across_midnight(warehouse, restart):
 
 
 def test_a_late_call_is_counted_but_does_not_displace_the_newest(warehouse, restart):
-    calls, status = warehouse.table(schemas.MODEL_OUTPUTS), warehouse.table(aggregates.CAMERA_STATUS)
+    calls, status = warehouse.table(schemas.MODEL_OUTPUTS), warehouse.table(schemas.CAMERA_STATUS)
     for row in (call(1, [box(0, 0, 9, 9)] * 2), call(2, None, detected_at=at("08:00"))):
         restart(aggregates.start_camera_status, add(calls, row), status)
     assert tuples(status.read()) == [("gate", 2, 1, at("17:05"), "frame-1", 10.0, 1)]
 
 
 def test_an_id_passes_once_however_its_copies_arrive(warehouse, restart):
-    topic, firsts = warehouse.table(schemas.RAW_FRAMES), warehouse.table(unique.UNIQUE_FRAMES)
-    unidentified = warehouse.table(unique.UNIDENTIFIED_FRAMES)
+    topic, firsts = warehouse.table(schemas.RAW_FRAMES), warehouse.table(schemas.UNIQUE_FRAMES)
+    unidentified = warehouse.table(schemas.UNIDENTIFIED_FRAMES)
     one, other, nameless = payload(frame_id="a"), payload(frame_id="A"), payload(frame_id=ABSENT)
     first_batch = [record(1, one, at("10:01")), record(2, one, at("10:00")), record(3, nameless), record(4, None)]
     for rows in (first_batch, [record(5, one, at("09:00", 1)), record(6, other)]):
@@ -88,7 +88,7 @@ def test_an_id_passes_once_however_its_copies_arrive(warehouse, restart):
 
 def test_calls_serve_messages_whichever_stream_is_ahead(warehouse, restart):
     topic, calls = warehouse.table(schemas.RAW_FRAMES), warehouse.table(schemas.MODEL_OUTPUTS)
-    waiting, scored = warehouse.table(unscored.UNSCORED_FRAMES), warehouse.table(unscored.SCORED_FRAMES)
+    waiting, scored = warehouse.table(schemas.UNSCORED_FRAMES), warehouse.table(schemas.SCORED_FRAMES)
 
     def sent(offset, frame_id):
         return record(offset, payload(frame_id=frame_id), at("23:55", 16))
@@ -108,7 +108,7 @@ def test_calls_serve_messages_whichever_stream_is_ahead(warehouse, restart):
 
 
 def test_a_watched_folder_has_each_picture_scored_once(spark, warehouse, restart, tmp_path):
-    inbox, results = tmp_path / "inbox", warehouse.table(pictures.SCORED_PICTURES)
+    inbox, results = tmp_path / "inbox", warehouse.table(schemas.SCORED_PICTURES)
     inbox.mkdir()
     for name, content in (("a (1).jpg", RED_SQUARE), ("b.jpg", b"junk")):
         (inbox / name).write_bytes(content)

@@ -1,12 +1,14 @@
 """Stored tables: atomic writes, ids, replayed batches and concurrent writers."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from framelytics.jobs.maintenance import compact
+from framelytics.runtime import concurrently
 from framelytics.sources.tables import Batch, ConcurrentWriteError, Period
 from framelytics.sources.warehouse import Warehouse
 from framelytics.streaming.batches import AVAILABLE_NOW, start_batches
@@ -115,9 +117,9 @@ def test_a_stream_sees_appends_and_not_compactions(spark, table, tmp_path):
     seen = []
 
     def drain():
-        start_batches(table.stream(), lambda rows, _: seen.extend(ids(rows)), str(tmp_path / "progress"), AVAILABLE_NOW)
-        for query in spark.streams.active:
-            query.awaitTermination()
+        checkpoint = str(tmp_path / "progress")
+        query = start_batches(table.stream(), lambda rows, _: seen.extend(ids(rows)), checkpoint, AVAILABLE_NOW)
+        query.awaitTermination()
 
     drain()
     table.append(facts(spark, [fact(3)]))
@@ -125,3 +127,15 @@ def test_a_stream_sees_appends_and_not_compactions(spark, table, tmp_path):
     drain()
     assert seen == [1, 2, 3]
     assert len(table.read().inputFiles()) == 2
+
+
+def test_unused_folders_are_those_that_no_kept_version_needs(spark, table):
+    table.rewrite(lambda rows: rows, {date(2025, 3, 17)})
+    table.append(facts(spark, [fact(3)]))
+    assert table.unused_folders(keep_versions=3) == []
+    assert table.unused_folders(keep_versions=2) == [f"{table.location}/version=1/change=append/event_date=2025-03-17"]
+
+
+def test_appends_from_several_jobs_at_once_are_all_kept(spark, table, warehouse):
+    concurrently(spark, *(partial(reopened(warehouse).append, facts(spark, [fact(n)])) for n in range(3, 9)))
+    assert ids(table.read()) == list(range(1, 9))

@@ -6,6 +6,8 @@ from framelytics.operators.components import connected_components
 from framelytics.operators.tracks import hourly_object_counts, object_tracks
 from framelytics.plans import scenes, scenes_sql
 from framelytics.runtime import session_settings
+from framelytics.schemas import DETECTION_EVENTS
+from tests.awkward import write_snapshot
 from tests.building import at, fact, facts, seconds_after
 from tests.comparing import assert_matches_sql, tuples
 
@@ -37,3 +39,11 @@ def test_copies_are_one_track_only_through_a_neighbour(spark):
 def test_tracks_do_not_depend_on_the_batch_size(spark, awkward_dir):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_matches_sql(scenes.object_tracks(spark, awkward_dir), scenes_sql.OBJECT_TRACKS, awkward_dir)
+
+
+def test_a_crowded_instant_is_split_without_losing_a_link(spark, tmp_path):
+    pick = random.Random(2).randrange
+    times = [at("10:00")] * 1_200 + [at("10:00:02")] * 600 + [at("09:59:59"), at("10:00:03"), at("10:00:05")] * 60
+    rows = [fact(n, time, (pick(600), pick(600), 16.0, 16.0)) for n, time in enumerate(times)]
+    folder = write_snapshot(tmp_path, {DETECTION_EVENTS: rows})
+    assert_matches_sql(scenes.object_tracks(spark, folder), scenes_sql.OBJECT_TRACKS, folder)
