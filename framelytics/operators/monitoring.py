@@ -1,4 +1,4 @@
-"""Signs of trouble: unusual counts, a drifting model, silent cameras and a lagging topic."""
+"""Signs of trouble: unusual counts, a drifting model and silent cameras."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framelytics.functions.times import HOUR, instant, micros, micros_between, seconds_between, time_slot, utc_date
-from framelytics.operators.messages import parse_frame_messages
+from framelytics.functions.times import HOUR, instant, seconds_between, time_slot
 from framelytics.operators.summary import hourly_class_summary
 from framelytics.runtime import materialize
 
@@ -81,21 +80,3 @@ def camera_gaps(facts: DataFrame, dim_source: DataFrame, now: datetime, longer_t
         .where(F.col("gap_start").isNull() | (F.col("gap_seconds") > longer_than.total_seconds()))
         .select("source_id", "gap_start", "stream_name", "gap_end", "gap_seconds")
     )
-
-
-def topic_lag(records: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
-    """Volume per topic partition and day, and how long after they were sent the frames arrived."""
-    lag = F.col("lag")
-    return (
-        parse_frame_messages(records)
-        .withColumn("lag", micros_between("sent_at", "appended_at"))
-        .groupBy("msg_partition", utc_date("appended_at").alias("append_date"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.coalesce(F.sum(F.length("payload")), F.lit(0)).alias("payload_bytes"),
-            F.count(lag).alias("n_timed"),
-            F.count_if(lag > micros(late_after)).alias("n_late"),
-            F.count_if(lag < 0).alias("n_early"),
-            F.max(lag).alias("max_lag_micros"),
-        )
-    )

@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelytics.functions.boxes import CORNERS
+from framelytics.functions.numbers import UNITS_PER_PIXEL
 from framelytics.functions.times import hour_start, micros, micros_into, seconds_between, time_slot
 from framelytics.operators.components import connected_components, merge_labels
 from framelytics.operators.skew import hot_keys
 from framelytics.operators.spatial import with_exact_corners
 from framelytics.runtime import materialize, ship_library
+from framelytics.schemas import FRAME_SIZE
 
 _BOX = ("source_id", "class_id", "detected_at", *CORNERS)
 _SLICE = ("slice", "source_id", "class_id", "share")
@@ -179,7 +181,7 @@ def _into_shares(sliced: DataFrame, facts: DataFrame, rule: LinkRule) -> DataFra
 
 
 def _tracked_boxes(facts: DataFrame, rule: LinkRule) -> DataFrame:
-    """The rows of ``_distinct_boxes`` with ``track_id``. Only one that stands for several keeps its ``corners``."""
+    """``_distinct_boxes`` with ``track_id`` and ``centre_x``. A row that stands for several keeps its ``corners``."""
     ship_library(facts.sparkSession)
     sliced = (
         _into_shares(_into_slices(_distinct_boxes(facts), rule), facts, rule)
@@ -188,8 +190,11 @@ def _tracked_boxes(facts: DataFrame, rule: LinkRule) -> DataFrame:
         .sortWithinPartitions(*_SLICE, "detected_at")
     )
     labelled = sliced.mapInArrow(partial(_label_pieces, rule), sliced.schema)
-    corners = F.when(F.col("weight") > 1, F.struct(*CORNERS))
-    pieces = materialize(labelled.withColumn("corners", corners).drop("slice", *CORNERS))
+    kept = {
+        "corners": F.when(F.col("weight") > 1, F.struct(*CORNERS)),
+        "centre_x": (F.col("x1") + F.col("x2")) / (2 * UNITS_PER_PIXEL),
+    }
+    pieces = materialize(labelled.withColumns(kept).drop("slice", "share", *CORNERS))
     seams = pieces.where(F.col("on_seam") & (F.col("piece") != F.col("detection_id")))
     joined = connected_components(seams.select("piece", "detection_id").toDF("a", "b"))
     return (
@@ -233,3 +238,20 @@ def hourly_object_counts(facts: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -
             F.max(dwell).alias("max_dwell_seconds"),
         )
     )
+
+
+def line_crossings(facts: DataFrame, line_x: float = FRAME_SIZE / 2, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
+    """Per camera, class and starting hour, the tracks that end on the other side of a vertical line.
+
+    Only a track's ends count, so an object that lingers on the line is not counted again and again.
+    A centre exactly on the line is on its right.
+    """
+    position = F.struct("detected_at", (F.col("centre_x") >= line_x).alias("on_right"))
+    return (
+        _tracked_boxes(facts, rule)
+        .groupBy("source_id", "class_id", "track_id")
+        .agg(F.min(position).alias("first"), F.max(position).alias("last"))
+        .where("first.on_right != last.on_right")
+        .groupBy("source_id", "class_id", hour_start("first.detected_at").alias("hour_bucket"))
+        .agg(F.count_if("last.on_right").alias("n_rightward"), F.count_if("first.on_right").alias("n_leftward"))
+    )

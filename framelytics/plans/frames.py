@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelytics.jobs import end_to_end, frames
-from framelytics.operators import messages, monitoring
+from framelytics.operators import ingestion, messages
 from framelytics.operators.detectors import BrightChannelDetector, Detector, OnnxDetector
 from framelytics.plans.snapshot import AS_OF, read_table, read_tables, scratch_table, scratch_topic, scratch_warehouse
 from framelytics.runtime import spread_pictures
@@ -66,7 +66,12 @@ def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's volume per partition and day, and the frames too late for the hourly roll-up."""
-    return monitoring.topic_lag(read_table(spark, data_dir, RAW_FRAMES))
+    return ingestion.topic_lag(read_table(spark, data_dir, RAW_FRAMES))
+
+
+def frozen_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cameras that keep sending the very same picture."""
+    return ingestion.frozen_cameras(read_table(spark, data_dir, RAW_FRAMES))
 
 
 def detect_objects(spark: SparkSession, data_dir: str, detector: Detector = STAND_IN_DETECTOR) -> DataFrame:

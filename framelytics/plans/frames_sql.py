@@ -39,3 +39,13 @@ SELECT msg_partition, appended_at::DATE AS append_date, count(*) AS n_messages,
        count(*) FILTER (lag > 3600000000) AS n_late, count(*) FILTER (lag < 0) AS n_early, max(lag) AS max_lag_micros
 FROM (SELECT *, epoch_us(appended_at) - sent_micros AS lag FROM {MESSAGES}) GROUP BY ALL
 """
+
+FROZEN_CAMERAS = f"""
+WITH frames AS (
+    SELECT DISTINCT stream_name, make_timestamptz(sent_micros) AS sent_at, message ->> '$.image_b64' AS picture
+    FROM {MESSAGES} WHERE stream_name IS NOT NULL AND sent_micros IS NOT NULL
+)
+SELECT stream_name, date_trunc('hour', sent_at) AS hour_bucket, md5(picture) AS picture_md5, count(*) AS n_frames,
+       min(sent_at) AS first_sent, max(sent_at) AS last_sent
+FROM frames WHERE picture <> '' GROUP BY stream_name, hour_bucket, picture HAVING count(*) >= 3
+"""

@@ -47,3 +47,8 @@ def object_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_object_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct objects instead of boxes per camera, class and hour, with how long they stayed."""
     return tracks.hourly_object_counts(read_table(spark, data_dir, DETECTION_EVENTS))
+
+
+def line_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic counts: the objects that pass the middle of each camera's view, by direction."""
+    return tracks.line_crossings(read_table(spark, data_dir, DETECTION_EVENTS))

@@ -104,3 +104,15 @@ SELECT source_id, class_id, date_trunc('hour', began) AS hour_bucket, count(*) A
        sum(facts)::BIGINT AS n_detections, avg(dwell) AS avg_dwell_seconds, max(dwell) AS max_dwell_seconds
 FROM tracks GROUP BY ALL
 """
+
+LINE_CROSSINGS = f"""
+WITH ends AS (
+    SELECT source_id, class_id, track_id, min(detected_at) AS began,
+           first(x1 + x2 ORDER BY detected_at, x1 + x2) >= 64000 AS from_right,
+           last(x1 + x2 ORDER BY detected_at, x1 + x2) >= 64000 AS to_right
+    FROM ({OBJECT_TRACKS}) JOIN {EXACT_BOXES} USING (detection_id) GROUP BY 1, 2, 3
+)
+SELECT source_id, class_id, date_trunc('hour', began) AS hour_bucket,
+       count(*) FILTER (to_right) AS n_rightward, count(*) FILTER (from_right) AS n_leftward
+FROM ends WHERE from_right <> to_right GROUP BY ALL
+"""

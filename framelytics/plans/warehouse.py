@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from framelytics.functions.times import utc_text
 from framelytics.jobs import loading, maintenance, rollup, setup
-from framelytics.operators import quality, reports, summary
+from framelytics.operators import ingestion, quality, reports, summary
 from framelytics.operators.detections import explode_detections
 from framelytics.plans.snapshot import AS_OF, read_table, read_tables, scratch_table, scratch_warehouse
 from framelytics.runtime import materialize, spread
@@ -115,6 +115,11 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.reconcile_summary(*read_tables(spark, data_dir, DETECTION_SUMMARY, DETECTION_EVENTS, DIM_CLASS))
 
 
+def late_fact_hours(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The hours whose facts were stored too late for the hourly job, and so need a backfill."""
+    return ingestion.late_fact_hours(read_table(spark, data_dir, DETECTION_EVENTS), now)
+
+
 def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged facts' violations of the fact table's not-null and length rules."""
     return quality.check_row_constraints(read_table(spark, data_dir, STAGED_DETECTIONS), DETECTION_EVENTS)

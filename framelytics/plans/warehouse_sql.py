@@ -80,6 +80,17 @@ SELECT hour_bucket, class_name, coalesce(facts, 0) AS fact_count, coalesce(n, 0)
 FROM counted FULL JOIN stored USING (hour_bucket, class_name)
 """
 
+LATE_FACT_HOURS = """
+WITH stored AS (
+    SELECT detected_at, date_trunc('hour', detected_at) AS hour_bucket,
+           max(detected_at) OVER (ORDER BY detection_id) AS stored_after
+    FROM detection_events WHERE detected_at <= TIMESTAMPTZ '2025-03-17 17:05:00+00'
+)
+SELECT hour_bucket, count(*) AS n_facts, count(*) FILTER (stored_after >= hour_bucket + INTERVAL 2 HOUR) AS n_late,
+       max(epoch_us(stored_after) - epoch_us(detected_at)) / 1e6 AS max_delay_seconds
+FROM stored GROUP BY hour_bucket HAVING n_late > 0
+"""
+
 CHECK_ROW_CONSTRAINTS = """
 SELECT detection_id, 'frame_id' AS column_name, 'too_long' AS violation
 FROM staged_detections WHERE length(frame_id) > 100

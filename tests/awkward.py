@@ -94,7 +94,8 @@ def _raw_frames(pick):
             stream=pick([*STREAMS, ABSENT]),
             relay=pick([ABSENT, {"stream": "inner", "timestamp": 0}]),
         )
-        yield record(offset // 2, pick([message] * 6 + [pick(BAD_PAYLOADS)]), appended_at, offset % 2)
+        content = pick([message] * 6 + [pick(BAD_PAYLOADS)])
+        yield record(offset // 2 + offset // 20 * 1_013, content, appended_at, offset % 2)
 
 
 def _summary(pick):
