@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelytics import schemas
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
-from framelytics.jobs import end_to_end, frames, loading, maintenance, rollup, setup
+from framelytics.jobs import end_to_end, export, frames, loading, maintenance, rollup, setup
 from framelytics.operators.detectors import BrightChannelDetector, Detector, OnnxDetector
 from framelytics.operators.messages import DEFAULT_STREAM
 from framelytics.operators.quality import DataQualityError
 from framelytics.runtime import build_session
+from framelytics.sources.database import Database
 from framelytics.sources.folders import read_folder, read_vocabulary, watch_folder
 from framelytics.sources.tables import Period
 from framelytics.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -113,6 +114,14 @@ def _unused(warehouse: Warehouse, args: Arguments) -> None:
             print(folder)
 
 
+def _export(warehouse: Warehouse, args: Arguments) -> None:
+    """Copy new classes, sources and facts to the database that the environment names."""
+    database = Database.from_environment(warehouse.spark)
+    if database is None:
+        raise SystemExit("set JDBC_URL or POSTGRES_HOST to name a database")
+    export.export_to_database(warehouse, database, args.since and Period(args.since))
+
+
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
     """Query the warehouse's tables by name."""
     warehouse.sql(args.query).show(args.rows, truncate=False)
@@ -170,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--table", choices=STORED_TABLES, default=schemas.DETECTION_EVENTS.name)
     compact.add_argument("--since", type=time, help="leave earlier dates alone")
     command("unused", _unused).add_argument("--keep-versions", type=int, default=100)
+    command("export", _export).add_argument("--since", type=time, help="leave out earlier facts")
     sql = command("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--rows", type=int, default=100)

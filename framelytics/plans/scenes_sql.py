@@ -87,7 +87,7 @@ links AS (
       AND 100 * {_SHARED_AREA} > 45 * (a.w * a.h + b.w * b.h - {_SHARED_AREA})
 ),
 reached AS (
-    SELECT detection_id, detection_id AS origin FROM boxes
+    SELECT detection_id, detection_id AS origin FROM boxes ANTI JOIN links ON one = detection_id AND other < one
     UNION
     SELECT other, origin FROM reached JOIN links ON one = detection_id WHERE origin < other
 )

@@ -199,4 +199,6 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         database = replace(connected, table_prefix=f"copy_{uuid4().hex[:8]}_")
         for spec, rows in zip(specs, (spread(facts.select(*FACT_COLUMNS)), *dimensions), strict=True):
             database.append(spec, rows)
-        return materialize(reports.fact_inventory(*map(database.read, specs)))
+        # A task that is lost right after its commit inserts its rows a second time.
+        read_back = [database.read(spec).dropDuplicates([spec.id_column]) for spec in specs]
+        return materialize(reports.fact_inventory(*read_back))

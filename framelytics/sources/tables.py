@@ -255,7 +255,8 @@ class Table:
                     highest_id=None if highest is None else max(highest, highest_written),
                 )
 
-            self._publish(pending, updated)
+            if subfolders or gone or batch or not base.version:
+                self._publish(pending, updated)
 
     def _write_files(self, rows: DataFrame, folder: SharedPath, id_floor: int | None) -> tuple[list[str], int]:
         """Write ``rows``, and return the subfolders that hold them and their highest id."""

@@ -12,7 +12,9 @@ from tests import awkward
 def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,7 +41,7 @@ def awkward_dir(spark, tmp_path_factory):
     return awkward.write_snapshot(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
-@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
 def snapshot(request):
     """Each of the sample tables and the awkward ones."""
     return request.getfixturevalue(request.param)

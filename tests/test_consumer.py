@@ -4,12 +4,14 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from framelytics.jobs import setup
 from framelytics.operators.detectors import BrightChannelDetector
 from framelytics.sources.topics import FolderTopic
 from framelytics.streaming.batches import AVAILABLE_NOW
 from framelytics.streaming.consumer import Consumer
+from framelytics.streaming.replay import NO_DELAY, Recording, replay
 from tests.building import NOW, drawing, payload, png, topic_records, vocabulary
 from tests.comparing import tuples
 
@@ -82,10 +84,21 @@ def test_saved_progress_wins_over_the_starting_position(consumer, topic, warehou
     assert tuples(warehouse.facts.read(), "msg_offset") == [(2,)]
 
 
-def test_an_empty_batch_records_nothing_and_one_without_boxes_no_latency(consumer, topic, warehouse):
-    send(topic, 0)
-    drain(consumer, topic)
-    send(topic, 0, payload(png(drawing())))
-    drain(consumer, topic)
+def test_a_consumer_can_start_before_the_first_message(spark, consumer, topic, warehouse):
+    query = consumer.start(topic, trigger=NO_DELAY)
+    try:
+        topic.publish(topic_records(spark, [payload()]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(warehouse.facts.read(), "frame_id") == [("frame",)]
+
+
+def test_an_empty_batch_records_nothing_and_one_without_boxes_no_latency(spark, consumer, warehouse):
+    recording = Recording(topic_records(spark, [payload(png(drawing()))]), F.lit(0))
+    recording.add_idle_part()
+    query = consumer.start(recording, trigger=NO_DELAY)
+    replay(query, recording)
+    assert 1 in [progress.batchId for progress in query.recentProgress]
     columns = ("run_name", "frames_scored", "rows_written", "avg_latency_ms", "legacy_latency_ms", "iou_threshold")
-    assert tuples(warehouse.run_metrics.read(), *columns) == [("batch_1", 1, 0, None, None, 0.45)]
+    assert tuples(warehouse.run_metrics.read(), *columns) == [("batch_0", 1, 0, None, None, 0.45)]

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from framelytics import schemas
-from framelytics.jobs import loading, maintenance, setup
+from framelytics.jobs import export, loading, maintenance, setup
 from framelytics.operators.quality import check_row_constraints
 from framelytics.sources.database import Database, embedded_database
 from framelytics.sources.tables import Period
@@ -20,9 +20,11 @@ def with_dimensions(spark, warehouse):
     return warehouse
 
 
-def test_an_empty_location_becomes_a_seeded_warehouse(warehouse):
+def test_an_empty_location_becomes_a_seeded_warehouse(warehouse, tmp_path):
     setup.create_warehouse(warehouse, NOW)
+    files = sorted(tmp_path.rglob("*"))
     setup.create_warehouse(warehouse, at("23:00"))
+    assert sorted(tmp_path.rglob("*")) == files
     assert all(table.exists() for table in warehouse.star_schema)
     assert tuples(warehouse.sql("FROM dim_class")) == [(n, *it) for n, it in enumerate(setup.SEED_CLASSES.items(), 1)]
     assert tuples(warehouse.sql("FROM dim_source")) == [(1, "coco128-stream", NOW)]
@@ -142,6 +144,17 @@ def test_rows_survive_a_database_unchanged(spark):
             assert tuples(database.read(spec)) == tuples(rows)
 
 
+def test_an_export_adds_only_what_the_database_lacks(spark, with_dimensions):
+    with_dimensions.facts.append(facts(spark, [fact(1, at("10:00", 1)), fact(2, at("00:00", 2))]))
+    with embedded_database(spark) as database:
+        export.export_to_database(with_dimensions, database, Period(at("00:00", 2)))
+        export.export_to_database(with_dimensions, database, Period(at("00:00", 2)))
+        assert tuples(database.read(schemas.DETECTION_EVENTS), "detection_id") == [(2,)]
+        export.export_to_database(with_dimensions, database)
+        assert tuples(database.read(schemas.DETECTION_EVENTS), "detection_id") == [(1,), (2,)]
+        assert tuples(database.read(schemas.DIM_SOURCE)) == tuples(dim_source(spark))
+
+
 def test_a_database_is_named_by_the_environment(spark):
     # These credentials are made up for the test.
     postgres = {"POSTGRES_HOST": "db", "POSTGRES_USER": "reader", "POSTGRES_PASSWORD": "made-up"}
