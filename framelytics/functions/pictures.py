@@ -27,7 +27,7 @@ def install_codec(spark: SparkSession) -> JavaObject:
     compiler.cook(resources.files(__package__).joinpath("PictureCodec.java").read_text())
     classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
     spark.sql(f'ADD JAR "{share_archive(spark, "framelytics-codec.jar", classes)}"')
-    return spark._jsparkSession.sharedState().jarClassLoader().loadClass("framelytics.PictureCodec").newInstance()
+    return compiler.getClassLoader().loadClass("framelytics.PictureCodec").newInstance()
 
 
 def decode_picture(content: Column | str) -> Column:

@@ -11,7 +11,7 @@ from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, kept_box
 from framelytics.functions.times import as_utc
 from framelytics.operators.detections import screen_calls, suppress_overlaps, to_facts
 from framelytics.operators.quality import screen_facts
-from framelytics.runtime import materialized
+from framelytics.runtime import concurrently, materialized
 from framelytics.schemas import CURRENT_BOXES, FACT_COLUMNS, REJECTED_CALLS, REJECTED_DETECTIONS
 from framelytics.sources.tables import Table
 from framelytics.sources.warehouse import Warehouse
@@ -29,10 +29,13 @@ def load_model_outputs(
     if facts.has_files():
         loaded = facts.read(facts.dates_of(calls)).select("call_id").dropna().distinct()
         screened = screened.join(loaded, "call_id", "left_anti")
-    refused = F.col("reason").isNotNull()
-    rejected.append(screened.where(refused).join(rejected.read(), "call_id", "left_anti"))
-    boxes = suppress_overlaps(screened.where(~refused), thresholds)
-    facts.append(to_facts(boxes, vocabulary, warehouse.dim_class.read()), assign_ids=True)
+    refused = screened.where("reason IS NOT NULL").join(rejected.read(), "call_id", "left_anti")
+    boxes = suppress_overlaps(screened.where("reason IS NULL"), thresholds)
+    concurrently(
+        warehouse.spark,
+        lambda: rejected.append(refused),
+        lambda: facts.append(to_facts(boxes, vocabulary, warehouse.dim_class.read()), assign_ids=True),
+    )
 
 
 def load_staged_detections(warehouse: Warehouse, staged: DataFrame, now: datetime | None = None) -> None:
@@ -60,8 +63,12 @@ def load_staged_detections(warehouse: Warehouse, staged: DataFrame, now: datetim
         refused = screened.where(F.col("reason").isNotNull()).unionByName(
             contested.withColumn("reason", F.lit("detection_id_contested"))
         )
-        rejected.append(refused.exceptAll(rejected.read()) if rejected.has_files() else refused)
-        warehouse.facts.append(new_ids.where(~F.col("contested")).select("row.*"))
+        known = rejected.read().select(row.alias("row")).distinct()
+        concurrently(
+            warehouse.spark,
+            lambda: rejected.append(refused.withColumn("row", row).join(known, "row", "left_anti")),
+            lambda: warehouse.facts.append(new_ids.where("NOT contested").select("row.*")),
+        )
 
 
 def _newest_per_frame(results: DataFrame) -> DataFrame:
@@ -77,6 +84,6 @@ def upsert_rescored_frames(current: Table, calls: DataFrame, thresholds: Thresho
     usable = calls.where(F.col("frame_id").isNotNull() & F.col("boxes").isNotNull())
     results = usable.withColumn("boxes", F.expr(kept_boxes("boxes", thresholds))).select(*CURRENT_BOXES.columns)
     with materialized(results) as incoming:
-        rescored = current.read().join(incoming, "frame_id", "left_semi")
+        rescored = current.read().join(incoming.select("frame_id").distinct(), "frame_id", "left_semi")
         dates = current.dates_of(rescored.select("scored_at").union(incoming.select("scored_at")))
         current.rewrite(lambda stored: _newest_per_frame(stored.unionByName(incoming)), dates)

@@ -33,7 +33,8 @@ def _frame_kinds(facts: DataFrame) -> DataFrame:
     kinds = materialize(counted.withColumn("kind", F.monotonically_increasing_id()))
 
     classes = "explode(if(has_unregistered, array_append(classes, NULL), classes)) AS class_id"
-    roaming = kinds.where("roaming_id IS NOT NULL").selectExpr("roaming_id AS frame_id", "kind", "frames")
+    # Stored apart, so that Spark sees how few they are when it chooses the join.
+    roaming = materialize(kinds.where("roaming_id IS NOT NULL").selectExpr("roaming_id AS frame_id", "kind", "frames"))
     return (
         kinds.where("roaming_id IS NULL")
         .selectExpr("kind", "frames", *_PLACE, classes)

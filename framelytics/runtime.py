@@ -6,7 +6,7 @@ import io
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import wraps
@@ -14,7 +14,7 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from framelytics.sources.paths import OwnFolder, SharedPath
@@ -36,18 +36,23 @@ def build_session(app_name: str = "framelytics") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
-def once_per_application(prepare: Callable[[SparkSession], T]) -> Callable[[SparkSession], T]:
-    """Remember the result of ``prepare`` for as long as the Spark application lives."""
-    results: dict[str, T] = {}
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def once_per_application(prepare: Callable[..., T]) -> Callable[..., T]:
+    """Remember the result of ``prepare(spark, ...)`` for as long as the Spark application lives."""
+    results: dict[tuple, T] = {}
     lock = threading.Lock()
 
     @wraps(prepare)
-    def remembered(spark: SparkSession) -> T:
-        application = spark.sparkContext.applicationId
+    def remembered(spark: SparkSession, *arguments: Hashable) -> T:
+        key = (spark.sparkContext.applicationId, *arguments)
         with lock:
-            if application not in results:
-                results[application] = prepare(spark)
-            return results[application]
+            if key not in results:
+                results[key] = prepare(spark, *arguments)
+            return results[key]
 
     return remembered
 
@@ -58,22 +63,22 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="framelytics-"))
     return context.getCheckpointDir()
 
 
 @once_per_application
-def _scratch_root(spark: SparkSession) -> OwnFolder:
-    root = OwnFolder(SharedPath(spark, shared_folder(spark)), "framelytics")
+def _scratch_root(spark: SparkSession, shared: str) -> OwnFolder:
+    root = OwnFolder(SharedPath(spark, shared), "framelytics")
     root.remove_on_exit()
     return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """An unused path on shared storage, which lasts until the application ends."""
-    return OwnFolder(_scratch_root(spark), purpose)
+    return OwnFolder(_scratch_root(spark, shared_folder(spark)), purpose)
 
 
 def write_parquet(rows: DataFrame, folder: SharedPath, *partition_by: str) -> None:
@@ -140,14 +145,21 @@ def spread_pictures(rows: DataFrame) -> DataFrame:
 
 
 def share_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]) -> str:
-    """Put a zip archive where executors can fetch it, and return its address."""
+    """Put a zip archive where executors can fetch it, and return its address.
+
+    Every new stream fetches it again. A local session keeps it among Spark's own files, so that
+    clearing the shared folder between jobs does no harm.
+    """
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for member, data in members.items():
             archive.writestr(member, data)
-    path = scratch_folder(spark, "code") / name
-    path.write_bytes(content.getvalue())
-    return path.uri()
+    if is_local(spark):
+        folder = OwnFolder(SharedPath(spark, f"file:{SparkFiles.getRootDirectory()}"), "code")
+    else:
+        folder = scratch_folder(spark, "code")
+    (folder / name).write_bytes(content.getvalue())
+    return (folder / name).uri()
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
