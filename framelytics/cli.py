@@ -22,9 +22,11 @@ from framelytics.sources.folders import read_folder, read_vocabulary, watch_fold
 from framelytics.sources.tables import Period
 from framelytics.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from framelytics.sources.warehouse import STORED_TABLES, Warehouse
+from framelytics.streaming.aggregates import start_hourly_summary, start_sliding_counts
 from framelytics.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER
 from framelytics.streaming.consumer import Consumer
 from framelytics.streaming.pictures import start_picture_scoring
+from framelytics.streaming.sessions import start_presence_sessions
 
 Arguments = argparse.Namespace
 
@@ -76,6 +78,18 @@ def _watch(warehouse: Warehouse, args: Arguments) -> None:
     start_picture_scoring(files, detector, results, checkpoint, args.trigger, _thresholds(args)).awaitTermination()
 
 
+def _live(warehouse: Warehouse, args: Arguments) -> None:
+    """Keep a live table current from the facts as they are stored."""
+    starts = {
+        schemas.LIVE_SUMMARY: lambda facts, *rest: start_hourly_summary(facts, warehouse.dim_class, *rest),
+        schemas.SLIDING_COUNTS: start_sliding_counts,
+        schemas.DAILY_VISITS: start_presence_sessions,
+    }
+    spec = STORED_TABLES[args.table]
+    query = starts[spec](warehouse.facts.stream(), warehouse.table(spec), warehouse.checkpoint(spec.name), args.trigger)
+    query.awaitTermination()
+
+
 def _rollup(warehouse: Warehouse, args: Arguments) -> None:
     """Check the facts and refresh the latest hours of the summary."""
     rows = rollup.hourly_rollup(warehouse, args.now, timedelta(hours=args.lookback_hours))
@@ -102,6 +116,16 @@ def _load_calls(warehouse: Warehouse, args: Arguments) -> None:
     loading.load_model_outputs(warehouse, calls, vocabulary, _thresholds(args))
 
 
+def _fill_time(warehouse: Warehouse, args: Arguments) -> None:
+    """Add new detection times to the time dimension."""
+    setup.fill_dim_time(warehouse, args.since and Period(args.since))
+
+
+def _clean(warehouse: Warehouse, args: Arguments) -> None:
+    """Remove the facts that were stored more than once."""
+    print(f"removed {maintenance.remove_repeated_detections(warehouse.facts).count()} facts")
+
+
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Rewrite a table's small files as large ones."""
     maintenance.compact(warehouse.table(STORED_TABLES[args.table]), args.since and Period(args.since))
@@ -165,6 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
     consume = command("consume", _consume, "topic", "model", "classes", "boxes", "stream")
     consume.add_argument("--start", choices=("earliest", "latest"), default="latest", help="on the first start only")
     command("watch", _watch, "model", "boxes", "stream").add_argument("pictures")
+    live_tables = [spec.name for spec in (schemas.LIVE_SUMMARY, schemas.SLIDING_COUNTS, schemas.DAILY_VISITS)]
+    command("live", _live, "stream").add_argument("table", choices=live_tables)
     hourly = command("rollup", _rollup)
     hourly.add_argument("--now", type=time)
     hourly.add_argument("--lookback-hours", type=float, default=1)
@@ -175,6 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     load_calls = command("load-calls", _load_calls, "classes", "boxes")
     load_calls.add_argument("path")
     load_calls.add_argument("--register", action="store_true", help="first register the classes and streams in them")
+    command("fill-time", _fill_time).add_argument("--since", type=time, help="leave out earlier facts")
+    command("clean", _clean)
     compact = command("compact", _compact)
     compact.add_argument("--table", choices=STORED_TABLES, default=schemas.DETECTION_EVENTS.name)
     compact.add_argument("--since", type=time, help="leave earlier dates alone")

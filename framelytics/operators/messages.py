@@ -21,10 +21,12 @@ UNKNOWN_STREAM = "unknown"
 UNUSABLE_FRAME_ID = f"(frame_id IS NULL OR length(frame_id) > {MAX_NAME_LENGTH})"
 
 # Values are read as variants, which tell an absent key from a JSON null and a number from quoted
-# digits. The payload is parsed inside an envelope because the parser ignores whatever follows the
-# outermost value, and would otherwise accept an object with junk after it.
-_MESSAGE = f"struct<{', '.join(f'`{key}`: variant' for key in MESSAGE_KEYS)}>"
-_ENVELOPE = f"messages array<{_MESSAGE}>, malformed string"
+# digits. The parser ignores junk after the outermost value, so the payload is parsed inside an
+# envelope, where it is sound only if an end marker follows it directly.
+_FIELDS = ", ".join(f"`{key}`: variant" for key in MESSAGE_KEYS)
+_ENVELOPE = f"items array<struct<{_FIELDS}, payload_ends_here: variant>>, malformed string"
+_IN_ENVELOPE = """concat('{"items":[', try_validate_utf8(string(payload)), ',{"payload_ends_here":1}]}')"""
+_IS_SOUND = "malformed IS NULL AND size(items) = 2 AND get(items, 1).payload_ends_here IS NOT NULL"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -60,13 +62,12 @@ def parse_frame_messages(records: DataFrame, now: datetime | None = None) -> Dat
     - ``detected_at``: ``now``, or the current time. ``sent_at`` is the value without that default.
       Both are null for a timestamp that is not a number of epoch seconds in the years 1 to 9999.
     """
-    wrapped = F.expr("""concat('{"messages":[', try_validate_utf8(string(payload)), ']}')""")
     is_number = "schema_of_variant(message.timestamp) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     default_time = f"TIMESTAMP_LTZ '{as_utc(now).isoformat()}'" if now else "current_timestamp()"
     return (
         # As a generator, the parse is not repeated inside later filters on its result.
-        records.select("*", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
-        .selectExpr("*", "if(malformed IS NULL AND size(messages) = 1, messages[0], NULL) AS message")
+        records.select("*", F.inline(F.array(F.from_json(F.expr(_IN_ENVELOPE), _ENVELOPE, _STRICT_JSON))))
+        .selectExpr("*", f"if({_IS_SOUND}, items[0], NULL) AS message")
         .selectExpr("*", f"if({is_number}, double(message.timestamp), NULL) AS seconds")
         .withColumn("sent_at", from_epoch_seconds(F.col("seconds")))
         .selectExpr(

@@ -123,7 +123,7 @@ class Table:
         return self._scan([name for name in self._manifest().folders if name not in earlier])
 
     def stream(self, since: int = 0, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The rows appended after version ``since``, as a stream. Rewrites do not repeat them."""
+        """The rows appended after version ``since``, as a stream. Rewritten and attached files are left out."""
         self.create()
         reader = self.spark.readStream.schema(self._stored_ddl())
         if max_bytes_per_batch:

@@ -6,7 +6,7 @@ import pytest
 
 from framelytics import cli
 from framelytics.functions.times import as_utc
-from tests.building import RED_SQUARE, at, box, call, calls, drawing, fact, facts, png
+from tests.building import RED_SQUARE, at, box, call, calls, dim_class, drawing, fact, facts, png
 from tests.comparing import tuples
 
 
@@ -43,6 +43,16 @@ def test_from_pictures_to_a_report_in_one_command(run):
     assert "|person    |2    |" in run("run {}/pictures --topic-folder {}/topics --classes {}/classes.txt")
 
 
+def test_upkeep_and_a_live_table(spark, run, warehouse):
+    warehouse.dim_class.append(dim_class(spark))
+    warehouse.facts.append(facts(spark, [fact(1, frame_id="resent"), fact(2, frame_id="resent")]))
+    run("live live_summary --trigger available-now")
+    run("fill-time --since 2025-03-17")
+    assert "removed 1 facts" in run("clean")
+    assert tuples(warehouse.sql("SELECT class_name, total_count FROM live_summary")) == [("person", 2)]
+    assert tuples(warehouse.dim_time.read(), "day_of_week") == [("Monday",)]
+
+
 def test_watching_a_folder(run):
     run("watch {}/pictures --trigger available-now")
     assert "|two.jpg |2 " in run("sql", "SELECT filename, n_detections FROM scored_pictures")

@@ -42,6 +42,21 @@ def test_a_timestamp_is_a_number_of_seconds_in_the_years_1_to_9999(spark):
     assert times == [*(datetime.fromtimestamp(value, UTC) for value in valid), *[None] * len(invalid)]
 
 
+def test_damaged_payloads_are_objects_exactly_when_they_are_valid_json(spark):
+    # Every copy of a made-up message with up to two bytes missing, and a few that end too early.
+    text = b'{"x": [1, {"a": -0.5e3}], "stream": "\\u00e9"}'
+    damaged = {text[:i] + text[i + 1 : j] + text[j + 1 :] for j in range(len(text)) for i in range(j + 1)}
+    payloads = [*sorted(damaged), b"{}]}", b'{}],"x":[1', b"{},{}]}", b"\xef\xbb\xbf{}"]
+
+    def is_object(content):
+        try:
+            return isinstance(json.loads(content.decode()), dict)
+        except ValueError:
+            return False
+
+    assert parsed(spark, "is_object", *payloads) == [is_object(content) for content in payloads]
+
+
 def test_each_message_is_accepted_or_quarantined_for_its_first_fault(spark, warehouse):
     # Deliberately broken messages, made up for the test.
     cases = [
