@@ -38,7 +38,7 @@ def crop_features(pixels: np.ndarray, box: dict[str, float]) -> list[float]:
     colours = (crop >= _BRIGHT) @ np.array([1, 2, 4], np.uint8)
     shares = np.bincount(colours.ravel(), minlength=8) / colours.size
     subject = colours == (1 + shares[1:].argmax() if shares[0] < 1 else 0)
-    shade = np.median(crop[subject], axis=0) / 255
+    shade = crop[subject].mean(axis=0) / 255
     in_corners = subject[[0, 0, -1, -1], [0, -1, 0, -1]].mean()
     size = math.log(box["width"]), math.log(box["height"])
     return [*np.sqrt(shares), *shade, np.abs(shade - 0.5).mean(), subject.mean(), in_corners, *size]

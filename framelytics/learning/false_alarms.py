@@ -7,12 +7,15 @@ that evidence away; these features keep it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Sql, Thresholds, intersect, iou, kept_boxes
+from framelytics.functions.times import in_period
 from framelytics.operators.annotations import annotations_by_picture
 from framelytics.operators.evaluation import match_boxes
 from framelytics.operators.skew import salted_join
@@ -37,15 +40,19 @@ def _neighbours(box: Sql) -> Sql:
     return f"filter({rated}, it -> it.iou > {_NEIGHBOUR_IOU}D)"
 
 
-def box_examples(calls: DataFrame, label_files: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def box_examples(
+    calls: DataFrame, label_files: DataFrame, score_from: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """One row per kept box, with ``features`` from its own call alone.
 
-    ``is_false_alarm`` is the truth where the picture is annotated, and null elsewhere.
+    ``is_false_alarm`` is the truth where the picture is annotated, and null elsewhere. Calls before
+    ``score_from`` serve only for training, so they are left out unless they are annotated.
     """
     unmatched = "if(matches IS NULL, NULL, matches[turn].taken IS NULL)"
     described = f"transform(kept, (box, turn) -> struct(box, {_neighbours('box')}, {unmatched}))"
     return (
         salted_join(calls, annotations_by_picture(label_files), ["filename"], "call_id", "left")
+        .where(F.col("annotations").isNotNull() | in_period("detected_at", score_from))
         .selectExpr("*", f"{kept_boxes('boxes', thresholds)} AS kept")
         .selectExpr("*", f"if(annotations IS NULL, NULL, {match_boxes('kept', 'annotations')}) AS matches")
         .selectExpr("*", f"inline({described}) AS (box, neighbours, is_false_alarm)")

@@ -94,8 +94,8 @@ class OnnxDetector:
             found = session.run(None, {entry.name: planes[None].astype(precision, copy=False)})[0][0]
             centre, half = (found[:, :2] - offset) / scale, found[:, 2:4] / scale / 2
             corners = np.clip([centre - half, centre + half], 0, pixels.shape[1::-1])
-            scores = found[:, 5:]
-            return np.column_stack([*corners, found[:, 4] * scores.max(axis=1), scores.argmax(axis=1)])
+            classes = found[:, 5:].argmax(axis=1)
+            return np.column_stack([*corners, found[:, 4] * found[np.arange(len(found)), 5 + classes], classes])
 
         return detect
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from framelytics.functions.boxes import Sql
+from framelytics.runtime import concurrently
 
 _HOTTEST_KEYS = 200
 _MIN_SHARE_ROWS = 500
@@ -26,16 +28,32 @@ def hot_keys(rows: DataFrame, key: Sql) -> dict[int | str, int]:
     return {value: math.ceil(count / share) for value, count in hottest if count > share}
 
 
+def _salted(
+    dealt: DataFrame, copied: DataFrame, hot: dict[int, int], fingerprint: Sql, row_id: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal one side's hot rows out to shares, and copy the other side's to each. Also names the new key."""
+    if not hot:
+        return dealt, copied, []
+    salt = f"{row_id}_salt"
+    shares = f"coalesce(map({', '.join(f'{value}L, {count}' for value, count in hot.items())})[{fingerprint}], 1)"
+    return (
+        dealt.selectExpr("*", f"pmod(hash({row_id}), {shares}) AS {salt}"),
+        copied.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS {salt}"),
+        [salt],
+    )
+
+
 def salted_join(rows: DataFrame, partners: DataFrame, key: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
-    """The inner or left join of ``rows`` with ``partners`` on ``key``.
+    """The inner or left join of ``rows`` with ``partners``, with the hot keys of ``rows`` split by ``row_id``."""
+    fingerprint = f"xxhash64({', '.join(key)})"
+    rows, partners, salts = _salted(rows, partners, hot_keys(rows, fingerprint), fingerprint, row_id)
+    return rows.join(partners, [*key, *salts], how).drop(*salts)
+
 
-    The rows of a hot key are dealt out by ``row_id``, and its partners are copied to each share.
-    """
+def doubly_salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """The inner join of two tables of which either may have hot keys."""
     fingerprint = f"xxhash64({', '.join(key)})"
-    hot = hot_keys(rows, fingerprint)
-    if not hot:
-        return rows.join(partners, list(key), how)
-    shares = f"coalesce(map({', '.join(f'{value}L, {count}' for value, count in hot.items())})[{fingerprint}], 1)"
-    dealt = rows.selectExpr("*", f"pmod(hash({row_id}), {shares}) AS salt")
-    copied = partners.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS salt")
-    return dealt.join(copied, [*key, "salt"], how).drop("salt")
+    hot = concurrently(left.sparkSession, *(partial(hot_keys, side, fingerprint) for side in (left, right)))
+    left, right, left_salts = _salted(left, right, hot[0], fingerprint, left_id)
+    right, left, right_salts = _salted(right, left, hot[1], fingerprint, right_id)
+    return left.join(right, [*key, *left_salts, *right_salts]).drop(*left_salts, *right_salts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from framelytics.functions.boxes import CORNERS, area, grid_cell, intersect, shared_area
 from framelytics.functions.numbers import coordinate_units
+from framelytics.operators.skew import doubly_salted_join
 from framelytics.schemas import BBOX_COLUMNS, FRAME_SIZE
 
 CELL_PIXELS = 32
@@ -112,7 +113,7 @@ def person_vehicle_overlaps(facts: DataFrame, dim_class: DataFrame) -> DataFrame
     )
     overlap = f"try_divide({shared_area('person', 'vehicle')}, {area('person')})"
     return (
-        people.join(vehicles, [*frame, "cell_x", "cell_y"])
+        doubly_salted_join(people, vehicles, [*frame, "cell_x", "cell_y"], "person_id", "vehicle_id")
         .where(f"{intersect('person', 'vehicle')} AND {overlap} >= 0.5D")
         .selectExpr("person_id", "vehicle_id", *frame, "source_id", "vehicle_class", f"{overlap} AS overlap")
     )

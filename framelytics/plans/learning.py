@@ -38,7 +38,8 @@ def calibrate_confidence(spark: SparkSession, data_dir: str, train_until: dateti
 
 def false_alarm_classifier(spark: SparkSession, data_dir: str, train_until: datetime = LAST_WEEK) -> DataFrame:
     """The probability that each recent box, annotated or not, is a false alarm."""
-    examples = false_alarms.box_examples(read_calls(spark, data_dir), read_table(spark, data_dir, LABEL_FILES))
+    label_files = read_table(spark, data_dir, LABEL_FILES)
+    examples = false_alarms.box_examples(read_calls(spark, data_dir), label_files, train_until)
     training, recent = before_and_after(materialize(examples), "detected_at", train_until)
     model_path = str(scratch_folder(spark, "false-alarm-model"))
     false_alarms.train_false_alarm_model(training, model_path)

@@ -65,7 +65,7 @@ def test_false_alarm_model_beats_raw_confidence_on_later_calls(spark, large_dir)
 
 def test_false_alarms_fall_back_on_confidence_without_annotations(spark, tmp_path):
     calls = building.calls(spark, [call(1, [box(5, 5, 5, 5, 0.75)]), call(2, None), call(3, [], filename=None)])
-    examples = false_alarms.box_examples(calls, building.frame(spark, schemas.LABEL_FILES, []))
+    examples = false_alarms.box_examples(calls, building.frame(spark, schemas.LABEL_FILES, []), NOW)
     false_alarms.train_false_alarm_model(examples, str(tmp_path / "model"))
     scored = false_alarms.score_false_alarms(examples, str(tmp_path / "model"))
     assert tuples(scored, "call_id", "is_false_alarm", "p_false_alarm") == [(1, None, 0.25)]

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from framelytics.operators.skew import salted_join
+from framelytics.operators.skew import doubly_salted_join, salted_join
 from framelytics.operators.summary import refresh_summary
 from framelytics.plans import models, reports, scenes
 from framelytics.runtime import session_settings
@@ -72,3 +72,13 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_keys(spark, how):
         assert tuples(joined) == tuples(rows.join(partners, "key", how))
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_a_doubly_salted_join_finds_each_pair_once(spark):
+    ids = spark.range(2_000)
+    left = ids.selectExpr("id AS a", "CASE WHEN id < 600 THEN 0 WHEN id < 1800 THEN 1 ELSE id END AS key")
+    right = ids.selectExpr("id AS b", "CASE WHEN id > 1400 THEN 0 WHEN id > 9 THEN 1999 ELSE id END AS key")
+    pairs = doubly_salted_join(left, right, ["key"], "a", "b")
+    totals = ("count(*)", "sum(hash(a, b))")
+    assert pairs.columns == ["key", "a", "b"]
+    assert pairs.selectExpr(*totals).first() == left.join(right, "key").selectExpr(*totals).first()
