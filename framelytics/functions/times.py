@@ -32,6 +32,10 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def shifted(time: Column | str, span: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+
+
 def in_period(time: Column | str, start: datetime, end: datetime | None = None) -> Column:
     """Whether ``time`` lies from ``start``, included, to ``end``, excluded."""
     started = as_column(time) >= instant(start)

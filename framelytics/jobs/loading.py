@@ -51,6 +51,7 @@ def load_staged_detections(warehouse: Warehouse, staged: DataFrame, now: datetim
 
     # Ids rise with time, so Parquet statistics skip the stored facts outside the load's range of ids.
     id_range = staged.agg(F.min("detection_id"), F.max("detection_id")).first()
+    checked_version = warehouse.facts.version()
     stored = warehouse.facts.read().where(F.col("detection_id").between(*id_range))
     row = F.struct(*FACT_COLUMNS)
     claims = (
@@ -59,6 +60,7 @@ def load_staged_detections(warehouse: Warehouse, staged: DataFrame, now: datetim
         .join(stored, "detection_id", "left_anti")
     )
     with materialized(claims) as new_ids:
+        accepted = new_ids.where("NOT contested").select("row.*")
         contested = sound.join(new_ids.where("contested"), "detection_id", "left_semi")
         refused = screened.where(F.col("reason").isNotNull()).unionByName(
             contested.withColumn("reason", F.lit("detection_id_contested"))
@@ -67,7 +69,7 @@ def load_staged_detections(warehouse: Warehouse, staged: DataFrame, now: datetim
         concurrently(
             warehouse.spark,
             lambda: rejected.append(refused.withColumn("row", row).join(known, "row", "left_anti")),
-            lambda: warehouse.facts.append(new_ids.where("NOT contested").select("row.*")),
+            lambda: warehouse.facts.append(accepted, only_at_version=checked_version),
         )
 
 

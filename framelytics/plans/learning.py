@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelytics.learning import calibration, crops, false_alarms, forecast, shapes
-from framelytics.plans.models import annotated_outcomes, read_calls
+from framelytics.plans.models import annotated_outcomes, read_calls, read_labels
 from framelytics.plans.snapshot import LAST_WEEK, before_and_after, read_table, read_tables, scratch_table
 from framelytics.runtime import materialize, scratch_folder, spread_pictures
-from framelytics.schemas import CALIBRATION, DETECTION_EVENTS, DIM_CLASS, IMAGE_FILES, LABEL_FILES
+from framelytics.schemas import CALIBRATION, DETECTION_EVENTS, DIM_CLASS, IMAGE_FILES
 
 
 def box_shape_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -38,8 +38,7 @@ def calibrate_confidence(spark: SparkSession, data_dir: str, train_until: dateti
 
 def false_alarm_classifier(spark: SparkSession, data_dir: str, train_until: datetime = LAST_WEEK) -> DataFrame:
     """The probability that each recent box, annotated or not, is a false alarm."""
-    label_files = read_table(spark, data_dir, LABEL_FILES)
-    examples = false_alarms.box_examples(read_calls(spark, data_dir), label_files, train_until)
+    examples = false_alarms.box_examples(read_calls(spark, data_dir), read_labels(spark, data_dir), train_until)
     training, recent = before_and_after(materialize(examples), "detected_at", train_until)
     model_path = str(scratch_folder(spark, "false-alarm-model"))
     false_alarms.train_false_alarm_model(training, model_path)
@@ -48,8 +47,8 @@ def false_alarm_classifier(spark: SparkSession, data_dir: str, train_until: date
 
 def crop_classifier(spark: SparkSession, data_dir: str, train_until: datetime = LAST_WEEK) -> DataFrame:
     """The class that the pixels suggest for each annotation of the recent pictures, beside its own."""
-    files, label_files = read_tables(spark, data_dir, IMAGE_FILES, LABEL_FILES)
-    examples = crops.crop_examples(spread_pictures(files), label_files)
+    files = spread_pictures(read_table(spark, data_dir, IMAGE_FILES))
+    examples = crops.crop_examples(files, read_labels(spark, data_dir))
     training, recent = before_and_after(materialize(examples), "modified_at", train_until)
     model_path = str(scratch_folder(spark, "crop-classifier"))
     crops.train_crop_classifier(training, model_path)

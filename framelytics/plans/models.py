@@ -27,11 +27,17 @@ def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, MODEL_OUTPUTS))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotation files, on enough tasks for parsing to use every core."""
+    return spread(read_table(spark, data_dir, LABEL_FILES))
+
+
 def annotated_outcomes(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, same_class: bool = True
 ) -> DataFrame:
-    label_files = read_table(spark, data_dir, LABEL_FILES)
-    return evaluation.match_annotations(read_calls(spark, data_dir), label_files, thresholds, same_class)
+    """The recorded calls matched with the annotations, which the accuracy reports start from."""
+    calls, label_files = read_calls(spark, data_dir), read_labels(spark, data_dir)
+    return evaluation.match_annotations(calls, label_files, thresholds, same_class)
 
 
 def suppress_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid annotation lines as boxes in pixels. Other non-blank lines are set aside."""
-    label_files, vocabulary = read_tables(spark, data_dir, LABEL_FILES, MODEL_CLASSES)
+    label_files, vocabulary = read_labels(spark, data_dir), read_table(spark, data_dir, MODEL_CLASSES)
     valid = set_aside(annotation_lines(label_files), scratch_table(spark, REJECTED_LINES))
     return resolve_class_names(valid, vocabulary).select("filename", "line_no", "cls", "class_name", *BBOX_COLUMNS)
 

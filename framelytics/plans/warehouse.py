@@ -170,7 +170,7 @@ def upsert_rescored_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's current boxes, after merging the recorded calls in one load per model."""
     calls, current = read_table(spark, data_dir, MODEL_OUTPUTS), scratch_table(spark, CURRENT_BOXES)
     for (model_name,) in sorted(calls.select("model_name").distinct().collect()):
-        loading.upsert_rescored_frames(current, calls.where(F.col("model_name") == model_name))
+        loading.upsert_rescored_frames(current, spread(calls.where(F.col("model_name") == model_name)))
     boxes = explode_detections(current.read())
     return boxes.select("frame_id", "box_index", "call_id", "model_name", "cls", "conf", "x1", "y1", "x2", "y2")
 

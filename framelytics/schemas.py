@@ -11,7 +11,11 @@ FRAME_SIZE = 640
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's columns, layout and rules. Parquet enforces no rule; ``operators.quality`` does."""
+    """A table's columns, layout and rules. Parquet enforces no rule; ``operators.quality`` checks them.
+
+    ``divided_by`` is the time column whose UTC date decides a row's folder. ``natural_key`` is what
+    should identify a row apart from its ``id_column``.
+    """
 
     name: str
     columns: Mapping[str, str]

@@ -18,7 +18,7 @@ from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,6 +79,26 @@ class _Manifest:
         return [name for name, day in days.items() if dates is None or not day or date.fromisoformat(day) in dates]
 
 
+@dataclass(frozen=True)
+class _Change:
+    """A write under way, and what it assumes about the table as of ``base``."""
+
+    kind: str
+    base: _Manifest
+    replaces: set[str]
+    assigns_ids: bool
+    batch: Batch | None
+    only_at_version: int | None = None
+
+    def conflicts_with(self, current: _Manifest) -> bool:
+        return (
+            current.holds(self.batch)
+            or not self.replaces <= {*current.folders, *current.attached}
+            or (self.assigns_ids and current.highest_id != self.base.highest_id)
+            or self.only_at_version not in (None, current.version)
+        )
+
+
 class Table:
     """A stored table. If its spec names a time column, it is divided by that column's UTC date."""
 
@@ -153,34 +173,42 @@ class Table:
                 self._publish(pending, lambda now, _: replace(now, attached=[*now.attached, path], highest_id=None))
         return self
 
-    def append(self, rows: DataFrame, *, assign_ids: bool = False, batch: Batch | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        assign_ids: bool = False,
+        batch: Batch | None = None,
+        only_at_version: int | None = None,
+    ) -> None:
         """Add ``rows``. With ``assign_ids``, each row without an id gets one above all earlier ids.
 
-        Of two jobs that assign ids at the same time, the slower fails with ``ConcurrentWriteError``.
+        Raises ``ConcurrentWriteError`` if another job assigned ids meanwhile, or if the rows were
+        checked against ``only_at_version`` and the table has moved on from it.
         """
         base = self._manifest()
         if not base.holds(batch):
-            self._write("append", rows, base, _Manifest(), assign_ids, batch)
+            self._write(rows, _Change("append", base, set(), assign_ids, batch, only_at_version))
 
     def rewrite(
         self,
-        change: Callable[[DataFrame], DataFrame],
+        transform: Callable[[DataFrame], DataFrame],
         dates: Container[date] | None = None,
         *,
         assign_ids: bool = False,
         batch: Batch | None = None,
         audit: Callable[[DataFrame, DataFrame], None] | None = None,
     ) -> None:
-        """Replace what ``read(dates)`` gives by ``change`` of it. Rows appended meanwhile stay.
+        """Replace what ``read(dates)`` gives by ``transform`` of it. Rows appended meanwhile stay.
 
         ``audit`` sees the old rows and the newly written files, and can raise to keep the old.
         """
         base = self._manifest()
         if not base.holds(batch):
-            replaced = replace(base, folders=base.folders_of(dates))
-            old = self._scan(replaced.folders, replaced.attached).drop(DATE_COLUMN)
-            check = audit and (lambda new: audit(old, new))
-            self._write("rewrite", change(old), base, replaced, assign_ids, batch, check)
+            folders = base.folders_of(dates)
+            old = self._scan(folders, base.attached).drop(DATE_COLUMN)
+            replacing = _Change("rewrite", base, {*folders, *base.attached}, assign_ids, batch)
+            self._write(transform(old), replacing, audit and partial(audit, old))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *, batch: Batch | None = None
@@ -223,39 +251,27 @@ class Table:
         declared = self.spec.columns.items()
         return rows.selectExpr(*(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in declared))
 
-    def _write(
-        self,
-        kind: str,
-        rows: DataFrame,
-        base: _Manifest,
-        replaced: _Manifest,
-        assign_ids: bool,
-        batch: Batch | None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        id_floor = self._highest_id(base) if assign_ids else None
+    def _write(self, rows: DataFrame, change: _Change, audit: Callable[[DataFrame], None] | None = None) -> None:
+        id_floor = self._highest_id(change.base) if change.assigns_ids else None
         with self._pending() as pending:
-            files = pending / f"change={kind}"
+            files = pending / f"change={change.kind}"
             subfolders, highest_written = self._write_files(rows, files, id_floor)
-            if check:
-                check(self.spark.read.schema(self.spec.ddl).parquet(str(files)))
-
-            gone = {*replaced.folders, *replaced.attached}
+            if audit:
+                audit(self.spark.read.schema(self.spec.ddl).parquet(str(files)))
 
             def updated(current: _Manifest, version_folder: str) -> _Manifest:
-                ids_moved = assign_ids and current.highest_id != base.highest_id
-                if ids_moved or current.holds(batch) or not gone <= {*current.folders, *current.attached}:
+                if change.conflicts_with(current):
                     raise ConcurrentWriteError(f"{self.location} changed while it was being written")
-                added = [f"{version_folder}/change={kind}{subfolder}" for subfolder in subfolders]
-                highest = id_floor if assign_ids else current.highest_id
+                added = [f"{version_folder}/change={change.kind}{subfolder}" for subfolder in subfolders]
+                highest = id_floor if change.assigns_ids else current.highest_id
                 return _Manifest(
-                    folders=[name for name in current.folders if name not in gone] + added,
-                    attached=[path for path in current.attached if path not in gone],
-                    batches=current.batches | dict([batch] if batch else []),
+                    folders=[name for name in current.folders if name not in change.replaces] + added,
+                    attached=[path for path in current.attached if path not in change.replaces],
+                    batches=current.batches | dict([change.batch] if change.batch else []),
                     highest_id=None if highest is None else max(highest, highest_written),
                 )
 
-            if subfolders or gone or batch or not base.version:
+            if subfolders or change.replaces or change.batch or not change.base.version:
                 self._publish(pending, updated)
 
     def _write_files(self, rows: DataFrame, folder: SharedPath, id_floor: int | None) -> tuple[list[str], int]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from framelytics.functions.times import DAY, micros, time_slot
+from framelytics.functions.times import DAY, micros, shifted, time_slot, utc_date
 from framelytics.operators.messages import parse_frame_messages
 from framelytics.runtime import concurrently, materialized
 from framelytics.schemas import SCORED_FRAMES, UNSCORED_FRAMES
@@ -66,15 +66,21 @@ def start_unscored_frames(
         raise ValueError("the deadline can be one day at most")
     frames = parse_frame_messages(records).withColumn("frame_id", F.col("sent_frame_id"))
     events = frames.select(*UNSCORED_FRAMES.columns).unionByName(successes, allowMissingColumns=True)
-    time = F.unix_micros(F.coalesce("appended_at", "scored_at"))
-    reach = F.array(*(F.timestamp_micros(time + step * micros(deadline)) for step in (-1, 0, 1)))
+    # A call concerns the deadline before it, and a message the deadline after it.
+    start = F.coalesce("appended_at", shifted("scored_at", -deadline))
+    end = shifted(start, deadline)
+    extent = [F.collect_set(utc_date(start)), F.collect_set(utc_date(end)), F.min(F.unix_micros("appended_at"))]
 
     def store(micro_batch: DataFrame, batch: Batch) -> None:
         with materialized(micro_batch, unscored.spark) as rows:
-            dates = scored.dates_of(rows.select(F.explode(reach).alias("scored_at")))
+            start_dates, end_dates, first_arrival = rows.agg(*extent).first()
+            dates = {*start_dates, *end_dates}
             arrived = rows.where("scored_at IS NULL").select(*UNSCORED_FRAMES.columns)
-            new_calls = rows.where("scored_at IS NOT NULL").select(*SCORED_FRAMES.columns)
-            calls = new_calls.union(scored.read(dates).select(*SCORED_FRAMES.columns))
+            calls = new_calls = rows.where("scored_at IS NOT NULL").select(*SCORED_FRAMES.columns)
+            if first_arrival is not None:
+                # Waiting messages have met the earlier calls already; only new ones have to.
+                earlier = scored.read(dates).where(F.col("scored_at") >= F.timestamp_micros(F.lit(first_arrival)))
+                calls = new_calls.union(earlier.select(*SCORED_FRAMES.columns))
 
             def settle(waiting: DataFrame) -> DataFrame:
                 return unserved(waiting.union(arrived), calls, deadline)

@@ -10,6 +10,7 @@ from framelytics.operators.summary import refresh_summary
 from framelytics.plans import models, reports, scenes
 from framelytics.runtime import session_settings
 from framelytics.sources.tables import Period
+from framelytics.streaming.unscored import unserved
 from tests.building import NOW, at, dim_class, fact, facts
 from tests.comparing import records, tuples
 
@@ -62,6 +63,29 @@ def test_people_meet_vehicles_in_an_equi_join(spark, data_dir, plan_of):
     assert not re.search("NestedLoop|Cartesian", plan_of(scenes.person_vehicle_overlaps(spark, data_dir)))
 
 
+def test_a_busy_date_is_written_by_several_tasks(spark, warehouse):
+    one_day = spark.range(200_000, numPartitions=8).selectExpr("timestamp_millis(id) AS detected_at")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        warehouse.facts.append(one_day, assign_ids=True)
+    stored = warehouse.facts.read()
+    assert len(stored.inputFiles()) >= 4 and stored.select("detection_id").distinct().count() == 200_000
+
+
+def test_spark_can_split_a_frame_id_that_most_waiting_messages_share(spark, plan_of):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("timestamp_seconds(0) AS time", "id")
+    messages = rows.selectExpr("if(id % 10 = 0, string(id), 'stuck') AS frame_id", "time AS appended_at", "id")
+    calls = rows.selectExpr("if(id % 10 = 0, 'stuck', string(id)) AS frame_id", "time AS scored_at")
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with session_settings(spark, small_scale):
+        waiting = unserved(messages, calls)
+        assert len(waiting.collect()) == 20_000
+    assert "skew=true" in plan_of(waiting)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_keys(spark, how):
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")

@@ -113,6 +113,14 @@ def test_two_writers_cannot_hand_out_the_same_ids(spark, table, warehouse):
         table.rewrite(overtaken, assign_ids=True)
 
 
+def test_rows_checked_against_an_older_version_are_refused(spark, table):
+    checked = table.version()
+    table.append(facts(spark, [fact(3)]), only_at_version=checked)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(facts(spark, [fact(3)]), only_at_version=checked)
+    assert ids(table.read()) == [1, 2, 3]
+
+
 def test_a_stream_sees_appends_and_not_compactions(spark, table, tmp_path):
     seen = []
 
