@@ -1 +1,4 @@
 """Column functions: times, exact numbers, box geometry and picture codecs."""
+
+# A Spark SQL expression as text, for ``F.expr`` or ``selectExpr``.
+Sql = str

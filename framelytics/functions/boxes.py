@@ -10,11 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
+from framelytics.functions import Sql
 from framelytics.functions.numbers import CONFIDENCE_PLACES, COORDINATE_PLACES, UNITS_PER_PIXEL, clamp, whole_quotient
 from framelytics.schemas import FRAME_SIZE, KEPT_BOXES
 
-Sql = str
-
 CORNERS = ("x1", "y1", "x2", "y2")
 
 # A box as the fact table stores it: top-left corner and size, subtracted first, ties to even.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import Sql
+from framelytics.functions import Sql
 from framelytics.functions.numbers import clamp
 
 _STEPS = 20

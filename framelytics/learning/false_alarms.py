@@ -14,7 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Sql, Thresholds, intersect, iou, kept_boxes
+from framelytics.functions import Sql
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, intersect, iou, kept_boxes
 from framelytics.functions.times import in_period
 from framelytics.operators.annotations import annotations_by_picture
 from framelytics.operators.evaluation import match_boxes

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from framelytics.functions.boxes import Sql
+from framelytics.functions import Sql
 from framelytics.schemas import FRAME_SIZE
 from framelytics.sources.folders import LABEL_SUFFIX, PICTURE_SUFFIX
 

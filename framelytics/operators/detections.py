@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import DEFAULT_THRESHOLDS, FACT_MEASURES, Sql, Thresholds, kept_boxes
+from framelytics.functions import Sql
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, FACT_MEASURES, Thresholds, kept_boxes
 from framelytics.operators.dimensions import (
     has_unknown_class,
     known_classes,

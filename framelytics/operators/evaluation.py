@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Sql, Thresholds, intersect, iou, kept_boxes
+from framelytics.functions import Sql
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, intersect, iou, kept_boxes
 from framelytics.operators.annotations import annotations_by_picture
 from framelytics.operators.skew import salted_join
 from framelytics.runtime import materialize

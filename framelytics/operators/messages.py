@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import Sql
+from framelytics.functions import Sql
 from framelytics.functions.pictures import from_base64, measure_picture, to_base64
 from framelytics.functions.times import as_utc, from_epoch_seconds
 from framelytics.operators.dimensions import lookup_source_id

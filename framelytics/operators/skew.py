@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from framelytics.functions.boxes import Sql
+from framelytics.functions import Sql
 from framelytics.runtime import concurrently
 
 _HOTTEST_KEYS = 200

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Sql, Thresholds, confident_boxes, iou, kept_boxes, suppress
+from framelytics.functions import Sql
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, confident_boxes, iou, kept_boxes, suppress
 from framelytics.operators.evaluation import MATCH_IOU
 
 
