@@ -54,6 +54,8 @@ def _setup(warehouse: Warehouse, args: Arguments) -> None:
     setup.create_warehouse(warehouse)
     if args.stream:
         setup.seed_dim_source(warehouse, args.stream)
+    if args.class_name:
+        setup.seed_dim_class(warehouse, dict.fromkeys(args.class_name))
 
 
 def _publish(warehouse: Warehouse, args: Arguments) -> None:
@@ -121,6 +123,11 @@ def _fill_time(warehouse: Warehouse, args: Arguments) -> None:
     setup.fill_dim_time(warehouse, args.since and Period(args.since))
 
 
+def _relink(warehouse: Warehouse, args: Arguments) -> None:
+    """Link stored facts to classes and streams that were registered later."""
+    maintenance.relink_facts(warehouse)
+
+
 def _clean(warehouse: Warehouse, args: Arguments) -> None:
     """Remove the facts that were stored more than once."""
     print(f"removed {maintenance.remove_repeated_detections(warehouse.facts).count()} facts")
@@ -182,7 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("setup", _setup).add_argument("--stream", action="append", help="a further stream to register")
+    create = command("setup", _setup)
+    create.add_argument("--stream", action="append", help="a further stream to register")
+    create.add_argument("--class-name", action="append", help="a further class to register")
     publish = command("publish", _publish, "topic")
     publish.add_argument("pictures")
     publish.add_argument("--stream", default=DEFAULT_STREAM)
@@ -202,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     load_calls.add_argument("path")
     load_calls.add_argument("--register", action="store_true", help="first register the classes and streams in them")
     command("fill-time", _fill_time).add_argument("--since", type=time, help="leave out earlier facts")
+    command("relink", _relink)
     command("clean", _clean)
     compact = command("compact", _compact)
     compact.add_argument("--table", choices=STORED_TABLES, default=schemas.DETECTION_EVENTS.name)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framelytics.operators.dimensions import relink
 from framelytics.operators.quality import find_repeated_detections
 from framelytics.runtime import materialize
 from framelytics.sources.tables import DATE_COLUMN, Period, Table
+from framelytics.sources.warehouse import Warehouse
 
 
 def remove_repeated_detections(facts: Table) -> DataFrame:
@@ -21,6 +23,17 @@ def remove_repeated_detections(facts: Table) -> DataFrame:
     return repeats
 
 
+def relink_facts(warehouse: Warehouse) -> None:
+    """Give facts the key of a class or stream that was registered after they were stored.
+
+    Only dates that hold such a fact are rewritten. A backfill then brings them into the summary.
+    """
+    facts, dimensions = warehouse.facts, (warehouse.dim_class.read(), warehouse.dim_source.read())
+    waiting = facts.read().where("unregistered_class IS NOT NULL OR unregistered_stream IS NOT NULL")
+    if dates := facts.dates_of(relink(waiting, *dimensions).where("is_relinked")):
+        facts.rewrite(lambda stored: relink(stored, *dimensions), dates)
+
+
 def _require_same_count(old: DataFrame, new: DataFrame) -> None:
     before, after = old.count(), new.count()
     if before != after:

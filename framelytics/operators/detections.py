@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from framelytics.functions import Sql
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, FACT_MEASURES, Thresholds, kept_boxes
 from framelytics.operators.dimensions import (
+    UNREGISTERED_NAMES,
     has_unknown_class,
     known_classes,
     lookup_class_id,
@@ -40,8 +41,9 @@ def suppress_overlaps(calls: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
 
 
 def to_facts(boxes: DataFrame, vocabulary: DataFrame, dim_class: DataFrame) -> DataFrame:
-    """Give exploded boxes the fact table's measures and their ``class_id``."""
-    return lookup_class_id(resolve_class_names(boxes, vocabulary), dim_class).selectExpr("*", *FACT_MEASURES)
+    """Give exploded boxes, whose source has been looked up, their ``class_id`` and the fact table's measures."""
+    keyed = lookup_class_id(resolve_class_names(boxes, vocabulary), dim_class)
+    return keyed.selectExpr("*", *FACT_MEASURES, *UNREGISTERED_NAMES)
 
 
 def screen_calls(

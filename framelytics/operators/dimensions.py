@@ -14,6 +14,11 @@ from framelytics.functions.times import hour_of_day, utc_date, weekday_name
 
 MAX_VOCABULARY = 50_000
 
+UNREGISTERED_NAMES = (
+    "if(class_id IS NULL, class_name, NULL) AS unregistered_class",
+    "if(source_id IS NULL, stream_name, NULL) AS unregistered_stream",
+)
+
 
 def known_classes(vocabulary: DataFrame) -> list[int]:
     """The class indexes of a model's vocabulary, whose size the model's output layer fixes."""
@@ -49,6 +54,26 @@ def lookup_source_id(frames: DataFrame, dim_source: DataFrame) -> DataFrame:
     return frames.join(sources, "stream_name", "left")
 
 
+def relink(facts: DataFrame, dim_class: DataFrame, dim_source: DataFrame) -> DataFrame:
+    """Look up the names that stored facts have in place of a key. ``is_relinked`` marks those that gain one."""
+    named = facts.withColumnsRenamed(
+        {
+            "class_id": "stored_class_id",
+            "source_id": "stored_source_id",
+            "unregistered_class": "class_name",
+            "unregistered_stream": "stream_name",
+        }
+    )
+    found_source_id = F.expr("if(ambiguous_source, NULL, source_id)")
+    keys = {
+        "is_relinked": F.coalesce("class_id", found_source_id).isNotNull(),
+        "class_id": F.coalesce("stored_class_id", "class_id"),
+        "source_id": F.coalesce("stored_source_id", found_source_id),
+    }
+    keyed = lookup_source_id(lookup_class_id(named, dim_class), dim_source).withColumns(keys)
+    return keyed.selectExpr("*", *UNREGISTERED_NAMES).select(*facts.columns, "is_relinked")
+
+
 def join_classes(rows: DataFrame, dim_class: DataFrame) -> DataFrame:
     """Replace ``class_id`` by ``class_name``, dropping rows without a registered class.
 

@@ -166,6 +166,18 @@ def load_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read().select("call_id", "box_index", *FACT_COLUMNS)
 
 
+def relink_unregistered_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts per stream and class when names are registered only after the load, and then linked up."""
+    warehouse = scratch_warehouse(spark, data_dir, DIM_CLASS, DIM_SOURCE)
+    calls, vocabulary = read_tables(spark, data_dir, MODEL_OUTPUTS, MODEL_CLASSES)
+    loading.load_model_outputs(warehouse, spread(calls), vocabulary)
+    setup.register_classes(warehouse, calls, vocabulary)
+    setup.register_sources(warehouse, calls)
+    maintenance.relink_facts(warehouse)
+    totals = reports.fact_inventory(warehouse.facts.read(), warehouse.dim_class.read(), warehouse.dim_source.read())
+    return totals.select("stream_name", "class_name", "n_rows", "first_seen", "last_seen")
+
+
 def upsert_rescored_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's current boxes, after merging the recorded calls in one load per model."""
     calls, current = read_table(spark, data_dir, MODEL_OUTPUTS), scratch_table(spark, CURRENT_BOXES)

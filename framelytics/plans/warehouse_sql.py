@@ -137,6 +137,16 @@ SELECT call_id, box_index, frame_id, detected_at, class_id, source_id, round_eve
 FROM ({STORABLE_BOXES}) LEFT JOIN dim_class USING (class_name) LEFT JOIN dim_source USING (stream_name)
 """
 
+RELINK_UNREGISTERED_FACTS = f"""
+WITH linked AS (
+    SELECT detected_at, CASE WHEN length(stream_name) <= 100 THEN stream_name END AS stream_name,
+           CASE WHEN length(class_name) <= 100 THEN class_name END AS class_name
+    FROM ({STORABLE_BOXES})
+)
+SELECT stream_name, class_name, count(*) AS n_rows, min(detected_at) AS first_seen, max(detected_at) AS last_seen
+FROM linked GROUP BY ALL
+"""
+
 UPSERT_RESCORED_FRAMES = f"""
 WITH winners AS (
     SELECT frame_id, call_id, model_name FROM model_outputs WHERE frame_id IS NOT NULL AND boxes IS NOT NULL

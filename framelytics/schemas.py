@@ -43,12 +43,15 @@ FACT_COLUMNS = {
 }
 
 # Where a fact came from: a topic message or a recorded model call. Null for bulk-loaded facts.
+# A class or stream name is kept only until its dimension has it.
 LINEAGE_COLUMNS = {
     "msg_partition": "int",
     "msg_offset": "bigint",
     "call_id": "bigint",
     "box_index": "int",
     "cls": "bigint",
+    "unregistered_class": "string",
+    "unregistered_stream": "string",
 }
 
 CANDIDATES = "array<struct<x1:double,y1:double,x2:double,y2:double,conf:double,cls:bigint>>"

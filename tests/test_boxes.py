@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
 from framelytics.operators import detections
+from framelytics.operators.dimensions import lookup_source_id
 from tests.building import box, call, calls, dim_class, dim_source, vocabulary
 from tests.comparing import tuples
 
@@ -66,7 +67,7 @@ def test_suppression_equals_a_plain_loop(spark, frames):
 
 def test_sizes_are_subtracted_before_ties_round_to_even(spark):
     kept = detections.suppress_overlaps(calls(spark, [call(1, [box(0.125, 0.375, 10.375, 2, 0.40625, cls=2)])]))
-    stored = detections.to_facts(kept, vocabulary(spark), dim_class(spark))
+    stored = detections.to_facts(lookup_source_id(kept, dim_source(spark)), vocabulary(spark), dim_class(spark))
     columns = ("confidence", "bbox_x", "bbox_y", "bbox_w", "bbox_h", "class_name", "class_id")
     assert tuples(stored, *columns) == [(0.4062, 0.12, 0.38, 10.25, 1.62, "trolley", None)]
 

@@ -37,6 +37,9 @@ def test_from_pictures_to_a_report_step_by_step(run, warehouse):
     assert "|person    |2          |" in run("sql", "SELECT class_name, total_count FROM detection_summary")
     assert tuples(warehouse.facts.read(), "class_id", "source_id") == [(None, 2), (1, 2), (1, 2)]
     assert tuples(warehouse.run_metrics.read(), "rows_written") == [(3,)]
+    run("setup --class-name trolley")
+    run("relink")
+    assert tuples(warehouse.facts.read(), "class_id") == [(1,), (1,), (11,)]
 
 
 def test_from_pictures_to_a_report_in_one_command(run):

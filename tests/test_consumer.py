@@ -44,8 +44,8 @@ def test_dimensions_are_read_afresh_and_a_frame_is_stored_whole_or_not_at_all(co
     drain(consumer, topic)
     stored = warehouse.facts.read().drop("detection_id", "call_id", "event_date")
     assert tuples(stored) == [
-        ("frame", NOW, None, None, 1.0, 4, 6, 10, 10, 0, 0, 0, 0),
-        ("frame", NOW, 2, 1, 1.0, 4, 6, 10, 10, 0, 2, 0, 0),
+        ("frame", NOW, None, None, 1.0, 4, 6, 10, 10, 0, 0, 0, 0, "person", "gate"),
+        ("frame", NOW, 2, 1, 1.0, 4, 6, 10, 10, 0, 2, 0, 0, None, None),
     ]
     rejected = tuples(warehouse.rejected_frames.read(), "msg_offset", "reason", "payload")
     assert rejected == [(1, "unknown_class", payload(with_unknown_class))]

@@ -3,7 +3,7 @@
 import random
 
 from framelytics.operators.components import connected_components
-from framelytics.operators.tracks import hourly_object_counts, object_tracks
+from framelytics.operators.tracks import hourly_object_counts, line_crossings, object_tracks
 from framelytics.plans import scenes, scenes_sql
 from framelytics.runtime import session_settings
 from framelytics.schemas import DETECTION_EVENTS
@@ -28,6 +28,13 @@ def test_a_slow_object_is_one_track_across_slices_and_midnight(spark):
     assert tuples(hourly_object_counts(facts(spark, walk))) == [(1, 1, at("23:00", 16), 1, 600, 1198.0, 1198.0)]
 
 
+def test_a_track_crosses_a_line_only_if_it_ends_on_the_other_side(spark):
+    paths = {"08:00": [260, 275, 265, 270], "08:10": [275, 260], "08:20": [260, 280, 265]}
+    steps = [(seconds_after(at(start), step), x) for start, path in paths.items() for step, x in enumerate(path)]
+    walks = facts(spark, [fact(n, time, (x, 0.0, 100.0, 100.0)) for n, (time, x) in enumerate(steps)])
+    assert tuples(line_crossings(walks)) == [(1, 1, at("08:00"), 1, 1)]
+
+
 def test_copies_are_one_track_only_through_a_neighbour(spark):
     alone = [fact(n, at("08:00")) for n in (1, 2, 3)]
     joined = [*(fact(n, at("09:00")) for n in (5, 6, 7)), fact(8, at("08:59:58"))]

@@ -69,6 +69,25 @@ def test_recorded_calls_are_loaded_once_even_from_overlapping_loads(spark, with_
     ]
 
 
+def test_facts_gain_the_keys_of_names_registered_later_unless_ambiguous(spark, warehouse):
+    recorded = [
+        call(1, [box(0, 0, 9, 9), box(0, 0, 9, 9, 0.5, cls=2)]),
+        call(2, [box(0, 0, 9, 9, cls=1)], stream_name="twice"),
+    ]
+    loading.load_model_outputs(warehouse, calls(spark, recorded), vocabulary(spark))
+    warehouse.dim_class.append(dim_class(spark))
+    warehouse.dim_source.append(dim_source(spark))
+    maintenance.relink_facts(warehouse)
+    version = warehouse.facts.version()
+    maintenance.relink_facts(warehouse)
+    assert warehouse.facts.version() == version
+    assert tuples(warehouse.facts.read(), "class_id", "source_id", "unregistered_class", "unregistered_stream") == [
+        (None, 1, "trolley", None),
+        (1, 1, None, None),
+        (2, None, None, "twice"),
+    ]
+
+
 def test_a_staged_load_keeps_stored_rows_and_quarantines_the_faulty(spark, with_dimensions):
     with_dimensions.facts.append(facts(spark, [fact(1, confidence=0.9)]))
     sound = [fact(1), fact(2, class_id=None), fact(2, class_id=None), fact(3), fact(3, confidence=0.6)]
