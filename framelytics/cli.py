@@ -27,6 +27,7 @@ from framelytics.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER
 from framelytics.streaming.consumer import Consumer
 from framelytics.streaming.pictures import start_picture_scoring
 from framelytics.streaming.sessions import start_presence_sessions
+from framelytics.streaming.unique import start_unique_frames
 
 Arguments = argparse.Namespace
 
@@ -45,6 +46,11 @@ def _thresholds(args: Arguments) -> Thresholds:
     return Thresholds(args.confidence, args.iou)
 
 
+def _consumer(warehouse: Warehouse, args: Arguments) -> Consumer:
+    detector, vocabulary = _detector(warehouse.spark, args), read_vocabulary(warehouse.spark, args.classes)
+    return Consumer(warehouse, detector, vocabulary, _thresholds(args), name=f"consumer-of-{args.topic}")
+
+
 def _read(spark: SparkSession, spec: schemas.TableSpec, path: str) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(path)
 
@@ -66,11 +72,20 @@ def _publish(warehouse: Warehouse, args: Arguments) -> None:
 
 def _consume(warehouse: Warehouse, args: Arguments) -> None:
     """Score the topic's frames and store their boxes."""
-    spark = warehouse.spark
-    consumer = Consumer(
-        warehouse, _detector(spark, args), read_vocabulary(spark, args.classes), _thresholds(args), name=args.topic
-    )
-    consumer.start(_topic(spark, args), args.start, args.trigger).awaitTermination()
+    _consumer(warehouse, args).start(_topic(warehouse.spark, args), args.start, args.trigger).awaitTermination()
+
+
+def _dedupe(warehouse: Warehouse, args: Arguments) -> None:
+    """Pass each frame id on once, to a folder topic called unique_frames inside the warehouse."""
+    unique, unidentified = warehouse.table(schemas.UNIQUE_FRAMES), warehouse.table(schemas.UNIDENTIFIED_FRAMES)
+    checkpoint = warehouse.checkpoint(unique.spec.name)
+    records = _topic(warehouse.spark, args).subscribe(args.start, checkpoint)
+    start_unique_frames(records, unique, unidentified, checkpoint, args.trigger).awaitTermination()
+
+
+def _retry(warehouse: Warehouse, args: Arguments) -> None:
+    """Send quarantined messages to the topic again."""
+    frames.republish_rejected(warehouse.rejected_frames, _topic(warehouse.spark, args), args.reason)
 
 
 def _watch(warehouse: Warehouse, args: Arguments) -> None:
@@ -160,14 +175,12 @@ def _sql(warehouse: Warehouse, args: Arguments) -> None:
 
 def _run(warehouse: Warehouse, args: Arguments) -> None:
     """Set up, publish, consume and roll up a folder of pictures, and print the leaderboard."""
-    spark = warehouse.spark
-    files, vocabulary = read_folder(spark, args.pictures), read_vocabulary(spark, args.classes)
-    consumer = Consumer(warehouse, _detector(spark, args), vocabulary, _thresholds(args), name=args.topic)
-    end_to_end.images_to_report(files, _topic(spark, args), consumer).show(100, truncate=False)
+    files, topic = read_folder(warehouse.spark, args.pictures), _topic(warehouse.spark, args)
+    end_to_end.images_to_report(files, topic, _consumer(warehouse, args)).show(100, truncate=False)
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    topic, model, classes, boxes, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    topic, model, classes, boxes, stream, start = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     topic.add_argument("--topic", default=os.environ.get("KAFKA_TOPIC", DEFAULT_TOPIC))
     topic.add_argument("--kafka", default=os.environ.get("KAFKA_BOOTSTRAP_SERVERS", "localhost:9092"))
     topic.add_argument("--topic-folder", help="keep the topic in this folder instead of Kafka")
@@ -176,7 +189,8 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     boxes.add_argument("--confidence", type=float, default=DEFAULT_THRESHOLDS.confidence)
     boxes.add_argument("--iou", type=float, default=DEFAULT_THRESHOLDS.iou)
     stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW}")
-    return {"topic": topic, "model": model, "classes": classes, "boxes": boxes, "stream": stream}
+    start.add_argument("--start", choices=("earliest", "latest"), default="latest", help="on the first start only")
+    return {"topic": topic, "model": model, "classes": classes, "boxes": boxes, "stream": stream, "start": start}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -195,8 +209,9 @@ def build_parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, "topic")
     publish.add_argument("pictures")
     publish.add_argument("--stream", default=DEFAULT_STREAM)
-    consume = command("consume", _consume, "topic", "model", "classes", "boxes", "stream")
-    consume.add_argument("--start", choices=("earliest", "latest"), default="latest", help="on the first start only")
+    command("consume", _consume, "topic", "start", "model", "classes", "boxes", "stream")
+    command("dedupe", _dedupe, "topic", "start", "stream")
+    command("retry", _retry, "topic").add_argument("reason", nargs="+", help="such as ambiguous_source")
     command("watch", _watch, "model", "boxes", "stream").add_argument("pictures")
     live_tables = [spec.name for spec in (schemas.LIVE_SUMMARY, schemas.SLIDING_COUNTS, schemas.DAILY_VISITS)]
     command("live", _live, "stream").add_argument("table", choices=live_tables)

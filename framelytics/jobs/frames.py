@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,20 @@ def quarantine_frames(records: DataFrame, dim_source: DataFrame, rejected: Table
     return set_aside(screened, rejected).drop("reason")
 
 
+def republish_rejected(rejected: Table, topic: Topic, reasons: Sequence[str]) -> None:
+    """Move the messages that were quarantined for ``reasons`` back to the topic, once the cause is fixed.
+
+    They are sent before they leave the quarantine, so a stop in between loses none but resends them.
+    """
+    chosen = F.col("reason").isin(list(reasons))
+
+    def send_and_keep_others(quarantined: DataFrame) -> DataFrame:
+        topic.publish(quarantined.where(chosen))
+        return quarantined.where(~chosen)
+
+    rejected.rewrite(send_and_keep_others)
+
+
 def score_files(
     files: DataFrame,
     detector: Detector,

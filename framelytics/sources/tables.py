@@ -30,6 +30,9 @@ from framelytics.schemas import TableSpec
 from framelytics.sources.paths import OwnFolder, SharedPath
 
 DATE_COLUMN = "event_date"
+# How often a write that is cheap to repeat may lose the race for ids.
+SMALL_WRITE_ATTEMPTS = 10
+
 _MANIFEST = "_manifest.json"
 
 
@@ -180,15 +183,22 @@ class Table:
         assign_ids: bool = False,
         batch: Batch | None = None,
         only_at_version: int | None = None,
+        attempts: int = 1,
     ) -> None:
         """Add ``rows``. With ``assign_ids``, each row without an id gets one above all earlier ids.
 
-        Raises ``ConcurrentWriteError`` if another job assigned ids meanwhile, or if the rows were
-        checked against ``only_at_version`` and the table has moved on from it.
+        An attempt fails with ``ConcurrentWriteError`` if another job took the same ids meanwhile, or
+        if the rows were checked against ``only_at_version`` and the table has moved on from it.
         """
-        base = self._manifest()
-        if not base.holds(batch):
-            self._write(rows, _Change("append", base, set(), assign_ids, batch, only_at_version))
+        for attempts_left in reversed(range(attempts)):
+            base = self._manifest()
+            try:
+                if not base.holds(batch):
+                    self._write(rows, _Change("append", base, set(), assign_ids, batch, only_at_version))
+                return
+            except ConcurrentWriteError:
+                if not attempts_left:
+                    raise
 
     def rewrite(
         self,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from framelytics.runtime import PICTURE_TASKS_PER_CORE
 from framelytics.schemas import RAW_FRAMES
 from framelytics.sources.paths import SharedPath
-from framelytics.sources.tables import Table
+from framelytics.sources.tables import SMALL_WRITE_ATTEMPTS, Table
 
 DEFAULT_TOPIC = "raw-frames"
 MAX_MESSAGE_BYTES = 10 * 1024 * 1024
@@ -53,7 +53,7 @@ class FolderTopic:
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("appended_at"),
         )
-        self.messages.append(records, assign_ids=True)
+        self.messages.append(records, assign_ids=True, attempts=SMALL_WRITE_ATTEMPTS)
 
     def subscribe(self, start: Position, checkpoint: str) -> DataFrame:
         if start not in ("earliest", "latest"):

@@ -19,7 +19,7 @@ from framelytics.operators.dimensions import has_unknown_class, known_classes, l
 from framelytics.operators.inference import detect_objects, prepare_executors
 from framelytics.operators.messages import parse_frame_messages, rejection_reason
 from framelytics.runtime import concurrently, materialized, spread_pictures
-from framelytics.sources.tables import Batch
+from framelytics.sources.tables import SMALL_WRITE_ATTEMPTS, Batch
 from framelytics.sources.topics import MessageSource, Position
 from framelytics.sources.warehouse import Warehouse
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
@@ -74,7 +74,7 @@ class Consumer:
         with materialized(self.score(records), self.warehouse.spark) as frames:
             concurrently(
                 frames.sparkSession,
-                lambda: facts.append(self._facts(frames), assign_ids=True, batch=batch),
+                lambda: facts.append(self._facts(frames), assign_ids=True, batch=batch, attempts=SMALL_WRITE_ATTEMPTS),
                 lambda: rejects.append(frames.where("reason IS NOT NULL").hint("rebalance"), batch=batch),
                 lambda: metrics.append(self._metrics(frames, batch), batch=batch),
             )

@@ -6,7 +6,22 @@ import pytest
 
 from framelytics import cli
 from framelytics.functions.times import as_utc
-from tests.building import RED_SQUARE, at, box, call, calls, dim_class, drawing, fact, facts, png
+from framelytics.sources.topics import FolderTopic
+from tests.building import (
+    RED_SQUARE,
+    at,
+    box,
+    call,
+    calls,
+    dim_class,
+    dim_source,
+    drawing,
+    fact,
+    facts,
+    payload,
+    png,
+    topic_records,
+)
 from tests.comparing import tuples
 
 
@@ -56,6 +71,26 @@ def test_upkeep_and_a_live_table(spark, run, warehouse):
     assert tuples(warehouse.dim_time.read(), "day_of_week") == [("Monday",)]
 
 
+def test_a_consumer_behind_the_dedupe_stream_stores_a_resent_frame_once(spark, run, warehouse, tmp_path):
+    FolderTopic(spark, tmp_path / "topics").publish(topic_records(spark, [payload(), payload(), payload(frame_id="b")]))
+    once = "--start earliest --trigger available-now"
+    run(f"dedupe --topic-folder {{}}/topics {once}")
+    run(f"consume --topic-folder {warehouse.location} --topic unique_frames --classes {{}}/classes.txt {once}")
+    assert tuples(warehouse.facts.read(), "frame_id") == [("b",), ("frame",)]
+
+
+def test_a_quarantined_frame_is_stored_once_its_cause_is_fixed(spark, run, warehouse, tmp_path):
+    FolderTopic(spark, tmp_path / "topics").publish(topic_records(spark, [payload(stream="twice"), b"junk"]))
+    warehouse.dim_source.append(dim_source(spark))
+    consume = "consume --topic-folder {}/topics --classes {}/classes.txt --start earliest --trigger available-now"
+    run(consume)
+    warehouse.dim_source.rewrite(lambda sources: sources.where("source_id != 3"))
+    run("retry ambiguous_source --topic-folder {}/topics")
+    run(consume)
+    assert tuples(warehouse.facts.read(), "source_id") == [(2,)]
+    assert tuples(warehouse.rejected_frames.read(), "reason") == [("bad_json",)]
+
+
 def test_watching_a_folder(run):
     run("watch {}/pictures --trigger available-now")
     assert "|two.jpg |2 " in run("sql", "SELECT filename, n_detections FROM scored_pictures")

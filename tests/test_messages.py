@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from framelytics import schemas
 from framelytics.jobs.frames import publish_frames, quarantine_frames
 from framelytics.operators.messages import MESSAGE_KEYS, parse_frame_messages
+from framelytics.runtime import concurrently
 from framelytics.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.building import ABSENT, NOW, RED_SQUARE, at, dim_source, frame, payload, topic_records
 from tests.comparing import records, tuples
@@ -93,6 +94,12 @@ def test_the_producer_sends_unkeyed_messages_and_sets_the_rest_aside(spark, ware
     assert set(tuples(rejected.read(), "filename", "reason")) == {("empty.jpg", "bad_image"), ("a.jpg", "too_large")}
 
 
+def test_producers_that_publish_at_once_get_different_offsets(spark, tmp_path):
+    message = topic_records(spark, [payload()]).coalesce(1)
+    concurrently(spark, *[lambda: FolderTopic(spark, tmp_path).publish(message)] * 3)
+    assert tuples(FolderTopic(spark, tmp_path).messages.read(), "msg_offset") == [(1,), (2,), (3,)]
+
+
 def test_kafka_options_and_columns(spark):
     topic = KafkaTopic(spark, "broker:9092", options={"minPartitions": "3"})
     servers = {"kafka.bootstrap.servers": "broker:9092", "minPartitions": "3"}
