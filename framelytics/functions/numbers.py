@@ -37,6 +37,11 @@ def coordinate_units(pixels: Column | str) -> Column:
     return F.rint(as_column(pixels) * UNITS_PER_PIXEL).cast("bigint")
 
 
+def unrounded_mean_confidence(units: Column | str, count: Column | str) -> Column:
+    """The mean of ``count`` confidences that add up to ``units``."""
+    return as_column(units) / (as_column(count) * 10**CONFIDENCE_PLACES)
+
+
 def mean_confidence(units: Column | str, count: Column | str, places: int = CONFIDENCE_PLACES) -> Column:
     """The exact mean of ``count`` confidences that add up to ``units``, to ``places``, halves up."""
     divisor = as_column(count) * 10 ** (CONFIDENCE_PLACES - places)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framelytics.functions.numbers import confidence_units, unrounded_mean_confidence
 from framelytics.functions.times import utc_date
 from framelytics.runtime import materialize
 
@@ -48,20 +49,22 @@ def category_source_cube(facts: DataFrame, dim_class: DataFrame, dim_source: Dat
     ``subtotal_level`` adds 4, 2 and 1 where date, camera and category are summed over.
     """
     dated = facts.withColumn("event_date", utc_date("detected_at"))
-    sums = dated.groupBy(*_PLACE, "class_id").agg(F.count("*").alias("total"), F.sum("confidence").alias("confidence"))
+    sums = dated.groupBy(*_PLACE, "class_id").agg(
+        F.count("*").alias("total"), F.sum(confidence_units()).alias("units")
+    )
     axes = [f"if(subtotal_level & {bit} = 0, {name}, NULL) AS {name}" for name, bit in _AXES.items()]
     return (
         sums.unionByName(_frame_kinds(dated), allowMissingColumns=True)
         .join(dim_class.select("class_id", "category"), "class_id", "left")
         .join(dim_source.select("source_id", "stream_name"), "source_id", "left")
         .selectExpr("*", "explode(sequence(0, 7)) AS subtotal_level")
-        .selectExpr("subtotal_level", *axes, "kind", "frames", "total", "confidence")
+        .selectExpr("subtotal_level", *axes, "kind", "frames", "total", "units")
         .groupBy("subtotal_level", *_AXES, "kind", "frames")
-        .agg(F.sum("total").alias("total"), F.sum("confidence").alias("confidence"))
+        .agg(F.sum("total").alias("total"), F.sum("units").alias("units"))
         .groupBy("subtotal_level", *_AXES)
         .agg(
             F.sum("total").alias("total"),
             F.sum("frames").alias("n_frames"),
-            (F.sum("confidence") / F.sum("total")).alias("avg_confidence"),
+            unrounded_mean_confidence(F.sum("units"), F.sum("total")).alias("avg_confidence"),
         )
     )

@@ -84,7 +84,8 @@ def batch_metrics(
             F.count("*").alias("n_calls"),
             F.count("latency_ms").alias("frames_timed"),
             F.sum(stored).alias("rows_written"),
-            F.sum("latency_ms").alias("total_ms"),
+            # A decimal sum does not depend on the order of the calls.
+            F.sum(F.col("latency_ms").cast("decimal(24, 9)")).cast("double").alias("total_ms"),
         )
         .selectExpr("batch_id", RUN_NAME, "n_calls", "frames_timed", "rows_written", *LATENCY_METRICS)
     )

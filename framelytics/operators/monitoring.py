@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from framelytics.functions.numbers import confidence_units, unrounded_mean_confidence
 from framelytics.functions.times import HOUR, instant, seconds_between, time_slot
 from framelytics.operators.summary import hourly_class_summary
 from framelytics.runtime import materialize
@@ -45,6 +46,7 @@ def confidence_drift(facts: DataFrame, recent_from: datetime) -> DataFrame:
     up_to_value = camera.orderBy("confidence").rowsBetween(Window.unboundedPreceding, 0)
     periods = ("baseline", "recent")
     before, after = (F.try_divide(F.sum(name).over(up_to_value), F.sum(name).over(camera)) for name in periods)
+    means = {name: unrounded_mean_confidence(F.sum(F.col(name) * confidence_units()), F.sum(name)) for name in periods}
     return (
         facts.where(F.col("source_id").isNotNull())
         .groupBy("source_id", "confidence")
@@ -54,7 +56,7 @@ def confidence_drift(facts: DataFrame, recent_from: datetime) -> DataFrame:
         .groupBy("source_id")
         .agg(
             *(F.sum(name).alias(f"n_{name}") for name in periods),
-            *((F.sum(F.col(name) * F.col("confidence")) / F.sum(name)).alias(f"mean_{name}") for name in periods),
+            *(mean.alias(f"mean_{name}") for name, mean in means.items()),
             F.max("distance").alias("ks_distance"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framelytics.functions.boxes import CORNERS, area, grid_cell, intersect, shared_area
-from framelytics.functions.numbers import coordinate_units
+from framelytics.functions.numbers import UNITS_PER_PIXEL, coordinate_units
 from framelytics.operators.skew import doubly_salted_join
 from framelytics.schemas import BBOX_COLUMNS, FRAME_SIZE
 
@@ -29,10 +29,11 @@ def _centre_cell(cell_pixels: int) -> list[Column]:
 
 def box_heatmap(facts: DataFrame, cell_pixels: int = CELL_PIXELS) -> DataFrame:
     """Per camera and class, the number and mean area of the boxes centred in each grid cell."""
+    total_area = F.sum(F.expr("double((x2 - x1) * (y2 - y1))"))
     return (
         with_exact_corners(facts, "source_id", "class_id")
         .groupBy("source_id", "class_id", *_centre_cell(cell_pixels))
-        .agg(F.count("*").alias("total"), F.avg(F.col("bbox_w") * F.col("bbox_h")).alias("avg_area"))
+        .agg(F.count("*").alias("total"), (total_area / (F.count("*") * UNITS_PER_PIXEL**2)).alias("avg_area"))
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from framelytics.functions.boxes import CORNERS
 from framelytics.functions.numbers import UNITS_PER_PIXEL
-from framelytics.functions.times import hour_start, micros, micros_into, seconds_between, time_slot
+from framelytics.functions.times import hour_start, micros, micros_between, micros_into, time_slot
 from framelytics.operators.components import connected_components, merge_labels
 from framelytics.operators.skew import hot_keys
 from framelytics.operators.spatial import with_exact_corners
@@ -219,7 +219,7 @@ def object_tracks(facts: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataF
 
 def hourly_object_counts(facts: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
     """Tracks per camera, class and the hour in which they began, with how long they lasted."""
-    dwell = seconds_between("first_seen", "last_seen")
+    dwell = micros_between("first_seen", "last_seen")
     # Linked facts differ in time, so facts without any dwell are unlinked copies: one object each.
     objects = F.sum(F.when(dwell == 0, F.col("facts")).otherwise(1))
     return (
@@ -234,8 +234,8 @@ def hourly_object_counts(facts: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -
         .agg(
             objects.alias("n_objects"),
             F.sum("facts").alias("n_detections"),
-            (F.sum(dwell) / objects).alias("avg_dwell_seconds"),
-            F.max(dwell).alias("max_dwell_seconds"),
+            (F.sum(dwell) / (objects * 1e6)).alias("avg_dwell_seconds"),
+            (F.max(dwell) / 1e6).alias("max_dwell_seconds"),
         )
     )
 

@@ -48,7 +48,8 @@ QUALIFY bool_and(class_name IS NOT NULL) OVER (PARTITION BY call_id)
 
 BATCH_METRICS = f"""
 WITH batches AS (
-    SELECT batch_id, count(*) AS n_calls, count(latency_ms) AS frames_timed, sum(latency_ms) AS total_ms
+    SELECT batch_id, count(*) AS n_calls, count(latency_ms) AS frames_timed,
+           sum(latency_ms::DECIMAL(24, 9))::DOUBLE AS total_ms
     FROM model_outputs GROUP BY 1
 )
 SELECT batch_id, 'batch_' || batch_id AS run_name, n_calls, frames_timed, coalesce(facts, 0) AS rows_written,

@@ -2,10 +2,11 @@
 
 from framelytics.plans.frames_sql import MESSAGES
 from framelytics.plans.models_sql import FRAME_STATS
+from framelytics.plans.reports_sql import UNROUNDED_MEAN_CONFIDENCE
 
-SLIDING_COUNTS = """
+SLIDING_COUNTS = f"""
 SELECT window_start, source_id, window_start + INTERVAL 15 MINUTE AS window_end, count(*) AS total,
-       avg(confidence) AS avg_confidence
+       {UNROUNDED_MEAN_CONFIDENCE} AS avg_confidence
 FROM (
     SELECT *, time_bucket(INTERVAL 5 MINUTE, detected_at) - to_minutes(unnest([0, 5, 10])) AS window_start
     FROM detection_events

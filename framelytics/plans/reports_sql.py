@@ -3,6 +3,7 @@
 NAMED_FACTS = "(SELECT f.*, class_name, category FROM detection_events f JOIN dim_class USING (class_id))"
 
 _CONFIDENCE_UNITS = "sum((confidence::DECIMAL(12, 4) * 10000)::BIGINT)"
+UNROUNDED_MEAN_CONFIDENCE = f"{_CONFIDENCE_UNITS} / (10000 * count(*))"
 EXACT_MEAN_CONFIDENCE = f"((2 * {_CONFIDENCE_UNITS} + count(*)) // (2 * count(*)))::DOUBLE / 10000"
 
 HOURLY_TOTALS = f"""
@@ -46,9 +47,9 @@ SELECT *, total - lag(total) OVER days AS day_change, avg(total) OVER (days ROWS
 FROM daily WINDOW days AS (PARTITION BY class_name ORDER BY event_date)
 """
 
-CATEGORY_SOURCE_CUBE = """
+CATEGORY_SOURCE_CUBE = f"""
 SELECT grouping(event_date, stream_name, category)::INT AS subtotal_level, event_date, stream_name, category,
-       count(*) AS total, count(DISTINCT frame_id) AS n_frames, avg(confidence) AS avg_confidence
+       count(*) AS total, count(DISTINCT frame_id) AS n_frames, {UNROUNDED_MEAN_CONFIDENCE} AS avg_confidence
 FROM (SELECT *, detected_at::DATE AS event_date FROM detection_events)
 LEFT JOIN dim_class USING (class_id) LEFT JOIN dim_source USING (source_id)
 GROUP BY CUBE (event_date, stream_name, category) HAVING count(*) > 0
@@ -87,7 +88,7 @@ SELECT hour_bucket, class_name, total_count, total / 7 AS baseline_mean,
 FROM baseline WHERE z_score > 3
 """
 
-CONFIDENCE_DRIFT = """
+CONFIDENCE_DRIFT = f"""
 WITH facts AS (
     SELECT source_id, confidence, detected_at >= TIMESTAMPTZ '2025-03-10 00:00:00+00' AS recent
     FROM detection_events WHERE source_id IS NOT NULL
@@ -98,7 +99,8 @@ steps AS (
     FROM facts WINDOW camera AS (PARTITION BY source_id), up_to AS (PARTITION BY source_id ORDER BY confidence)
 )
 SELECT source_id, count(*) FILTER (NOT recent) AS n_baseline, count(*) FILTER (recent) AS n_recent,
-       avg(confidence) FILTER (NOT recent) AS mean_baseline, avg(confidence) FILTER (recent) AS mean_recent,
+       {_CONFIDENCE_UNITS} FILTER (NOT recent) / (10000 * n_baseline) AS mean_baseline,
+       {_CONFIDENCE_UNITS} FILTER (recent) / (10000 * n_recent) AS mean_recent,
        max(distance) AS ks_distance
 FROM steps GROUP BY source_id HAVING n_baseline > 0 AND n_recent > 0
 """

@@ -57,7 +57,7 @@ WHERE a.category = 'human' AND b.category = 'vehicle' AND 2 * {_SHARED_AREA} >=
 """
 
 BOX_HEATMAP = f"""
-SELECT source_id, class_id, cell_x, cell_y, count(*) AS total, avg(bbox_w * bbox_h) AS avg_area
+SELECT source_id, class_id, cell_x, cell_y, count(*) AS total, sum(w * h) / (10000 * count(*)) AS avg_area
 FROM {EXACT_BOXES} WHERE source_id IS NOT NULL AND class_id IS NOT NULL GROUP BY ALL
 """
 
@@ -97,11 +97,12 @@ SELECT detection_id, min(origin) AS track_id FROM reached GROUP BY 1
 HOURLY_OBJECT_COUNTS = f"""
 WITH tracks AS (
     SELECT source_id, class_id, track_id, min(detected_at) AS began, count(*) AS facts,
-           (epoch_us(max(detected_at)) - epoch_us(min(detected_at))) / 1e6 AS dwell
+           epoch_us(max(detected_at)) - epoch_us(min(detected_at)) AS dwell
     FROM ({OBJECT_TRACKS}) JOIN detection_events USING (detection_id) GROUP BY ALL
 )
 SELECT source_id, class_id, date_trunc('hour', began) AS hour_bucket, count(*) AS n_objects,
-       sum(facts)::BIGINT AS n_detections, avg(dwell) AS avg_dwell_seconds, max(dwell) AS max_dwell_seconds
+       sum(facts)::BIGINT AS n_detections, sum(dwell) / (1e6 * count(*)) AS avg_dwell_seconds,
+       max(dwell) / 1e6 AS max_dwell_seconds
 FROM tracks GROUP BY ALL
 """
 

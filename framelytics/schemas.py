@@ -238,7 +238,7 @@ SLIDING_COUNTS = TableSpec(
         "window_end": "timestamp",
         "total": "bigint",
         "avg_confidence": "double",
-        "confidence_sum": "double",
+        "confidence_units": "bigint",
     },
     divided_by="window_start",
 )

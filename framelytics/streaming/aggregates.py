@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, kept_boxes
+from framelytics.functions.numbers import confidence_units, unrounded_mean_confidence
 from framelytics.functions.times import micros
 from framelytics.operators.dimensions import join_classes
 from framelytics.operators.summary import hourly_totals
@@ -68,8 +69,8 @@ def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         stored.drop("avg_confidence")
         .unionByName(new)
         .groupBy("window_start", "window_end", "source_id")
-        .agg(F.sum("total").alias("total"), F.sum("confidence_sum").alias("confidence_sum"))
-        .withColumn("avg_confidence", F.col("confidence_sum") / F.col("total"))
+        .agg(F.sum("total").alias("total"), F.sum("confidence_units").alias("confidence_units"))
+        .withColumn("avg_confidence", unrounded_mean_confidence("confidence_units", "total"))
     )
 
 
@@ -91,7 +92,7 @@ def start_sliding_counts(
     def store(rows: DataFrame, batch: Batch) -> None:
         sums = (
             rows.groupBy("source_id", F.window("detected_at", step).start.alias("slide_start"))
-            .agg(F.count("*").alias("total"), F.sum("confidence").alias("confidence_sum"))
+            .agg(F.count("*").alias("total"), F.sum(confidence_units()).alias("confidence_units"))
             .withColumn("window", F.window("slide_start", length, step))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .drop("window", "slide_start")
