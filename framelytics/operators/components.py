@@ -50,8 +50,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     passes = []
     while True:
         tasks = math.ceil(edges.count() / edges_per_task)
-        order = [F.xxhash64(F.lit(len(passes)), end) for end in "ab"]
-        shares = edges.select("a", "b").repartitionByRange(max(tasks, 1), F.least(*order), F.greatest(*order))
+        ranks = [F.xxhash64(F.lit(len(passes)), end) for end in "ab"]
+        ends, order = edges.select("a", "b"), (F.least(*ranks), F.greatest(*ranks))
+        shares = ends.repartitionByRange(tasks, *order) if tasks > 1 else ends.repartition(1)
         labels = materialize(shares.mapInArrow(_label_share, "node bigint, component bigint"))
         if tasks <= 1:
             break

@@ -21,8 +21,6 @@ from framelytics.sources.paths import OwnFolder, SharedPath
 
 T = TypeVar("T")
 
-PICTURE_TASKS_PER_CORE = 2
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Rows that hold pictures are large, and the default batch of 4,096 of them can fill the heap.
@@ -133,15 +131,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def spread(rows: DataFrame, min_tasks_per_core: float = 0.75) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work. A large scan is not shuffled."""
+def spread(rows: DataFrame, busy_share: float = 0.75) -> DataFrame:
+    """Deal a scan out to all cores ahead of costly per-row work, if it would keep under ``busy_share`` of them busy.
+
+    The number of tasks never falls, and a scan with a task for every core is never shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < min_tasks_per_core * cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < min(busy_share, 1) * cores else rows
 
 
 def spread_pictures(rows: DataFrame) -> DataFrame:
-    """Pictures cost so much more to decode than to move that even one uneven wave of tasks is worth levelling."""
-    return spread(rows, PICTURE_TASKS_PER_CORE)
+    """Pictures cost so much more to decode than to move that even one idle core is worth a shuffle."""
+    return spread(rows, busy_share=1)
 
 
 def share_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]) -> str:

@@ -9,7 +9,6 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelytics.runtime import PICTURE_TASKS_PER_CORE
 from framelytics.schemas import RAW_FRAMES
 from framelytics.sources.paths import SharedPath
 from framelytics.sources.tables import SMALL_WRITE_ATTEMPTS, Table
@@ -92,7 +91,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             # Lets every core fetch its own share of a partition, so pictures need no shuffle.
-            "minPartitions": str(PICTURE_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(2 * self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
