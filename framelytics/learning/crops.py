@@ -20,7 +20,6 @@ from framelytics.schemas import FRAME_SIZE
 from framelytics.sources.paths import SharedPath
 
 MIN_SIDE_PIXELS = 10
-MAX_CLASSES = 2_000
 
 _BRIGHT = 128
 _FEATURE_LISTS = pa.list_(pa.list_(pa.float64()))
@@ -74,15 +73,11 @@ def crop_examples(image_files: DataFrame, label_files: DataFrame) -> DataFrame:
 
 
 def train_crop_classifier(examples: DataFrame, path: str) -> None:
-    """Fit a multinomial logistic regression, and save it with the classes that it can name.
-
-    Those are the ``MAX_CLASSES`` most frequent, so that mistyped class indexes cannot blow up the model.
-    """
-    frequent = examples.groupBy("true_cls").count().orderBy(F.desc("count"), "true_cls").take(MAX_CLASSES)
-    classes = sorted(cls for cls, _ in frequent)
+    """Fit a multinomial logistic regression on all examples, and save it with their classes."""
+    classes = sorted(cls for (cls,) in examples.select("true_cls").distinct().collect())
     if len(classes) > 1:
         label = (F.array_position(F.lit(classes).cast("array<bigint>"), F.col("true_cls")) - 1).alias("label")
-        training = examples.select(label, array_to_vector("features").alias("features")).where("label >= 0")
+        training = examples.select(label, array_to_vector("features").alias("features"))
         LogisticRegression(family="multinomial", maxIter=10, regParam=0.002).fit(training).save(f"{path}/weights")
     SharedPath(examples.sparkSession, f"{path}/classes.json").write_bytes(json.dumps(classes).encode())
 

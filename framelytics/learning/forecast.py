@@ -26,12 +26,13 @@ def _rhythm(season: Column) -> Column:
 
 
 def forecast_hourly_counts(
-    facts: DataFrame, dim_class: DataFrame, start: datetime, history_weeks: int = 8
+    facts: DataFrame, dim_class: DataFrame, start: datetime, half_life_weeks: float = 8
 ) -> DataFrame:
     """For each class seen before the hour ``start``, forecast and actual count in the 168 hours from then.
 
-    A forecast is the class's mean hourly count over up to ``history_weeks`` before ``start``, times
-    one factor for the hour of the day and one for workday or weekend. Later facts play no part.
+    A forecast is the class's mean hourly count since the week in which it first appeared, times one
+    factor for the hour of the day and one for workday or weekend. Every hour before ``start`` counts,
+    with a weight that halves every ``half_life_weeks``. Later facts play no part.
     """
     origin = time_slot(instant(start), HOUR)
     hourly = materialize(
@@ -40,7 +41,8 @@ def forecast_hourly_counts(
         )
     )
     ahead, step = F.col("ahead"), F.col("step")
-    in_history = ahead.between(-history_weeks * _HOURS_PER_WEEK, -1)
+    in_history, decay = ahead < 0, 0.5 ** (1 / half_life_weeks)
+    weeks_ago = F.floor((-1 - ahead) / _HOURS_PER_WEEK)
     first_hour = F.coalesce(hourly.where(in_history).agg(F.min(ahead)).scalar(), F.lit(0))
     coming_hours = (
         hourly.where(ahead < 0)
@@ -49,8 +51,8 @@ def forecast_hourly_counts(
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))))
     )
 
-    def total(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("total_count"))), F.lit(0))
+    def total(condition: Column, weight: Column | int = 1) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("total_count") * weight)), F.lit(0))
 
     whole_class = Window.partitionBy("class_name")
     mean_count = F.try_divide(F.sum("past_count").over(whole_class), F.sum("past_hours").over(whole_class))
@@ -59,13 +61,16 @@ def forecast_hourly_counts(
         hourly.unionByName(coming_hours, allowMissingColumns=True)
         .groupBy("class_name", F.pmod(ahead, _HOURS_PER_WEEK).alias("step"))
         .agg(
-            total(in_history).alias("past_count"),
+            total(in_history, F.pow(F.lit(decay), weeks_ago)).alias("past_count"),
+            F.max(weeks_ago + 1).alias("weeks_known"),
             total(ahead.between(0, _HOURS_PER_WEEK - 1)).alias("actual_count"),
             F.bool_or(F.col("total_count").isNull()).alias("is_forecast"),
         )
         .where("is_forecast")
         .withColumn("hour_bucket", F.timestamp_micros((origin + step) * micros(HOUR)))
-        .withColumn("past_hours", F.floor((step - first_hour) / _HOURS_PER_WEEK))
+        .withColumn("weeks_known", F.max("weeks_known").over(whole_class))
+        .withColumn("past_weeks", F.least("weeks_known", F.floor((step - first_hour) / _HOURS_PER_WEEK)))
+        .withColumn("past_hours", (1 - F.pow(F.lit(decay), "past_weeks")) / (1 - decay))
         .withColumn("level", F.coalesce(mean_count, F.lit(0.0)))
         .withColumn("forecast_count", F.col("level") * _rhythm(hour_of_day("hour_bucket")) * _rhythm(is_weekend))
         .select("class_name", "hour_bucket", "actual_count", "forecast_count")

@@ -1,84 +1,81 @@
-"""Typical box shapes: k-means over width and height.
+"""Typical box shapes: weighted k-means over the distinct widths and heights.
 
-Boxes lie in a bounded plane, so Spark reduces any number of them to a fine histogram in one pass.
-The centres are searched on that histogram, and a second pass measures them against every box.
-Iterating on the boxes themselves would read them dozens of times for the same centres.
+Several starts advance in the same passes. Random draws are hashes of the shapes and sums are whole
+numbers, so the centres do not depend on how the facts are partitioned.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelytics.functions.numbers import UNITS_PER_PIXEL, coordinate_units, whole_quotient
-from framelytics.schemas import FRAME_SIZE
+from framelytics.functions import Sql
+from framelytics.functions.numbers import UNITS_PER_PIXEL, coordinate_units
+from framelytics.runtime import materialize
+
+Centres = list[tuple[float, float]]
 
 _SIDES = ("bbox_w", "bbox_h")
 _RESULT = "cluster_no int, centre_w double, centre_h double, n_boxes bigint, squared_error double"
+_STARTS = 6
+_LLOYD_STEPS = 12
 
-# Cell sizes in hundredths of a pixel. The first gives at most 161 x 161 cells. A finer one is used
-# only if fewer than _ENOUGH_CELLS are occupied, and splits each of those into 400 at most.
-_CELL_UNITS = (400, 20, 1)
-_ENOUGH_CELLS = 200
-_STARTS = 8
-_MAX_STEPS = 100
-_SETTLED = 1e-4
-
-
-def _histogram(boxes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean shape and the number of the boxes in each occupied cell, in a fixed order."""
-    units = [coordinate_units(side) for side in _SIDES]
-    within_frame = [F.least(side, F.lit(FRAME_SIZE * UNITS_PER_PIXEL)) for side in units]
-    for cell in _CELL_UNITS:
-        cells = boxes.groupBy(*(whole_quotient(side, cell) for side in within_frame))
-        table = cells.agg(F.count("*"), *map(F.sum, units)).toArrow()
-        if table.num_rows >= _ENOUGH_CELLS:
-            break
-    column, row, counts, *sums = (values.to_numpy() for values in table.columns)
-    order = np.lexsort([row, column])
-    return (np.column_stack(sums) / counts[:, None] / UNITS_PER_PIXEL)[order], counts[order].astype(float)
+
+def _distances(centres: Centres) -> Sql:
+    squares = (f"(bbox_w - {w}D) * (bbox_w - {w}D) + (bbox_h - {h}D) * (bbox_h - {h}D)" for w, h in centres)
+    return f"array({', '.join(squares)})"
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
+def _seeded(shapes: DataFrame, k: int, seed: int) -> list[Centres]:
+    """k-means++: each next centre is a box, drawn in proportion to its squared distance from those so far."""
+    searches: list[Centres] = [[] for _ in range(_STARTS)]
 
+    def draw(search: int, centres: Centres) -> Sql:
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, {search}, {len(centres)}, bbox_w, bbox_h), 12) + 1) / {2**52}"
+        odds = f"n_boxes * array_min({_distances(centres)})" if centres else "n_boxes"
+        return f"min_by(struct(bbox_w, bbox_h), try_divide(-ln({uniform}), {odds}))"
 
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The error and centres that Lloyd's algorithm reaches from one k-means++ start."""
-    centres, odds = np.empty((0, 2)), weights
     for _ in range(k):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-    error = np.inf
-    for _ in range(_MAX_STEPS):
-        distances = _squared_distances(points, centres)
-        nearest = distances.argmin(axis=1)
-        before, error = error, (weights * distances[np.arange(len(points)), nearest]).sum()
-        if error >= before * (1 - _SETTLED):
+        drawn = shapes.selectExpr(*(draw(*search) for search in enumerate(searches))).first()
+        if not all(drawn):
+            break
+        searches = [[*centres, tuple(shape)] for centres, shape in zip(searches, drawn, strict=True)]
+    return searches
+
+
+def _clusters(shapes: DataFrame, searches: list[Centres]) -> DataFrame:
+    """Per ``search`` and ``cluster_no``: its boxes, their squared error, and their mean shape."""
+    distances = f"posexplode(array({', '.join(map(_distances, searches))})) AS (search, distances)"
+    nearest, boxes = F.array_min("distances"), F.col("n_boxes")
+    means = ((F.sum(coordinate_units(side) * boxes) / F.sum(boxes) / UNITS_PER_PIXEL).alias(side) for side in _SIDES)
+    return (
+        shapes.selectExpr("*", distances)
+        .groupBy("search", F.array_position("distances", nearest).cast("int").alias("cluster_no"))
+        .agg(F.sum(boxes).alias("n_boxes"), F.sum(nearest * boxes).alias("squared_error"), *means)
+    )
+
+
+def _best_centres(shapes: DataFrame, searches: list[Centres]) -> Centres:
+    """Lloyd's steps. The best search is the one with the lowest error among those that left no centre unused."""
+    for _ in range(_LLOYD_STEPS):
+        clusters, before = _clusters(shapes, searches).collect(), [list(centres) for centres in searches]
+        for cluster in clusters:
+            searches[cluster.search][cluster.cluster_no - 1] = (cluster.bbox_w, cluster.bbox_h)
+        if searches == before:
             break
-        sizes = np.bincount(nearest, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * side, k) for side in points.T])
-        centres = np.divide(sums, sizes, out=centres, where=sizes > 0)
-    return error, centres
+    errors = [[cluster.squared_error for cluster in clusters if cluster.search == n] for n in range(len(searches))]
+    return sorted(min(zip(errors, searches, strict=True), key=lambda it: (-len(it[0]), sum(it[0])))[1])
 
 
 def box_shape_clusters(facts: DataFrame, k: int = 9, seed: int = 0) -> DataFrame:
     """``k`` typical shapes, or one per distinct shape if there are fewer, with their boxes and error."""
     boxes = facts.where((F.col("bbox_w") > 0) & (F.col("bbox_h") > 0))
-    points, weights = _histogram(boxes)
-    if not len(points):
+    shapes = materialize(boxes.groupBy(*_SIDES).agg(F.count("*").alias("n_boxes")))
+    searches = _seeded(shapes, k, seed)
+    if not searches[0]:
         return facts.sparkSession.createDataFrame([], _RESULT)
-    random = np.random.default_rng(seed)
-    searches = [_k_means(points, weights, min(k, len(points)), random) for _ in range(_STARTS)]
-    centres = sorted(min(searches, key=lambda search: search[0])[1].tolist())
-
-    offsets = [(F.col("bbox_w") - width, F.col("bbox_h") - height) for width, height in centres]
-    nearest = F.array_min("distances")
+    centres = _best_centres(shapes, searches)
     widths, heights = (F.element_at(F.lit(list(side)), F.col("cluster_no")) for side in zip(*centres, strict=True))
-    return (
-        boxes.select(F.array(*(dw * dw + dh * dh for dw, dh in offsets)).alias("distances"))
-        .groupBy(F.array_position("distances", nearest).cast("int").alias("cluster_no"))
-        .agg(F.count("*").alias("n_boxes"), F.sum(nearest).alias("squared_error"))
-        .select("cluster_no", widths.alias("centre_w"), heights.alias("centre_h"), "n_boxes", "squared_error")
+    return _clusters(shapes, [centres]).select(
+        "cluster_no", widths.alias("centre_w"), heights.alias("centre_h"), "n_boxes", "squared_error"
     )

@@ -1,5 +1,6 @@
 """The learned models: accuracy on held-out data, and behaviour with little or no training data."""
 
+import json
 from datetime import timedelta
 from itertools import product
 
@@ -152,4 +153,18 @@ def test_forecast_repeats_a_steady_rhythm_and_ignores_later_facts(spark):
     rows = tuples(blind)
     assert rows == tuples(informed) and len(rows) == 2 * 168
     for name, hour, count in rows:
-        assert count == pytest.approx(1.0 if name == "person" and hour.astimezone(LAST_WEEK.tzinfo).hour == 0 else 0.0)
+        expected = name == "person" and hour.astimezone(LAST_WEEK.tzinfo).hour == 0
+        assert count == pytest.approx(float(expected), abs=1e-3)
+    assert sum(count for name, _, count in rows if name == "car") > 0
+
+
+def test_twelve_large_shapes_give_nine_centres_however_the_rows_are_split(spark):
+    facts = building.facts(spark, [fact(n, box=(0.0, 0.0, 700.0 + n * n, 900.0 + 31 * n)) for n in range(12)])
+    clusters = tuples(shapes.box_shape_clusters(facts))
+    assert len(clusters) == 9 and clusters == tuples(shapes.box_shape_clusters(facts.repartition(5)))
+
+
+def test_the_crop_classifier_learns_every_class_however_many_there_are(spark, tmp_path):
+    examples = spark.range(2_100).selectExpr("id AS true_cls", "array(double(id)) AS features")
+    crops.train_crop_classifier(examples, str(tmp_path))
+    assert json.loads((tmp_path / "classes.json").read_text()) == list(range(2_100))
