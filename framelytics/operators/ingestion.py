@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelytics.functions.times import HOUR, hour_start, instant, micros, micros_between, seconds_between, utc_date
 from framelytics.operators.messages import parse_frame_messages
+from framelytics.operators.scans import max_before
 
 
 def topic_lag(records: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
@@ -53,19 +53,12 @@ def late_fact_hours(facts: DataFrame, now: datetime, lookback: timedelta = HOUR)
     """The hours that need a backfill, because facts were stored after the last roll-up that covers them.
 
     Facts do not record when they were stored. But ids rise in that order, so a fact was stored no
-    earlier than the newest time among the ids up to its own. That running maximum is taken within
-    blocks of ids and carried between them, so a task orders about the square root of all facts.
+    earlier than the newest time among the ids up to its own.
     """
-    block_bits = math.isqrt(facts.count()).bit_length()
-    times = facts.where(F.col("detected_at") <= instant(now)).select(
-        "detection_id", "detected_at", F.shiftright("detection_id", block_bits).alias("block")
-    )
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = times.groupBy("block").agg(F.max(F.max("detected_at")).over(earlier_blocks).alias("carried"))
-    in_block = Window.partitionBy("block").orderBy("detection_id").rowsBetween(Window.unboundedPreceding, 0)
+    times = facts.where(F.col("detected_at") <= instant(now)).select("detection_id", "detected_at")
     return (
-        times.join(carried, "block")
-        .withColumn("stored_after", F.greatest("carried", F.max("detected_at").over(in_block)))
+        max_before(times, ["detection_id"], "detected_at", "newest_before")
+        .withColumn("stored_after", F.greatest("newest_before", "detected_at"))
         .withColumn("hour_bucket", hour_start("detected_at"))
         .groupBy("hour_bucket")
         .agg(

@@ -10,21 +10,28 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from framelytics.functions import Sql
 from framelytics.runtime import concurrently
 
-_HOTTEST_KEYS = 200
+# The sizes that Spark's frequent-items sketch can have.
+_SKETCH_SIZES = (10_000, 1_000_000)
 _MIN_SHARE_ROWS = 500
 _SHARES_PER_TASK = 8
 
 
 def hot_keys(rows: DataFrame, key: Sql) -> dict[int | str, int]:
-    """Into how many shares each hot value of ``key`` should be cut, from one pass with a frequent-items sketch."""
-    total, hottest = rows.selectExpr("count(*)", f"approx_top_k({key}, {_HOTTEST_KEYS})").first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(total / (tasks * _SHARES_PER_TASK), _MIN_SHARE_ROWS)
+    """Into how many shares each hot value of ``key`` should be cut, from one pass with a frequent-items sketch.
+
+    A hot value has more than one share of the rows, so the number of shares bounds how many there can be.
+    """
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_TASK
+    tracked = min(max(8 * shares, _SKETCH_SIZES[0]), _SKETCH_SIZES[1])
+    total, hottest = rows.selectExpr("count(*)", f"approx_top_k({key}, {min(shares, tracked)}, {tracked})").first()
+    share = max(total / shares, _MIN_SHARE_ROWS)
     return {value: math.ceil(count / share) for value, count in hottest if count > share}
 
 
@@ -35,12 +42,14 @@ def _salted(
     if not hot:
         return dealt, copied, []
     salt = f"{row_id}_salt"
-    shares = f"coalesce(map({', '.join(f'{value}L, {count}' for value, count in hot.items())})[{fingerprint}], 1)"
-    return (
-        dealt.selectExpr("*", f"pmod(hash({row_id}), {shares}) AS {salt}"),
-        copied.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS {salt}"),
-        [salt],
-    )
+    listed = F.broadcast(dealt.sparkSession.createDataFrame(pa.table({"hot_key": list(hot), "cuts": [*hot.values()]})))
+
+    def with_salt(rows: DataFrame, value: Sql) -> DataFrame:
+        marked = rows.join(listed, F.expr(f"{fingerprint} = hot_key"), "left")
+        return marked.selectExpr("* EXCEPT (hot_key, cuts)", f"{value} AS {salt}")
+
+    one_share, every_share = f"pmod(hash({row_id}), nvl(cuts, 1))", "explode(sequence(0, nvl(cuts, 1) - 1))"
+    return with_salt(dealt, one_share), with_salt(copied, every_share), [salt]
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, key: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:

@@ -152,7 +152,8 @@ def _into_shares(sliced: DataFrame, facts: DataFrame, rule: LinkRule) -> DataFra
     """Add ``share``, which splits the slice of a camera whose clock is stuck.
 
     Boxes of one instant are never linked with each other, so those of a crowded instant can be dealt
-    out. The slice's other boxes are echoed in every share.
+    out. The slice's other boxes are echoed in every share. A slice with several crowded instants is
+    cut into parts instead, and each pair of parts is a share, so that any two boxes still meet.
     """
     located = facts.where("source_id IS NOT NULL AND class_id IS NOT NULL")
     hot = hot_keys(located, "concat_ws(' ', source_id, class_id, unix_micros(detected_at))")
@@ -165,18 +166,25 @@ def _into_shares(sliced: DataFrame, facts: DataFrame, rule: LinkRule) -> DataFra
     crowded = (
         _into_slices(instants, rule)
         .groupBy("slice", "source_id", "class_id")
-        .agg(F.max(F.struct("shares", "detected_at")).alias("crowd"))
+        .agg(
+            F.max(F.struct("shares", "detected_at")).alias("crowd"),
+            F.expr("if(count(*) > 1, int(sqrt(2 * sum(shares))) + 2, NULL) AS parts"),
+        )
     )
-    shares = """CASE WHEN crowd IS NULL THEN array(0) WHEN is_bystander THEN sequence(0, crowd.shares - 1)
-                     ELSE array(pmod(hash(detection_id), crowd.shares)) END"""
+    pairs_of_parts = """transform(array_remove(sequence(0, parts - 1), part),
+                                  other -> least(part, other) * parts + greatest(part, other))"""
+    shares = f"""CASE WHEN crowd IS NULL THEN array(0) WHEN parts IS NOT NULL THEN {pairs_of_parts}
+                      WHEN detected_at != crowd.detected_at THEN sequence(0, crowd.shares - 1)
+                      ELSE array(pmod(hash(detection_id), crowd.shares)) END"""
     return (
-        # The sketch names a fixed number of keys at most, which bounds the broadcast.
+        # The number of shuffle partitions bounds the number of hot keys, and so the broadcast.
         sliced.join(F.broadcast(crowded), ["slice", "source_id", "class_id"], "left")
-        .selectExpr("*", "coalesce(detected_at != crowd.detected_at, false) AS is_bystander")
-        .selectExpr("*", f"explode({shares}) AS share")
-        .withColumn("on_seam", F.expr("on_seam OR is_bystander"))
-        .withColumn("is_echo", F.expr("is_echo OR (is_bystander AND share > 0)"))
-        .drop("crowd", "is_bystander")
+        .selectExpr("*", "pmod(hash(detection_id), parts) AS part")
+        .selectExpr(*sliced.columns, f"{shares} AS shares")
+        .selectExpr("*", "posexplode(shares) AS (copy, share)")
+        .withColumn("on_seam", F.expr("on_seam OR size(shares) > 1"))
+        .withColumn("is_echo", F.expr("is_echo OR copy > 0"))
+        .drop("shares", "copy")
     )
 
 

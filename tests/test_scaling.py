@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from framelytics.operators.scans import max_before, sum_before
 from framelytics.operators.skew import doubly_salted_join, salted_join
 from framelytics.operators.summary import refresh_summary
 from framelytics.plans import models, reports, scenes
-from framelytics.runtime import session_settings
+from framelytics.runtime import session_settings, spread_pictures
 from framelytics.sources.tables import Period
 from framelytics.streaming.unscored import unserved
 from tests.building import NOW, at, dim_class, fact, facts
@@ -106,3 +107,17 @@ def test_a_doubly_salted_join_finds_each_pair_once(spark):
     totals = ("count(*)", "sum(hash(a, b))")
     assert pairs.columns == ["key", "a", "b"]
     assert pairs.selectExpr(*totals).first() == left.join(right, "key").selectExpr(*totals).first()
+
+
+def test_running_totals_over_sparse_keys(spark):
+    rows = spark.range(500, numPartitions=3).selectExpr("(499 - id) * 1000 AS key", "id * 37 % 101 AS value")
+    values = [value for _, value in tuples(rows)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sums, highest = (tuples(scan(rows, ["key"], "value", "before")) for scan in (sum_before, max_before))
+    assert [row[2] for row in sums] == [sum(values[:n]) for n in range(500)]
+    assert [row[2] for row in highest] == [max(values[:n], default=None) for n in range(500)]
+
+
+def test_pictures_are_never_shuffled_into_fewer_tasks(spark):
+    rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism + 1)
+    assert spread_pictures(rows) is rows

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from framelytics.operators.components import connected_components
 from framelytics.operators.tracks import hourly_object_counts, line_crossings, object_tracks
 from framelytics.plans import scenes, scenes_sql
@@ -48,9 +50,11 @@ def test_tracks_do_not_depend_on_the_batch_size(spark, awkward_dir):
         assert_matches_sql(scenes.object_tracks(spark, awkward_dir), scenes_sql.OBJECT_TRACKS, awkward_dir)
 
 
-def test_a_crowded_instant_is_split_without_losing_a_link(spark, tmp_path):
+@pytest.mark.parametrize("second_crowd", [100, 600])
+def test_crowded_instants_are_split_without_losing_a_link(spark, tmp_path, second_crowd):
     pick = random.Random(2).randrange
-    times = [at("10:00")] * 1_200 + [at("10:00:02")] * 600 + [at("09:59:59"), at("10:00:03"), at("10:00:05")] * 60
+    times = [at("10:00")] * 1_200 + [at("10:00:02")] * second_crowd
+    times += [at("09:59:59"), at("10:00:03"), at("10:00:05")] * 60
     rows = [fact(n, time, (pick(600), pick(600), 16.0, 16.0)) for n, time in enumerate(times)]
     folder = write_snapshot(tmp_path, {DETECTION_EVENTS: rows})
     assert_matches_sql(scenes.object_tracks(spark, folder), scenes_sql.OBJECT_TRACKS, folder)
