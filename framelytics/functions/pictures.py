@@ -7,27 +7,19 @@ build step. Every function gives null for bytes that are not a whole JPEG or PNG
 
 from __future__ import annotations
 
-from importlib import resources
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from framelytics.functions.java import java_functions
 from framelytics.functions.numbers import as_column
-from framelytics.runtime import once_per_application, share_archive
 from framelytics.schemas import FRAME_SIZE
 
 JPEG_QUALITY = 85
 
 
-@once_per_application
 def install_codec(spark: SparkSession) -> JavaObject:
-    """Compile the codec and send it to the executors."""
-    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
-    compiler.cook(resources.files(__package__).joinpath("PictureCodec.java").read_text())
-    classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
-    spark.sql(f'ADD JAR "{share_archive(spark, "framelytics-codec.jar", classes)}"')
-    return compiler.getClassLoader().loadClass("framelytics.PictureCodec").newInstance()
+    return java_functions(spark, "PictureCodec")
 
 
 def decode_picture(content: Column | str) -> Column:
@@ -47,6 +39,15 @@ def normalize_picture(
     return Column(install_codec(SparkSession.active()).normalize(as_column(content)._jc, *size, quality))
 
 
+def outline_boxes(content: Column | str, boxes: Column | str) -> Column:
+    """``struct<content, n_painted>``: the picture as a PNG with a white outline around each of ``boxes``.
+
+    Corners are given in the normalised frame. They are scaled exactly, rounded down and limited to the picture.
+    """
+    corners = F.concat_ws(" ", F.transform(boxes, lambda box: F.concat_ws(" ", box.x1, box.y1, box.x2, box.y2)))
+    return Column(install_codec(SparkSession.active()).outline(F.struct(content, corners)._jc, FRAME_SIZE))
+
+
 def to_base64(content: Column | str) -> Column:
     """Base64 on one line. Spark's own function breaks lines after 76 characters."""
     return F.replace(F.base64(content), F.lit("\r\n"), F.lit(""))

@@ -12,10 +12,6 @@ from framelytics.functions.numbers import as_column, whole_quotient
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# Epoch seconds at the start of the years 1 and 10000.
-_FIRST_SECOND = -62_135_596_800
-_END_SECOND = 253_402_300_800
-
 
 def as_utc(moment: datetime | None = None) -> datetime:
     """``moment`` in UTC, or the current time. A time without a zone is taken to be UTC."""
@@ -24,6 +20,11 @@ def as_utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def clock() -> Column:
+    """The time at which each row is computed. ``current_timestamp`` stands still for a whole query."""
+    return F.expr("timestamp(reflect('java.time.Instant', 'now'))")
+
+
 def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
@@ -83,13 +84,3 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / 1e6
-
-
-def from_epoch_seconds(seconds: Column) -> Column:
-    """The nearest microsecond, or null outside the years 1 to 9999.
-
-    The fraction is scaled apart from the whole seconds, where a double has no digits to spare.
-    """
-    whole = F.floor(seconds)
-    nearest = whole * 1_000_000 + F.rint((seconds - whole) * 1e6).cast("bigint")
-    return F.when((seconds >= _FIRST_SECOND) & (seconds < _END_SECOND), F.timestamp_micros(nearest))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelytics.functions import Sql
+from framelytics.functions.java import java_functions
 from framelytics.functions.pictures import from_base64, measure_picture, to_base64
-from framelytics.functions.times import as_utc, from_epoch_seconds
+from framelytics.functions.times import as_utc, clock
 from framelytics.operators.dimensions import lookup_source_id
 from framelytics.schemas import MAX_NAME_LENGTH
 
@@ -20,19 +21,6 @@ UNKNOWN_STREAM = "unknown"
 
 UNUSABLE_FRAME_ID = f"(frame_id IS NULL OR length(frame_id) > {MAX_NAME_LENGTH})"
 
-# Values are read as variants, which tell an absent key from a JSON null and a number from quoted
-# digits. The parser ignores junk after the outermost value, so the payload is parsed inside an
-# envelope, where it is sound only if an end marker follows it directly.
-_FIELDS = ", ".join(f"`{key}`: variant" for key in MESSAGE_KEYS)
-_ENVELOPE = f"items array<struct<{_FIELDS}, payload_ends_here: variant>>, malformed string"
-_IN_ENVELOPE = """concat('{"items":[', try_validate_utf8(string(payload)), ',{"payload_ends_here":1}]}')"""
-_IS_SOUND = "malformed IS NULL AND size(items) = 2 AND get(items, 1).payload_ends_here IS NOT NULL"
-_STRICT_JSON = {
-    "columnNameOfCorruptRecord": "malformed",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-
 # A UUID made from the message's place in the topic, so that a replay gives the same one.
 _DERIVED_FRAME_ID = """regexp_replace(md5(concat_ws('/', topic, msg_partition, msg_offset)),
                                       '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '$1-$2-3$3-a$4-$5')"""
@@ -43,7 +31,7 @@ def build_frame_messages(pictures: DataFrame, stream_name: str = DEFAULT_STREAM)
     message = F.struct(
         F.expr("uuid()").alias("frame_id"),
         "filename",
-        F.current_timestamp().cast("decimal(18, 6)").alias("timestamp"),
+        clock().cast("decimal(18, 6)").alias("timestamp"),
         F.lit(stream_name).alias("stream"),
         to_base64("content").alias("image_b64"),
     )
@@ -62,25 +50,20 @@ def parse_frame_messages(records: DataFrame, now: datetime | None = None) -> Dat
     - ``detected_at``: ``now``, or the current time. ``sent_at`` is the value without that default.
       Both are null for a timestamp that is not a number of epoch seconds in the years 1 to 9999.
     """
-    is_number = "schema_of_variant(message.timestamp) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    parser = java_functions(records.sparkSession, "FrameMessage")
+    message = Column(parser.parse(F.expr("try_validate_utf8(string(payload))")._jc))
     default_time = f"TIMESTAMP_LTZ '{as_utc(now).isoformat()}'" if now else "current_timestamp()"
-    return (
-        # As a generator, the parse is not repeated inside later filters on its result.
-        records.select("*", F.inline(F.array(F.from_json(F.expr(_IN_ENVELOPE), _ENVELOPE, _STRICT_JSON))))
-        .selectExpr("*", f"if({_IS_SOUND}, items[0], NULL) AS message")
-        .selectExpr("*", f"if({is_number}, double(message.timestamp), NULL) AS seconds")
-        .withColumn("sent_at", from_epoch_seconds(F.col("seconds")))
-        .selectExpr(
-            *records.columns,
-            "message IS NOT NULL AS is_object",
-            "string(message.frame_id) AS sent_frame_id",
-            f"if(message.frame_id IS NULL, {_DERIVED_FRAME_ID}, string(message.frame_id)) AS frame_id",
-            "string(message.filename) AS filename",
-            f"if(message.stream IS NULL, '{UNKNOWN_STREAM}', string(message.stream)) AS stream_name",
-            "sent_at",
-            f"if(message.timestamp IS NULL, {default_time}, sent_at) AS detected_at",
-            "if(message.image_b64 IS NULL, '', string(message.image_b64)) AS image_b64",
-        )
+    # As a generator, the parse is not repeated inside later filters on its result.
+    return records.select("*", F.explode(F.array(message)).alias("message")).selectExpr(
+        *records.columns,
+        "message IS NOT NULL AS is_object",
+        "message.frame_id AS sent_frame_id",
+        f"if(message.has_frame_id, message.frame_id, {_DERIVED_FRAME_ID}) AS frame_id",
+        "message.filename",
+        f"if(message.has_stream, message.stream, '{UNKNOWN_STREAM}') AS stream_name",
+        "timestamp_micros(message.micros) AS sent_at",
+        f"if(message.has_timestamp, timestamp_micros(message.micros), {default_time}) AS detected_at",
+        "if(message.has_image_b64, message.image_b64, '') AS image_b64",
     )
 
 
