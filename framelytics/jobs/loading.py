@@ -81,11 +81,13 @@ def _newest_per_frame(results: DataFrame) -> DataFrame:
 def upsert_rescored_frames(current: Table, calls: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Merge calls into a ``CURRENT_BOXES`` table, in which each frame's newest successful call wins.
 
-    Only the dates that gain a frame or hold one of the frames are rewritten.
+    Stored frames are compared by their keys alone, and only dates that lose a frame are rewritten.
     """
     usable = calls.where(F.col("frame_id").isNotNull() & F.col("boxes").isNotNull())
     results = usable.withColumn("boxes", F.expr(kept_boxes("boxes", thresholds))).select(*CURRENT_BOXES.columns)
-    with materialized(results) as incoming:
-        rescored = current.read().join(incoming.select("frame_id").distinct(), "frame_id", "left_semi")
-        dates = current.dates_of(rescored.select("scored_at").union(incoming.select("scored_at")))
-        current.rewrite(lambda stored: _newest_per_frame(stored.unionByName(incoming)), dates)
+    age = F.struct("scored_at", "call_id")
+    compared = _newest_per_frame(results).join(current.read().select("frame_id", age.alias("held")), "frame_id", "left")
+    with materialized(compared.where(F.col("held").isNull() | (age > F.col("held")))) as winners:
+        dates = current.dates_of(winners.where("held IS NOT NULL").select("held.scored_at"))
+        new = winners.drop("held")
+        current.rewrite(lambda stored: stored.join(new, "frame_id", "left_anti").unionByName(new), dates)

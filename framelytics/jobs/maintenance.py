@@ -34,6 +34,16 @@ def relink_facts(warehouse: Warehouse) -> None:
         facts.rewrite(lambda stored: relink(stored, *dimensions), dates)
 
 
+def drop_repeated_sources(warehouse: Warehouse) -> None:
+    """Of the sources with exactly the same name, keep the lowest id, so that their frames are no longer refused."""
+
+    def first_of_each_name(sources: DataFrame) -> DataFrame:
+        lowest = sources.groupBy("stream_name").agg(F.min("source_id").alias("source_id"))
+        return sources.join(lowest, "source_id", "left_semi")
+
+    warehouse.dim_source.rewrite(first_of_each_name)
+
+
 def _require_same_count(old: DataFrame, new: DataFrame) -> None:
     before, after = old.count(), new.count()
     if before != after:

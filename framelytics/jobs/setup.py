@@ -42,7 +42,8 @@ def _add_members(dimension: Table, members: DataFrame) -> None:
     """Append the members whose name is valid and new, with ids above all others. Stored rows win."""
     (name,) = dimension.spec.natural_key
     valid = members.where(F.length(name) <= dimension.spec.max_length[name])
-    dimension.append(valid.join(dimension.read(), name, "left_anti"), assign_ids=True)
+    checked = dimension.version()
+    dimension.append(valid.join(dimension.read(), name, "left_anti"), assign_ids=True, only_at_version=checked)
 
 
 def seed_dim_class(warehouse: Warehouse, categories: Mapping[str, str | None] = SEED_CLASSES) -> None:

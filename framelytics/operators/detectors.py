@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ast
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -9,8 +10,9 @@ from pathlib import PurePosixPath
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from framelytics.schemas import FRAME_SIZE
 from framelytics.sources.paths import SharedPath
@@ -22,7 +24,10 @@ Model = Callable[[np.ndarray], np.ndarray]
 
 
 class Detector(Protocol):
-    """A picklable, hashable recipe for a model. Each Python worker loads it once and keeps it."""
+    """A picklable, hashable recipe for a model. Each Python worker loads it once and keeps it.
+
+    It may also have ``class_names``, in order of ``cls``.
+    """
 
     name: str
 
@@ -30,6 +35,14 @@ class Detector(Protocol):
         """A function from RGB bytes (height x width x 3) to rows of x1, y1, x2, y2, conf and cls."""
 
 
+def own_vocabulary(spark: SparkSession, detector: Detector) -> DataFrame:
+    """The ``cls`` and ``class_name`` of each class that a detector names itself."""
+    names = getattr(detector, "class_names", ())
+    if not names:
+        raise ValueError(f"the model {detector.name} does not name its classes; give them in a file")
+    return spark.createDataFrame(pa.table({"cls": np.arange(len(names)), "class_name": list(names)}))
+
+
 @dataclass(frozen=True)
 class BrightChannelDetector:
     """Finds, for each colour channel, the smallest box around its bright pixels.
@@ -40,6 +53,7 @@ class BrightChannelDetector:
 
     brightness: int = 128
     name: str = "bright-channel"
+    class_names: tuple[str, ...] = ("red", "green", "blue")
 
     def load(self) -> Model:
         return self._detect
@@ -79,6 +93,15 @@ class OnnxDetector:
         digest = hashlib.sha256(weights).hexdigest()
         return cls(PurePosixPath(path).stem, digest, spark.sparkContext.broadcast(weights), threads)
 
+    @property
+    def class_names(self) -> tuple[str, ...]:
+        """From the file's metadata entry ``names``, a list or a mapping from index to name; none without it."""
+        import onnxruntime
+
+        session = onnxruntime.InferenceSession(self.weights.value, providers=["CPUExecutionProvider"])
+        names = ast.literal_eval(session.get_modelmeta().custom_metadata_map.get("names", "[]"))
+        return tuple(names[key] for key in sorted(names, key=int)) if isinstance(names, dict) else tuple(names)
+
     def load(self) -> Model:
         import onnxruntime
 

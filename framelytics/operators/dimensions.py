@@ -12,25 +12,23 @@ from pyspark.sql import functions as F
 from framelytics.functions import Sql
 from framelytics.functions.times import hour_of_day, utc_date, weekday_name
 
-MAX_VOCABULARY = 50_000
-
 UNREGISTERED_NAMES = (
     "if(class_id IS NULL, class_name, NULL) AS unregistered_class",
     "if(source_id IS NULL, stream_name, NULL) AS unregistered_stream",
 )
 
 
-def known_classes(vocabulary: DataFrame) -> list[int]:
-    """The class indexes of a model's vocabulary, whose size the model's output layer fixes."""
-    indexes = [cls for (cls,) in vocabulary.select("cls").take(MAX_VOCABULARY + 1)]
-    if len(indexes) > MAX_VOCABULARY:
-        raise ValueError(f"a vocabulary holds at most {MAX_VOCABULARY} classes")
-    return sorted(indexes)
+def known_classes(vocabulary: DataFrame) -> list[range]:
+    """The class indexes of a vocabulary of any size, as unbroken runs. A model's own numbering is one run."""
+    indexes = vocabulary.select("cls").dropna().distinct()
+    steps = indexes.selectExpr("inline(array(struct(cls, 1 AS step), struct(cls + 1 AS cls, -1 AS step)))")
+    edges = sorted(cls for cls, _ in steps.groupBy("cls").agg(F.sum("step").alias("net")).where("net != 0").collect())
+    return [range(start, stop) for start, stop in zip(edges[::2], edges[1::2], strict=True)]
 
 
-def has_unknown_class(boxes: Sql, known: list[int]) -> Sql:
-    is_unknown = f"it.cls NOT IN ({', '.join(map(str, known))})" if known else "true"
-    return f"exists({boxes}, it -> {is_unknown})"
+def has_unknown_class(boxes: Sql, known: list[range]) -> Sql:
+    is_known = " OR ".join(f"(it.cls >= {run.start} AND it.cls < {run.stop})" for run in known) or "false"
+    return f"exists({boxes}, it -> NOT ({is_known}))"
 
 
 def resolve_class_names(boxes: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelytics.functions.boxes import CORNERS, DEFAULT_THRESHOLDS, Thresholds, kept_boxes
+from framelytics.functions.java import java_functions
 from framelytics.functions.pictures import decode_picture, install_codec
 from framelytics.operators.detectors import Detector, Model
 from framelytics.runtime import ship_library
@@ -34,7 +35,8 @@ class _Score(NamedTuple):
 
 
 def prepare_executors(spark: SparkSession) -> None:
-    """Get a session ready to pass pixels to Python. A stream must do so before it starts."""
+    """Get a session ready to read messages and pass pixels to Python. A stream must do so before it starts."""
+    java_functions(spark, "FrameMessage")
     install_codec(spark)
     ship_library(spark)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
@@ -96,18 +98,21 @@ def detect_objects(
     detector: Detector,
     content: Column | str = "content",
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    candidates_from: float | None = None,
 ) -> DataFrame:
     """Add ``width``, ``height``, the final ``boxes``, ``latency_ms``, ``reason`` and ``detail``.
 
     A picture is decoded and scored within one task, so pixels are never shuffled or stored.
     ``latency_ms`` covers the model call alone. A picture that cannot be scored keeps its row, with
     no boxes and the reason 'bad_image' or 'detector_failed'. A model that cannot load fails the job.
+    With ``candidates_from``, the unsuppressed ``candidates`` from that confidence up are added too.
     """
     prepare_executors(rows.sparkSession)
+    weakest = thresholds.confidence if candidates_from is None else min(candidates_from, thresholds.confidence)
 
     def score_pictures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pictures in batches:
-            yield _score_batch(_loaded(detector), pictures, thresholds.confidence)
+            yield _score_batch(_loaded(detector), pictures, weakest)
 
     score = F.arrow_udf(score_pictures, _SCORED).asNondeterministic()
     reason = "CASE WHEN scored.width IS NULL THEN 'bad_image' WHEN scored.error IS NOT NULL THEN 'detector_failed' END"
@@ -116,6 +121,7 @@ def detect_objects(
         "scored.width",
         "scored.height",
         f"{kept_boxes('scored.candidates', thresholds)} AS boxes",
+        *([] if candidates_from is None else ["scored.candidates"]),
         "scored.latency_ms",
         f"{reason} AS reason",
         "scored.error AS detail",

@@ -21,6 +21,8 @@ from framelytics.sources.paths import OwnFolder, SharedPath
 
 T = TypeVar("T")
 
+BATCH_BYTES_PER_CORE = 32 << 20
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Rows that hold pictures are large, and the default batch of 4,096 of them can fill the heap.
@@ -145,6 +147,11 @@ def spread_pictures(rows: DataFrame) -> DataFrame:
     return spread(rows, busy_share=1)
 
 
+def default_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch takes, which bounds the work that a failure repeats."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def share_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]) -> str:
     """Put a zip archive where executors can fetch it, and return its address.
 

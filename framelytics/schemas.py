@@ -172,11 +172,30 @@ REJECTED_FRAMES = TableSpec("rejected_frames", {**RAW_FRAMES.columns, "reason":
 REJECTED_CALLS = TableSpec("rejected_calls", {**MODEL_OUTPUTS.columns, "reason": "string"})
 REJECTED_DETECTIONS = TableSpec("rejected_detections", {**FACT_COLUMNS, "reason": "string"})
 
+# Facts that left the fact table. ``move_no`` counts the runs that moved any, so that a stopped run can be redone.
+QUARANTINED_FACTS = TableSpec("quarantined_facts", DETECTION_EVENTS.columns | {"reason": "string", "move_no": "bigint"})
+ARCHIVED_FACTS = TableSpec("archived_facts", DETECTION_EVENTS.columns | {"move_no": "bigint"}, divided_by="detected_at")
+
+# The consumer's own model calls. ``class_names`` are those of the final boxes, in order of ``cls``.
+RECORDED_CALLS = TableSpec(
+    MODEL_OUTPUTS.name,
+    {
+        **MODEL_OUTPUTS.columns,
+        "consumer_id": "string",
+        "msg_partition": "int",
+        "msg_offset": "bigint",
+        "class_names": "array<string>",
+    },
+    id_column="call_id",
+    divided_by="scored_at",
+)
+
 RUN_METRICS = TableSpec(
     "run_metrics",
     {
         "consumer_id": "string",
         "batch_id": "bigint",
+        "experiment_name": "string",
         "run_name": "string",
         "newest_message_at": "timestamp",
         "n_messages": "bigint",
@@ -194,7 +213,17 @@ RUN_METRICS = TableSpec(
     },
 )
 
-LOGS = (REJECTED_FILES, REJECTED_LINES, REJECTED_FRAMES, REJECTED_CALLS, REJECTED_DETECTIONS, RUN_METRICS)
+LOGS = (
+    REJECTED_FILES,
+    REJECTED_LINES,
+    REJECTED_FRAMES,
+    REJECTED_CALLS,
+    REJECTED_DETECTIONS,
+    QUARANTINED_FACTS,
+    ARCHIVED_FACTS,
+    RECORDED_CALLS,
+    RUN_METRICS,
+)
 
 # Tables that a single job derives and keeps current.
 
@@ -283,7 +312,14 @@ SCORED_PICTURES = TableSpec(
     },
 )
 
+RENDERED_PICTURES = TableSpec(
+    "rendered_pictures",
+    {"filename": "string", "call_id": "bigint", "n_boxes": "bigint", "n_painted": "bigint", "content": "binary"},
+    natural_key=("filename",),
+)
+
 DERIVED = (
+    RENDERED_PICTURES,
     CURRENT_BOXES,
     FRAME_SKETCHES,
     CALIBRATION,

@@ -1,14 +1,18 @@
 """Folders of pictures and annotations, as rows of ``file_path``, ``modified_at`` and ``content``.
 
-Subfolders are not entered. Spark leaves out empty files and names that start with '.' or '_'.
+Subfolders are not entered. Patterns are globs such as ``*.{jpg,png}``, in which case matters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelytics.functions.java import java_functions
+from framelytics.runtime import default_batch_bytes
+
 PICTURE_SUFFIX = ".jpg"
+PICTURE_PATTERN = f"*{PICTURE_SUFFIX}"
 LABEL_SUFFIX = ".txt"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,17 +26,32 @@ def _as_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = f"*{PICTURE_SUFFIX}") -> DataFrame:
-    """The files whose name matches the glob ``pattern``. Case matters."""
-    return _as_files(spark.read.load(str(folder), "binaryFile", _BINARY_FILES, pathGlobFilter=pattern))
+def _skipped_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The matching files that Spark's reader passes over. They too are read on the executors."""
+    helper, settings = java_functions(spark, "SkippedFiles"), spark._jsc.hadoopConfiguration()
+    schema = spark._jvm.org.apache.spark.sql.types.StructType.fromDDL("address string, file_path string, millis bigint")
+    listed = DataFrame(spark._jsparkSession.createDataFrame(helper.list(settings, folder, pattern), schema), spark)
+    content = Column(helper.read(settings, F.col("address")._jc))
+    dealt = listed.repartition(spark.sparkContext.defaultParallelism)
+    return dealt.select("file_path", F.timestamp_millis("millis").alias("modified_at"), content.alias("content"))
+
+
+def read_folder(spark: SparkSession, folder: str, pattern: str = PICTURE_PATTERN) -> DataFrame:
+    """All files whose name matches ``pattern``, also empty ones and those named like ``_DSC0001.jpg``."""
+    usual = _as_files(spark.read.load(str(folder), "binaryFile", _BINARY_FILES, pathGlobFilter=pattern))
+    return usual.union(_skipped_files(spark, str(folder), pattern))
 
 
-def watch_folder(spark: SparkSession, folder: str, pattern: str = f"*{PICTURE_SUFFIX}") -> DataFrame:
-    """The matching files as a stream, each once.
+def watch_folder(
+    spark: SparkSession, folder: str, pattern: str = PICTURE_PATTERN, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The matching files as a stream, each once, in batches of bounded size.
 
-    A copied file can keep an old modification time, so no file is passed over for its age.
+    A copied file can keep an old modification time, so no file is passed over for its age. To a
+    stream, a name that starts with '.' or '_' marks a file that is still being written.
     """
-    options = {"pathGlobFilter": pattern, "maxFileAge": "36500d"}
+    limit = max_bytes_per_batch or default_batch_bytes(spark)
+    options = {"pathGlobFilter": pattern, "maxFileAge": "36500d", "maxBytesPerTrigger": limit}
     return _as_files(spark.readStream.load(str(folder), "binaryFile", _BINARY_FILES, **options))
 
 
@@ -48,7 +67,9 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return names.withColumn("cls", F.col("cls").cast("bigint"))
 
 
-def pictures_among(files: DataFrame, suffix: str = PICTURE_SUFFIX) -> DataFrame:
-    """The files directly in the folder whose name ends in ``suffix``, which is then ``filename``."""
+def pictures_among(files: DataFrame, pattern: str = PICTURE_PATTERN) -> DataFrame:
+    """The files directly in the folder whose name matches ``pattern``. The name is then ``filename``."""
     path = F.col("file_path")
-    return files.where(path.endswith(suffix) & ~path.contains("/")).withColumnRenamed("file_path", "filename")
+    expression = files.sparkSession._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()
+    matching = files.where(path.rlike(rf"(?s)\A(?:{expression})\z") & ~path.contains("/"))
+    return matching.withColumnRenamed("file_path", "filename")

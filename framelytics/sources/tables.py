@@ -6,19 +6,20 @@ So each write goes to a hidden folder and is published by one rename to the next
     detection_events/version=7/_manifest.json
     detection_events/version=7/change=append/event_date=2025-03-17/part-*.parquet
 
-The newest manifest lists the folders that make up the table. Published files are never changed or
-removed, so a reader is not disturbed by a writer; ``unused_folders`` names those that can go. The
-storage must rename folders atomically.
+The manifest of an append names only the folders that it adds, and that of a rewrite all that make up
+the table. Published files are never changed or removed, so a reader is not disturbed by a writer;
+``unused_folders`` names those that can go. The storage must rename folders atomically.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Container, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,10 +31,11 @@ from framelytics.schemas import TableSpec
 from framelytics.sources.paths import OwnFolder, SharedPath
 
 DATE_COLUMN = "event_date"
-# How often a write that is cheap to repeat may lose the race for ids.
-SMALL_WRITE_ATTEMPTS = 10
 
 _MANIFEST = "_manifest.json"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# monotonically_increasing_id() counts the rows of a task in this many bits, below the task's number.
+_ROW_BITS = 33
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -78,28 +80,31 @@ class _Manifest:
 
     def folders_of(self, dates: Container[date] | None) -> list[str]:
         """The folders that can hold rows of ``dates``."""
-        days = {name: name.partition(f"{DATE_COLUMN}=")[2] for name in self.folders}
-        return [name for name, day in days.items() if dates is None or not day or date.fromisoformat(day) in dates]
+        return [name for name in self.folders if dates is None or not (day := _date_of(name)) or day in dates]
+
+
+def _date_of(folder: str) -> date | None:
+    day = folder.partition(f"{DATE_COLUMN}=")[2]
+    return None if day in ("", _NO_DATE) else date.fromisoformat(day)
 
 
 @dataclass(frozen=True)
 class _Change:
-    """A write under way, and what it assumes about the table as of ``base``."""
+    """A write under way. ``still_valid`` says whether what it assumes holds for a later state of the table."""
 
     kind: str
-    base: _Manifest
     replaces: set[str]
     assigns_ids: bool
     batch: Batch | None
-    only_at_version: int | None = None
+    still_valid: Callable[[_Manifest], bool]
+
+
+class Changes(NamedTuple):
+    """What happened to a table up to ``version``: on which ``dates``, or None for any, and if only by appends."""
 
-    def conflicts_with(self, current: _Manifest) -> bool:
-        return (
-            current.holds(self.batch)
-            or not self.replaces <= {*current.folders, *current.attached}
-            or (self.assigns_ids and current.highest_id != self.base.highest_id)
-            or self.only_at_version not in (None, current.version)
-        )
+    version: int
+    dates: set[date] | None
+    only_appends: bool
 
 
 class Table:
@@ -118,9 +123,13 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def holds(self, batch: Batch) -> bool:
+    def holds(self, batch: Batch | None) -> bool:
         return self._manifest().holds(batch)
 
+    def last_batch(self, stream_id: str) -> int:
+        """The number of the newest batch stored under ``stream_id``, or -1."""
+        return self._manifest().batches.get(stream_id, -1)
+
     def has_files(self) -> bool:
         manifest = self._manifest()
         return bool(manifest.folders or manifest.attached)
@@ -131,19 +140,28 @@ class Table:
             return None
         return {day for (day,) in rows.select(utc_date(self.spec.divided_by)).distinct().collect()}
 
-    def read(self, dates: Container[date] | None = None) -> DataFrame:
-        """The current rows, with ``event_date`` if the table is divided.
+    def read(self, dates: Container[date] | None = None, version: int | None = None) -> DataFrame:
+        """The current rows, or those as of ``version``, with ``event_date`` if the table is divided.
 
         ``dates`` only skips folders. Attached files are not divided, so filter as well where rows
         of other dates would matter.
         """
-        manifest = self._manifest()
+        manifest = self._manifest() if version is None else self._manifest_of(version)
         return self._scan(manifest.folders_of(dates), manifest.attached)
 
-    def read_since(self, version: int) -> DataFrame:
-        """The current rows that were written after ``version``."""
+    def read_since(self, version: int, until: int | None = None) -> DataFrame:
+        """The current rows, or those as of ``until``, that were written after ``version``."""
         earlier = set(self._manifest_of(version).folders)
-        return self._scan([name for name in self._manifest().folders if name not in earlier])
+        later = self._manifest() if until is None else self._manifest_of(until)
+        return self._scan([name for name in later.folders if name not in earlier])
+
+    def changes_since(self, version: int) -> Changes:
+        before, now = self._manifest_of(version), self._manifest()
+        added, removed = set(now.folders) - set(before.folders), set(before.folders) - set(now.folders)
+        dates = set(map(_date_of, added | removed))
+        if None in dates or list(before.attached) != list(now.attached):
+            return Changes(now.version, None, only_appends=False)
+        return Changes(now.version, dates, only_appends=not removed)
 
     def stream(self, since: int = 0, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows appended after version ``since``, as a stream. Rewritten and attached files are left out."""
@@ -183,22 +201,19 @@ class Table:
         assign_ids: bool = False,
         batch: Batch | None = None,
         only_at_version: int | None = None,
-        attempts: int = 1,
     ) -> None:
-        """Add ``rows``. With ``assign_ids``, each row without an id gets one above all earlier ids.
+        """Add ``rows``. With ``assign_ids``, the rows without an id get the next unused ones.
 
-        An attempt fails with ``ConcurrentWriteError`` if another job took the same ids meanwhile, or
-        if the rows were checked against ``only_at_version`` and the table has moved on from it.
+        Fails with ``ConcurrentWriteError`` if the rows were checked against ``only_at_version`` and
+        the table's content has changed since.
         """
-        for attempts_left in reversed(range(attempts)):
-            base = self._manifest()
-            try:
-                if not base.holds(batch):
-                    self._write(rows, _Change("append", base, set(), assign_ids, batch, only_at_version))
-                return
-            except ConcurrentWriteError:
-                if not attempts_left:
-                    raise
+        checked = None if only_at_version is None else self._manifest_of(only_at_version)
+
+        def unchanged(current: _Manifest) -> bool:
+            return checked is None or {*checked.folders, *checked.attached} == {*current.folders, *current.attached}
+
+        if not self.holds(batch):
+            self._write(rows, _Change("append", set(), assign_ids, batch, unchanged))
 
     def rewrite(
         self,
@@ -214,11 +229,17 @@ class Table:
         ``audit`` sees the old rows and the newly written files, and can raise to keep the old.
         """
         base = self._manifest()
+        folders = base.folders_of(dates)
+        replaced = {*folders, *base.attached}
+
+        def only_appended_to(current: _Manifest) -> bool:
+            now = {*current.folders_of(dates), *current.attached}
+            return replaced <= now and not any("/change=rewrite" in name for name in now - replaced)
+
         if not base.holds(batch):
-            folders = base.folders_of(dates)
             old = self._scan(folders, base.attached).drop(DATE_COLUMN)
-            replacing = _Change("rewrite", base, {*folders, *base.attached}, assign_ids, batch)
-            self._write(transform(old), replacing, audit and partial(audit, old))
+            change = _Change("rewrite", replaced, assign_ids, batch, only_appended_to)
+            self._write(transform(old), change, audit and partial(audit, old))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *, batch: Batch | None = None
@@ -234,6 +255,7 @@ class Table:
     def upsert(self, rows: DataFrame, *, batch: Batch | None = None) -> None:
         """Let ``rows`` replace the stored rows that have the same natural key."""
         key = list(self.spec.natural_key)
+        rows = self._conform(rows)
         self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), batch=batch)
 
     def _stored_ddl(self) -> str:
@@ -262,38 +284,58 @@ class Table:
         return rows.selectExpr(*(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in declared))
 
     def _write(self, rows: DataFrame, change: _Change, audit: Callable[[DataFrame], None] | None = None) -> None:
-        id_floor = self._highest_id(change.base) if change.assigns_ids else None
-        with self._pending() as pending:
+        numbered = self._with_new_ids(rows) if change.assigns_ids else nullcontext(rows)
+        with numbered as rows, self._pending() as pending:
             files = pending / f"change={change.kind}"
-            subfolders, highest_written = self._write_files(rows, files, id_floor)
+            subfolders, highest_written = self._write_files(rows, files)
+            # Only attached files can bring in rows without a time, and a rewrite must not lose those.
+            if change.kind == "append" and any(name.endswith(_NO_DATE) for name in subfolders):
+                raise ValueError(f"{self.spec.name}.{self.spec.divided_by} must not be null")
             if audit:
                 audit(self.spark.read.schema(self.spec.ddl).parquet(str(files)))
 
             def updated(current: _Manifest, version_folder: str) -> _Manifest:
-                if change.conflicts_with(current):
+                if current.holds(change.batch) or not change.still_valid(current):
                     raise ConcurrentWriteError(f"{self.location} changed while it was being written")
                 added = [f"{version_folder}/change={change.kind}{subfolder}" for subfolder in subfolders]
-                highest = id_floor if change.assigns_ids else current.highest_id
                 return _Manifest(
                     folders=[name for name in current.folders if name not in change.replaces] + added,
                     attached=[path for path in current.attached if path not in change.replaces],
                     batches=current.batches | dict([change.batch] if change.batch else []),
-                    highest_id=None if highest is None else max(highest, highest_written),
+                    highest_id=None if current.highest_id is None else max(current.highest_id, highest_written),
                 )
 
-            if subfolders or change.replaces or change.batch or not change.base.version:
+            if subfolders or change.replaces or change.batch or not self.exists():
                 self._publish(pending, updated)
 
-    def _write_files(self, rows: DataFrame, folder: SharedPath, id_floor: int | None) -> tuple[list[str], int]:
+    @contextmanager
+    def _with_new_ids(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Set the rows down, reserve as many ids, and hand each task its stretch. No writer has to start again."""
+        key, seen = self.spec.id_column, Observation()
+        placed = self._conform(rows).withColumn("place", F.monotonically_increasing_id())
+        placed = placed.observe(seen, F.expr("count(*) AS rows"), F.expr("nvl(max(place), -1) + 1 AS span"))
+        with materialized(placed, self.spark) as staged:
+            total, task = seen.get["rows"], f"shiftright(place, {_ROW_BITS})"
+            sizes = {0: total} if seen.get["span"] == total else dict(staged.groupBy(F.expr(task)).count().collect())
+            firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=self._reserve_ids(total))
+            first = f"array({', '.join(f'{number}L' for number in firsts)})[int({task})]"
+            yield staged.withColumn(key, F.expr(f"coalesce({key}, {first} + place % {1 << _ROW_BITS})"))
+
+    def _reserve_ids(self, count: int) -> int:
+        """The first of ``count`` consecutive ids that no other writer will get."""
+        if not count:
+            return 0
+        with self._pending() as pending:
+            reserved = self._publish(pending, lambda now, _: replace(now, highest_id=self._highest_id(now) + count))
+        return reserved.highest_id - count + 1
+
+    def _write_files(self, rows: DataFrame, folder: SharedPath) -> tuple[list[str], int]:
         """Write ``rows``, and return the subfolders that hold them and their highest id."""
         spec = self.spec
         rows = self._with_date(self._conform(rows))
         if spec.divided_by:
             # Rebalancing splits a busy date over many tasks and gathers quiet dates into few files.
             rows = rows.hint("rebalance", DATE_COLUMN).sortWithinPartitions(DATE_COLUMN, spec.divided_by)
-        if id_floor is not None:
-            fresh_id = F.monotonically_increasing_id() + (id_floor + 1)
-            rows = rows.withColumn(spec.id_column, F.coalesce(spec.id_column, fresh_id))
         written = Observation()
         rows = rows.observe(written, F.expr("count(*) AS rows"), F.expr(f"max({spec.id_column or 0}) AS highest_id"))
         if spec.divided_by:
@@ -302,8 +344,6 @@ class Table:
         else:
             write_parquet(rows, folder)
             subfolders = [""] if written.get["rows"] else []
-        if any(name.endswith("__HIVE_DEFAULT_PARTITION__") for name in subfolders):
-            raise ValueError(f"{spec.name}.{spec.divided_by} must not be null")
         return subfolders, written.get["highest_id"] or 0
 
     def _highest_id(self, manifest: _Manifest) -> int:
@@ -320,22 +360,31 @@ class Table:
         finally:
             folder.remove()
 
-    def _publish(self, pending: OwnFolder, update: Callable[[_Manifest, str], _Manifest]) -> None:
+    def _publish(self, pending: OwnFolder, update: Callable[[_Manifest, str], _Manifest]) -> _Manifest:
         """Make ``pending`` the next version, starting again from the newest if another job takes that first."""
         while True:
             current = self._manifest()
             name = f"version={current.version + 1}"
             manifest = replace(update(current, name), version=current.version + 1)
-            content = json.dumps({"schema": self.spec.ddl, "table": asdict(manifest)})
+            kept = len(current.folders)
+            adds = list(manifest.folders[:kept]) == list(current.folders)
+            stored = replace(manifest, folders=manifest.folders[kept:]) if adds else manifest
+            content = json.dumps({"schema": self.spec.ddl, "adds": adds, "table": vars(stored)})
             (pending / _MANIFEST).write_bytes(content.encode(), overwrite=True)
             if pending.rename_to(self.location / name):
                 self._newest_seen = manifest
-                return
+                return manifest
 
     def _manifest_of(self, version: int) -> _Manifest:
-        if version == 0:
-            return _Manifest()
-        return _Manifest(**json.loads((self.location / f"version={version}/{_MANIFEST}").read_bytes())["table"])
+        """Gather what each version added, back to the last rewrite or to a version that is known already."""
+        known, parts, adds = {0: _Manifest(), (seen := self._newest_seen).version: seen}, [], True
+        while adds and version not in known:
+            stored = json.loads((self.location / f"version={version}/{_MANIFEST}").read_bytes())
+            parts.append(_Manifest(**stored["table"]))
+            version, adds = version - 1, stored.get("adds", False)
+        if adds:
+            parts.append(known[version])
+        return replace(parts[0], folders=[name for part in reversed(parts) for name in part.folders])
 
     def _manifest(self) -> _Manifest:
         """The newest manifest. Versions have no gaps, so doubling steps find it without a listing."""

@@ -9,12 +9,14 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelytics.runtime import default_batch_bytes
 from framelytics.schemas import RAW_FRAMES
 from framelytics.sources.paths import SharedPath
-from framelytics.sources.tables import SMALL_WRITE_ATTEMPTS, Table
+from framelytics.sources.tables import Table
 
 DEFAULT_TOPIC = "raw-frames"
 MAX_MESSAGE_BYTES = 10 * 1024 * 1024
+BATCH_MESSAGES_PER_CORE = 500
 
 Position = Literal["earliest", "latest"]
 
@@ -42,7 +44,7 @@ class FolderTopic:
     ):
         self.name = name
         self.partitions = partitions
-        self.max_bytes_per_batch = max_bytes_per_batch
+        self.max_bytes_per_batch = max_bytes_per_batch or default_batch_bytes(spark)
         self.messages = Table(spark, f"{folder}/{name}", RAW_FRAMES)
 
     def publish(self, messages: DataFrame) -> None:
@@ -52,7 +54,7 @@ class FolderTopic:
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("appended_at"),
         )
-        self.messages.append(records, assign_ids=True, attempts=SMALL_WRITE_ATTEMPTS)
+        self.messages.append(records, assign_ids=True)
 
     def subscribe(self, start: Position, checkpoint: str) -> DataFrame:
         if start not in ("earliest", "latest"):
@@ -69,13 +71,15 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. The session needs the ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector unchanged, for example ``maxOffsetsPerTrigger`` or credentials.
+    ``options`` go to the connector unchanged, for example credentials. A backlog is read in batches of
+    ``max_messages_per_batch``, by default a fixed number per core.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    max_messages_per_batch: int | None = None
 
     def write_options(self) -> dict[str, str]:
         return {
@@ -86,12 +90,14 @@ class KafkaTopic:
         }
 
     def read_options(self, start: Position) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": start,
             # Lets every core fetch its own share of a partition, so pictures need no shuffle.
-            "minPartitions": str(2 * self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(2 * cores),
+            "maxOffsetsPerTrigger": str(self.max_messages_per_batch or BATCH_MESSAGES_PER_CORE * cores),
             **self.options,
         }
 

@@ -23,6 +23,8 @@ class Warehouse:
         self.dim_source = self.table(schemas.DIM_SOURCE)
         self.dim_time = self.table(schemas.DIM_TIME)
         self.rejected_frames = self.table(schemas.REJECTED_FRAMES)
+        self.quarantined_facts = self.table(schemas.QUARANTINED_FACTS)
+        self.calls = self.table(schemas.RECORDED_CALLS)
         self.run_metrics = self.table(schemas.RUN_METRICS)
 
     @property

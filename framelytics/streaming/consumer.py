@@ -13,17 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
 from framelytics.functions.pictures import from_base64
+from framelytics.functions.times import clock
 from framelytics.operators.detections import LATENCY_METRICS, RUN_NAME, explode_detections, to_facts
-from framelytics.operators.detectors import Detector
-from framelytics.operators.dimensions import has_unknown_class, known_classes, lookup_source_id
+from framelytics.operators.detectors import Detector, own_vocabulary
+from framelytics.operators.dimensions import has_unknown_class, known_classes, lookup_source_id, resolve_class_names
 from framelytics.operators.inference import detect_objects, prepare_executors
 from framelytics.operators.messages import parse_frame_messages, rejection_reason
-from framelytics.runtime import concurrently, materialized, spread_pictures
-from framelytics.sources.tables import SMALL_WRITE_ATTEMPTS, Batch
+from framelytics.runtime import concurrently, materialize, materialized, spread_pictures
+from framelytics.schemas import RAW_FRAMES
+from framelytics.sources.tables import Batch, Table
 from framelytics.sources.topics import MessageSource, Position
 from framelytics.sources.warehouse import Warehouse
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
+DEFAULT_EXPERIMENT = "frame-detection"
+
+_MESSAGE = ["msg_partition", "msg_offset", "frame_id"]
 _PARTITION_PROGRESS = {
     "first_offset": "min(msg_offset)",
     "last_offset": "max(msg_offset)",
@@ -37,10 +42,12 @@ _PARTITION_PROGRESS = {
 class Consumer:
     """Scores every message of a topic and stores one fact per box.
 
-    A frame is stored whole or goes to ``rejected_frames`` with a reason, and each non-empty
-    micro-batch adds a row to ``run_metrics``. The dimensions are read afresh for each batch, so a
-    newly registered class or camera counts at once.
+    A frame is stored whole, with its model call in ``model_outputs``, or goes to ``rejected_frames``
+    with a reason. Each non-empty micro-batch adds a row to ``run_metrics``, under ``experiment_name``.
+    The dimensions are read afresh for each batch, so a newly registered class or camera counts at once.
 
+    Without a ``vocabulary``, the detector names its own classes. A call is recorded with its
+    candidates from the confidence ``record_from`` up; raise it for a network that proposes thousands.
     ``now`` is the time given to messages without one; by default, the time at which they are read.
     ``on_stored`` is called with each batch's number once its rows can be queried, and before the
     batch is recorded as done.
@@ -48,11 +55,13 @@ class Consumer:
 
     warehouse: Warehouse
     detector: Detector
-    vocabulary: DataFrame
+    vocabulary: DataFrame | None = None
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     now: datetime | None = None
     name: str = "consumer"
     on_stored: Callable[[int], None] | None = None
+    experiment_name: str = DEFAULT_EXPERIMENT
+    record_from: float = 0.0
 
     def start(
         self, topic: MessageSource, position: Position = "latest", trigger: str = DEFAULT_TRIGGER
@@ -65,26 +74,54 @@ class Consumer:
     def consume(self, records: DataFrame, batch: Batch) -> None:
         """Handle one micro-batch. Handling it again adds only what a failure left unwritten.
 
-        The scored frames are written down first. So the model runs once, and facts, rejects and
+        The scored frames are written down first. So the model runs once, and facts, calls, rejects and
         metrics agree with each other even if an executor is lost between their writes.
         """
-        facts, rejects, metrics = self.warehouse.facts, self.warehouse.rejected_frames, self.warehouse.run_metrics
-        if all(table.holds(batch) for table in (facts, rejects, metrics)) or records.isEmpty():
+        facts, calls = self.warehouse.facts, self.warehouse.calls
+        rejects, metrics = self.warehouse.rejected_frames, self.warehouse.run_metrics
+        if all(table.holds(batch) for table in (facts, calls, rejects, metrics)) or records.isEmpty():
             return
         with materialized(self.score(records), self.warehouse.spark) as frames:
             concurrently(
                 frames.sparkSession,
-                lambda: facts.append(self._facts(frames), assign_ids=True, batch=batch, attempts=SMALL_WRITE_ATTEMPTS),
+                lambda: facts.append(self._facts(frames), assign_ids=True, batch=batch),
+                lambda: calls.append(self._calls(frames, batch), assign_ids=True, batch=batch),
                 lambda: rejects.append(frames.where("reason IS NOT NULL").hint("rebalance"), batch=batch),
                 lambda: metrics.append(self._metrics(frames, batch), batch=batch),
             )
         if self.on_stored:
             self.on_stored(batch.number)
 
+    def retry_rejected(self) -> None:
+        """Consume the quarantined messages again. Those that pass now leave it; the others stay, once each.
+
+        Facts and calls are stored before their messages leave, and only if they are not there yet.
+        So a retry can be stopped at any point and repeated.
+        """
+        facts, calls, rejects = self.warehouse.facts, self.warehouse.calls, self.warehouse.rejected_frames
+        batch = Batch(f"{self.name}-retry", rejects.version())
+
+        def missing_from(table: Table, frames: DataFrame) -> DataFrame:
+            offsets = frames.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+            return frames.join(table.read().where(F.col("msg_offset").between(*offsets)), _MESSAGE, "left_anti")
+
+        def recover(quarantined: DataFrame) -> DataFrame:
+            records = quarantined.select(*RAW_FRAMES.columns).dropDuplicates(["topic", "msg_partition", "msg_offset"])
+            frames = materialize(self.score(records))
+            concurrently(
+                frames.sparkSession,
+                lambda: facts.append(self._facts(missing_from(facts, frames)), assign_ids=True),
+                lambda: calls.append(self._calls(missing_from(calls, frames), batch), assign_ids=True),
+            )
+            return frames.where("reason IS NOT NULL")
+
+        rejects.rewrite(recover)
+
     def score(self, records: DataFrame) -> DataFrame:
         """One row per message, with its final boxes or the ``reason`` for refusing it and its payload."""
         frames = parse_frame_messages(spread_pictures(records), self.now)
-        scored = detect_objects(frames, self.detector, from_base64("image_b64"), self.thresholds).drop("image_b64")
+        scored = detect_objects(frames, self.detector, from_base64("image_b64"), self.thresholds, self.record_from)
+        scored = scored.drop("image_b64").withColumn("scored_at", clock())
         message_fault = rejection_reason(bad_image="reason = 'bad_image'")
         model_fault = f"if({has_unknown_class('boxes', self._known_classes)}, 'unknown_class', reason)"
         return (
@@ -94,12 +131,30 @@ class Consumer:
         )
 
     @cached_property
-    def _known_classes(self) -> list[int]:
-        return known_classes(self.vocabulary)
+    def _vocabulary(self) -> DataFrame:
+        return own_vocabulary(self.warehouse.spark, self.detector) if self.vocabulary is None else self.vocabulary
+
+    @cached_property
+    def _known_classes(self) -> list[range]:
+        return known_classes(self._vocabulary)
 
     def _facts(self, frames: DataFrame) -> DataFrame:
         boxes = explode_detections(frames.where("reason IS NULL"))
-        return to_facts(boxes, self.vocabulary, self.warehouse.dim_class.read())
+        return to_facts(boxes, self._vocabulary, self.warehouse.dim_class.read())
+
+    def _calls(self, frames: DataFrame, batch: Batch) -> DataFrame:
+        accepted = frames.where("reason IS NULL")
+        in_order = F.sort_array(F.collect_set(F.struct("cls", "box_index", "class_name")))["class_name"].alias("names")
+        names = resolve_class_names(explode_detections(accepted), self._vocabulary).groupBy(*_MESSAGE).agg(in_order)
+        return accepted.join(names, _MESSAGE, "left").withColumns(
+            {
+                "consumer_id": F.lit(batch.stream_id),
+                "batch_id": F.lit(batch.number),
+                "model_name": F.lit(self.detector.name),
+                "boxes": F.col("candidates"),
+                "class_names": F.coalesce("names", F.array()),
+            }
+        )
 
     def _metrics(self, frames: DataFrame, batch: Batch) -> DataFrame:
         per_partition = frames.groupBy("msg_partition").agg(
@@ -118,6 +173,7 @@ class Consumer:
         run = {
             "consumer_id": batch.stream_id,
             "batch_id": batch.number,
+            "experiment_name": self.experiment_name,
             "model_name": self.detector.name,
             "confidence_threshold": self.thresholds.confidence,
             "iou_threshold": self.thresholds.iou,

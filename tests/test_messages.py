@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from framelytics import schemas
 from framelytics.jobs.frames import publish_frames, quarantine_frames
-from framelytics.operators.messages import MESSAGE_KEYS, parse_frame_messages
+from framelytics.operators.messages import MESSAGE_KEYS, build_frame_messages, parse_frame_messages
 from framelytics.runtime import concurrently
 from framelytics.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.building import ABSENT, NOW, RED_SQUARE, at, dim_source, frame, payload, topic_records
@@ -43,6 +43,29 @@ def test_a_timestamp_is_a_number_of_seconds_in_the_years_1_to_9999(spark):
     assert times == [*(datetime.fromtimestamp(value, UTC) for value in valid), *[None] * len(invalid)]
 
 
+def test_numbers_keep_all_their_digits(spark):
+    numbers = ["1.50", "1e3", "1234567890" * 4, "9" * 1100]
+    assert parsed(spark, "frame_id", *(f'{{"frame_id": {number}}}'.encode() for number in numbers)) == numbers
+    seconds = ["253402300799.999999", "1742230000.12345651", "1e-999999999999", "1e999999999999"]
+    times = parsed(spark, "detected_at", *(f'{{"timestamp": {number}}}'.encode() for number in seconds))
+    assert [it and (it.year, it.microsecond) for it in times] == [(9999, 999999), (2025, 123457), (1970, 0), None]
+
+
+def test_an_object_is_judged_by_its_syntax_alone(spark):
+    # Made-up payloads: an object with junk after it, and valid ones that are unusual.
+    junk_after = b'{"frame_id":"a"},{"payload_ends_here":1}]} junk'
+    repeated_inner_key = b'{"frame_id":"a","filename":{"k":1,"k":2}}'
+    deep = b'{"stream":' + b"[" * 5000 + b"]" * 5000 + b"}"
+    huge = payload(image_b64="A" * 21_000_000)
+    assert parsed(spark, "is_object", junk_after, repeated_inner_key, deep, huge) == [False, True, True, True]
+
+
+def test_each_message_carries_the_time_at_which_it_was_built(spark):
+    pictures = spark.range(200, numPartitions=1).selectExpr("string(id) AS filename", "binary(space(9999)) AS content")
+    times = [json.loads(content)["timestamp"] for (content,) in tuples(build_frame_messages(pictures), "payload")]
+    assert len(set(times)) > 100
+
+
 def test_damaged_payloads_are_objects_exactly_when_they_are_valid_json(spark):
     # Every copy of a made-up message with up to two bytes missing, and a few that end too early.
     text = b'{"x": [1, {"a": -0.5e3}], "stream": "\\u00e9"}'
@@ -101,9 +124,11 @@ def test_producers_that_publish_at_once_get_different_offsets(spark, tmp_path):
 
 
 def test_kafka_options_and_columns(spark):
-    topic = KafkaTopic(spark, "broker:9092", options={"minPartitions": "3"})
+    topic = KafkaTopic(spark, "broker:9092", options={"minPartitions": "3"}, max_messages_per_batch=50)
     servers = {"kafka.bootstrap.servers": "broker:9092", "minPartitions": "3"}
-    assert topic.read_options("latest") == {**servers, "subscribe": "raw-frames", "startingOffsets": "latest"}
+    reading = {"subscribe": "raw-frames", "startingOffsets": "latest", "maxOffsetsPerTrigger": "50"}
+    assert topic.read_options("latest") == servers | reading
+    assert "maxOffsetsPerTrigger" in KafkaTopic(spark, "broker:9092").read_options("latest")
     assert topic.write_options() == {**servers, "topic": "raw-frames", "kafka.max.request.size": "10485760"}
     connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, kind int"
     renamed = from_kafka_records(spark.createDataFrame([(None, b"{}", "raw-frames", 2, 9, NOW, 0)], connector))

@@ -104,13 +104,40 @@ def test_the_slower_of_two_rewrites_of_the_same_rows_fails(table, warehouse):
     assert ids(table.read()) == [2]
 
 
-def test_two_writers_cannot_hand_out_the_same_ids(spark, table, warehouse):
+def test_two_writers_get_different_ids_without_starting_again(spark, table, warehouse):
     def overtaken(rows):
         reopened(warehouse).append(facts(spark, [fact(None)]), assign_ids=True)
         return rows.withColumn("detection_id", F.lit(None))
 
+    table.rewrite(overtaken, assign_ids=True)
+    assert ids(table.read()) == [3, 4, 5]
+
+
+def test_two_jobs_cannot_both_fill_an_empty_date(spark, table, warehouse):
+    rows, dates = facts(spark, [fact(3, at("10:00", 1))]), {date(2025, 3, 1)}
+
+    def overtaken(_):
+        reopened(warehouse).rewrite(lambda _: rows, dates)
+        return rows
+
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(overtaken, assign_ids=True)
+        table.rewrite(overtaken, dates)
+
+
+def test_ids_rise_by_the_number_of_rows_however_many_tasks_write(spark, table):
+    rows = spark.range(900, numPartitions=9).where("id % 300 >= 100").selectExpr("timestamp_seconds(id) AS detected_at")
+    for _ in range(2):
+        table.append(rows, assign_ids=True)
+    assert ids(table.read()) == list(range(1, 1203))
+
+
+def test_the_manifest_of_an_append_does_not_grow_with_the_table(spark, table, warehouse, tmp_path):
+    for n in range(3, 10):
+        table.append(facts(spark, [fact(n)]))
+    second, last = (next(tmp_path.rglob(f"version={n}/_manifest.json")).stat().st_size for n in (2, 8))
+    assert last == second
+    assert ids(reopened(warehouse).read()) == list(range(1, 10))
+    assert ids(table.read(version=3)) == [1, 2, 3, 4]
 
 
 def test_rows_checked_against_an_older_version_are_refused(spark, table):
