@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelytics.functions.times import DAY, time_slot, utc_date
+from framelytics.jobs.maintenance import drop_repeated_sources
 from framelytics.plans.frames import STAND_IN_DETECTOR
 from framelytics.plans.snapshot import (
     AS_OF,
@@ -135,6 +136,45 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_frame_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model call that the consumer records, across a restart, with a detector that names its own classes."""
+    names = tuple(name for _, name in sorted(read_table(spark, data_dir, MODEL_CLASSES).collect()))
+    warehouse, messages = scratch_warehouse(spark, data_dir, DIM_CLASS, DIM_SOURCE), _recorded_messages(spark, data_dir)
+    consumer = Consumer(warehouse, replace(STAND_IN_DETECTOR, class_names=names), now=AS_OF)
+    messages.play_next()
+    consumer.start(messages, "earliest", AVAILABLE_NOW).awaitTermination()
+    replay(consumer.start(messages, "earliest", NO_DELAY), messages)
+    runs = warehouse.run_metrics.read().select("consumer_id", "batch_id", "experiment_name")
+    calls = warehouse.calls.read().join(runs, ["consumer_id", "batch_id"], "left")
+    return calls.selectExpr(
+        *("msg_partition", "msg_offset", "batch_id", "frame_id", "filename", "stream_name", "detected_at"),
+        "bigint(size(boxes)) AS n_candidates",
+        "bigint(size(class_names)) AS n_detections",
+        "array_join(class_names, '|') AS class_names",
+        "latency_ms",
+        "experiment_name",
+    )
+
+
+def retry_rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each message if the quarantine is retried once no stream is registered twice any more."""
+    consumer, messages = _new_consumer(spark, data_dir), _recorded_messages(spark, data_dir)
+    warehouse, key = consumer.warehouse, ["msg_partition", "msg_offset"]
+    replay(consumer.start(messages, "earliest", NO_DELAY), messages)
+    first = warehouse.rejected_frames.read().selectExpr(*key, "reason AS first_reason")
+    drop_repeated_sources(warehouse)
+    consumer.retry_rejected()
+    final = warehouse.rejected_frames.read().selectExpr(*key, "reason AS final_reason")
+    per_message = warehouse.facts.read().groupBy(*key)
+    stored = per_message.agg(
+        F.count("*").alias("n_detections"),
+        *(F.min(name).alias(name) for name in ("source_id", "detected_at")),
+        F.sum("confidence").alias("confidence_sum"),
+    )
+    sent = read_table(spark, data_dir, RAW_FRAMES).select(*key)
+    return sent.join(first, key, "left").join(final, key, "left").join(stored, key, "left").fillna(0, ["n_detections"])
+
+
 def stream_image_folder(spark: SparkSession, data_dir: str, restart_at: datetime = LAST_WEEK) -> DataFrame:
     """The result for each picture file, from a watcher that is restarted at ``restart_at``."""
     inbox, results = scratch_table(spark, IMAGE_FILES), scratch_table(spark, SCORED_PICTURES)

@@ -6,14 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from framelytics.jobs import setup
+from framelytics.jobs import maintenance, setup
+from framelytics.operators.detections import frame_stats
 from framelytics.operators.detectors import BrightChannelDetector
+from framelytics.operators.dimensions import known_classes
+from framelytics.plans import replays
 from framelytics.sources.topics import FolderTopic
 from framelytics.streaming.batches import AVAILABLE_NOW
 from framelytics.streaming.consumer import Consumer
 from framelytics.streaming.replay import NO_DELAY, Recording, replay
-from tests.building import NOW, drawing, payload, png, topic_records, vocabulary
-from tests.comparing import tuples
+from tests.building import NOW, dim_source, drawing, payload, png, topic_records, vocabulary
+from tests.comparing import records, tuples
 
 
 @pytest.fixture
@@ -51,14 +54,14 @@ def test_dimensions_are_read_afresh_and_a_frame_is_stored_whole_or_not_at_all(co
     assert rejected == [(1, "unknown_class", payload(with_unknown_class))]
 
 
-@pytest.mark.parametrize("failing", ["facts", "rejected_frames", "run_metrics"])
+@pytest.mark.parametrize("failing", ["facts", "calls", "rejected_frames", "run_metrics"])
 def test_a_batch_that_failed_between_its_writes_is_completed_once(consumer, topic, warehouse, monkeypatch, failing):
     send(topic, 0, payload(), b"junk")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(getattr(warehouse, failing), "append", lambda *_, **__: 1 / 0)
         drain(consumer, topic)
     drain(consumer, topic)
-    assert tuples(warehouse.facts.read(), "msg_offset") == [(0,)]
+    assert tuples(warehouse.facts.read(), "msg_offset") == tuples(warehouse.calls.read(), "msg_offset") == [(0,)]
     assert tuples(warehouse.rejected_frames.read(), "msg_offset") == [(1,)]
     assert tuples(warehouse.run_metrics.read(), "run_name", "n_messages", "rows_written") == [("batch_0", 2, 1)]
 
@@ -102,3 +105,50 @@ def test_an_empty_batch_records_nothing_and_one_without_boxes_no_latency(spark,
     assert 1 in [progress.batchId for progress in query.recentProgress]
     columns = ("run_name", "frames_scored", "rows_written", "avg_latency_ms", "legacy_latency_ms", "iou_threshold")
     assert tuples(warehouse.run_metrics.read(), *columns) == [("batch_0", 1, 0, None, None, 0.45)]
+
+
+def test_a_backlog_drains_in_bounded_batches(spark, consumer, warehouse, tmp_path):
+    topic = FolderTopic(spark, tmp_path / "topics", max_bytes_per_batch=1)
+    for offset in range(2):
+        topic.messages.append(topic_records(spark, [payload()], offset).coalesce(1))
+    drain(consumer, topic)
+    assert tuples(warehouse.run_metrics.read(), "batch_id", "n_messages") == [(0, 1), (1, 1)]
+    assert tuples(warehouse.facts.read(), "detection_id", "msg_offset") == [(1, 0), (2, 1)]
+
+
+def test_calls_are_recorded_with_weak_candidates_and_without_any(consumer, topic, warehouse):
+    sparse = png(drawing((0, 0, 2, 2, 1), (20, 20, 22, 22, 1), (4, 6, 14, 16, 0)))
+    send(topic, 0, payload(sparse, frame_id="two"), payload(png(drawing()), frame_id="none"), b"junk")
+    drain(consumer, topic)
+    stats = frame_stats(warehouse.calls.read())
+    assert tuples(stats, "frame_id", "n_candidates", "n_detections") == [("none", 0, 0), ("two", 2, 1)]
+
+
+def test_a_stopped_retry_loses_and_doubles_nothing(spark, consumer, topic, warehouse, monkeypatch):
+    warehouse.dim_source.append(dim_source(spark))
+    send(topic, 0, payload(), payload(stream="twice"), payload(png(drawing()), stream="twice"), b"junk")
+    drain(consumer, topic)
+    maintenance.drop_repeated_sources(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.rejected_frames, "_write", lambda *_: 1 / 0)
+        consumer.retry_rejected()
+    consumer.retry_rejected()
+    assert tuples(warehouse.facts.read(), "detection_id", "msg_offset", "source_id") == [(1, 0, 1), (2, 1, 2)]
+    assert tuples(warehouse.calls.read(), "msg_offset") == [(0,), (1,), (2,)]
+    assert tuples(warehouse.rejected_frames.read(), "reason", "payload") == [("bad_json", b"junk")]
+
+
+def test_recorded_calls_and_a_retry_account_for_every_sample_message(spark, data_dir):
+    messages = records(replays.retry_rejected_frames(spark, data_dir))
+    columns = ("msg_partition", "msg_offset", "n_detections")
+    accepted = [tuple(it[name] for name in columns) for it in messages if not it["first_reason"]]
+    calls = replays.stream_frame_stats(spark, data_dir)
+    assert tuples(calls, *columns) == sorted(accepted)
+    assert set(tuples(calls, "experiment_name")) == {("frame-detection",)}
+    assert all(it["final_reason"] in (None, it["first_reason"]) for it in messages)
+    assert {it["first_reason"] for it in messages if not it["final_reason"]} == {None, "ambiguous_source"}
+
+
+def test_a_vocabulary_can_have_any_size_and_gaps(spark):
+    indexes = spark.range(200_000).where("id != 7").toDF("cls")
+    assert known_classes(indexes) == [range(7), range(8, 200_000)]
