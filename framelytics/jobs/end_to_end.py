@@ -11,16 +11,17 @@ from framelytics.jobs.rollup import hourly_rollup
 from framelytics.jobs.setup import create_warehouse
 from framelytics.operators.reports import class_leaderboard
 from framelytics.schemas import REJECTED_FILES
+from framelytics.sources.folders import PICTURE_PATTERN
 from framelytics.sources.topics import Topic
 from framelytics.streaming.batches import AVAILABLE_NOW
 from framelytics.streaming.consumer import Consumer
 
 
-def images_to_report(files: DataFrame, topic: Topic, consumer: Consumer) -> DataFrame:
+def images_to_report(files: DataFrame, topic: Topic, consumer: Consumer, pattern: str = PICTURE_PATTERN) -> DataFrame:
     """Set up, publish, consume and roll up; then return the leaderboard with the summary's totals."""
     warehouse, started = consumer.warehouse, as_utc()
     create_warehouse(warehouse)
-    publish_frames(files, topic, warehouse.table(REJECTED_FILES))
+    publish_frames(files, topic, warehouse.table(REJECTED_FILES), pattern=pattern)
     consumer.start(topic, "earliest", AVAILABLE_NOW).awaitTermination()
     finished = as_utc()
     hourly_rollup(warehouse, finished, max(finished - started, HOUR))

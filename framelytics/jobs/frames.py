@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
-from framelytics.functions.pictures import from_base64, normalize_picture
+from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, kept_boxes
+from framelytics.functions.pictures import from_base64, normalize_picture, outline_boxes
 from framelytics.operators.detections import explode_detections
 from framelytics.operators.detectors import Detector
 from framelytics.operators.dimensions import resolve_class_names
 from framelytics.operators.inference import detect_objects
 from framelytics.operators.messages import DEFAULT_STREAM, build_frame_messages, parse_frame_messages, screen_frames
 from framelytics.runtime import materialize, materialized, spread_pictures
-from framelytics.sources.folders import pictures_among
+from framelytics.sources.folders import PICTURE_PATTERN, pictures_among
 from framelytics.sources.tables import Table
 from framelytics.sources.topics import MAX_MESSAGE_BYTES, Topic
 
@@ -34,12 +34,14 @@ def publish_frames(
     rejected: Table,
     stream_name: str = DEFAULT_STREAM,
     max_message_bytes: int = MAX_MESSAGE_BYTES,
+    pattern: str = PICTURE_PATTERN,
 ) -> None:
-    """Normalise each picture among ``files`` and publish it as a frame message.
+    """Normalise each of the ``files`` that matches ``pattern``, and publish it as a frame message.
 
     Messages are built once and stored before they are sent, so a retried task sends the same ids.
     """
-    pictures = spread_pictures(pictures_among(files)).select("filename", normalize_picture("content").alias("content"))
+    matching = spread_pictures(pictures_among(files, pattern))
+    pictures = matching.select("filename", normalize_picture("content").alias("content"))
     size = F.length("payload")
     reason = F.when(size.isNull(), "bad_image").when(size > max_message_bytes, "too_large")
     with materialized(build_frame_messages(pictures, stream_name).withColumn("reason", reason)) as messages:
@@ -72,9 +74,10 @@ def score_files(
     vocabulary: DataFrame,
     rejected: Table,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    pattern: str = PICTURE_PATTERN,
 ) -> DataFrame:
     """One row per box found in the pictures among ``files``. Those that fail go to ``rejected``."""
-    scored = detect_objects(spread_pictures(pictures_among(files)), detector, thresholds=thresholds)
+    scored = detect_objects(spread_pictures(pictures_among(files, pattern)), detector, thresholds=thresholds)
     boxes = explode_detections(set_aside(materialize(scored.drop("content")), rejected))
     return resolve_class_names(boxes, vocabulary).select("filename", *_BOX_REPORT)
 
@@ -92,3 +95,23 @@ def score_messages(
     slim = scored.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).drop("image_b64")
     boxes = explode_detections(set_aside(materialize(slim), rejected))
     return resolve_class_names(boxes, vocabulary).select("msg_partition", "msg_offset", "frame_id", *_BOX_REPORT)
+
+
+def render_detections(
+    files: DataFrame, calls: DataFrame, rendered: Table, rejected: Table, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> None:
+    """Store each picture as a PNG with the final boxes of its latest successful call, for a person to check.
+
+    A picture that was rendered before is replaced. Files that cannot be read go to ``rejected``.
+    """
+    latest = F.max_by(F.struct("call_id", "boxes"), F.struct("scored_at", "call_id")).alias("latest")
+    results = calls.where("filename IS NOT NULL AND boxes IS NOT NULL").groupBy("filename").agg(latest)
+    pictures = spread_pictures(files).withColumnRenamed("file_path", "filename").join(results, "filename")
+    painted = (
+        pictures.withColumn("boxes", F.expr(kept_boxes("latest.boxes", thresholds)))
+        .withColumn("painted", outline_boxes("content", "boxes"))
+        .selectExpr("filename", "latest.call_id", "size(boxes) AS n_boxes", "painted.*")
+        .withColumn("reason", F.when(F.col("content").isNull(), "bad_image"))
+    )
+    with materialized(painted) as outcomes:
+        rendered.upsert(set_aside(outcomes, rejected))

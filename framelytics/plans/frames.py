@@ -7,12 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelytics.functions.pictures import measure_picture
 from framelytics.jobs import end_to_end, frames
 from framelytics.operators import ingestion, messages
 from framelytics.operators.detectors import BrightChannelDetector, Detector, OnnxDetector
 from framelytics.plans.snapshot import AS_OF, read_table, read_tables, scratch_table, scratch_topic, scratch_warehouse
 from framelytics.runtime import spread_pictures
-from framelytics.schemas import DIM_SOURCE, IMAGE_FILES, MODEL_CLASSES, RAW_FRAMES, REJECTED_FILES, REJECTED_FRAMES
+from framelytics.schemas import (
+    DIM_SOURCE,
+    IMAGE_FILES,
+    MODEL_CLASSES,
+    MODEL_OUTPUTS,
+    RAW_FRAMES,
+    REJECTED_FILES,
+    REJECTED_FRAMES,
+    RENDERED_PICTURES,
+)
 from framelytics.sources.folders import pictures_among
 from framelytics.streaming.consumer import Consumer
 
@@ -87,6 +97,15 @@ def detect_with_model_file(spark: SparkSession, data_dir: str, model_path: str)
     return frames.score_messages(records, detector, vocabulary, scratch_table(spark, REJECTED_FRAMES))
 
 
+def render_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the recorded final boxes onto their pictures, and describe each picture as it was stored."""
+    files, calls = read_tables(spark, data_dir, IMAGE_FILES, MODEL_OUTPUTS)
+    rendered = scratch_table(spark, RENDERED_PICTURES)
+    frames.render_detections(files, calls, rendered, scratch_table(spark, REJECTED_FILES))
+    stored = rendered.read().withColumn("picture", measure_picture("content")).select("*", "picture.*")
+    return stored.select("filename", "call_id", *_PICTURE[:2], "n_boxes", "n_painted", *_PICTURE[2:])
+
+
 def images_to_report(spark: SparkSession, data_dir: str, detector: Detector = STAND_IN_DETECTOR) -> DataFrame:
     """Take the picture files through a new topic and warehouse to the class leaderboard."""
     files, vocabulary = read_tables(spark, data_dir, IMAGE_FILES, MODEL_CLASSES)

@@ -10,7 +10,7 @@ from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
 from framelytics.operators.detectors import Detector
 from framelytics.operators.inference import detect_objects, prepare_executors
 from framelytics.runtime import spread_pictures
-from framelytics.sources.folders import pictures_among
+from framelytics.sources.folders import PICTURE_PATTERN, pictures_among
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
@@ -22,6 +22,7 @@ def start_picture_scoring(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    pattern: str = PICTURE_PATTERN,
 ) -> StreamingQuery:
     """Append one ``SCORED_PICTURES`` row per non-empty picture file, once, across restarts.
 
@@ -40,4 +41,4 @@ def start_picture_scoring(
         )
         results.append(scored, batch=batch)
 
-    return start_batches(pictures_among(files).where(F.length("content") > 0), store, checkpoint, trigger)
+    return start_batches(pictures_among(files, pattern).where(F.length("content") > 0), store, checkpoint, trigger)

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from framelytics import schemas
 from framelytics.functions.pictures import decode_picture, from_base64, measure_picture, normalize_picture, to_base64
+from framelytics.jobs.frames import render_detections
 from framelytics.sources import folders
-from tests.building import RED_SQUARE, drawing, png
+from tests.building import RED_SQUARE, at, box, call, calls, drawing, frame, png
 from tests.comparing import records, tuples
 
 NOISE = np.random.default_rng(0).integers(0, 256, (9, 13, 4), np.uint8)
@@ -54,6 +56,63 @@ def test_a_header_that_claims_a_huge_picture_is_refused(spark):
     assert apply(spark, decode_picture, forged) == [None]
 
 
+def test_whole_pictures_decode_at_any_size_and_large_forged_ones_do_not(spark):
+    header = b"IHDR" + struct.pack(">II", 9_000, 9_000) + RED_SQUARE[24:29]
+    padded_forgery = RED_SQUARE[:12] + header + struct.pack(">I", zlib.crc32(header)) + RED_SQUARE[33:] + bytes(10**5)
+    large = png(np.zeros((4_100, 4_100)))
+    (jpeg,) = apply(spark, lambda content: normalize_picture(content, (4_100, 4_100)), RED_SQUARE)
+    measured = apply(spark, measure_picture, png(np.zeros((1, 65_537))), large, jpeg, padded_forgery, jpeg[:-999])
+    assert [it and it["width"] for it in measured] == [65_537, 4_100, 4_100, None, None]
+
+
+def four_band_jpeg(values, transform):
+    """A made-up JPEG of one flat 8 x 8 block per band."""
+
+    def segment(marker, data):
+        return struct.pack(">BBH", 0xFF, marker, len(data) + 2) + data
+
+    bits = ""
+    for level in (value - 128 for value in values):
+        size = abs(level).bit_length()
+        bits += f"{size:04b}" + (f"{level if level > 0 else level + 2**size - 1:0{size}b}" if size else "") + "0"
+    bits += "1" * (-len(bits) % 8)
+    parts = [
+        segment(0xEE, b"Adobe" + bytes([0, 100, 0, 0, 0, 0, transform])),
+        segment(0xDB, bytes([0] + [8] * 64)),
+        segment(0xC0, bytes([8, 0, 8, 0, 8, 4, *(it for band in range(1, 5) for it in (band, 0x11, 0))])),
+        segment(0xC4, bytes([0, 0, 0, 0, 9, *[0] * 12, *range(9)])),
+        segment(0xC4, bytes([0x10, 1, *[0] * 16])),
+        segment(0xDA, bytes([4, 1, 0, 2, 0, 3, 0, 4, 0, 0, 63, 0])),
+        int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\0"),
+    ]
+    return b"\xff\xd8" + b"".join(parts) + b"\xff\xd9"
+
+
+def test_jpegs_of_printing_inks_become_rgb(spark):
+    cmyk, ycck = four_band_jpeg([255, 102, 0, 200], 0), four_band_jpeg([76, 85, 255, 255], 2)
+    colours = [pixels_of(decoded)[3, 3].tolist() for decoded in apply(spark, decode_picture, cmyk, ycck)]
+    assert colours == [[200, 80, 0], pytest.approx([0, 255, 255], abs=1)]
+
+
+def test_the_latest_calls_final_boxes_are_outlined_on_exact_pixels(spark, warehouse):
+    contents = {"a.jpg": png(drawing(size=(100, 64))), "bare.jpg": RED_SQUARE, "junk.jpg": b"x", "unscored.jpg": b""}
+    files = frame(spark, schemas.IMAGE_FILES, ({"file_path": path, "content": it} for path, it in contents.items()))
+    recorded = [
+        call(1, [box(19.2, 20, 640, 59.99), box(0, 0, 300, 300, conf=0.1), box(0, 630, 0, 630, cls=1)]),
+        call(2, [box(0, 0, 99, 99)], scored_at=at("09:00")),
+        call(3, None),
+        *(call(n, [], filename=name) for n, name in ((4, "bare.jpg"), (5, "junk.jpg"))),
+    ]
+    rendered, rejected = warehouse.table(schemas.RENDERED_PICTURES), warehouse.table(schemas.REJECTED_FILES)
+    render_detections(files, calls(spark, recorded), rendered, rejected)
+    expected = drawing(size=(100, 64))
+    expected[[2, 5], 3:] = expected[2:6, [3, 99]] = expected[63, 0] = 255
+    stored = tuples(rendered.read())
+    assert [row[:4] for row in stored] == [("a.jpg", 1, 2, np.count_nonzero(expected) // 3), ("bare.jpg", 4, 0, 0)]
+    assert np.array_equal(pixels_of(*apply(spark, decode_picture, stored[0][4])), expected)
+    assert tuples(rejected.read(), "filename", "reason") == [("junk.jpg", "bad_image")]
+
+
 @pytest.mark.parametrize("size", [(80, 20), (2_000, 1_200), (640, 640), (40, 3_000)])
 def test_normalising_stretches_to_the_frame_and_keeps_shapes_in_place(spark, size):
     width, height = size
@@ -86,6 +145,14 @@ def test_a_folder_is_read_by_name_pattern_without_its_subfolders(spark, tmp_path
     assert tuples(folders.read_label_folder(spark, tmp_path)) == [("a.txt", "a.txt")]
 
 
+def test_empty_files_and_names_that_spark_hides_are_read(spark, tmp_path):
+    contents = {"_DSC 0001.jpg": b"a", "b.png": b"b", "empty.jpg": b""}
+    for name, content in (contents | {"_SUCCESS": b""}).items():
+        (tmp_path / name).write_bytes(content)
+    pictures = folders.pictures_among(folders.read_folder(spark, tmp_path, "*.{jpg,png}"), "*.{jpg,png}")
+    assert dict(tuples(pictures, "filename", "content")) == contents
+
+
 def test_a_vocabulary_is_numbered_by_line(spark, tmp_path):
     (tmp_path / "classes.txt").write_bytes(b"person\r\ntraffic cone\n")
     assert tuples(folders.read_vocabulary(spark, tmp_path / "classes.txt")) == [(0, "person"), (1, "traffic cone")]
