@@ -16,6 +16,9 @@ from framelytics.operators.summary import hourly_totals
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
+SLIDE = timedelta(minutes=5)
+SLIDES_PER_WINDOW = 3
+
 # These streams shuffle and keep one row per group, not per event, and every partition costs files in each batch.
 _STATE_PARTITIONS = 4
 
@@ -64,7 +67,7 @@ def start_camera_status(
     return start_batches(cameras, store, checkpoint, trigger, _STATE_PARTITIONS)
 
 
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+def add_up_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
     return (
         stored.drop("avg_confidence")
         .unionByName(new)
@@ -74,29 +77,33 @@ def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def window_sums(facts: DataFrame, slide: timedelta = SLIDE, slides_per_window: int = SLIDES_PER_WINDOW) -> DataFrame:
+    """Sums per camera and window. Facts are summed per slide before they are copied into their windows."""
+    step, length = (f"{micros(slide) * slides} microseconds" for slides in (1, slides_per_window))
+    return (
+        facts.groupBy("source_id", F.window("detected_at", step).start.alias("slide_start"))
+        .agg(F.count("*").alias("total"), F.sum(confidence_units()).alias("confidence_units"))
+        .withColumn("window", F.window("slide_start", length, step))
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .drop("window", "slide_start")
+    )
+
+
 def start_sliding_counts(
     facts: DataFrame,
     counts: Table,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
-    slide: timedelta = timedelta(minutes=5),
-    slides_per_window: int = 3,
+    slide: timedelta = SLIDE,
+    slides_per_window: int = SLIDES_PER_WINDOW,
 ) -> StreamingQuery:
     """Keep a ``SLIDING_COUNTS`` table: detections per camera in overlapping windows.
 
     Windows never close, so their sums live in the table and not in the stream's state, which would
-    grow without end. Facts are summed per slide before they are copied into their windows.
+    grow without end.
     """
-    step, length = (f"{micros(slide) * slides} microseconds" for slides in (1, slides_per_window))
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        sums = (
-            rows.groupBy("source_id", F.window("detected_at", step).start.alias("slide_start"))
-            .agg(F.count("*").alias("total"), F.sum(confidence_units()).alias("confidence_units"))
-            .withColumn("window", F.window("slide_start", length, step))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window", "slide_start")
-        )
-        counts.merge(sums, _add_up, batch=batch)
+        counts.merge(window_sums(rows, slide, slides_per_window), add_up_windows, batch=batch)
 
     return start_batches(facts.select("source_id", "detected_at", "confidence"), store, checkpoint, trigger)

@@ -8,6 +8,7 @@ visits are kept in a table instead, cut at midnight so that a batch touches only
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -45,15 +46,11 @@ def _merge_spans(spans: DataFrame, max_pause: timedelta, within: Column) -> Data
     )
 
 
-def start_presence_sessions(
-    facts: DataFrame, visits: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER, max_pause: timedelta = MAX_PAUSE
-) -> StreamingQuery:
-    """Keep a ``DAILY_VISITS`` table from a stream of facts.
+def slot_spans(facts: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """One span for the facts in each slot of ``max_pause``, which all belong to one visit.
 
-    All facts in one slot of ``max_pause`` belong to one visit and are summed first. That bounds a
-    day's group by the number of its slots, however busy the camera is.
+    That bounds a day's group by the number of its slots, however busy the camera is.
     """
-    date = utc_date("first_seen")
     instants = facts.dropna(subset=_SUBJECT).select(
         *_SUBJECT,
         F.col("detected_at").alias("first_seen"),
@@ -61,12 +58,22 @@ def start_presence_sessions(
         F.lit(1).alias("n_detections"),
         F.col("confidence").alias("max_confidence"),
     )
+    return _one_span_each(instants.groupBy(*_SUBJECT, utc_date("first_seen"), time_slot("first_seen", max_pause)))
+
+
+def join_up_visits(stored: DataFrame, new: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    return _merge_spans(stored.unionByName(new), max_pause, utc_date("first_seen"))
+
+
+def start_presence_sessions(
+    facts: DataFrame, visits: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER, max_pause: timedelta = MAX_PAUSE
+) -> StreamingQuery:
+    """Keep a ``DAILY_VISITS`` table from a stream of facts."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        slots = _one_span_each(rows.groupBy(*_SUBJECT, date, time_slot("first_seen", max_pause)))
-        visits.merge(slots, lambda stored, new: _merge_spans(stored.unionByName(new), max_pause, date), batch=batch)
+        visits.merge(slot_spans(rows, max_pause), partial(join_up_visits, max_pause=max_pause), batch=batch)
 
-    return start_batches(instants, store, checkpoint, trigger)
+    return start_batches(facts.select(*_SUBJECT, "detected_at", "confidence"), store, checkpoint, trigger)
 
 
 def presence_sessions(daily_visits: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:

@@ -7,9 +7,11 @@ just before recording it.
 import pytest
 
 from framelytics import schemas
+from framelytics.jobs import maintenance
 from framelytics.operators.detectors import BrightChannelDetector
 from framelytics.sources.folders import watch_folder
-from framelytics.streaming import aggregates, pictures, sessions, unique, unscored
+from framelytics.sources.tables import Period, Table
+from framelytics.streaming import aggregates, following, pictures, sessions, unique, unscored
 from framelytics.streaming.batches import AVAILABLE_NOW
 from tests.building import ABSENT, RED_SQUARE, at, box, call, dim_class, fact, frame, payload, record
 from tests.comparing import tuples
@@ -115,3 +117,23 @@ def test_a_watched_folder_has_each_picture_scored_once(spark, warehouse, restart
         restart(pictures.start_picture_scoring, watch_folder(spark, inbox), BrightChannelDetector(), results)
     scored = tuples(results.read(), "filename", "status", "n_detections")
     assert scored == [("a (1).jpg", "ok", 1), ("b.jpg", "bad_image", None)]
+
+
+@pytest.mark.parametrize("spec", following.LIVE_TABLES, ids=lambda spec: spec.name)
+def test_a_live_table_equals_a_new_one_after_appends_and_upkeep(spark, warehouse, tmp_path, spec):
+    live, fresh = warehouse.table(spec), Table(spark, tmp_path / "fresh", spec)
+    warehouse.dim_class.append(dim_class(spark))
+    resent = [fact(n, at("00:01", 12), frame_id="resent") for n in (1, 2)]
+    steps = [
+        lambda: add(warehouse.facts, *resent, fact(3, at("00:02", 13)), fact(4, at("09:00"))),
+        lambda: maintenance.remove_repeated_detections(warehouse.facts),
+        lambda: add(warehouse.facts, fact(5, at("08:00", 2), class_id=None, unregistered_class="car")),
+        lambda: maintenance.relink_facts(warehouse),
+        lambda: maintenance.compact(warehouse.facts, Period(at("00:00"))),
+        lambda: add(warehouse.facts, fact(6, at("09:00:10"))),
+    ]
+    for step in steps:
+        step()
+        following.catch_up(warehouse, live)
+    following.catch_up(warehouse, fresh)
+    assert tuples(live.read()) == tuples(fresh.read()) != []
