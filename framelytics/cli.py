@@ -12,21 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelytics import schemas
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
-from framelytics.jobs import end_to_end, export, frames, loading, maintenance, rollup, setup
+from framelytics.jobs import end_to_end, export, frames, loading, maintenance, retention, rollup, setup
 from framelytics.operators.detectors import BrightChannelDetector, Detector, OnnxDetector
 from framelytics.operators.messages import DEFAULT_STREAM
 from framelytics.operators.quality import DataQualityError
 from framelytics.runtime import build_session
 from framelytics.sources.database import Database
-from framelytics.sources.folders import read_folder, read_vocabulary, watch_folder
-from framelytics.sources.tables import Period
+from framelytics.sources.folders import PICTURE_PATTERN, read_folder, read_vocabulary, watch_folder
+from framelytics.sources.tables import Period, Table
 from framelytics.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from framelytics.sources.warehouse import STORED_TABLES, Warehouse
-from framelytics.streaming.aggregates import start_hourly_summary, start_sliding_counts
 from framelytics.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER
-from framelytics.streaming.consumer import Consumer
+from framelytics.streaming.consumer import DEFAULT_EXPERIMENT, Consumer
+from framelytics.streaming.following import LIVE_TABLES, follow_facts
 from framelytics.streaming.pictures import start_picture_scoring
-from framelytics.streaming.sessions import start_presence_sessions
 from framelytics.streaming.unique import start_unique_frames
 
 Arguments = argparse.Namespace
@@ -34,8 +33,8 @@ Arguments = argparse.Namespace
 
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
     if args.topic_folder:
-        return FolderTopic(spark, args.topic_folder, args.topic)
-    return KafkaTopic(spark, args.kafka, args.topic)
+        return FolderTopic(spark, args.topic_folder, args.topic, max_bytes_per_batch=args.max_batch_bytes)
+    return KafkaTopic(spark, args.kafka, args.topic, max_messages_per_batch=args.max_batch_messages)
 
 
 def _detector(spark: SparkSession, args: Arguments) -> Detector:
@@ -47,8 +46,15 @@ def _thresholds(args: Arguments) -> Thresholds:
 
 
 def _consumer(warehouse: Warehouse, args: Arguments) -> Consumer:
-    detector, vocabulary = _detector(warehouse.spark, args), read_vocabulary(warehouse.spark, args.classes)
-    return Consumer(warehouse, detector, vocabulary, _thresholds(args), name=f"consumer-of-{args.topic}")
+    return Consumer(
+        warehouse,
+        _detector(warehouse.spark, args),
+        read_vocabulary(warehouse.spark, args.classes) if args.classes else None,
+        _thresholds(args),
+        name=f"consumer-of-{args.topic}",
+        experiment_name=args.experiment,
+        record_from=args.record_from,
+    )
 
 
 def _read(spark: SparkSession, spec: schemas.TableSpec, path: str) -> DataFrame:
@@ -66,8 +72,8 @@ def _setup(warehouse: Warehouse, args: Arguments) -> None:
 
 def _publish(warehouse: Warehouse, args: Arguments) -> None:
     """Publish a folder of pictures as frame messages."""
-    files, rejected = read_folder(warehouse.spark, args.pictures), warehouse.table(schemas.REJECTED_FILES)
-    frames.publish_frames(files, _topic(warehouse.spark, args), rejected, args.stream)
+    files, rejected = read_folder(warehouse.spark, args.pictures, args.pattern), warehouse.table(schemas.REJECTED_FILES)
+    frames.publish_frames(files, _topic(warehouse.spark, args), rejected, args.stream, pattern=args.pattern)
 
 
 def _consume(warehouse: Warehouse, args: Arguments) -> None:
@@ -88,23 +94,41 @@ def _retry(warehouse: Warehouse, args: Arguments) -> None:
     frames.republish_rejected(warehouse.rejected_frames, _topic(warehouse.spark, args), args.reason)
 
 
+def _reconsume(warehouse: Warehouse, args: Arguments) -> None:
+    """Score the quarantined messages again, without going through the topic."""
+    _consumer(warehouse, args).retry_rejected()
+
+
 def _watch(warehouse: Warehouse, args: Arguments) -> None:
     """Score each picture that arrives in a folder."""
-    files, detector = watch_folder(warehouse.spark, args.pictures), _detector(warehouse.spark, args)
+    files = watch_folder(warehouse.spark, args.pictures, args.pattern, args.max_batch_bytes)
     results, checkpoint = warehouse.table(schemas.SCORED_PICTURES), warehouse.checkpoint(schemas.SCORED_PICTURES.name)
-    start_picture_scoring(files, detector, results, checkpoint, args.trigger, _thresholds(args)).awaitTermination()
+    settings = (args.trigger, _thresholds(args), args.pattern)
+    start_picture_scoring(files, _detector(warehouse.spark, args), results, checkpoint, *settings).awaitTermination()
+
+
+def _render(warehouse: Warehouse, args: Arguments) -> None:
+    """Draw the consumer's recorded boxes onto a folder's pictures, into the table rendered_pictures."""
+    files = read_folder(warehouse.spark, args.pictures, args.pattern)
+    rendered, rejected = warehouse.table(schemas.RENDERED_PICTURES), warehouse.table(schemas.REJECTED_FILES)
+    frames.render_detections(files, warehouse.calls.read(), rendered, rejected, _thresholds(args))
 
 
 def _live(warehouse: Warehouse, args: Arguments) -> None:
-    """Keep a live table current from the facts as they are stored."""
-    starts = {
-        schemas.LIVE_SUMMARY: lambda facts, *rest: start_hourly_summary(facts, warehouse.dim_class, *rest),
-        schemas.SLIDING_COUNTS: start_sliding_counts,
-        schemas.DAILY_VISITS: start_presence_sessions,
-    }
-    spec = STORED_TABLES[args.table]
-    query = starts[spec](warehouse.facts.stream(), warehouse.table(spec), warehouse.checkpoint(spec.name), args.trigger)
-    query.awaitTermination()
+    """Keep a live table equal to what the current facts give."""
+    follow_facts(warehouse, STORED_TABLES[args.table], args.trigger).awaitTermination()
+
+
+def _quarantine(warehouse: Warehouse, args: Arguments) -> None:
+    """Move the facts that fail the quality gate out of the fact table."""
+    retention.quarantine_faulty_facts(warehouse, args.now)
+
+
+def _archive(warehouse: Warehouse, args: Arguments) -> None:
+    """Summarise the facts before a cutoff, and move them to an archive."""
+    spec = schemas.ARCHIVED_FACTS
+    archive = Table(warehouse.spark, args.to, spec) if args.to else warehouse.table(spec)
+    retention.archive_old_facts(warehouse, archive, args.cutoff)
 
 
 def _rollup(warehouse: Warehouse, args: Arguments) -> None:
@@ -161,11 +185,12 @@ def _unused(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _export(warehouse: Warehouse, args: Arguments) -> None:
-    """Copy new classes, sources and facts to the database that the environment names."""
+    """Copy the summary and new classes, sources and facts to the database that the environment names."""
     database = Database.from_environment(warehouse.spark)
     if database is None:
         raise SystemExit("set JDBC_URL or POSTGRES_HOST to name a database")
     export.export_to_database(warehouse, database, args.since and Period(args.since))
+    print(f"the database's summary has {export.export_summary(warehouse, database)} rows")
 
 
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
@@ -175,22 +200,30 @@ def _sql(warehouse: Warehouse, args: Arguments) -> None:
 
 def _run(warehouse: Warehouse, args: Arguments) -> None:
     """Set up, publish, consume and roll up a folder of pictures, and print the leaderboard."""
-    files, topic = read_folder(warehouse.spark, args.pictures), _topic(warehouse.spark, args)
-    end_to_end.images_to_report(files, topic, _consumer(warehouse, args)).show(100, truncate=False)
+    files, topic = read_folder(warehouse.spark, args.pictures, args.pattern), _topic(warehouse.spark, args)
+    end_to_end.images_to_report(files, topic, _consumer(warehouse, args), args.pattern).show(100, truncate=False)
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    topic, model, classes, boxes, stream, start = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    names = ("topic", "model", "consumer", "boxes", "stream", "start", "pictures")
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
+    topic, model, consumer, boxes, stream, start, pictures = groups.values()
     topic.add_argument("--topic", default=os.environ.get("KAFKA_TOPIC", DEFAULT_TOPIC))
     topic.add_argument("--kafka", default=os.environ.get("KAFKA_BOOTSTRAP_SERVERS", "localhost:9092"))
     topic.add_argument("--topic-folder", help="keep the topic in this folder instead of Kafka")
+    topic.add_argument("--max-batch-messages", type=int, help="the most that a batch reads from Kafka")
+    topic.add_argument("--max-batch-bytes", type=int, help="the most that a batch reads from a folder topic")
     model.add_argument("--model", default=os.environ.get("MODEL_PATH"), help="an ONNX file; else the stand-in detector")
-    classes.add_argument("--classes", required=True, help="a text file of the model's class names, in order")
+    consumer.add_argument("--classes", help="a text file of class names, in order; else the model's own")
+    consumer.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="the name on every metrics record")
+    consumer.add_argument("--record-from", type=float, default=0.01, help="the weakest candidates to record")
     boxes.add_argument("--confidence", type=float, default=DEFAULT_THRESHOLDS.confidence)
     boxes.add_argument("--iou", type=float, default=DEFAULT_THRESHOLDS.iou)
     stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW}")
     start.add_argument("--start", choices=("earliest", "latest"), default="latest", help="on the first start only")
-    return {"topic": topic, "model": model, "classes": classes, "boxes": boxes, "stream": stream, "start": start}
+    pictures.add_argument("pictures")
+    pictures.add_argument("--pattern", default=PICTURE_PATTERN, help="a glob such as '*.{jpg,png}'")
+    return groups
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -206,15 +239,18 @@ def build_parser() -> argparse.ArgumentParser:
     create = command("setup", _setup)
     create.add_argument("--stream", action="append", help="a further stream to register")
     create.add_argument("--class-name", action="append", help="a further class to register")
-    publish = command("publish", _publish, "topic")
-    publish.add_argument("pictures")
-    publish.add_argument("--stream", default=DEFAULT_STREAM)
-    command("consume", _consume, "topic", "start", "model", "classes", "boxes", "stream")
+    command("publish", _publish, "topic", "pictures").add_argument("--stream", default=DEFAULT_STREAM)
+    command("consume", _consume, "topic", "start", "model", "consumer", "boxes", "stream")
+    command("reconsume", _reconsume, "model", "consumer", "boxes").set_defaults(topic=schemas.REJECTED_FRAMES.name)
     command("dedupe", _dedupe, "topic", "start", "stream")
     command("retry", _retry, "topic").add_argument("reason", nargs="+", help="such as ambiguous_source")
-    command("watch", _watch, "model", "boxes", "stream").add_argument("pictures")
-    live_tables = [spec.name for spec in (schemas.LIVE_SUMMARY, schemas.SLIDING_COUNTS, schemas.DAILY_VISITS)]
-    command("live", _live, "stream").add_argument("table", choices=live_tables)
+    command("watch", _watch, "model", "boxes", "stream", "pictures").add_argument("--max-batch-bytes", type=int)
+    command("render", _render, "boxes", "pictures")
+    command("live", _live, "stream").add_argument("table", choices=[spec.name for spec in LIVE_TABLES])
+    command("quarantine", _quarantine).add_argument("--now", type=time)
+    archive = command("archive", _archive)
+    archive.add_argument("cutoff", type=time)
+    archive.add_argument("--to", help="the archive's folder; else a table of the warehouse")
     hourly = command("rollup", _rollup)
     hourly.add_argument("--now", type=time)
     hourly.add_argument("--lookback-hours", type=float, default=1)
@@ -222,7 +258,8 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("start", type=time)
     backfill.add_argument("end", type=time)
     command("load-facts", _load_facts).add_argument("path")
-    load_calls = command("load-calls", _load_calls, "classes", "boxes")
+    load_calls = command("load-calls", _load_calls, "boxes")
+    load_calls.add_argument("--classes", required=True, help="a text file of the model's class names, in order")
     load_calls.add_argument("path")
     load_calls.add_argument("--register", action="store_true", help="first register the classes and streams in them")
     command("fill-time", _fill_time).add_argument("--since", type=time, help="leave out earlier facts")
@@ -236,7 +273,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--rows", type=int, default=100)
-    command("run", _run, "topic", "model", "classes", "boxes").add_argument("pictures")
+    command("run", _run, "topic", "model", "consumer", "boxes", "pictures")
     return parser
 
 

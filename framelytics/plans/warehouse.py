@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-from contextlib import nullcontext
-from dataclasses import replace
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime, timedelta
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelytics.functions.times import utc_text
-from framelytics.jobs import loading, maintenance, rollup, setup
+from framelytics.functions.times import hour_start, utc_text
+from framelytics.jobs import export, loading, maintenance, retention, rollup, setup
 from framelytics.operators import ingestion, quality, reports, summary
 from framelytics.operators.detections import explode_detections
 from framelytics.plans.snapshot import AS_OF, read_table, read_tables, scratch_table, scratch_warehouse
 from framelytics.runtime import materialize, spread
 from framelytics.schemas import (
+    ARCHIVED_FACTS,
     CURRENT_BOXES,
     DETECTION_EVENTS,
     DETECTION_SUMMARY,
@@ -31,12 +31,14 @@ from framelytics.schemas import (
 )
 from framelytics.sources.database import Database, embedded_database
 from framelytics.sources.tables import Table
+from framelytics.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 RETRY_DELAY = timedelta(minutes=5)
 BACKFILL_START = datetime(2025, 3, 1, tzinfo=UTC)
 BACKFILL_END = datetime(2025, 3, 16, 12, tzinfo=UTC)
+ARCHIVE_CUTOFFS = (datetime(2025, 3, 3, tzinfo=UTC), datetime(2025, 3, 14, tzinfo=UTC))
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +81,17 @@ def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dim_time.read().select("full_ts", "time_id", "hour", "day", "month", "year", "day_of_week")
 
 
-def hourly_rollup(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """The summary after the hourly job. It is unchanged, and the fault is logged, if the gate fails."""
-    warehouse = scratch_warehouse(spark, data_dir, DETECTION_EVENTS, DIM_CLASS, DETECTION_SUMMARY)
+def _roll_up_or_log(warehouse: Warehouse, now: datetime) -> None:
     try:
         _log.info("the summary has %d rows", rollup.hourly_rollup(warehouse, now))
     except quality.DataQualityError as fault:
         _log.error("the summary was not refreshed: %s", fault)
+
+
+def hourly_rollup(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The summary after the hourly job. It is unchanged, and the fault is logged, if the gate fails."""
+    warehouse = scratch_warehouse(spark, data_dir, DETECTION_EVENTS, DIM_CLASS, DETECTION_SUMMARY)
+    _roll_up_or_log(warehouse, now)
     return warehouse.summary.read().select(*DETECTION_SUMMARY.columns)
 
 
@@ -199,18 +205,46 @@ def compact_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.describe_dates(facts)
 
 
-def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dimensions and facts to new database tables, and total what is read back.
+def archive_old_facts(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = ARCHIVE_CUTOFFS, now: datetime = AS_OF
+) -> DataFrame:
+    """Archive up to each cutoff in turn, and show per hour where its facts are and what the summary says of it."""
+    warehouse = scratch_warehouse(spark, data_dir, DETECTION_EVENTS, DIM_CLASS, DETECTION_SUMMARY)
+    archive = scratch_table(spark, ARCHIVED_FACTS)
+    for cutoff in cutoffs:
+        retention.archive_old_facts(warehouse, archive, cutoff, now)
+    hour = hour_start("detected_at").alias("hour_bucket")
+    tallies = (
+        warehouse.facts.read().select(hour, F.lit(1).alias("live_facts")),
+        archive.read().select(hour, F.lit(1).alias("archived_facts")),
+        warehouse.summary.read().selectExpr("hour_bucket", "1 AS summary_rows", "total_count AS summary_count"),
+    )
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    return rows.groupBy("hour_bucket").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
+
+
+def _database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database that the environment names, or else an embedded one."""
+    configured = Database.from_environment(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)
+
 
-    The database is the one that the environment names, or else an embedded one.
-    """
+def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dimensions and facts to new database tables, total every row that is read back, and drop them."""
     specs = (DETECTION_EVENTS, DIM_CLASS, DIM_SOURCE)
     facts, *dimensions = read_tables(spark, data_dir, *specs)
-    configured = Database.from_environment(spark)
-    with nullcontext(configured) if configured else embedded_database(spark) as connected:
-        database = replace(connected, table_prefix=f"copy_{uuid4().hex[:8]}_")
+    with _database(spark) as connected, connected.scratch_tables(*specs) as database:
         for spec, rows in zip(specs, (spread(facts.select(*FACT_COLUMNS)), *dimensions), strict=True):
             database.append(spec, rows)
-        # A task that is lost right after its commit inserts its rows a second time.
-        read_back = [database.read(spec).dropDuplicates([spec.id_column]) for spec in specs]
-        return materialize(reports.fact_inventory(*read_back))
+        return materialize(reports.fact_inventory(*map(database.read, specs)))
+
+
+def export_summary(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The summary as a new database table holds it after an export, a backfill, a roll-up and a second export."""
+    warehouse = scratch_warehouse(spark, data_dir, DETECTION_EVENTS, DIM_CLASS, DETECTION_SUMMARY)
+    with _database(spark) as connected, connected.scratch_tables(DETECTION_SUMMARY) as database:
+        export.export_summary(warehouse, database)
+        rollup.backfill_summary(warehouse, BACKFILL_START, BACKFILL_END, now)
+        _roll_up_or_log(warehouse, now)
+        _log.info("the database's summary has %d rows", export.export_summary(warehouse, database))
+        return materialize(database.read(DETECTION_SUMMARY))

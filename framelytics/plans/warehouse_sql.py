@@ -176,3 +176,16 @@ SELECT source_id, class_id, stream_name, class_name, count(*) AS n_rows,
        sum(confidence) AS confidence_sum
 FROM detection_events LEFT JOIN dim_source USING (source_id) LEFT JOIN dim_class USING (class_id) GROUP BY ALL
 """
+
+ARCHIVED_HOURS = """
+WITH facts AS (
+    SELECT date_trunc('hour', detected_at) AS hour_bucket, count(*) AS n_facts,
+           count(DISTINCT class_name) AS n_classes, count(class_name) AS n_named,
+           min(detected_at) < TIMESTAMPTZ '2025-03-14 00:00:00+00' AS is_old
+    FROM detection_events LEFT JOIN dim_class USING (class_id) GROUP BY 1
+), stored AS (SELECT hour_bucket, count(*) AS n_rows, sum(total_count) AS total FROM detection_summary GROUP BY 1)
+SELECT hour_bucket, if(NOT is_old, n_facts, 0) AS live_facts, if(is_old, n_facts, 0) AS archived_facts,
+       if(is_old, n_classes, coalesce(n_rows, 0)) AS summary_rows,
+       if(is_old, n_named, coalesce(total, 0))::BIGINT AS summary_count
+FROM facts FULL JOIN stored USING (hour_bucket)
+"""

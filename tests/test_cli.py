@@ -47,7 +47,7 @@ def test_from_pictures_to_a_report_step_by_step(run, warehouse):
     run("consume --topic-folder {}/topics --classes {}/classes.txt --start earliest --trigger available-now")
     run("compact")
     run("compact --table run_metrics --since 2025-01-01")
-    assert "/detection_events/version=2/change=append/" in run("unused --keep-versions 1")
+    assert "/detection_events/version=3/change=append/" in run("unused --keep-versions 1")
     assert "detection_summary has 1 rows" in run("rollup")
     assert "|person    |2          |" in run("sql", "SELECT class_name, total_count FROM detection_summary")
     assert tuples(warehouse.facts.read(), "class_id", "source_id") == [(None, 2), (1, 2), (1, 2)]
@@ -66,8 +66,10 @@ def test_upkeep_and_a_live_table(spark, run, warehouse):
     warehouse.facts.append(facts(spark, [fact(1, frame_id="resent"), fact(2, frame_id="resent")]))
     run("live live_summary --trigger available-now")
     run("fill-time --since 2025-03-17")
-    assert "removed 1 facts" in run("clean")
     assert tuples(warehouse.sql("SELECT class_name, total_count FROM live_summary")) == [("person", 2)]
+    assert "removed 1 facts" in run("clean")
+    run("live live_summary --trigger available-now")
+    assert tuples(warehouse.sql("SELECT class_name, total_count FROM live_summary")) == [("person", 1)]
     assert tuples(warehouse.dim_time.read(), "day_of_week") == [("Monday",)]
 
 
@@ -104,3 +106,19 @@ def test_loading_backfilling_and_a_failed_gate(spark, run, warehouse, tmp_path):
     run("backfill 2025-03-17 2025-03-18")
     assert tuples(warehouse.summary.read(), "hour_bucket", "class_name", "total_count") == [(at("17:00"), "trolley", 2)]
     assert "future_timestamps failed on 2 rows" in run("rollup --now 2025-03-17T17:00", status=1)
+    run("quarantine --now 2025-03-17T17:00")
+    assert "has 0 rows" in run("rollup --now 2025-03-17T17:00")
+
+
+def test_a_pattern_and_the_models_own_class_names_from_publishing_to_the_archive(run, warehouse, tmp_path):
+    for name, content in {"_DSC0001.png": RED_SQUARE, "b.png": RED_SQUARE, "empty.png": b""}.items():
+        (tmp_path / "pictures" / name).write_bytes(content)
+    run("publish {}/pictures --topic-folder {}/topics --pattern *.png")
+    run("consume --topic-folder {}/topics --start earliest --trigger available-now --experiment trial")
+    assert tuples(warehouse.sql("FROM rejected_files"), "filename", "reason") == [("empty.png", "bad_image")]
+    assert tuples(warehouse.calls.read(), "filename", "class_names") == [("_DSC0001.png", ["red"]), ("b.png", ["red"])]
+    assert tuples(warehouse.run_metrics.read(), "experiment_name") == [("trial",)]
+    run("render {}/pictures --pattern *.png")
+    assert tuples(warehouse.sql("FROM rendered_pictures"), "filename", "n_boxes") == [("_DSC0001.png", 1), ("b.png", 1)]
+    run("archive 2999-01-01")
+    assert (warehouse.facts.read().count(), warehouse.sql("FROM archived_facts").count()) == (0, 2)

@@ -7,8 +7,10 @@ import pytest
 from framelytics import schemas
 from framelytics.jobs import export, loading, maintenance, setup
 from framelytics.operators.quality import check_row_constraints
+from framelytics.plans.warehouse import database_round_trip
 from framelytics.sources.database import Database, embedded_database
 from framelytics.sources.tables import Period
+from tests.awkward import write_snapshot
 from tests.building import NOW, at, box, call, calls, dim_class, dim_source, fact, facts, frame, vocabulary
 from tests.comparing import tuples
 
@@ -174,6 +176,33 @@ def test_an_export_adds_only_what_the_database_lacks(spark, with_dimensions):
         assert tuples(database.read(schemas.DIM_SOURCE)) == tuples(dim_source(spark))
 
 
+def test_the_exported_summary_follows_changed_hours_whole_or_not_at_all(spark, warehouse, monkeypatch):
+    spec = schemas.DETECTION_SUMMARY
+
+    def store(*rows):
+        values = [{"summary_id": n, "hour_bucket": at(hour), "class_name": name} for n, hour, name in rows]
+        warehouse.summary.rewrite(lambda _: frame(spark, spec, values))
+        return tuples(warehouse.summary.read(), *spec.columns)
+
+    with embedded_database(spark) as database:
+        before = store((1, "08:00", None), (2, "09:00", "fox"), (3, "10:00", "gone"))
+        assert export.export_summary(warehouse, database) == 3
+        after, append = store((1, "08:00", None), (2, "09:00", "fox "), (4, "11:00", "東")), Database.append
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="twice"):
+            patch.setattr(Database, "append", lambda self, own, rows: append(self, own, rows.union(rows)))
+            export.export_summary(warehouse, database)
+        assert tuples(database.read(spec)) == before
+        assert export.export_summary(warehouse, database) == export.export_summary(warehouse, database) == 3
+        assert tuples(database.read(spec)) == after
+
+
+def test_the_round_trip_shows_doubled_rows(spark, tmp_path, monkeypatch):
+    tables = {schemas.DETECTION_EVENTS: [fact(1)], schemas.DIM_CLASS: [], schemas.DIM_SOURCE: []}
+    append = Database.append
+    monkeypatch.setattr(Database, "append", lambda self, spec, rows: append(self, spec, rows.union(rows)))
+    assert tuples(database_round_trip(spark, write_snapshot(tmp_path, tables)), "n_rows") == [(2,)]
+
+
 def test_a_database_is_named_by_the_environment(spark):
     # These credentials are made up for the test.
     postgres = {"POSTGRES_HOST": "db", "POSTGRES_USER": "reader", "POSTGRES_PASSWORD": "made-up"}
