@@ -20,9 +20,9 @@ UNREGISTERED_NAMES = (
 
 def known_classes(vocabulary: DataFrame) -> list[range]:
     """The class indexes of a vocabulary of any size, as unbroken runs. A model's own numbering is one run."""
-    indexes = vocabulary.select("cls").dropna().distinct()
-    steps = indexes.selectExpr("inline(array(struct(cls, 1 AS step), struct(cls + 1 AS cls, -1 AS step)))")
-    edges = sorted(cls for cls, _ in steps.groupBy("cls").agg(F.sum("step").alias("net")).where("net != 0").collect())
+    sides = "inline(array(struct(cls, true AS opens), struct(cls + 1 AS cls, false AS opens)))"
+    places = vocabulary.where("cls IS NOT NULL").selectExpr(sides).groupBy("cls")
+    edges = sorted(cls for cls, _ in places.agg(F.expr("min(opens) = max(opens) AS edge")).where("edge").collect())
     return [range(start, stop) for start, stop in zip(edges[::2], edges[1::2], strict=True)]
 
 

@@ -151,4 +151,4 @@ def test_recorded_calls_and_a_retry_account_for_every_sample_message(spark, data
 
 def test_a_vocabulary_can_have_any_size_and_gaps(spark):
     indexes = spark.range(200_000).where("id != 7").toDF("cls")
-    assert known_classes(indexes) == [range(7), range(8, 200_000)]
+    assert known_classes(indexes.union(indexes.limit(3))) == [range(7), range(8, 200_000)]
