@@ -81,13 +81,14 @@ def test_a_consumer_behind_the_dedupe_stream_stores_a_resent_frame_once(spark, r
     assert tuples(warehouse.facts.read(), "frame_id") == [("b",), ("frame",)]
 
 
-def test_a_quarantined_frame_is_stored_once_its_cause_is_fixed(spark, run, warehouse, tmp_path):
+@pytest.mark.parametrize("retry", ["retry ambiguous_source --topic-folder {}/topics", "reconsume"])
+def test_a_quarantined_frame_is_stored_once_its_cause_is_fixed(spark, run, warehouse, tmp_path, retry):
     FolderTopic(spark, tmp_path / "topics").publish(topic_records(spark, [payload(stream="twice"), b"junk"]))
     warehouse.dim_source.append(dim_source(spark))
     consume = "consume --topic-folder {}/topics --classes {}/classes.txt --start earliest --trigger available-now"
     run(consume)
     warehouse.dim_source.rewrite(lambda sources: sources.where("source_id != 3"))
-    run("retry ambiguous_source --topic-folder {}/topics")
+    run(retry)
     run(consume)
     assert tuples(warehouse.facts.read(), "source_id") == [(2,)]
     assert tuples(warehouse.rejected_frames.read(), "reason") == [("bad_json",)]
