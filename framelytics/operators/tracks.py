@@ -7,6 +7,7 @@ camera or track has to fit into one task, the work has three steps:
 1. Identical boxes are merged, and the rest are shuffled into short time slices that overlap. A
    slice that is crowded all the same is cut into shares.
 2. Each task sweeps its slices in time order, a batch at a time, and labels the pieces of tracks.
+   Only boxes that share a cell of a grid are compared.
 3. Boxes that were seen twice, at the edge of a slice or batch, join the pieces into tracks.
 """
 
@@ -35,6 +36,7 @@ from framelytics.schemas import FRAME_SIZE
 _BOX = ("source_id", "class_id", "detected_at", *CORNERS)
 _SLICE = ("slice", "source_id", "class_id", "share")
 _PAIRS_PER_STEP = 1 << 15
+_CELLS_PER_BOX = 2
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,34 @@ class LinkRule:
 DEFAULT_LINK_RULE = LinkRule()
 
 
-def _sweep_clock(boxes: pa.RecordBatch, max_gap: int) -> np.ndarray:
-    """A rising time for sorted boxes, on which different slices lie too far apart to be linked."""
-    steps = np.diff(boxes["detected_at"].cast(pa.int64()).to_numpy())
-    for name in _SLICE:
-        steps[np.diff(boxes[name].to_numpy()) != 0] = max_gap + 1
-    return np.concatenate([[0], np.cumsum(steps)])
+def _sweep_clock(times: np.ndarray, keys: list[np.ndarray], max_gap: int) -> np.ndarray:
+    """A rising time for boxes sorted by keys and time, on which different keys lie too far apart to be linked."""
+    steps = np.diff(times, prepend=times[:1])
+    for key in keys:
+        steps[np.diff(key, prepend=key[:1]) != 0] = max_gap + 1
+    return np.cumsum(steps)
+
+
+def _into_cells(corners: list[np.ndarray], min_iou: Fraction) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The position of a box for each grid cell that its core touches, in order of cell, and those cells.
+
+    Linked boxes overlap by over ``min_iou / (1 + min_iou)`` of their summed widths, and so of their
+    heights. With that share cut from every side, their cores still meet. The grid is the finest
+    that makes few copies, and leaves out boxes without area.
+    """
+    low, high = np.stack(corners[:2]), np.stack(corners[2:])
+    boxes = np.flatnonzero((low < high).all(axis=0))
+    low, high = (side[:, boxes] - low.min() for side in (low, high))
+    margin = (high - low) * min_iou.numerator // (min_iou.numerator + min_iou.denominator)
+    low, high = low + margin, high - margin
+    while (high - low + 1.0).prod(axis=0).sum() > _CELLS_PER_BOX * boxes.size:
+        low, high = low >> 1, high >> 1
+    columns, rows = high - low + 1
+    copies = columns * rows
+    box = np.repeat(np.arange(boxes.size), copies)
+    cells = low[:, box] + np.divmod(np.arange(box.size) - (np.cumsum(copies) - copies)[box], rows[box])
+    order = np.lexsort(cells)
+    return boxes[box[order]], list(cells[:, order])
 
 
 def _pairs_in_reach(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,15 +96,24 @@ def _pairs_in_reach(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.nda
         a, first = a[unfinished], (first + counts)[unfinished]
 
 
+def _neighbours(
+    clock: np.ndarray, corners: list[np.ndarray], max_gap: int, min_iou: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of boxes that share a cell and follow each other within ``max_gap``. No link is missing."""
+    box, cells = _into_cells(corners, min_iou)
+    clock = _sweep_clock(clock[box], cells, max_gap)
+    first, end = (np.searchsorted(clock, clock + gap, "right") for gap in (0, max_gap))
+    return ((box[a], box[b]) for a, b in _pairs_in_reach(first, end))
+
+
 def _link(clock: np.ndarray, corners: list[np.ndarray], rule: LinkRule) -> np.ndarray:
     """For each box, the position of the first box that a chain of links connects it with."""
     x1, y1, x2, y2 = corners
     area = (x2 - x1) * (y2 - y1)
     threshold = Fraction(str(rule.min_iou))
     labels = np.arange(clock.size)
-    end = np.searchsorted(clock, clock + micros(rule.max_gap), "right")
-    for a, b in _pairs_in_reach(np.searchsorted(clock, clock, "right"), end):
-        open_pair = (labels[a] != labels[b]) & (x1[a] < x2[b]) & (x1[b] < x2[a])
+    for a, b in _neighbours(clock, corners, micros(rule.max_gap), threshold):
+        open_pair = labels[a] != labels[b]
         i, j = a[open_pair], b[open_pair]
         width = np.minimum(x2[i], x2[j]) - np.maximum(x1[i], x1[j])
         height = np.minimum(y2[i], y2[j]) - np.maximum(y1[i], y1[j])
@@ -97,7 +130,8 @@ def _with_columns(boxes: pa.RecordBatch, **values: np.ndarray) -> pa.RecordBatch
 def _label_batch(boxes: pa.RecordBatch, rule: LinkRule) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The boxes with ``piece`` set to the lowest id linked with each, and echoes of the last ones."""
     max_gap = micros(rule.max_gap)
-    clock = _sweep_clock(boxes, max_gap)
+    times = boxes["detected_at"].cast(pa.int64()).to_numpy()
+    clock = _sweep_clock(times, [boxes[name].to_numpy() for name in _SLICE], max_gap)
     labels = _link(clock, [boxes[name].to_numpy() for name in CORNERS], rule)
     ids = boxes["detection_id"].to_numpy()
     lowest_id = ids.copy()

@@ -1,11 +1,13 @@
 """Connected components, and tracks that cross the edges of slices and batches."""
 
 import random
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from framelytics.operators.components import connected_components
-from framelytics.operators.tracks import hourly_object_counts, line_crossings, object_tracks
+from framelytics.operators.tracks import _neighbours, hourly_object_counts, line_crossings, object_tracks
 from framelytics.plans import scenes, scenes_sql
 from framelytics.runtime import session_settings
 from framelytics.schemas import DETECTION_EVENTS
@@ -58,3 +60,26 @@ def test_crowded_instants_are_split_without_losing_a_link(spark, tmp_path, secon
     rows = [fact(n, time, (pick(600), pick(600), 16.0, 16.0)) for n, time in enumerate(times)]
     folder = write_snapshot(tmp_path, {DETECTION_EVENTS: rows})
     assert_matches_sql(scenes.object_tracks(spark, folder), scenes_sql.OBJECT_TRACKS, folder)
+
+
+def compared_pairs(clock, low, high, min_iou):
+    return {pair for a, b in _neighbours(clock, [*low, *high], 2, min_iou) for pair in zip(a.tolist(), b.tolist())}
+
+
+@pytest.mark.parametrize("min_iou", [Fraction(0), Fraction(9, 20), Fraction(4, 5)])
+@pytest.mark.parametrize("longest", [4, 40, 4000])
+def test_the_grid_keeps_every_linked_pair_together(min_iou, longest):
+    draw = np.random.default_rng(longest)
+    clock, low = np.sort(draw.integers(0, 6, 700)), draw.integers(-10, 10, (2, 700))
+    high = low + draw.integers(-1, longest, (2, 700))
+    sides = np.minimum(high[:, :, None], high[:, None]) - np.maximum(low[:, :, None], low[:, None])
+    shared, area = sides.clip(0).prod(axis=0), (high - low).prod(axis=0)
+    similar = shared * min_iou.denominator > (area[:, None] + area - shared) * min_iou.numerator
+    linked = set(zip(*np.nonzero(similar & (shared > 0) & np.isin(clock - clock[:, None], [1, 2]))))
+    assert set() != linked <= compared_pairs(clock, low, high, min_iou)
+
+
+def test_a_crowd_is_compared_only_with_its_neighbours():
+    low = np.random.default_rng(0).integers(0, 64_000, (2, 6000))
+    assert len(compared_pairs(np.arange(6000) // 2000, low, low + 1600, Fraction(9, 20))) < 5 * 6000
+    assert not compared_pairs(np.arange(6000), low, low, Fraction(9, 20))
