@@ -12,16 +12,22 @@ from contextlib import contextmanager
 from functools import wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import accumulate
 from typing import TypeVar
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from framelytics.sources.paths import OwnFolder, SharedPath
 
 T = TypeVar("T")
 
 BATCH_BYTES_PER_CORE = 32 << 20
+ROW_NUMBER = "row_no"
+
+# monotonically_increasing_id() counts the rows of a task in this many bits, below the task's number.
+_ROW_BITS = 33
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -110,6 +116,22 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
         folder.remove()
 
 
+@contextmanager
+def numbered(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[tuple[DataFrame, int]]:
+    """Like ``materialized``, with a ``row_no`` from 0 that has no gaps. Also yields the number of rows."""
+    seen, task = Observation(), f"shiftright({ROW_NUMBER}, {_ROW_BITS})"
+    placed = rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+    placed = placed.observe(seen, F.expr("count(*) AS rows"), F.expr(f"nvl(max({ROW_NUMBER}), -1) + 1 AS span"))
+    with materialized(placed, spark) as staged:
+        total = seen.get["rows"]
+        if seen.get["span"] != total:
+            sizes = dict(staged.groupBy(F.expr(task)).count().collect())
+            firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=0)
+            first = f"array({', '.join(f'{number}L' for number in firsts)})[int({task})]"
+            staged = staged.withColumn(ROW_NUMBER, F.expr(f"{first} + {ROW_NUMBER} % {1 << _ROW_BITS}"))
+        yield staged, total
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -19,14 +19,13 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial, reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from framelytics.functions.times import as_utc, utc_date
-from framelytics.runtime import materialized, write_parquet
+from framelytics.runtime import ROW_NUMBER, materialized, numbered, write_parquet
 from framelytics.schemas import TableSpec
 from framelytics.sources.paths import OwnFolder, SharedPath
 
@@ -34,8 +33,6 @@ DATE_COLUMN = "event_date"
 
 _MANIFEST = "_manifest.json"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-# monotonically_increasing_id() counts the rows of a task in this many bits, below the task's number.
-_ROW_BITS = 33
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -258,6 +255,18 @@ class Table:
         rows = self._conform(rows)
         self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), batch=batch)
 
+    def with_new_ids(self, rows: DataFrame, count: int) -> DataFrame:
+        """Reserve ``count`` ids, and give one to each row that has none, by its distinct ``row_no`` below that count.
+
+        For rows that are ``numbered`` already, this spares the extra write that ``assign_ids`` needs.
+        """
+        if not count:
+            return rows
+        with self._pending() as pending:
+            reserved = self._publish(pending, lambda now, _: replace(now, highest_id=self._highest_id(now) + count))
+        key, new = self.spec.id_column, F.col(ROW_NUMBER) + (reserved.highest_id - count + 1)
+        return rows.withColumn(key, F.coalesce(key, new) if key in rows.columns else new)
+
     def _stored_ddl(self) -> str:
         divided = f", {DATE_COLUMN} date" if self.spec.divided_by else ""
         return f"{self.spec.ddl}, version bigint, change string{divided}"
@@ -284,10 +293,10 @@ class Table:
         return rows.selectExpr(*(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in declared))
 
     def _write(self, rows: DataFrame, change: _Change, audit: Callable[[DataFrame], None] | None = None) -> None:
-        numbered = self._with_new_ids(rows) if change.assigns_ids else nullcontext(rows)
-        with numbered as rows, self._pending() as pending:
+        staging = numbered(self._conform(rows), self.spark) if change.assigns_ids else nullcontext((rows, 0))
+        with staging as (rows, n_ids), self._pending() as pending:
             files = pending / f"change={change.kind}"
-            subfolders, highest_written = self._write_files(rows, files)
+            subfolders, highest_written = self._write_files(self.with_new_ids(rows, n_ids), files)
             # Only attached files can bring in rows without a time, and a rewrite must not lose those.
             if change.kind == "append" and any(name.endswith(_NO_DATE) for name in subfolders):
                 raise ValueError(f"{self.spec.name}.{self.spec.divided_by} must not be null")
@@ -308,27 +317,6 @@ class Table:
             if subfolders or change.replaces or change.batch or not self.exists():
                 self._publish(pending, updated)
 
-    @contextmanager
-    def _with_new_ids(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Set the rows down, reserve as many ids, and hand each task its stretch. No writer has to start again."""
-        key, seen = self.spec.id_column, Observation()
-        placed = self._conform(rows).withColumn("place", F.monotonically_increasing_id())
-        placed = placed.observe(seen, F.expr("count(*) AS rows"), F.expr("nvl(max(place), -1) + 1 AS span"))
-        with materialized(placed, self.spark) as staged:
-            total, task = seen.get["rows"], f"shiftright(place, {_ROW_BITS})"
-            sizes = {0: total} if seen.get["span"] == total else dict(staged.groupBy(F.expr(task)).count().collect())
-            firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=self._reserve_ids(total))
-            first = f"array({', '.join(f'{number}L' for number in firsts)})[int({task})]"
-            yield staged.withColumn(key, F.expr(f"coalesce({key}, {first} + place % {1 << _ROW_BITS})"))
-
-    def _reserve_ids(self, count: int) -> int:
-        """The first of ``count`` consecutive ids that no other writer will get."""
-        if not count:
-            return 0
-        with self._pending() as pending:
-            reserved = self._publish(pending, lambda now, _: replace(now, highest_id=self._highest_id(now) + count))
-        return reserved.highest_id - count + 1
-
     def _write_files(self, rows: DataFrame, folder: SharedPath) -> tuple[list[str], int]:
         """Write ``rows``, and return the subfolders that hold them and their highest id."""
         spec = self.spec
