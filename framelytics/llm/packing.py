@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Mapping
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ CAPACITY = 2048
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "n_slots", "per_sequence", "first_sequence", "first_offset")
 _BROADCAST_ROWS = 1_000_000
-_FEWEST_SALTS = 256
+_SHARES_PER_TASK = 8
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
@@ -67,33 +67,49 @@ def _slots(plan: Counter[Configuration]) -> list[tuple[int, ...]]:
     return slots
 
 
-def _slot_table(spark: SparkSession, slots: list[tuple[int, ...]]) -> DataFrame:
-    columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    return _hinted(spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns)))), len(slots))
+def _plan_table(spark: SparkSession, rows: list[tuple[int, ...]], *names: str) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    table = spark.createDataFrame(pa.table(dict(zip(names, columns))))
+    return F.broadcast(table) if len(rows) <= _BROADCAST_ROWS else table
 
 
-def _hinted(rows: DataFrame, most_rows: int) -> DataFrame:
-    return F.broadcast(rows) if most_rows <= _BROADCAST_ROWS else rows
+def split_lengths(histogram: Mapping[int, int], shares: int) -> list[tuple[int, int, int]]:
+    """Each length with its first group and its number of groups, so that none has over a share of all tokens.
+
+    However large the corpus, there are at most as many groups as lengths and ``shares`` together.
+    """
+    total = sum(length * count for length, count in histogram.items())
+    salts = [-(-length * count * shares // total) for length, count in histogram.items()]
+    return list(zip(histogram, accumulate(salts, initial=0), salts))
+
+
+def _group_bases(grouped: DataFrame) -> list[tuple[int, int]]:
+    """For each group, how many pieces of its length the groups before it hold."""
+    bases, numbered = [], Counter()
+    for group, length, count in sorted(grouped.groupBy("group", "length").count().collect()):
+        bases.append((group, numbered[length]))
+        numbered[length] += count
+    return bases
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """The rows of ``cut_pieces`` with a ``sequence_id`` and an ``offset`` in it. ``pieces`` is read twice.
+    """The rows of ``cut_pieces`` with a ``sequence_id`` and an ``offset`` in it. ``pieces`` is read three times.
 
-    Only the histogram of lengths leaves the executors. The plan numbers the places for each length,
-    and the n-th piece of that length takes the n-th place. Pieces are numbered within salted groups,
-    because one length may be that of most pieces.
+    Only counts leave the executors. The plan numbers the places for each length, and the n-th piece
+    of that length takes the n-th place. One length may be that of most pieces, so pieces are numbered
+    within the salted groups of ``split_lengths``.
     """
     spark = pieces.sparkSession
-    salts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
-    counts = materialize(salted.groupBy("length", "salt").count())
-    histogram = dict(counts.groupBy("length").sum("count").collect())
-
-    earlier_salts = Window.partitionBy("length").orderBy("salt")
-    bases = counts.select("length", "salt", (F.sum("count").over(earlier_salts) - F.col("count")).alias("base"))
-    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "ids")) - 1
-    ranked = salted.withColumn("in_group", in_group).join(_hinted(bases, len(histogram) * salts), ["length", "salt"])
-    slotted = ranked.join(_slot_table(spark, _slots(plan_sequences(histogram, capacity))), "length")
+    histogram = dict(sorted(pieces.groupBy("length").count().collect()))
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_TASK
+    splits = _plan_table(spark, split_lengths(histogram, shares), "length", "first_group", "salts")
+    group = F.col("first_group") + F.pmod(F.xxhash64("doc_id", "piece"), "salts")
+    grouped = pieces.join(splits, "length").select(*pieces.columns, group.alias("group"))
+
+    bases = _plan_table(spark, _group_bases(grouped), "group", "base")
+    slots = _plan_table(spark, _slots(plan_sequences(histogram, capacity)), *_SLOT_COLUMNS)
+    in_group = F.row_number().over(Window.partitionBy("group").orderBy("doc_id", "piece", "ids")) - 1
+    slotted = grouped.withColumn("in_group", in_group).join(bases, "group").join(slots, "length")
     slotted = slotted.selectExpr("*", "base + in_group - first_rank AS slot").where("slot >= 0 AND slot < n_slots")
     return slotted.selectExpr(
         *pieces.columns,

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from framelytics.llm import queries
-from framelytics.llm.packing import assemble_sequences, pack_documents
+from framelytics.llm.packing import assemble_sequences, pack_documents, split_lengths
 from framelytics.llm.packing_plan import add_best_fit, plan_sequences, round_to_whole, solve_fractional
 from tests.comparing import in_order, records
 from tests.llm.corpora import ODD_TEXTS, numbered, plain_ids, prose, sample_rows, table
@@ -55,6 +55,15 @@ def test_the_rounded_program_places_nearly_everything():
     assert planned < 0.96 * add_best_fit(Counter(), Counter(histogram), 256).total()
 
 
+@given(st.dictionaries(st.integers(1, 2048), st.integers(1, 9) | st.integers(1, 10**12)), st.integers(1, 500))
+def test_groups_are_small_and_their_number_does_not_grow_with_the_corpus(histogram, shares):
+    splits, total = split_lengths(histogram, shares), sum(length * count for length, count in histogram.items())
+    groups = [group for _, first, salts in splits for group in range(first, first + salts)]
+    assert len(set(groups)) == len(groups) <= len(histogram) + shares
+    assert [length for length, _, _ in splits] == list(histogram)
+    assert all(length * histogram[length] * shares <= total * salts for length, _, salts in splits)
+
+
 @pytest.mark.parametrize("capacity", [1, 64])
 def test_odd_documents_keep_all_their_ids(spark, capacity):
     texts = [*ODD_TEXTS, prose(1, 300 * capacity), "a" + " a" * 62, "a" + " a" * 63, *["same"] * 300]
