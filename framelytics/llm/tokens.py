@@ -1,13 +1,16 @@
 """Turning batches of texts into token ids with a ``tokenizers`` vocabulary.
 
 Most words of a corpus have been seen before. Texts are therefore cut into fragments at places that
-no token spans, and each worker remembers the ids of the fragments that it has met.
+no token spans, and each worker remembers the ids of the fragments that it has met. A new
+fragment that is one plain word goes straight to the tokenizer's model, as there is nothing to split.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,7 +31,10 @@ ID_TYPE = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 256 << 20
 _REMEMBERED_FRAGMENTS = 800_000
 _REMEMBERED_LENGTH = 32
-_FRAGMENTS_PER_CALL = 4096
+
+# Latin and Cyrillic letters that are normalized alike whichever of them stand beside each other.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+_PLAIN_CHARACTERS = [" ", *filter(_PLAIN_WORD.fullmatch, map(chr, range(ord("я") + 1)))]
 
 # Normalizers and pre-tokenizers under which fragments are known to encode as they do in a whole text.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -44,13 +50,16 @@ _DIVISIBLE = (
 )
 # The first bytes of white space beyond ASCII in UTF-8, and of special tokens.
 _UNSAFE_AFTER_SPACE = b"\xc2\xe1\xe2\xe3<"
+# What ends a word, apart from the signs that names of special tokens use.
+_STOPS = {*string.punctuation, "\n"} - set("<>|_/")
+_IS_STOP = np.isin(np.arange(256), list(map(ord, _STOPS)))
 
 
 def _is_divisible(definition: dict) -> bool:
     def is_plain_marker(token: dict) -> bool:
         name = token["content"]
         flexible = token["single_word"] or token["lstrip"] or token["rstrip"] or token["normalized"]
-        return name.startswith("<") and not flexible and not set(name) & set(" ,.\n")
+        return name.startswith("<") and not flexible and not set(name) & {" ", *_STOPS}
 
     steps = definition["normalizer"], definition["pre_tokenizer"]
     return steps in _DIVISIBLE and all(map(is_plain_marker, definition["added_tokens"]))
@@ -64,11 +73,17 @@ def _fragment_starts(data: np.ndarray) -> np.ndarray:
         solid &= data != byte
     cuts = np.zeros(data.size + 1, bool)
     cuts[:-2] = (data[:-1] == 0x20) & solid[1:]
-    cuts[1:-1] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    cuts[1:-1] |= letter[:-1] & _IS_STOP.take(data[1:])
     cuts[2:-1] |= solid[:-2] & (data[:-2] < 0x7F) & (data[1:-1] == ord("\n")) & letter[2:]
     return cuts
 
 
+def _spelling(tokenizer: Tokenizer, character: str) -> str:
+    """What the tokenizer's model is given for a character of a plain word."""
+    normalized = tokenizer.normalizer.normalize_str(character) if tokenizer.normalizer else character
+    return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+
+
 class _Encoder:
     def __init__(self, definition: str, literal_markers: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -77,22 +92,26 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_markers
         self._divisible = _is_divisible(json.loads(definition))
+        self._model = self._tokenizer.model
+        self._spellings = {ord(c): _spelling(self._tokenizer, c) for c in _PLAIN_CHARACTERS if self._divisible}
         self._known: dict[str, bytes] = {}
 
+    def _learn(self, fragment: str) -> bytes:
+        if self._divisible and _PLAIN_WORD.fullmatch(fragment):
+            ids = [token.id for token in self._model.tokenize(fragment.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids
+        packed = array("I", ids).tobytes()
+        if len(fragment) <= _REMEMBERED_LENGTH:
+            self._known[fragment] = packed
+        return packed
+
     def _ids_of(self, fragments: list[str]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_FRAGMENTS:
             # The fragments met first are mostly the common ones.
             self._known = dict(islice(self._known.items(), _REMEMBERED_FRAGMENTS * 3 // 4))
-        ids = list(map(self._known.get, fragments))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[first : first + _FRAGMENTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([fragments[i] for i in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if len(fragments[place]) <= _REMEMBERED_LENGTH:
-                    self._known[fragments[place]] = ids[place]
-        return ids
+        known = list(map(self._known.get, fragments))
+        return [self._learn(fragment) if ids is None else ids for fragment, ids in zip(fragments, known)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)

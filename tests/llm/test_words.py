@@ -10,6 +10,7 @@ from framelytics.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, plain_ids, plain_tokenizer, words_of
 
 BITS = [*" \t\n\r\x0b\x00\x1c\x7f\x85\u00a0\u1680\u2003\u3000.,'<1aZéΣ\u0301😀", "'s", "the", "<|endoftext|>", "y" * 20]
+BITS += [*';!)"#-_|stÀßÿЙя×', "'ll"]
 TEXTS = st.lists(st.lists(st.sampled_from(BITS), max_size=25).map("".join), min_size=1, max_size=6)
 
 
@@ -41,6 +42,12 @@ def test_fragments_encode_as_whole_texts_do(spark, name, monkeypatch):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_pair_of_plain_letters_encodes_as_in_the_whole_tokenizer(spark, name):
+    texts = [lead + a + b for lead in ("", " ") for a in tokens._PLAIN_CHARACTERS for b in tokens._PLAIN_CHARACTERS]
+    assert encoded(Vocabulary.from_file(spark, vocabulary_path(name), end_id=7), texts) == plain_ids(name, texts, 7)
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts(spark, tmp_path):
     plain = plain_tokenizer("byte_bpe_50k.json")
     definition = plain.to_str().replace('"add_prefix_space":false', '"add_prefix_space":true')
