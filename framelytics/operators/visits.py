@@ -8,16 +8,12 @@ visits are kept in a table instead, cut at midnight so that a batch touches only
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.functions.times import DAY, micros, micros_between, micros_into, time_slot, utc_date
 from framelytics.schemas import DAILY_VISITS
-from framelytics.sources.tables import Batch, Table
-from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
 MAX_PAUSE = timedelta(seconds=30)
 
@@ -61,23 +57,13 @@ def slot_spans(facts: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
     return _one_span_each(instants.groupBy(*_SUBJECT, utc_date("first_seen"), time_slot("first_seen", max_pause)))
 
 
-def join_up_visits(stored: DataFrame, new: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    return _merge_spans(stored.unionByName(new), max_pause, utc_date("first_seen"))
-
-
-def start_presence_sessions(
-    facts: DataFrame, visits: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER, max_pause: timedelta = MAX_PAUSE
-) -> StreamingQuery:
-    """Keep a ``DAILY_VISITS`` table from a stream of facts."""
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        visits.merge(slot_spans(rows, max_pause), partial(join_up_visits, max_pause=max_pause), batch=batch)
-
-    return start_batches(facts.select(*_SUBJECT, "detected_at", "confidence"), store, checkpoint, trigger)
+def join_up_visits(spans: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """Each day's visits, from spans that may overlap."""
+    return _merge_spans(spans, max_pause, utc_date("first_seen"))
 
 
 def presence_sessions(daily_visits: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """Whole visits, open ones included. Only those close to a midnight need to be merged."""
-    visits, pause = daily_visits.select(*DAILY_VISITS.columns), micros(max_pause)
+    """Whole visits, open ones included. Only those close to a midnight are merged across days."""
+    visits, pause = join_up_visits(daily_visits, max_pause), micros(max_pause)
     near_midnight = (micros_into("first_seen", DAY) <= pause) | (micros_into("last_seen", DAY) >= micros(DAY) - pause)
     return visits.where(~near_midnight).unionByName(_merge_spans(visits.where(near_midnight), max_pause, F.lit(0)))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from framelytics.functions.times import DAY, time_slot, utc_date
 from framelytics.jobs.maintenance import drop_repeated_sources
+from framelytics.operators.visits import presence_sessions
+from framelytics.operators.windows import add_up_windows
 from framelytics.plans.frames import STAND_IN_DETECTOR
 from framelytics.plans.snapshot import (
     AS_OF,
@@ -43,7 +45,7 @@ from framelytics.schemas import (
     UNIQUE_FRAMES,
     UNSCORED_FRAMES,
 )
-from framelytics.streaming import aggregates, pictures, sessions, unique, unscored
+from framelytics.streaming import aggregates, pictures, unique, unscored
 from framelytics.streaming.batches import AVAILABLE_NOW
 from framelytics.streaming.consumer import Consumer, consumed_offsets
 from framelytics.streaming.replay import NO_DELAY, Recording, replay
@@ -198,15 +200,15 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per camera over 15 minutes, moving every 5 minutes."""
     facts, counts = _recorded_facts(spark, data_dir, "source_id"), scratch_table(spark, SLIDING_COUNTS)
     replay(aggregates.start_sliding_counts(facts.stream(), counts, scratch_checkpoint(spark), NO_DELAY), facts)
-    return counts.read().select("window_start", "source_id", "window_end", "total", "avg_confidence")
+    return add_up_windows(counts.read()).select("window_start", "source_id", "window_end", "total", "avg_confidence")
 
 
 def stream_presence_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods during which a camera sees a class."""
     facts = _recorded_facts(spark, data_dir, "source_id", "class_id")
     visits = scratch_table(spark, DAILY_VISITS)
-    replay(sessions.start_presence_sessions(facts.stream(), visits, scratch_checkpoint(spark), NO_DELAY), facts)
-    return sessions.presence_sessions(visits.read())
+    replay(aggregates.start_presence_sessions(facts.stream(), visits, scratch_checkpoint(spark), NO_DELAY), facts)
+    return presence_sessions(visits.read())
 
 
 def stream_camera_status(spark: SparkSession, data_dir: str) -> DataFrame:

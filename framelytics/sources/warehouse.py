@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from framelytics import schemas
+from framelytics.operators.visits import join_up_visits
+from framelytics.operators.windows import add_up_windows
 from framelytics.schemas import TableSpec
 from framelytics.sources.tables import Table
 
 STORED_TABLES = {spec.name: spec for spec in (*schemas.STAR_SCHEMA, *schemas.LOGS, *schemas.DERIVED)}
+# The tables to which streams append partial results, and what makes whole rows of those.
+MERGED_ON_READ = {schemas.SLIDING_COUNTS: add_up_windows, schemas.DAILY_VISITS: join_up_visits}
 
 
 class Warehouse:
@@ -41,7 +45,8 @@ class Warehouse:
     def register_views(self, *specs: TableSpec) -> None:
         """Name tables, as they are now, for ``spark.sql``. By default, all that exist."""
         for spec in specs or [spec for spec in STORED_TABLES.values() if self.table(spec).exists()]:
-            self.table(spec).read().createOrReplaceTempView(spec.name)
+            rows = self.table(spec).read()
+            (MERGED_ON_READ[spec](rows) if spec in MERGED_ON_READ else rows).createOrReplaceTempView(spec.name)
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the tables' current rows."""

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, kept_boxes
-from framelytics.functions.numbers import confidence_units, unrounded_mean_confidence
-from framelytics.functions.times import micros
 from framelytics.operators.dimensions import join_classes
 from framelytics.operators.summary import hourly_totals
+from framelytics.operators.visits import MAX_PAUSE, join_up_visits, slot_spans
+from framelytics.operators.windows import SLIDE, SLIDES_PER_WINDOW, add_up_windows, window_sums
 from framelytics.sources.tables import Batch, Table
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
 
-SLIDE = timedelta(minutes=5)
-SLIDES_PER_WINDOW = 3
+FOLD_EVERY = 100
 
 # These streams shuffle and keep one row per group, not per event, and every partition costs files in each batch.
 _STATE_PARTITIONS = 4
@@ -67,26 +68,16 @@ def start_camera_status(
     return start_batches(cameras, store, checkpoint, trigger, _STATE_PARTITIONS)
 
 
-def add_up_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.drop("avg_confidence")
-        .unionByName(new)
-        .groupBy("window_start", "window_end", "source_id")
-        .agg(F.sum("total").alias("total"), F.sum("confidence_units").alias("confidence_units"))
-        .withColumn("avg_confidence", unrounded_mean_confidence("confidence_units", "total"))
-    )
-
+def add_partial_results(
+    table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: Batch, fold_every: int = FOLD_EVERY
+) -> None:
+    """Append ``merge(rows)``, at a cost that does not depend on what is stored. Readers merge again.
 
-def window_sums(facts: DataFrame, slide: timedelta = SLIDE, slides_per_window: int = SLIDES_PER_WINDOW) -> DataFrame:
-    """Sums per camera and window. Facts are summed per slide before they are copied into their windows."""
-    step, length = (f"{micros(slide) * slides} microseconds" for slides in (1, slides_per_window))
-    return (
-        facts.groupBy("source_id", F.window("detected_at", step).start.alias("slide_start"))
-        .agg(F.count("*").alias("total"), F.sum(confidence_units()).alias("confidence_units"))
-        .withColumn("window", F.window("slide_start", length, step))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window", "slide_start")
-    )
+    Every ``fold_every`` writes, the dates touched since are merged in place, which bounds the readers' work.
+    """
+    table.append(merge(rows), batch=batch)
+    if (version := table.version()) % fold_every == 0:
+        table.rewrite(merge, table.changes_since(version - fold_every + 1).dates)
 
 
 def start_sliding_counts(
@@ -100,10 +91,21 @@ def start_sliding_counts(
     """Keep a ``SLIDING_COUNTS`` table: detections per camera in overlapping windows.
 
     Windows never close, so their sums live in the table and not in the stream's state, which would
-    grow without end.
+    grow without end. Read the table through ``add_up_windows``.
     """
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        counts.merge(window_sums(rows, slide, slides_per_window), add_up_windows, batch=batch)
+        add_partial_results(counts, window_sums(rows, slide, slides_per_window), add_up_windows, batch)
 
     return start_batches(facts.select("source_id", "detected_at", "confidence"), store, checkpoint, trigger)
+
+
+def start_presence_sessions(
+    facts: DataFrame, visits: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER, max_pause: timedelta = MAX_PAUSE
+) -> StreamingQuery:
+    """Keep a ``DAILY_VISITS`` table from a stream of facts. Read it through ``presence_sessions``."""
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        add_partial_results(visits, slot_spans(rows, max_pause), partial(join_up_visits, max_pause=max_pause), batch)
+
+    return start_batches(facts.select("source_id", "class_id", "detected_at", "confidence"), store, checkpoint, trigger)

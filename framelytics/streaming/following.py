@@ -1,7 +1,7 @@
 """Live tables that follow a stored fact table through appends and upkeep alike.
 
 A stream of new rows cannot see facts that are attached, relinked or removed. So each live table
-records the version of the facts that it reflects. New facts are merged in, and a date whose facts
+records the version of the facts that it reflects. New facts are added, and a date whose facts
 were rewritten is computed anew.
 """
 
@@ -13,17 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from framelytics.functions.times import DAY, hour_start, utc_date
 from framelytics.operators.summary import hourly_class_summary
+from framelytics.operators.visits import slot_spans
+from framelytics.operators.windows import window_sums
 from framelytics.runtime import scratch_folder
 from framelytics.schemas import DAILY_VISITS, LIVE_SUMMARY, SLIDING_COUNTS, TableSpec
 from framelytics.sources.tables import Batch, Table
-from framelytics.sources.warehouse import Warehouse
-from framelytics.streaming.aggregates import add_up_windows, window_sums
+from framelytics.sources.warehouse import MERGED_ON_READ, Warehouse
+from framelytics.streaming.aggregates import add_partial_results
 from framelytics.streaming.batches import DEFAULT_TRIGGER, start_batches
-from framelytics.streaming.sessions import join_up_visits, slot_spans
 
-# For each table: partial results of some facts, and how to merge them into the stored rows.
-_MERGEABLE = {SLIDING_COUNTS: (window_sums, add_up_windows), DAILY_VISITS: (slot_spans, join_up_visits)}
-LIVE_TABLES = (LIVE_SUMMARY, *_MERGEABLE)
+_PARTIAL_RESULTS = {SLIDING_COUNTS: window_sums, DAILY_VISITS: slot_spans}
+LIVE_TABLES = (LIVE_SUMMARY, *_PARTIAL_RESULTS)
 
 _FOLLOWER = "version of the facts"
 
@@ -32,8 +32,7 @@ def _computed(warehouse: Warehouse, live: Table, facts: DataFrame) -> DataFrame:
     facts = facts.where("detected_at IS NOT NULL")
     if live.spec is LIVE_SUMMARY:
         return hourly_class_summary(facts, warehouse.dim_class.read())
-    partial_results, merge = _MERGEABLE[live.spec]
-    return merge(live.read(dates=()).select(*live.spec.columns), partial_results(facts))
+    return MERGED_ON_READ[live.spec](_PARTIAL_RESULTS[live.spec](facts))
 
 
 def catch_up(warehouse: Warehouse, live: Table) -> None:
@@ -54,8 +53,8 @@ def catch_up(warehouse: Warehouse, live: Table) -> None:
         recent = facts.read(dates, version).where(F.col("detected_at") >= F.timestamp_micros(F.lit(first)))
         live.upsert(_computed(warehouse, live, recent).join(hours, "hour_bucket", "left_semi"), batch=batch)
     elif dates:
-        partial_results, merge = _MERGEABLE[live.spec]
-        live.merge(partial_results(facts.read_since(seen, version)), merge, batch=batch)
+        new = _PARTIAL_RESULTS[live.spec](facts.read_since(seen, version))
+        add_partial_results(live, new, MERGED_ON_READ[live.spec], batch)
 
 
 def follow_facts(warehouse: Warehouse, spec: TableSpec, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:

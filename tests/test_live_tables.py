@@ -9,9 +9,11 @@ import pytest
 from framelytics import schemas
 from framelytics.jobs import maintenance
 from framelytics.operators.detectors import BrightChannelDetector
+from framelytics.operators.visits import presence_sessions
+from framelytics.operators.windows import add_up_windows, window_sums
 from framelytics.sources.folders import watch_folder
-from framelytics.sources.tables import Period, Table
-from framelytics.streaming import aggregates, following, pictures, sessions, unique, unscored
+from framelytics.sources.tables import Batch, Period, Table
+from framelytics.streaming import aggregates, following, pictures, unique, unscored
 from framelytics.streaming.batches import AVAILABLE_NOW
 from tests.building import ABSENT, RED_SQUARE, at, box, call, dim_class, fact, frame, payload, record
 from tests.comparing import tuples
@@ -51,7 +53,7 @@ def test_sliding_windows_add_up_across_batches_and_midnight(warehouse, restart):
     counts = warehouse.table(schemas.SLIDING_COUNTS)
     for row in (fact(1, at("00:00"), source_id=None), fact(2, at("23:59:59", 16), source_id=None, confidence=1.0)):
         restart(aggregates.start_sliding_counts, add(warehouse.facts, row), counts)
-    assert tuples(counts.read(), "window_start", "total", "avg_confidence") == [
+    assert tuples(add_up_windows(counts.read()), "window_start", "total", "avg_confidence") == [
         (at("23:45", 16), 1, 1.0),
         (at("23:50", 16), 2, 0.75),
         (at("23:55", 16), 2, 0.75),
@@ -59,12 +61,21 @@ def test_sliding_windows_add_up_across_batches_and_midnight(warehouse, restart):
     ]
 
 
+def test_a_batch_writes_only_its_own_windows_until_they_are_folded(spark, warehouse):
+    counts, stored = warehouse.table(schemas.SLIDING_COUNTS), []
+    sums = window_sums(frame(spark, schemas.DETECTION_EVENTS, [fact(1, at("09:00"))]))
+    for number in (0, 1, 2, 2):
+        aggregates.add_partial_results(counts, sums, add_up_windows, Batch("stream", number), fold_every=3)
+        stored.append([total for (total,) in tuples(counts.read(), "total")])
+    assert stored == [[1] * 3, [1] * 6, [3] * 3, [3] * 3]
+
+
 def test_a_late_fact_merges_two_visits_across_midnight(warehouse, restart):
     visits = warehouse.table(schemas.DAILY_VISITS)
     apart = [fact(1, at("23:59:20", 16)), fact(2, at("00:00:20")), fact(3, at("00:00:50.000001"))]
     for rows in (apart, [fact(4, at("23:59:50", 16), confidence=0.9)]):
-        restart(sessions.start_presence_sessions, add(warehouse.facts, *rows), visits)
-    assert tuples(sessions.presence_sessions(visits.read())) == [
+        restart(aggregates.start_presence_sessions, add(warehouse.facts, *rows), visits)
+    assert tuples(presence_sessions(visits.read())) == [
         (1, 1, at("23:59:20", 16), at("00:00:20"), 3, 0.9),
         (1, 1, at("00:00:50.000001"), at("00:00:50.000001"), 1, 0.5),
     ]
@@ -136,4 +147,5 @@ def test_a_live_table_equals_a_new_one_after_appends_and_upkeep(spark, warehouse
         step()
         following.catch_up(warehouse, live)
     following.catch_up(warehouse, fresh)
-    assert tuples(live.read()) == tuples(fresh.read()) != []
+    shown = warehouse.sql(f"SELECT * FROM {spec.name}")
+    assert tuples(shown, *spec.columns) == tuples(fresh.read(), *spec.columns) != []
