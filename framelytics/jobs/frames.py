@@ -14,7 +14,7 @@ from framelytics.operators.detectors import Detector
 from framelytics.operators.dimensions import resolve_class_names
 from framelytics.operators.inference import detect_objects
 from framelytics.operators.messages import DEFAULT_STREAM, build_frame_messages, parse_frame_messages, screen_frames
-from framelytics.runtime import materialize, materialized, spread_pictures
+from framelytics.runtime import materialize, materialized, numbered, spread_pictures
 from framelytics.sources.folders import PICTURE_PATTERN, pictures_among
 from framelytics.sources.tables import Table
 from framelytics.sources.topics import MAX_MESSAGE_BYTES, Topic
@@ -44,8 +44,8 @@ def publish_frames(
     pictures = matching.select("filename", normalize_picture("content").alias("content"))
     size = F.length("payload")
     reason = F.when(size.isNull(), "bad_image").when(size > max_message_bytes, "too_large")
-    with materialized(build_frame_messages(pictures, stream_name).withColumn("reason", reason)) as messages:
-        topic.publish(set_aside(messages, rejected))
+    with numbered(build_frame_messages(pictures, stream_name).withColumn("reason", reason)) as (messages, count):
+        topic.publish(set_aside(messages, rejected), count)
 
 
 def quarantine_frames(records: DataFrame, dim_source: DataFrame, rejected: Table) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds, kept_boxes
 from framelytics.functions.times import as_utc
-from framelytics.operators.detections import screen_calls, suppress_overlaps, to_facts
+from framelytics.operators.detections import box_rows, boxes_among, screen_calls, to_facts
 from framelytics.operators.quality import screen_facts
-from framelytics.runtime import concurrently, materialized
+from framelytics.runtime import concurrently, materialized, numbered
 from framelytics.schemas import CURRENT_BOXES, FACT_COLUMNS, REJECTED_CALLS, REJECTED_DETECTIONS
 from framelytics.sources.tables import Table
 from framelytics.sources.warehouse import Warehouse
@@ -29,13 +29,16 @@ def load_model_outputs(
     if facts.has_files():
         loaded = facts.read(facts.dates_of(calls)).select("call_id").dropna().distinct()
         screened = screened.join(loaded, "call_id", "left_anti")
-    refused = screened.where("reason IS NOT NULL").join(rejected.read(), "call_id", "left_anti")
-    boxes = suppress_overlaps(screened.where("reason IS NULL"), thresholds)
-    concurrently(
-        warehouse.spark,
-        lambda: rejected.append(refused),
-        lambda: facts.append(to_facts(boxes, vocabulary, warehouse.dim_class.read()), assign_ids=True),
-    )
+    outcomes = box_rows(screened, kept_boxes("boxes", thresholds))
+    slim = outcomes.withColumn("boxes", F.expr("if(reason IS NULL, NULL, boxes)"))
+    with numbered(slim, fact_no="box IS NOT NULL") as (rows, n_facts):
+        refused = rows.where("reason IS NOT NULL").join(rejected.read(), "call_id", "left_anti")
+        accepted = to_facts(boxes_among(rows), vocabulary, warehouse.dim_class.read())
+        concurrently(
+            warehouse.spark,
+            lambda: rejected.append(refused),
+            lambda: facts.append(facts.with_new_ids(accepted, n_facts, "fact_no")),
+        )
 
 
 def load_staged_detections(warehouse: Warehouse, staged: DataFrame, now: datetime | None = None) -> None:

@@ -35,6 +35,22 @@ def explode_detections(frames: DataFrame, boxes: Sql = "boxes") -> DataFrame:
     return frames.selectExpr("* EXCEPT (boxes)", f"inline({boxes})")
 
 
+def box_rows(frames: DataFrame, boxes: Sql, *bulky: str) -> DataFrame:
+    """One row per ``box`` of each frame without a ``reason``, and one with a null box for any other frame.
+
+    Stored once, these rows serve both the facts and the tables of whole frames: one row of each frame
+    ``leads``, and only that one keeps the ``bulky`` columns.
+    """
+    rows = frames.selectExpr("*", f"posexplode_outer(if(reason IS NULL, {boxes}, NULL)) AS (box_no, box)")
+    marked = rows.selectExpr("* EXCEPT (box_no)", "nvl(box_no, 0) = 0 AS leads")
+    return marked.withColumns({name: F.when(F.col("leads"), F.col(name)) for name in bulky})
+
+
+def boxes_among(rows: DataFrame) -> DataFrame:
+    """The ``box_rows`` that have a box, with its fields as columns."""
+    return rows.where("box IS NOT NULL").select("*", "box.*")
+
+
 def suppress_overlaps(calls: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per box that a call keeps after the confidence threshold and suppression."""
     return explode_detections(calls, kept_boxes("boxes", thresholds))

@@ -117,19 +117,25 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
 
 
 @contextmanager
-def numbered(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[tuple[DataFrame, int]]:
-    """Like ``materialized``, with a ``row_no`` from 0 that has no gaps. Also yields the number of rows."""
-    seen, task = Observation(), f"shiftright({ROW_NUMBER}, {_ROW_BITS})"
-    placed = rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
-    placed = placed.observe(seen, F.expr("count(*) AS rows"), F.expr(f"nvl(max({ROW_NUMBER}), -1) + 1 AS span"))
+def numbered(rows: DataFrame, spark: SparkSession | None = None, **counted: str) -> Iterator[tuple]:
+    """Like ``materialized``, with running numbers from 0. Yields the rows, and then how far each number runs.
+
+    ``counted`` names each new column and the SQL condition of the rows that it counts; the others get
+    null. By default, ``row_no`` counts all rows.
+    """
+    counted, seen = counted or {ROW_NUMBER: "true"}, Observation()
+    in_task = f"monotonically_increasing_id() % {1 << _ROW_BITS}"
+    placed = rows.withColumns({name: F.expr(f"if({chosen}, {in_task}, NULL)") for name, chosen in counted.items()})
+    ends = [F.expr(f"nvl(max({name}) + 1, 0) AS {name}") for name in counted]
+    placed = placed.withColumn("task", F.spark_partition_id()).observe(seen, F.expr("nvl(max(task), 0) AS task"), *ends)
     with materialized(placed, spark) as staged:
-        total = seen.get["rows"]
-        if seen.get["span"] != total:
-            sizes = dict(staged.groupBy(F.expr(task)).count().collect())
-            firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=0)
-            first = f"array({', '.join(f'{number}L' for number in firsts)})[int({task})]"
-            staged = staged.withColumn(ROW_NUMBER, F.expr(f"{first} + {ROW_NUMBER} % {1 << _ROW_BITS}"))
-        yield staged, total
+        tasks, totals = staged.groupBy("task").agg(*ends).collect() if seen.get["task"] else [seen.get], []
+        for name in counted:
+            sizes = {task["task"]: task[name] for task in tasks}
+            *firsts, total = accumulate((sizes.get(n, 0) for n in range(max(sizes) + 1)), initial=0)
+            staged = staged.withColumn(name, F.expr(f"array({', '.join(f'{n}L' for n in firsts)})[task] + {name}"))
+            totals.append(total)
+        yield staged.drop("task"), *totals
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -255,8 +255,8 @@ class Table:
         rows = self._conform(rows)
         self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), batch=batch)
 
-    def with_new_ids(self, rows: DataFrame, count: int) -> DataFrame:
-        """Reserve ``count`` ids, and give one to each row that has none, by its distinct ``row_no`` below that count.
+    def with_new_ids(self, rows: DataFrame, count: int, number: str = ROW_NUMBER) -> DataFrame:
+        """Reserve ``count`` ids, and give one to each row that has none, by its distinct ``number`` below that count.
 
         For rows that are ``numbered`` already, this spares the extra write that ``assign_ids`` needs.
         """
@@ -264,7 +264,7 @@ class Table:
             return rows
         with self._pending() as pending:
             reserved = self._publish(pending, lambda now, _: replace(now, highest_id=self._highest_id(now) + count))
-        key, new = self.spec.id_column, F.col(ROW_NUMBER) + (reserved.highest_id - count + 1)
+        key, new = self.spec.id_column, F.col(number) + (reserved.highest_id - count + 1)
         return rows.withColumn(key, F.coalesce(key, new) if key in rows.columns else new)
 
     def _stored_ddl(self) -> str:

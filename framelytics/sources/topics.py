@@ -9,7 +9,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelytics.runtime import default_batch_bytes
+from framelytics.runtime import ROW_NUMBER, default_batch_bytes
 from framelytics.schemas import RAW_FRAMES
 from framelytics.sources.paths import SharedPath
 from framelytics.sources.tables import Table
@@ -27,8 +27,11 @@ class MessageSource(Protocol):
 
 
 class Topic(MessageSource, Protocol):
-    def publish(self, messages: DataFrame) -> None:
-        """Send the ``payload`` of each row as a message without a key."""
+    def publish(self, messages: DataFrame, numbered_below: int | None = None) -> None:
+        """Send the ``payload`` of each row as a message without a key.
+
+        If the rows come from ``runtime.numbered``, give its count, so that they need not be staged again.
+        """
 
 
 class FolderTopic:
@@ -47,14 +50,18 @@ class FolderTopic:
         self.max_bytes_per_batch = max_bytes_per_batch or default_batch_bytes(spark)
         self.messages = Table(spark, f"{folder}/{name}", RAW_FRAMES)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, numbered_below: int | None = None) -> None:
         records = messages.select(
             "payload",
+            *([] if numbered_below is None else [ROW_NUMBER]),
             (F.spark_partition_id() % self.partitions).alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("appended_at"),
         )
-        self.messages.append(records, assign_ids=True)
+        if numbered_below is None:
+            self.messages.append(records, assign_ids=True)
+        else:
+            self.messages.append(self.messages.with_new_ids(records, numbered_below))
 
     def subscribe(self, start: Position, checkpoint: str) -> DataFrame:
         if start not in ("earliest", "latest"):
@@ -101,7 +108,7 @@ class KafkaTopic:
             **self.options,
         }
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, numbered_below: int | None = None) -> None:
         messages.select(F.col("payload").alias("value")).write.format("kafka").options(**self.write_options()).save()
 
     def subscribe(self, start: Position, checkpoint: str) -> DataFrame:

@@ -14,12 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from framelytics.functions.boxes import DEFAULT_THRESHOLDS, Thresholds
 from framelytics.functions.pictures import from_base64
 from framelytics.functions.times import clock
-from framelytics.operators.detections import LATENCY_METRICS, RUN_NAME, explode_detections, to_facts
+from framelytics.operators.detections import (
+    LATENCY_METRICS,
+    RUN_NAME,
+    box_rows,
+    boxes_among,
+    explode_detections,
+    to_facts,
+)
 from framelytics.operators.detectors import Detector, own_vocabulary
 from framelytics.operators.dimensions import has_unknown_class, known_classes, lookup_source_id, resolve_class_names
 from framelytics.operators.inference import detect_objects, prepare_executors
 from framelytics.operators.messages import parse_frame_messages, rejection_reason
-from framelytics.runtime import concurrently, materialize, materialized, spread_pictures
+from framelytics.runtime import concurrently, materialize, numbered, spread_pictures
 from framelytics.schemas import RAW_FRAMES
 from framelytics.sources.tables import Batch, Table
 from framelytics.sources.topics import MessageSource, Position
@@ -81,11 +88,14 @@ class Consumer:
         rejects, metrics = self.warehouse.rejected_frames, self.warehouse.run_metrics
         if all(table.holds(batch) for table in (facts, calls, rejects, metrics)) or records.isEmpty():
             return
-        with materialized(self.score(records), self.warehouse.spark) as frames:
+        scored = box_rows(self.score(records), "boxes", "boxes", "candidates")
+        counted = {"fact_no": "box IS NOT NULL", "call_no": "leads AND reason IS NULL"}
+        with numbered(scored, self.warehouse.spark, **counted) as (rows, n_facts, n_calls):
+            frames, boxes = rows.where("leads"), boxes_among(rows)
             concurrently(
                 frames.sparkSession,
-                lambda: facts.append(self._facts(frames), assign_ids=True, batch=batch),
-                lambda: calls.append(self._calls(frames, batch), assign_ids=True, batch=batch),
+                lambda: facts.append(facts.with_new_ids(self._facts(boxes), n_facts, "fact_no"), batch=batch),
+                lambda: calls.append(calls.with_new_ids(self._calls(frames, batch), n_calls, "call_no"), batch=batch),
                 lambda: rejects.append(frames.where("reason IS NOT NULL").hint("rebalance"), batch=batch),
                 lambda: metrics.append(self._metrics(frames, batch), batch=batch),
             )
@@ -108,9 +118,10 @@ class Consumer:
         def recover(quarantined: DataFrame) -> DataFrame:
             records = quarantined.select(*RAW_FRAMES.columns).dropDuplicates(["topic", "msg_partition", "msg_offset"])
             frames = materialize(self.score(records))
+            boxes = explode_detections(missing_from(facts, frames).where("reason IS NULL"))
             concurrently(
                 frames.sparkSession,
-                lambda: facts.append(self._facts(missing_from(facts, frames)), assign_ids=True),
+                lambda: facts.append(self._facts(boxes), assign_ids=True),
                 lambda: calls.append(self._calls(missing_from(calls, frames), batch), assign_ids=True),
             )
             return frames.where("reason IS NOT NULL")
@@ -138,8 +149,7 @@ class Consumer:
     def _known_classes(self) -> list[range]:
         return known_classes(self._vocabulary)
 
-    def _facts(self, frames: DataFrame) -> DataFrame:
-        boxes = explode_detections(frames.where("reason IS NULL"))
+    def _facts(self, boxes: DataFrame) -> DataFrame:
         return to_facts(boxes, self._vocabulary, self.warehouse.dim_class.read())
 
     def _calls(self, frames: DataFrame, batch: Batch) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from framelytics.jobs.maintenance import compact
-from framelytics.runtime import concurrently
+from framelytics.runtime import concurrently, numbered
 from framelytics.sources.tables import Batch, ConcurrentWriteError, Period
 from framelytics.sources.warehouse import Warehouse
 from framelytics.streaming.batches import AVAILABLE_NOW, start_batches
@@ -131,6 +131,12 @@ def test_ids_rise_by_the_number_of_rows_however_many_tasks_write(spark, table):
     assert ids(table.read()) == list(range(1, 1203))
 
 
+def test_one_staging_write_numbers_several_kinds_of_rows_without_gaps(spark):
+    with numbered(spark.range(90, numPartitions=4), even="id % 2 = 0", late="id >= 60") as (rows, *totals):
+        assert totals == [45, 30]
+        assert tuples(rows) == [(n, None if n % 2 else n // 2, n - 60 if n >= 60 else None) for n in range(90)]
+
+
 def test_the_manifest_of_an_append_does_not_grow_with_the_table(spark, table, warehouse, tmp_path):
     for n in range(3, 10):
         table.append(facts(spark, [fact(n)]))
