@@ -5,8 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from framelytics.schemas import INPUTS, STAR_SCHEMA
-
 
 def records(frame):
     """A DataFrame's rows as dicts, with times that know their zone."""
@@ -40,9 +38,8 @@ def run_sql(sql, data_dir):
     """The column names and rows that DuckDB gives for ``sql`` over a snapshot."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for spec in (*STAR_SCHEMA, *INPUTS):
-            if (path := Path(data_dir, f"{spec.name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {spec.name} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
