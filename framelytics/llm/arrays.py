@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -81,24 +80,3 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def pack_parcels(name: str, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per address, with the entries for it in lists. Spark shuffles these at a few bytes per entry."""
-    order = np.argsort(addresses, kind="stable")
-    offsets = run_offsets(changes(addresses[order]))
-    lists = {column: list_column(values[order], offsets) for column, values in columns.items()}
-    return pa.table({name: addresses[order[offsets[:-1]]].astype(np.int64), **lists})
-
-
-def open_parcels(parcels: pa.Table, *names: str) -> list[np.ndarray]:
-    """The entries of the named columns. The first is a list; a plain column is repeated for each entry."""
-    sizes = pc.list_value_length(parcels[names[0]]).to_numpy()
-    return [
-        pc.list_flatten(column).to_numpy() if pa.types.is_list(column.type) else np.repeat(column.to_numpy(), sizes)
-        for column in parcels.select(names).columns
-    ]
-
-
-def with_constant(rows: pa.Table, name: str, value: pa.Scalar) -> pa.Table:
-    return rows.append_column(name, pa.repeat(value, rows.num_rows))

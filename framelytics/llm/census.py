@@ -1,4 +1,4 @@
-"""Counting fingerprints over a whole corpus, at about four shuffled bytes each.
+"""Counting fingerprints over a whole corpus, at a few shuffled bytes each.
 
 Most n-grams occur once, and knowing which ones lets deduplication ignore most of the text. Each
 chunk counts its own fingerprints and sends the counts to buckets. A bucket adds them up, and
@@ -9,29 +9,30 @@ many buckets as chunks, which keeps that share and each task's memory constant a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from framelytics.llm.arrays import find, open_parcels, pack_parcels, with_constant
+from framelytics.llm.arrays import find
 from framelytics.llm.corpus import Chunks
+from framelytics.llm.parcels import FAN_OUT, Route, open_parcels
 
-
-def _add_up(parcels: pa.Table) -> pa.Table:
-    keys, counts, chunks = open_parcels(parcels, "keys", "counts", "chunk")
-    _, same_key = np.unique(keys, return_inverse=True)
-    totals = np.bincount(same_key, counts).clip(max=np.iinfo(np.int32).max).astype(np.int32)[same_key]
-    recurs = totals > 1
-    answers = pack_parcels("chunk", chunks[recurs], keys=keys[recurs], counts=totals[recurs])
-    return with_constant(answers, "bucket", parcels["bucket"][0])
+_COUNTS = {"keys": "int", "counts": "int"}
 
 
 @dataclass(frozen=True)
 class Census:
     buckets: int
+    fan_out: int = FAN_OUT
+
+    def to_buckets(self, entries: Mapping[str, str]) -> Route:
+        return Route("chunk", "bucket", entries, self.buckets, self.fan_out)
+
+    def to_chunks(self, entries: Mapping[str, str]) -> Route:
+        return Route("bucket", "chunk", entries, self.buckets, self.fan_out)
 
     def _shortened(self, fingerprints: np.ndarray) -> np.ndarray:
         bucket = ((fingerprints >> 32) * self.buckets) >> 32
@@ -39,15 +40,21 @@ class Census:
 
     def take(self, chunks: Chunks, fingerprints_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the unsigned 64-bit ``fingerprints_of(chunk)``. Returns the answers, as mail for the chunks."""
+        out, back = self.to_buckets(_COUNTS), self.to_chunks(_COUNTS)
 
         def report(chunk: pa.Table) -> pa.Table:
             short, counts = np.unique(self._shortened(fingerprints_of(chunk)), return_counts=True)
-            parcels = pack_parcels("bucket", short >> 32, keys=short.astype(np.int32), counts=counts.astype(np.int32))
-            return with_constant(parcels, "chunk", chunk["chunk"][0])
+            return out.pack(chunk, short >> 32, keys=short.astype(np.int32), counts=counts.astype(np.int32))
+
+        def add_up(parcels: pa.Table) -> pa.Table:
+            keys, counts, senders = open_parcels(parcels, "keys", "counts", "chunk")
+            _, same_key = np.unique(keys, return_inverse=True)
+            totals = np.bincount(same_key, counts).clip(max=np.iinfo(np.int32).max).astype(np.int32)[same_key]
+            recurs = totals > 1
+            return back.pack(parcels, senders[recurs], keys=keys[recurs], counts=totals[recurs])
 
-        entries = "keys array<int>, counts array<int>"
-        reports = chunks.apply(report, f"bucket bigint, {entries}, chunk bigint")
-        return reports.groupBy("bucket").applyInArrow(_add_up, f"chunk bigint, {entries}, bucket bigint")
+        reports = out.deliver(chunks.apply(report, out.schema))
+        return back.deliver(reports.groupBy("bucket").applyInArrow(add_up, back.schema))
 
     def counts(self, fingerprints: np.ndarray, answers: pa.Table) -> np.ndarray:
         """How often each of a chunk's fingerprints occurs in the corpus, going by the answers that it got."""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from framelytics.llm.arrays import changes, list_column, offsets_of
 from framelytics.llm.census import Census
 from framelytics.llm.corpus import CHUNK_BYTES, Chunks, Store, workspace
+from framelytics.llm.parcels import FAN_OUT
 from framelytics.llm.set_trie import OrderedSets, SetTrie
 from framelytics.llm.words import Words, window_hashes
 from framelytics.operators.components import connected_components, merge_labels
@@ -48,13 +49,14 @@ class JaccardJoin:
     shingle. A null or wordless text has none and links with nothing. Rows without a ``doc_id`` are
     not compared; rows that share one are one document, with the text that sorts last. An empty
     table gives empty results. ``chunk_bytes`` and ``block_tokens`` bound a task's memory, and
-    change no result.
+    ``fan_out`` is that of a ``Route``. They change no result.
     """
 
     width: int = 5
     percent: int = 75
     chunk_bytes: int = CHUNK_BYTES
     block_tokens: int = 1 << 18
+    fan_out: int = FAN_OUT
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.percent <= 100:
@@ -137,7 +139,7 @@ class JaccardJoin:
     def _distinct_sets(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """Every document's ``set_id``, and the sets that may have partners, each with its blocks."""
         chunks = Chunks(docs, self.chunk_bytes)
-        census = Census(chunks.count)
+        census = Census(chunks.count, self.fan_out)
         answers = census.take(chunks, lambda chunk: np.concatenate(self._shingles(chunk)))
         profiles = store(chunks.apply_with(answers, partial(self._profile, census), _PROFILES))
 

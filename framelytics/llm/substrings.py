@@ -25,20 +25,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from framelytics.llm.arrays import (
-    changes,
-    list_column,
-    mix,
-    offsets_of,
-    open_parcels,
-    pack_parcels,
-    portions,
-    ranges,
-    run_offsets,
-    with_constant,
-)
+from framelytics.llm.arrays import changes, list_column, mix, offsets_of, portions, ranges, run_offsets
 from framelytics.llm.census import Census
 from framelytics.llm.corpus import CHUNK_BYTES, Chunks
+from framelytics.llm.parcels import FAN_OUT, Route, open_parcels
 from framelytics.llm.words import Words, window_hashes
 from framelytics.runtime import ship_library
 
@@ -46,10 +36,9 @@ from framelytics.runtime import ship_library
 _PASSAGE_WINDOWS = 512
 _SYMBOL_BITS = 5
 
-_WINDOWS = """bucket bigint, keys array<bigint>, docs array<bigint>, starts array<int>,
-    opens array<boolean>, again array<boolean>, chunk bigint"""
-_REQUESTS = """chunk bigint, origin_docs array<bigint>, origin_starts array<int>,
-    readers array<bigint>, docs array<bigint>, starts array<int>, opens array<boolean>"""
+_PLACES = {"docs": "bigint", "starts": "int", "opens": "boolean"}
+_WINDOWS = {"keys": "bigint", **_PLACES, "again": "boolean"}
+_REQUESTS = {"origin_docs": "bigint", "origin_starts": "int", "readers": "bigint", **_PLACES}
 _PASSAGES = "chunk bigint, origin_doc bigint, origin_start int, passage string"
 _RESULT = """doc_id bigint, n_words bigint, n_removed bigint,
     removed array<struct<start: bigint, end: bigint>>, kept_text string"""
@@ -61,12 +50,14 @@ class SubstringDedup:
 
     Earlier means in a lower ``doc_id``, or before it in the same document. Runs are judged on the
     input, not on what is left. Words are split at ASCII white space and compared unchanged.
-    ``chunk_bytes`` and ``automaton_words`` bound a task's memory, and change no result.
+    ``chunk_bytes`` and ``automaton_words`` bound a task's memory, and ``fan_out`` is that of a
+    ``Route``. They change no result.
     """
 
     window: int = 20
     chunk_bytes: int = CHUNK_BYTES
     automaton_words: int = 300_000
+    fan_out: int = FAN_OUT
 
     def __post_init__(self):
         if self.window < 2:
@@ -82,10 +73,11 @@ class SubstringDedup:
         """
         ship_library(docs.sparkSession)
         chunks = Chunks(docs, self.chunk_bytes)
-        census = Census(chunks.count)
+        census = Census(chunks.count, self.fan_out)
+        out, back = census.to_buckets(_WINDOWS), census.to_chunks(_REQUESTS)
         answers = census.take(chunks, self._anchor_hashes)
-        windows = chunks.apply_with(answers, partial(self._suspect_windows, census), _WINDOWS)
-        requests = windows.groupBy("bucket").applyInArrow(_confirm, _REQUESTS)
+        windows = out.deliver(chunks.apply_with(answers, partial(self._suspect_windows, census, out), out.schema))
+        requests = back.deliver(windows.groupBy("bucket").applyInArrow(lambda own: _confirm(own, back), back.schema))
         passages = chunks.apply_with(requests, self._quote, _PASSAGES)
         return chunks.apply_with(passages, self._remove, _RESULT)
 
@@ -111,7 +103,7 @@ class SubstringDedup:
         halves, _, anchors = self._anchors(Words(chunk["text"]))
         return halves[anchors[changes(anchors)]]
 
-    def _suspect_windows(self, census: Census, chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    def _suspect_windows(self, census: Census, route: Route, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         """The first place in this chunk of each window whose anchor recurs.
 
         A window ``opens`` a passage unless it and the window before it only ever occur together
@@ -133,8 +125,8 @@ class SubstringDedup:
         firsts = np.sort(firsts)
         places = starts[firsts]
         text = words.text_of(places)
-        parcels = pack_parcels(
-            "bucket",
+        return route.pack(
+            chunk,
             (front[firsts] + mix(back[firsts])) % census.buckets,
             keys=keys[firsts],
             docs=chunk["doc_id"].to_numpy()[text],
@@ -142,7 +134,6 @@ class SubstringDedup:
             opens=opens[places],
             again=counts[same[firsts]] > 1,
         )
-        return with_constant(parcels, "chunk", chunk["chunk"][0])
 
     def _quote(self, chunk: pa.Table, requests: pa.Table) -> pa.Table:
         """Merge requests for windows that are consecutive at both ends into passages, and look up their words."""
@@ -199,7 +190,7 @@ class SubstringDedup:
         )
 
 
-def _confirm(windows: pa.Table) -> pa.Table:
+def _confirm(windows: pa.Table, route: Route) -> pa.Table:
     """Ask for each recurring window to be quoted: from the place before it, or for the first place, from itself."""
     entries = open_parcels(windows, "keys", "docs", "starts", "opens", "again", "chunk")
     order = np.lexsort((entries[2], entries[1]))
@@ -210,8 +201,8 @@ def _confirm(windows: pa.Table) -> pa.Table:
     origins[by_key[later]] = by_key[later - 1]
     recurs = again | (origins != np.arange(keys.size))
     origins = origins[recurs]
-    return pack_parcels(
-        "chunk",
+    return route.pack(
+        windows,
         chunks[origins],
         origin_docs=docs[origins],
         origin_starts=starts[origins],

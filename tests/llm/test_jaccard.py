@@ -70,7 +70,9 @@ def test_the_trie_finds_exactly_the_similar_pairs(stored, probes, percent):
     assert sorted(found) == [link for link in similar if link[0] - 3 < link[1]]
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(chunk_bytes=30_000, block_tokens=600)])
+@pytest.mark.parametrize(
+    "join", [JaccardJoin(), JaccardJoin(chunk_bytes=30_000, block_tokens=600), JaccardJoin(fan_out=1)]
+)
 def test_groups_match_brute_force_whatever_the_block_size(spark, join):
     rows = hard_corpus()
     assert tuples(join.groups(table(spark, rows))) == plain_groups(rows)

@@ -35,7 +35,13 @@ def hard_corpus():
 
 @pytest.mark.parametrize(
     "dedup",
-    [SubstringDedup(), SubstringDedup(chunk_bytes=20_000, automaton_words=60), SubstringDedup(3), SubstringDedup(2)],
+    [
+        SubstringDedup(),
+        SubstringDedup(chunk_bytes=20_000, automaton_words=60),
+        SubstringDedup(chunk_bytes=50_000, fan_out=1),
+        SubstringDedup(3),
+        SubstringDedup(2),
+    ],
 )
 def test_matches_brute_force(spark, dedup):
     rows = hard_corpus()
