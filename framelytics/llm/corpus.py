@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from framelytics.llm.arrays import changes, offsets_of, portions
+from framelytics.llm.arrays import offsets_of, portions
 from framelytics.runtime import materialized, session_settings, ship_library, spread
 
 # Writes rows to shared storage and reads them back.
@@ -66,23 +66,22 @@ def map_texts(
     return spread(texts(docs)).mapInArrow(lambda batches: work(small_batches(batches)), schema)
 
 
-def _one_row_per_id(chunk: pa.Table) -> pa.Table:
-    order = pc.sort_indices(chunk, [("doc_id", "ascending"), ("text", "descending")]).to_numpy()
-    return chunk.take(order[changes(chunk["doc_id"].to_numpy()[order])])
-
-
 class Chunks:
     """A corpus dealt by the hash of ``doc_id`` into chunks of about ``chunk_bytes`` of text.
 
     The number of chunks follows the measured size, and copies of a text scatter over all of them.
     Steps see a chunk as a table of ``chunk``, ``doc_id`` and ``text`` in order of id. Rows without an
-    id are left out, and of rows that share one, the text that sorts last counts. All steps of one
-    query read the same shuffle of the texts.
+    id are left out, and of rows that share one, the text that sorts last counts. Such rows are
+    merged where they are read, so no id can swell a chunk. All steps of one query read the same
+    shuffle of the texts.
     """
 
     def __init__(self, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES):
-        self._texts = texts(docs).where("doc_id IS NOT NULL")
-        (size,) = self._texts.select(F.sum(F.octet_length("text") + 16)).first()
+        named = texts(docs).where("doc_id IS NOT NULL")
+        by_id = named.groupBy("doc_id")
+        sizes = by_id.agg(F.max(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n_rows"))
+        size, ids_repeat = sizes.selectExpr("sum(n_bytes + 16L)", "any(n_rows > 1)").first()
+        self._texts = by_id.agg(F.max("text").alias("text")) if ids_repeat else named
         self.count = max(math.ceil((size or 0) / chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
     def _grouped(self) -> GroupedData:
@@ -91,9 +90,9 @@ class Chunks:
 
     def apply(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of ``step(chunk)`` for every chunk."""
-        return self._grouped().applyInArrow(lambda chunk: step(_one_row_per_id(chunk)), schema)
+        return self._grouped().applyInArrow(lambda chunk: step(chunk.sort_by("doc_id")), schema)
 
     def apply_with(self, mail: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of ``step(chunk, its_mail)`` for every chunk. ``mail`` is addressed by its column ``chunk``."""
         both = self._grouped().cogroup(mail.groupBy("chunk"))
-        return both.applyInArrow(lambda chunk, its_mail: step(_one_row_per_id(chunk), its_mail), schema)
+        return both.applyInArrow(lambda chunk, its_mail: step(chunk.sort_by("doc_id"), its_mail), schema)
