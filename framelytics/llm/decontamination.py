@@ -9,6 +9,7 @@ with the item exactly. The corpus is read where it lies, and never shuffled.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -18,11 +19,11 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelytics.llm.arrays import binary_column, bytes_of
-from framelytics.llm.corpus import map_texts, texts
+from framelytics.llm.corpus import map_texts, or_empty, texts
 from framelytics.llm.simhash import HammingIndex, sliding_simhashes
 from framelytics.llm.words import Words, window_hashes
 from framelytics.operators.scans import sum_before
@@ -34,7 +35,7 @@ _WINDOWS_AT_ONCE = 1 << 14
 _LEAST_ITEM_BYTES = 1024
 _WITHOUT_PUNCTUATION = np.array([code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)], np.uint8)
 _LEAK_COLUMNS = ("doc_id", "item_id", "start", "n_words")
-_LEAKS = pa.schema([*((name, pa.int64()) for name in _LEAK_COLUMNS), ("similarity", pa.float64())])
+_LEAKS = pa.schema({**dict.fromkeys(_LEAK_COLUMNS, pa.int64()), "similarity": pa.float64(), "unnamed": pa.string()})
 
 
 class _Passages:
@@ -108,13 +109,26 @@ class _Matcher:
             if match[0] >= self._settings.threshold:
                 best[text, item] = max(match, best.get((text, item), match))
         doc_ids = batch["doc_id"].to_pylist()
+
+        def unnamed(text: int) -> str:
+            return hashlib.sha256(batch["text"][text].as_buffer()).hexdigest() if doc_ids[text] is None else ""
+
         rows = [
-            (doc_ids[text], self._ids[item], -back - docs.words.offsets[text], n_words, similarity)
+            (doc_ids[text], self._ids[item], -back - docs.words.offsets[text], n_words, similarity, unnamed(text))
             for (text, item), (similarity, back, n_words) in best.items()
         ]
         return pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, row)) for row in rows], _LEAKS)
 
 
+def _unnamed() -> Column:
+    """What tells documents without an id apart: the checksum of the text. It is empty for all others."""
+    return F.when(F.col("doc_id").isNull(), F.sha2(or_empty("text"), 256)).otherwise("").alias("unnamed")
+
+
+def _same_document(left: DataFrame, right: DataFrame) -> Column:
+    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["unnamed"] == right["unnamed"])
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds stretches of documents whose weighted Jaccard similarity with an item is ``threshold`` or more.
@@ -136,6 +150,9 @@ class Decontaminator:
 
         ``start`` counts words from 0. Of equally good matches the first is given. Repeated items count once.
         """
+        return self._leaks(docs, benchmark).drop("unnamed")
+
+    def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text IS NOT NULL").distinct()
         sized = items.selectExpr("*", f"greatest(octet_length(text), {_LEAST_ITEM_BYTES}) AS size")
         placed = materialize(sum_before(sized, ["item_id", "text"], "size", "before"))
@@ -148,21 +165,23 @@ class Decontaminator:
 
     def _scan(self, docs: DataFrame, items: pa.Table) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
-        schema = ", ".join([*(f"{name} bigint" for name in _LEAK_COLUMNS), "similarity double"])
+        schema = ", ".join([*(f"{name} bigint" for name in _LEAK_COLUMNS), "similarity double", "unnamed string"])
         return map_texts(docs, lambda batches: map(_Matcher(shared.value, self).leaks, batches), schema)
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``contaminated``, ``n_items`` found, and the highest ``similarity`` or 0.
 
-        Rows that share an id, or that have none, share their result.
+        Rows that share an id share their result. A row without an id is judged by its own text.
         """
-        leaks = materialize(self.find_leaks(docs, benchmark)).groupBy(F.col("doc_id").alias("leaky"))
+        leaks = materialize(self._leaks(docs, benchmark)).groupBy("doc_id", "unnamed")
         found = leaks.agg(F.count_distinct("item_id").alias("n_items"), F.max("similarity").alias("similarity"))
-        joined = texts(docs).join(found, F.col("doc_id").eqNullSafe(F.col("leaky")), "left")
+        names = texts(docs).select("doc_id", _unnamed())
+        joined = names.join(found, _same_document(names, found), "left").drop(found["doc_id"])
         flagged = joined.selectExpr("doc_id", "similarity IS NOT NULL AS contaminated", "n_items", "similarity")
         return flagged.fillna(0, ["n_items", "similarity"])
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that ``flag`` finds clean, with all their columns."""
-        leaky = materialize(self.find_leaks(docs, benchmark).select("doc_id").distinct())
-        return docs.join(leaky, docs["doc_id"].eqNullSafe(leaky["doc_id"]), "left_anti")
+        leaky = materialize(self._leaks(docs, benchmark).select("doc_id", "unnamed").distinct())
+        rows = docs.select("doc_id", _unnamed(), F.struct("*").alias("row"))
+        return rows.join(leaky, _same_document(rows, leaky), "left_anti").select("row.*")

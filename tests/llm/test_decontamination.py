@@ -79,6 +79,14 @@ def test_repeated_and_missing_ids(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(2,), (2,), (3,)]
 
 
+def test_a_clean_row_without_an_id_stays_beside_a_contaminated_one(spark):
+    item = " ".join(prose(1, 20))
+    docs = table(spark, [(None, f"Ünï {item}"), (None, "clean"), (None, None)])
+    benchmark = table(spark, [(7, item)], "item_id", "text")
+    assert tuples(Decontaminator().flag(docs, benchmark), "contaminated") == [(False,), (False,), (True,)]
+    assert tuples(Decontaminator().drop_contaminated(docs, benchmark), "text") == [(None,), ("clean",)]
+
+
 def test_the_sample_corpus_matches_a_plain_search(spark, data_dir):
     def plain(text):
         return " " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " "
