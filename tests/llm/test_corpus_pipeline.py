@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from tests.comparing import records
-from tests.llm.corpora import ODD_TEXTS, edited, plain_tokenizer, prose, table
+from tests.comparing import in_order, records, tuples
+from tests.llm.corpora import ODD_TEXTS, edited, plain_ids, plain_tokenizer, prose, table
 
 
 def article(seed, n_words=200):
@@ -40,5 +41,40 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {doc_id: decoded(doc_id) for doc_id in {row["doc_id"] for row in pieces}} == expected
 
 
+def odd_rows():
+    """Copies, a repeated row, a long text, rows without an id, and rows without words."""
+    copied, long, unnamed = (" ".join(words) for words in (article(1), article(2, 30_000), article(3)))
+    return [(1, copied), (1, copied), (2, copied), (3, long), (None, unnamed), (None, None), (4, None), (5, "")]
+
+
+def odd_documents(spark):
+    nulls = ("string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    return table(spark, odd_rows()).selectExpr("*", *nulls)
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("quality_rules", {5, 6, 7}),
+        ("ngram_jaccard_join", {1, 2}),
+        ("benchmark_decontamination", {4}),
+        ("secret_scans", set()),
+    ],
+)
+def test_each_filtering_stage_takes_odd_rows_by_itself(spark, tmp_path, name, dropped):
+    items = [(0, " ".join(article(3, 30))), (1, None), (None, "")]
+    table(spark, items, "item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = odd_documents(spark)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "doc_id", "text") == in_order(row for i, row in enumerate(odd_rows()) if i not in dropped)
+
+
+def test_the_packing_stage_takes_odd_rows_by_itself(spark, tmp_path):
+    pieces = records(corpus_pipeline.pack_sequences(spark, odd_documents(spark), str(tmp_path)))
+    expected = plain_ids("byte_bpe_50k.json", [text for _, text in odd_rows()], end_id=0)
+    assert sorted(np.frombuffer(b"".join(row["ids"] for row in pieces), "<u4")) == sorted(np.concatenate(expected))
+
+
 def test_empty_tables(spark, tmp_path):
     assert not run_on(spark, tmp_path, [], [])
