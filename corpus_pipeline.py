@@ -19,17 +19,23 @@ from framelytics.runtime import materialize
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that pass every quality rule. Null and empty texts are too short."""
+    """Keep the rows that pass every quality rule. Null and empty texts are too short; repeated rows stay repeated."""
     return keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the lowest id in each group of near copies. Rows without an id or without words stay."""
+    """Keep one row of the lowest id in each group of near copies. Rows without an id or without words stay.
+
+    Of rows that share an id, the one whose text sorts last stays.
+    """
     return JaccardJoin().keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop every document that holds an item of the table ``benchmark``. Null and empty texts stay.
+
+    Rows that share an id stay or go together. A row without an id is judged by its own text.
+    """
     return Decontaminator().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
