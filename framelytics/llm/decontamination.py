@@ -1,20 +1,15 @@
-"""Finding the items of a benchmark inside training documents, by SimHash over item-sized windows.
+"""Finding the items of a benchmark inside training documents, whether whole, quoted in part or edited.
 
-A window's fingerprint is the majority vote of its word pairs. Window sizes are the items' sizes
-rounded down to three binary digits, so each is over four fifths of its item and there are few of
-them. An item is filed under the fingerprints of its first and its last window. A document's window
-within the radius of either marks where the whole item would lie, and that stretch is then compared
-with the item exactly. The corpus is read where it lies, and never shuffled.
+The items' shingles are indexed, and each document is searched for the stretch that is most like each
+item, whatever its length. The corpus is read where it lies, and never shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +19,11 @@ from pyspark.sql import functions as F
 
 from framelytics.llm.arrays import binary_column, bytes_of
 from framelytics.llm.corpus import map_texts, or_empty, texts
-from framelytics.llm.simhash import HammingIndex, sliding_simhashes
-from framelytics.llm.words import Words, window_hashes
+from framelytics.llm.stretches import StretchIndex
+from framelytics.llm.words import Words
 from framelytics.operators.scans import sum_before
 from framelytics.runtime import materialize
 
-_SIZE_DIGITS = 3
-_WINDOWS_AT_ONCE = 1 << 14
 # A short item counts as this many bytes, which also bounds the number of items in a shard.
 _LEAST_ITEM_BYTES = 1024
 _WITHOUT_PUNCTUATION = np.array([code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)], np.uint8)
@@ -38,84 +31,38 @@ _LEAK_COLUMNS = ("doc_id", "item_id", "start", "n_words")
 _LEAKS = pa.schema({**dict.fromkeys(_LEAK_COLUMNS, pa.int64()), "similarity": pa.float64(), "unnamed": pa.string()})
 
 
-class _Passages:
+def _plain_words(raw: pa.Array) -> Words:
     """Texts as lower-cased runs of letters, marks and digits."""
-
-    def __init__(self, raw: pa.Array):
-        data, offsets = bytes_of(pc.replace_substring_regex(pc.utf8_lower(raw), r"[^\x00-\x7F\pL\pM\pN]", " "))
-        self.words = Words(binary_column(_WITHOUT_PUNCTUATION.take(data), offsets).view(pa.string()))
-        self.hashes = self.words.hashes()
-        self._pairs = window_hashes(self.hashes, 2)
-
-    def fingerprints(self, first: int, stop: int, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-        """For each size, the fingerprints of the windows that start from word ``first`` to before ``stop``."""
-        if 1 in sizes:
-            yield 1, self.hashes[first:stop]
-        pairs = self._pairs[first : stop + max(sizes) - 2]
-        for n_pairs, fingerprints in sliding_simhashes(pairs, [size - 1 for size in sizes if size > 1]):
-            yield n_pairs + 1, fingerprints[: stop - first]
-
-    def weighted_shingles(self, first: int, stop: int, width: int) -> Counter[int]:
-        """Each occurrence of a shingle weighs its length in bytes, so that runs of short, common words count less."""
-        weights, lengths = Counter(), np.convolve(self.words.byte_lengths[first:stop], np.ones(width, int), "valid")
-        for shingle, length in zip(window_hashes(self.hashes[first:stop], width).tolist(), lengths.tolist()):
-            weights[shingle] += length
-        return weights
-
-
-def window_size(n_words: int) -> int:
-    dropped = max(n_words.bit_length() - _SIZE_DIGITS, 0)
-    return n_words >> dropped << dropped
+    data, offsets = bytes_of(pc.replace_substring_regex(pc.utf8_lower(raw), r"[^\x00-\x7F\pL\pM\pN]", " "))
+    return Words(binary_column(_WITHOUT_PUNCTUATION.take(data), offsets).view(pa.string()))
 
 
 class _Matcher:
     """One shard of a benchmark, indexed for one task."""
 
     def __init__(self, items: pa.Table, settings: Decontaminator):
-        self._settings, self._ids, self._items = settings, items["item_id"].to_pylist(), _Passages(items["text"])
-        self._bounds = self._items.words.offsets.tolist()
-        self._windows, fingerprints = defaultdict(list), defaultdict(list)
-        for item in np.flatnonzero(self._items.words.counts).tolist():
-            first, stop = self._bounds[item : item + 2]
-            size = window_size(stop - first)
-            for start in {first, stop - size}:
-                self._windows[size].append((item, start - first, stop - first))
-                fingerprints[size].extend(dict(self._items.fingerprints(start, start + 1, [size]))[size])
-        self._indexes = {size: HammingIndex(np.array(own), settings.radius) for size, own in fingerprints.items()}
-        self._item_shingles = lru_cache(maxsize=256)(self._items.weighted_shingles)
-
-    def _candidates(self, docs: _Passages) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item, and the first and last words of the stretch where the item would lie."""
-        bounds = docs.words.offsets.tolist()
-        for base in range(0, bounds[-1] if self._indexes else 0, _WINDOWS_AT_ONCE):
-            for size, fingerprints in docs.fingerprints(base, base + _WINDOWS_AT_ONCE, list(self._indexes)):
-                starts, entries = self._indexes[size].search(fingerprints)
-                for start, text, entry in zip((base + starts).tolist(), docs.words.text_of(base + starts), entries):
-                    item, lead, n_words = self._windows[size][entry]
-                    if start + size <= bounds[text + 1]:
-                        yield text, item, max(start - lead, bounds[text]), min(start - lead + n_words, bounds[text + 1])
-
-    def _similarity(self, docs: _Passages, item: int, first: int, stop: int) -> float:
-        width = min(self._settings.shingle_words, self._bounds[item + 1] - self._bounds[item])
-        wanted = self._item_shingles(*self._bounds[item : item + 2], width)
-        present = docs.weighted_shingles(first, stop, width)
-        common = (wanted & present).total()
-        return common / (wanted.total() + present.total() - common)
+        self._ids, words = items["item_id"].to_pylist(), _plain_words(items["text"])
+        widths = np.minimum(words.counts, settings.shingle_words)
+        self._indexes = [
+            StretchIndex(words, np.flatnonzero(widths == width), width, settings.threshold)
+            for width in np.unique(widths[widths > 0]).tolist()
+        ]
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        docs, best = _Passages(batch["text"]), {}
-        for text, item, first, stop in self._candidates(docs):
-            match = (self._similarity(docs, item, first, stop), -first, stop - first)
-            if match[0] >= self._settings.threshold:
-                best[text, item] = max(match, best.get((text, item), match))
+        docs, best = _plain_words(batch["text"]), {}
+        hashes = docs.hashes()
+        for index in self._indexes:
+            for text, item, start, n_words, similarity in index.search(docs, hashes):
+                match = (-similarity, start, n_words)
+                best[text, item] = min(match, best.get((text, item), match))
         doc_ids = batch["doc_id"].to_pylist()
 
         def unnamed(text: int) -> str:
             return hashlib.sha256(batch["text"][text].as_buffer()).hexdigest() if doc_ids[text] is None else ""
 
         rows = [
-            (doc_ids[text], self._ids[item], -back - docs.words.offsets[text], n_words, similarity, unnamed(text))
-            for (text, item), (similarity, back, n_words) in best.items()
+            (doc_ids[text], self._ids[item], start, n_words, -negated, unnamed(text))
+            for (text, item), (negated, start, n_words) in best.items()
         ]
         return pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, row)) for row in rows], _LEAKS)
 
@@ -133,8 +80,7 @@ def _same_document(left: DataFrame, right: DataFrame) -> Column:
 class Decontaminator:
     """Finds stretches of documents whose weighted Jaccard similarity with an item is ``threshold`` or more.
 
-    Case and punctuation are ignored. A verbatim copy is always found. An edited one is found if a
-    fingerprint stays within ``radius`` bits; a smaller radius is much faster for a large benchmark.
+    Case and punctuation are ignored. Every such stretch counts, be it shorter or longer than the item.
     An item of fewer than ``shingle_words`` words must occur whole. Null and wordless texts match
     nothing, and neither does an empty table. The benchmark (``item_id``, ``text``) is broadcast in
     shards of ``shard_bytes``, each of which takes one pass over the corpus.
@@ -142,13 +88,17 @@ class Decontaminator:
 
     shingle_words: int = 5
     threshold: float = 0.75
-    radius: int = 11
     shard_bytes: int = 8 << 20
 
+    def __post_init__(self):
+        if self.threshold <= 0:
+            raise ValueError("threshold must be above 0, or every document would match every item")
+
     def find_leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The best match of each item in each row: ``doc_id``, ``item_id``, ``start``, ``n_words``, ``similarity``.
 
-        ``start`` counts words from 0. Of equally good matches the first is given. Repeated items count once.
+        ``start`` counts words from 0. Of equally good matches the first is given, and of those the shortest.
+        Repeated items count once.
         """
         return self._leaks(docs, benchmark).drop("unnamed")
 

@@ -24,6 +24,13 @@ def plain_similarity(item, stretch):
     return (weights(item) & weights(stretch)).total() / (weights(item) | weights(stretch)).total()
 
 
+def plain_best_stretch(item, text):
+    """Start, length and similarity of the best of all stretches: the first and then the shortest, if several tie."""
+    stretches = [(first, size) for first in range(len(text)) for size in range(5, len(text) - first + 1)]
+    scored = [(first, size, plain_similarity(item, text[first : first + size])) for first, size in stretches]
+    return max(scored, key=lambda stretch: stretch[2], default=(0, 0, 0.0))
+
+
 @pytest.mark.parametrize("sizes", [[1, 2, 13, 127], [300, 2000, 2001]])
 def test_sliding_fingerprints_are_majority_votes(sizes):
     features = np.random.default_rng(0).integers(0, 2**64, 2000, np.uint64)
@@ -69,6 +76,33 @@ def test_edited_items_are_found_and_scored_exactly(spark):
     assert len(similar & {leak[0] for leak in leaks}) >= 0.95 * len(similar) > 150
 
 
+@pytest.mark.parametrize("share", [0.8, 0.85, 0.9])
+def test_quotes_of_most_of_an_item_match_brute_force(spark, share):
+    items, texts = [prose(size, size) for size in range(15, 60)], []
+    for i, item in enumerate(items):
+        size = round(share * len(item))
+        first = (len(item) - size) * (i % 3) // 2
+        texts.append([*prose(-i, 8, 99), *item[first : first + size], *prose(-i, 8, 77)])
+    best = [(i, i, *plain_best_stretch(item, text)) for i, (item, text) in enumerate(zip(items, texts))]
+    docs, benchmark = corpus(spark, texts), corpus(spark, items, "item_id")
+    assert tuples(Decontaminator().find_leaks(docs, benchmark)) == [leak for leak in best if leak[-1] >= 0.75] != []
+    kept = Decontaminator().drop_contaminated(docs, benchmark)
+    assert tuples(kept, "doc_id") == [leak[:1] for leak in best if leak[-1] < 0.75]
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.75, 1.0])
+def test_insertions_gaps_and_repeated_shingles_match_brute_force(spark, threshold):
+    heavy = [word * 30 for word in prose(7, 9)]
+    items = [prose(1, 36), prose(2, 24, 2), prose(3, 16, 2), prose(4, 3) * 6, ["echo"] * 12, [*heavy, *"abcdefghijklm"]]
+    texts = [[*heavy, "a", "b"]]
+    for item in items:
+        texts += [[*item[:9], "x", "y", *item[9:]], item[:9] + item[10:], item[:-3] + item[2:], edited(item, 1, 2)]
+        texts += [item[:8], item[8:]]
+    best = [(i, j, *plain_best_stretch(item, text)) for i, text in enumerate(texts) for j, item in enumerate(items)]
+    leaks = Decontaminator(threshold=threshold).find_leaks(corpus(spark, texts), corpus(spark, items, "item_id"))
+    assert tuples(leaks) == [leak for leak in best if leak[-1] >= threshold] != []
+
+
 def test_repeated_and_missing_ids(spark):
     item = " ".join(prose(1, 20))
     docs = table(spark, [(1, item), (1, item), (2, "clean"), (2, "clean"), (3, None), (None, f"{item} {item}")])
