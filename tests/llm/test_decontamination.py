@@ -76,6 +76,15 @@ def test_edited_items_are_found_and_scored_exactly(spark):
     assert len(similar & {leak[0] for leak in leaks}) >= 0.95 * len(similar) > 150
 
 
+@pytest.mark.parametrize("n_edits", [1, 2])
+def test_edited_copies_of_short_items_are_found_just_if_they_reach_the_threshold(spark, n_edits):
+    items = [prose(size, size) for size in range(15, 60)]
+    copies = [edited(item, n_edits, seed) for seed, item in enumerate(items)]
+    similar = [(i,) for i, item in enumerate(items) if plain_best_stretch(item, copies[i])[-1] >= 0.75]
+    leaks = Decontaminator().find_leaks(corpus(spark, copies), corpus(spark, items, "item_id"))
+    assert tuples(leaks, "doc_id") == similar and 0 < len(similar) < 0.8 * len(copies)
+
+
 @pytest.mark.parametrize("share", [0.8, 0.85, 0.9])
 def test_quotes_of_most_of_an_item_match_brute_force(spark, share):
     items, texts = [prose(size, size) for size in range(15, 60)], []
