@@ -2,11 +2,14 @@
 
 Several starts advance in the same passes. Random draws are hashes of the shapes and sums are whole
 numbers, so the centres do not depend on how the facts are partitioned.
+
+Nearly every box has a shape of its own, so passes skip the distances that cannot change their outcome.
+The centres are those that measuring every shape in every pass would give.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from framelytics.functions import Sql
@@ -19,58 +22,142 @@ _SIDES = ("bbox_w", "bbox_h")
 _RESULT = "cluster_no int, centre_w double, centre_h double, n_boxes bigint, squared_error double"
 _STARTS = 6
 _LLOYD_STEPS = 12
+# These decide how much work is skipped, never the result.
+_CELLS_PER_DOUBLING = 64
+_SHORTLIST = 20_000
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
-def _distances(centres: Centres) -> Sql:
-    squares = (f"(bbox_w - {w}D) * (bbox_w - {w}D) + (bbox_h - {h}D) * (bbox_h - {h}D)" for w, h in centres)
-    return f"array({', '.join(squares)})"
+def _shapes(facts: DataFrame) -> DataFrame:
+    """Each distinct shape with its boxes and its ``cell`` in a logarithmic grid, which suits pictures of any size."""
+    column, row = (F.floor(F.log2(side) * _CELLS_PER_DOUBLING) for side in _SIDES)
+    boxes = facts.where((F.col("bbox_w") > 0) & (F.col("bbox_h") > 0))
+    return boxes.groupBy(*_SIDES).agg(F.count("*").alias("n_boxes")).withColumn("cell", F.shiftleft(column, 20) + row)
 
 
-def _seeded(shapes: DataFrame, k: int, seed: int) -> list[Centres]:
-    """k-means++: each next centre is a box, drawn in proportion to its squared distance from those so far."""
-    searches: list[Centres] = [[] for _ in range(_STARTS)]
+def _with_units(shapes: DataFrame) -> DataFrame:
+    return shapes.withColumns({f"{side}_units": coordinate_units(side) * F.col("n_boxes") for side in _SIDES})
+
+
+def _cells(shapes: DataFrame) -> DataFrame:
+    """Per ``cell``: the totals of its shapes, and the middle and ``diagonal`` of the rectangle around them."""
+    totals = (F.sum(name).alias(name) for name in ("n_boxes", "bbox_w_units", "bbox_h_units"))
+    middle = (((F.min(side) + F.max(side)) / 2).alias(side) for side in _SIDES)
+    diagonal = F.hypot(*(F.max(side) - F.min(side) for side in _SIDES))
+    return _with_units(shapes).groupBy("cell").agg(*totals, *middle, diagonal.alias("diagonal"))
+
 
-    def draw(search: int, centres: Centres) -> Sql:
-        uniform = f"(shiftrightunsigned(xxhash64({seed}, {search}, {len(centres)}, bbox_w, bbox_h), 12) + 1) / {2**52}"
-        odds = f"n_boxes * array_min({_distances(centres)})" if centres else "n_boxes"
-        return f"min_by(struct(bbox_w, bbox_h), try_divide(-ln({uniform}), {odds}))"
+def _per_search(rows: DataFrame, searches: list[Centres]) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {len(searches) - 1})) AS search")
+
+
+def _with_nearest(rows: DataFrame, searches: list[Centres]) -> DataFrame:
+    """Add the squared distances ``d1``, ``d2``... to the centres of each row's ``search``, and the nearest centre.
+
+    The centres come in as data. Written into the formulas, they would make Spark generate new code for every
+    pass, in a method too long for the JVM to compile.
+    """
+
+    def fields(centres: Centres) -> Sql:
+        return f"struct({', '.join(f'{w}D AS w{n}, {h}D AS h{n}' for n, (w, h) in enumerate(centres, 1))})"
+
+    numbers = range(1, len(searches[0]) + 1)
+    squares = (f"(bbox_w - w{n}) * (bbox_w - w{n}) + (bbox_h - h{n}) * (bbox_h - h{n}) AS d{n}" for n in numbers)
+    least = f"least({', '.join(f'd{n}' for n in numbers)})" if len(numbers) > 1 else "d1"
+    return (
+        rows.selectExpr("*", f"inline(array(array({', '.join(map(fields, searches))})[search]))")
+        .selectExpr(*rows.columns, *squares)
+        .selectExpr("*", f"{least} AS distance")
+        .selectExpr("*", f"CASE distance {' '.join(f'WHEN d{n} THEN {n}' for n in numbers)} END AS cluster_no")
+    )
 
+
+def _draw(shapes: DataFrame, searches: list[Centres], seed: int, bar: float) -> list[Row]:
+    """Per search, the shape with the lowest ``lot``.
+
+    A shape is passed over only if its lot exceeds ``bar`` divided by its squared distance. At 1, none is.
+    """
+
+    def uniform(search: int | Sql) -> Sql:
+        bits = f"shiftrightunsigned(xxhash64({seed}, {search}, {len(searches[0])}, bbox_w, bbox_h), 12)"
+        return f"({bits} + 1) / {2**52}"
+
+    # 1 - u is a cheap lower bound of -ln(u).
+    lucky = " OR ".join(f"1 - {uniform(search)} <= {bar}D * n_boxes" for search in range(len(searches)))
+    entrants = _per_search(shapes.where(lucky), searches)
+    measured = _with_nearest(entrants, searches) if searches[0] else entrants.withColumn("distance", F.lit(1))
+    lots = measured.selectExpr("*", f"try_divide(-ln({uniform('search')}), n_boxes * distance) AS lot")
+    # One aggregate per side: for a struct of both, Spark would sort the rows.
+    sides = (F.min_by(side, "lot").alias(side) for side in _SIDES)
+    winners = lots.groupBy("search").agg(F.min("lot").alias("lot"), *sides)
+    return sorted(winners.where("lot IS NOT NULL").collect())
+
+
+def _seeded(shapes: DataFrame, k: int, seed: int) -> list[Centres]:
+    """k-means++: each next centre is a box, drawn in proportion to its squared distance from those so far.
+
+    A draw starts with the shapes that have the luckiest hashes, and is repeated with all if another could win.
+    """
+    searches: list[Centres] = [[] for _ in range(_STARTS)]
+    n_boxes, diagonal = shapes.agg(F.sum("n_boxes"), F.hypot(*(F.max(side) - F.min(side) for side in _SIDES))).first()
+    if not n_boxes:
+        return searches
+    bar = min(_SHORTLIST / n_boxes, 1)
     for _ in range(k):
-        drawn = shapes.selectExpr(*(draw(*search) for search in enumerate(searches))).first()
-        if not all(drawn):
+        farthest = (diagonal**2 if searches[0] else 1) * _ROUNDING_MARGIN
+        drawn = _draw(shapes, searches, seed, bar)
+        if bar < 1 and sum(shape.lot * farthest < bar for shape in drawn) < _STARTS:
+            drawn = _draw(shapes, searches, seed, 1)
+        if len(drawn) < _STARTS:
             break
-        searches = [[*centres, tuple(shape)] for centres, shape in zip(searches, drawn, strict=True)]
+        searches = [[*centres, (shape.bbox_w, shape.bbox_h)] for centres, shape in zip(searches, drawn, strict=True)]
     return searches
 
 
+def _members(shapes: DataFrame, cells: DataFrame, searches: list[Centres]) -> DataFrame:
+    """What makes up each search's clusters: whole cells, and single shapes from the cells near a border.
+
+    By the triangle inequality, a cell's shapes share the centre that is nearest to its middle if every other
+    centre is farther from there by more than the diagonal.
+    """
+    reach = f"(sqrt(distance) + diagonal) * {_ROUNDING_MARGIN}D"
+    in_reach = " + ".join(f"int(sqrt(d{n}) <= {reach})" for n in range(1, len(searches[0]) + 1))
+    measured = _with_nearest(_per_search(cells, searches), searches)
+    # The explode keeps Spark from copying every distance formula into the filters below.
+    placed = measured.selectExpr("*", f"explode(array({in_reach} > 1)) AS on_border")
+    # The grid bounds the number of these rows, however many boxes there are.
+    borders = F.broadcast(placed.where("on_border").select("cell", "search"))
+    singles = _with_units(_with_nearest(shapes.join(borders, "cell"), searches))
+    return placed.where("NOT on_border").drop("diagonal", "on_border").unionByName(singles)
+
+
 def _clusters(shapes: DataFrame, searches: list[Centres]) -> DataFrame:
-    """Per ``search`` and ``cluster_no``: its boxes, their squared error, and their mean shape."""
-    distances = f"posexplode(array({', '.join(map(_distances, searches))})) AS (search, distances)"
-    nearest, boxes = F.array_min("distances"), F.col("n_boxes")
-    means = ((F.sum(coordinate_units(side) * boxes) / F.sum(boxes) / UNITS_PER_PIXEL).alias(side) for side in _SIDES)
+    """Per ``search`` and ``cluster_no``: its boxes and their squared error."""
     return (
-        shapes.selectExpr("*", distances)
-        .groupBy("search", F.array_position("distances", nearest).cast("int").alias("cluster_no"))
-        .agg(F.sum(boxes).alias("n_boxes"), F.sum(nearest * boxes).alias("squared_error"), *means)
+        _with_nearest(_per_search(shapes, searches), searches)
+        .groupBy("search", "cluster_no")
+        .agg(F.sum("n_boxes").alias("n_boxes"), F.sum(F.col("distance") * F.col("n_boxes")).alias("squared_error"))
     )
 
 
 def _best_centres(shapes: DataFrame, searches: list[Centres]) -> Centres:
     """Lloyd's steps. The best search is the one with the lowest error among those that left no centre unused."""
+    cells = materialize(_cells(shapes))
+    means = [(F.sum(f"{side}_units") / F.sum("n_boxes") / UNITS_PER_PIXEL).alias(side) for side in _SIDES]
     for _ in range(_LLOYD_STEPS):
-        clusters, before = _clusters(shapes, searches).collect(), [list(centres) for centres in searches]
-        for cluster in clusters:
+        before = [list(centres) for centres in searches]
+        for cluster in _members(shapes, cells, before).groupBy("search", "cluster_no").agg(*means).collect():
             searches[cluster.search][cluster.cluster_no - 1] = (cluster.bbox_w, cluster.bbox_h)
         if searches == before:
             break
+    clusters = _clusters(shapes, before).collect()
     errors = [[cluster.squared_error for cluster in clusters if cluster.search == n] for n in range(len(searches))]
     return sorted(min(zip(errors, searches, strict=True), key=lambda it: (-len(it[0]), sum(it[0])))[1])
 
 
 def box_shape_clusters(facts: DataFrame, k: int = 9, seed: int = 0) -> DataFrame:
     """``k`` typical shapes, or one per distinct shape if there are fewer, with their boxes and error."""
-    boxes = facts.where((F.col("bbox_w") > 0) & (F.col("bbox_h") > 0))
-    shapes = materialize(boxes.groupBy(*_SIDES).agg(F.count("*").alias("n_boxes")))
+    shapes = materialize(_shapes(facts))
     searches = _seeded(shapes, k, seed)
     if not searches[0]:
         return facts.sparkSession.createDataFrame([], _RESULT)

@@ -1,6 +1,7 @@
 """The learned models: accuracy on held-out data, and behaviour with little or no training data."""
 
 import json
+import re
 from datetime import timedelta
 from itertools import product
 
@@ -12,6 +13,7 @@ from framelytics import schemas
 from framelytics.learning import calibration, crops, false_alarms, forecast, shapes
 from framelytics.plans import learning, models_sql, reports_sql
 from framelytics.plans.snapshot import LAST_WEEK
+from framelytics.runtime import materialize, session_settings
 from tests import building
 from tests.building import NOW, at, box, call, drawing, fact, png
 from tests.comparing import assert_matches_sql, records, run_sql, tuples
@@ -164,6 +166,47 @@ def test_twelve_large_shapes_give_nine_centres_however_the_rows_are_split(spark)
     assert len(clusters) == 9 and clusters == tuples(shapes.box_shape_clusters(facts.repartition(5)))
 
 
+def scattered_boxes(spark, n):
+    sides = (f"(10000 + pmod(hash(id, '{side}'), 3000)) / 100 AS {side}" for side in ("bbox_w", "bbox_h"))
+    return spark.range(n, numPartitions=2).selectExpr(*sides)
+
+
+def test_every_pass_over_the_shapes_is_short_enough_for_the_jvm_to_compile(spark, monkeypatch, capsys):
+    boxes = scattered_boxes(spark, 12)
+    collect = type(boxes).collect
+    monkeypatch.setattr(type(boxes), "collect", lambda rows: rows.explain("codegen") or collect(rows))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(shapes.box_shape_clusters(boxes).collect()) == 9
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert min(sizes) > 0 and max(sizes) < 8000
+
+
+def test_whole_cells_and_border_shapes_add_up_to_the_exact_clusters(spark):
+    boxes = scattered_boxes(spark, 20_000).union(scattered_boxes(spark, 500))
+    points, distinct = np.array(tuples(boxes)), materialize(shapes._shapes(boxes))
+    searches = [[(105.0, 110.0), (115.0, 110.0), (120.5, 125.25)], [(100.0, 100.0), (100.0, 100.0), (130.0, 130.0)]]
+    members = shapes._members(distinct, shapes._cells(distinct), searches)
+    totals = members.groupBy("search", "cluster_no").sum("n_boxes", "bbox_w_units", "bbox_h_units")
+    expected = []
+    for search, centres in enumerate(searches):
+        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        for n in np.unique(nearest):
+            expected.append((search, n + 1, (nearest == n).sum(), *np.rint(points[nearest == n] * 100).sum(axis=0)))
+    assert tuples(totals) == expected
+    assert members.where("search = 0").count() < 0.2 * len(points)
+    # Around the doubled centre every cell is a tie, so its shapes are measured one by one.
+    assert members.where("search = 1 AND cluster_no = 1").count() == len(np.unique(points[nearest == 0], axis=0))
+
+
+@pytest.mark.parametrize("far_shapes", [0, 1])
+def test_a_shortlist_draws_the_same_starts_as_all_shapes(spark, monkeypatch, far_shapes):
+    far = spark.range(far_shapes).selectExpr("9000D AS bbox_w", "9000D AS bbox_h")
+    distinct = materialize(shapes._shapes(scattered_boxes(spark, 5_000).union(far)))
+    from_all = shapes._seeded(distinct, 3, seed=7)
+    monkeypatch.setattr(shapes, "_SHORTLIST", 100)
+    assert shapes._seeded(distinct, 3, seed=7) == from_all
+
+
 def test_the_crop_classifier_learns_every_class_however_many_there_are(spark, tmp_path):
     examples = spark.range(2_100).selectExpr("id AS true_cls", "array(double(id)) AS features")
     crops.train_crop_classifier(examples, str(tmp_path))
